@@ -13,6 +13,10 @@ class NotEnoughPlayersError(ValueError):
     """The pool is smaller than the number of players asked for."""
 
 
+class UnreadableFileError(OSError):
+    """A file could be opened but not read to its end."""
+
+
 class RowsChangedError(RuntimeError):
     """A rewritten table does not hold the rows it was made from."""
 

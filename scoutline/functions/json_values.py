@@ -39,6 +39,11 @@ def whole_value(parsed: str, text: str) -> Column:
     return F.when(alone & well_formed, F.get(f"{parsed}.items", 0))
 
 
+def may_quote_an_object(text: str) -> Column:
+    """Whether a JSON text may hold a string that, once read as text, looks like an object."""
+    return F.contains(text, F.lit('"{')) | F.contains(text, F.lit("\\u007"))
+
+
 def members(text: Column | str) -> Column:
     """The keys of a JSON object in written order, repeats included, with their values as variants."""
     return F.from_json(text, "map<string, variant>", STRICT_OPTIONS)

@@ -1,14 +1,14 @@
 """Load game logs into the stats table. A bad game is skipped whole and never stops the load."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutline.operators.events import is_signal, parse_events, split_log_files
+from scoutline.operators.events import is_signal, split_log_files, unwrap_events
 from scoutline.operators.mappings import rejected_mappings, valid_mappings
-from scoutline.operators.quality import accepted_stats, fail_on_broken_logs, game_statuses, summarise_logs
+from scoutline.operators.quality import accepted_stats, fail_on_broken_logs, game_statuses, is_accepted, summarise_logs
 from scoutline.operators.rounds import tally_feed, tally_log_files
 from scoutline.schemas import LOG, LOG_FIELDS, MAPPING_KEY
 from scoutline.session import run_together
@@ -18,6 +18,10 @@ from scoutline.sources.scratch import materialize
 from scoutline.sources.table import Table
 
 
+def _within(rows: DataFrame, column: str, values: Sequence[str | int] | None) -> DataFrame:
+    return rows if values is None else rows.where(F.col(column).isin(list(values)))
+
+
 @dataclass(frozen=True)
 class JudgedLogs:
     """Mapping records, the valid ones among them, and the summary and status of every mapped log."""
@@ -27,7 +31,11 @@ class JudgedLogs:
     logs: DataFrame
 
     @classmethod
-    def from_feed(cls, feed: DataFrame, records: DataFrame) -> "JudgedLogs":
+    def from_feed(
+        cls, feed: DataFrame, records: DataFrame, leagues: Sequence[str] | None = None, years: Sequence[int] | None = None
+    ) -> "JudgedLogs":
+        feed = _within(_within(feed, "league_alias", leagues), "year", years)
+        records = _within(records, "league_alias", leagues)
         mappings = valid_mappings(records)
         return cls(records, mappings, materialize(summarise_logs(tally_feed(feed, mappings)), "logs"))
 
@@ -40,23 +48,25 @@ class JudgedLogs:
         unread = without_text.select(*LOG, "esports_game_id", F.lit("malformed_log").alias("status"))
         return cls(records, mappings, logs.unionByName(unread, allowMissingColumns=True))
 
-    def append_to(self, table: Table, reports: str, strict: bool = False) -> DataFrame:
-        """Append the accepted games, write the two reports and return the table as it is then."""
-        statuses = game_statuses(self.logs, self.mappings)
+    def statuses(self) -> DataFrame:
+        return game_statuses(self.logs, self.mappings)
+
+    def store(self, write: Callable[[DataFrame], object], reports: str, strict: bool = False) -> None:
+        """Hand the logs to ``write``, and meanwhile report the skipped games and rejected mappings."""
+        spark = self.logs.sparkSession
         if strict:
-            fail_on_broken_logs(statuses)
-        spark = table.spark
+            fail_on_broken_logs(self.logs)
         run_together(
             spark,
-            lambda: table.append(accepted_stats(self.logs)),
-            lambda: skipped_games_table(spark, reports).overwrite(statuses.where("status <> 'ok'")),
+            lambda: write(self.logs),
+            lambda: skipped_games_table(spark, reports).overwrite(self.statuses().where(~is_accepted())),
             lambda: rejected_mappings_table(spark, reports).overwrite(rejected_mappings(self.records)),
         )
-        return table.read()
-
 
-def within(rows: DataFrame, column: str, values: Sequence[str | int] | None) -> DataFrame:
-    return rows if values is None else rows.where(F.col(column).isin(list(values)))
+    def append_to(self, table: Table, reports: str, strict: bool = False) -> DataFrame:
+        """Append the accepted games and return the table as it is then."""
+        self.store(lambda logs: table.append(accepted_stats(logs)), reports, strict)
+        return table.read()
 
 
 def load_log_files(
@@ -90,8 +100,7 @@ def load_feed(
     table_format: str = "parquet",
 ) -> DataFrame:
     """``load_log_files`` for logs that came as one row per event, and so may be of any length."""
-    chosen = within(within(feed, "league_alias", leagues), "year", years)
-    judged = JudgedLogs.from_feed(chosen, within(mapping_records, "league_alias", leagues))
+    judged = JudgedLogs.from_feed(feed, mapping_records, leagues, years)
     return judged.append_to(stats_table(feed.sparkSession, target, table_format), reports, strict)
 
 
@@ -101,7 +110,7 @@ def unpack_log_files(zone: RawZone, reports: str) -> DataFrame:
     A file that is no complete JSON array of objects gives no events and is listed in the report
     ``unreadable_files``.
     """
-    events = parse_events(split_log_files(zone.log_texts()))
+    events = unwrap_events(split_log_files(zone.log_texts()))
     columns = [*LOG, "event_pos", "event_name", "seq_num", "round_num", "payload"]
     # The first row of every file is kept for now, even if it is noise, as proof that the file was read.
     opens_file = F.coalesce("event_pos", F.lit(0)) == 0

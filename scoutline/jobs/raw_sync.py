@@ -16,6 +16,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoutline.errors import UnreadableFileError
 from scoutline.schemas import LOG, MAPPING_KEY, MASTER_RECORDS
 from scoutline.sources.filesystem import FileSystem
 from scoutline.sources.raw_zone import GAMES_FOLDER, MAPPING_FILE, MASTER_FOLDER, RawZone
@@ -48,8 +49,11 @@ class _Tree:
         """A file's content, unpacked if its name ends in ``.gz``."""
         storage, root = self._location
         with storage.open_input_stream(f"{root}/{path}") as stream:
-            while chunk := stream.read(_CHUNK_BYTES):
-                yield chunk
+            try:
+                while chunk := stream.read(_CHUNK_BYTES):
+                    yield chunk
+            except OSError as error:
+                raise UnreadableFileError(f"{root}/{path}: {error}") from error
 
     def write(self, path: str, chunks: Iterator[bytes]) -> None:
         """Write under a hidden name and rename, so that the final name never holds half a file."""
@@ -96,21 +100,25 @@ def _sync_files(wanted: DataFrame, source_root: str, target_root: str) -> DataFr
                 yield files.assign(source_path=upstream)[found]
                 files = files[~found]
 
+    def bring_over(target_path: str, source_path: str | None) -> tuple[str, int | None, str | None]:
+        if source_path is None:
+            return "skipped", *target.fingerprint(target_path)
+        try:
+            target.write(target_path, source.chunks(source_path))
+        except UnreadableFileError:
+            return "failed", None, None
+        return "copied", *target.fingerprint(target_path)
+
     def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for files in batches:
-            for file in files[files.source_path.notna()].itertuples():
-                target.write(file.target_path, source.chunks(file.source_path))
-            prints = [target.fingerprint(path) for path in files.target_path]
-            yield files.join(pd.DataFrame(prints, columns=["size_bytes", "md5_hex"], index=files.index))
+            outcomes = list(map(bring_over, files.target_path, files.pop("source_path")))
+            yield files.join(pd.DataFrame(outcomes, files.index, ["action", "size_bytes", "md5_hex"]))
 
     # Rows are tiny and the work per row is not, so the number of tasks must not follow from their size.
     tasks = spark.sparkContext.defaultParallelism
-    plan = materialize(wanted.repartition(tasks, "target_path").mapInPandas(locate, f"{fields}, source_path string"), "plan")
-    done = plan.repartition(tasks, "target_path").mapInPandas(
-        copy, f"{fields}, source_path string, size_bytes bigint, md5_hex string"
-    )
-    action = F.when(F.isnull("source_path"), "skipped").otherwise("copied")
-    return materialize(done, "synced").withColumn("action", action).drop("source_path")
+    plan = wanted.repartition(tasks, "target_path").mapInPandas(locate, f"{fields}, source_path string")
+    planned = materialize(plan, "plan").repartition(tasks, "target_path")
+    return materialize(planned.mapInPandas(copy, f"{fields}, action string, size_bytes bigint, md5_hex string"), "sync")
 
 
 def _can_be_file_name(game_id: str) -> Column:
@@ -129,7 +137,8 @@ def sync_game_files(
     """Copy the logs that any upstream mapping record names, valid or not, and report on each.
 
     A file is ``copied``, or ``skipped`` if the target has it already; both come with the size and MD5 of
-    the target file. A game without a file in any chosen year is reported once as ``missing``.
+    the target file. A game without a file in any chosen year is reported once as ``missing``. An upstream
+    file that breaks off is reported as ``failed`` and leaves nothing behind, so the next run tries it again.
     """
     upstream = RawZone(spark, source, leagues, years)
     named = upstream.mapping_records().select(MAPPING_KEY).dropna().distinct()

@@ -25,7 +25,7 @@ def player_profiles(stats: DataFrame, min_games: int = MIN_GAMES) -> DataFrame:
     moments = players.select([F.struct(F.avg(name), F.stddev_pop(name)) for name in PROFILE]).first()
     return players.withColumns(
         {
-            name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+            name: (F.col(name) - mean) / deviation if deviation else F.col(name) * 0.0
             for name, (mean, deviation) in zip(PROFILE, moments)
         }
     )

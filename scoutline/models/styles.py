@@ -24,12 +24,12 @@ def _distances(centres: list[list[float]]) -> Column:
 
 def _fit_centres(profiles: DataFrame, styles: int, seed: int) -> list[list[float]]:
     """The centres of the best of several k-means runs."""
-    count = profiles.count()
-    if count == 0:
-        return []
-    # Equal profiles become one weighted point, so that they cannot crowd others out of the seeding. The
-    # layout is fixed because seeding samples by partition and position.
+    # Equal profiles become one weighted point, so that they cannot crowd others out of the seeding.
     points = profiles.groupBy(PROFILE).agg(F.count("*").alias("weight"))
+    count = points.count()
+    if count <= styles:
+        return sorted(map(list, points.select(PROFILE).collect()))
+    # Seeding samples by partition and position, so a rerun needs the same layout.
     points = points.repartition(ceil(count / PROFILES_PER_TASK), *PROFILE).sortWithinPartitions(PROFILE)
     points = points.select(array_to_vector(F.array(*PROFILE)).alias("features"), "weight").persist()
 

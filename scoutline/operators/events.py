@@ -17,13 +17,14 @@ from scoutline.functions.json_values import (
     evaluated_once,
     integer_at,
     json_type,
+    may_quote_an_object,
     members,
     parse_fenced,
     value_at,
     whole_value,
 )
 from scoutline.functions.times import parse_utc_millis
-from scoutline.schemas import CONFIGURATION, ENVELOPE_KEYS, EVENT_PARTS, HIT, NOISE, VERDICT
+from scoutline.schemas import CONFIGURATION, ENVELOPE_KEYS, EVENT_PARTS, HIT, NOISE
 from scoutline.session import configure
 
 
@@ -42,18 +43,16 @@ def is_signal() -> Column:
 
 
 def parse_events(rows: DataFrame, parts: Sequence[str] = ()) -> DataFrame:
-    """Add the event columns that each row's JSON ``body`` gives. No row is dropped.
+    """Add the typed columns that each row's JSON ``body`` gives. No row is dropped.
 
-    All events get ``event_name``, ``seq_num``, ``round_num`` and ``wall_time``, and ``metadata`` and
-    ``payload`` as JSON text. The name is the first key outside the envelope; it is null if there is none
-    or the body is no complete JSON object. ``parts`` names further keys of ``EVENT_PARTS`` to read. Any
-    field that is absent, null or of another JSON type is null.
+    All events get ``event_name``, ``seq_num``, ``round_num`` and ``wall_time``. The name is the first key
+    outside the envelope; it is null if there is none or the body is no complete JSON object. ``parts`` names
+    further keys of ``EVENT_PARTS`` to read. Any field that is absent, null or of another JSON type is null.
     """
     configure(rows.sparkSession)
-    parsed, named, typed = _parsing_steps(tuple(parts))
-    events = rows.withColumn("parsed", parsed).withColumn("event", whole_value("parsed", "body")).drop("parsed")
-    events = events.withColumn("event_name", named).withColumn("members", members("body"))
-    return events.withColumns(typed).drop("event", "members")
+    parsed, event, name, typed = _parsing_steps(tuple(parts))
+    events = rows.withColumn("parsed", parsed).withColumn("event", event).withColumn("event_name", name)
+    return events.withColumns(typed).drop("parsed", "event")
 
 
 def parse_events_named(rows: DataFrame, *names: str) -> DataFrame:
@@ -64,6 +63,24 @@ def parse_events_named(rows: DataFrame, *names: str) -> DataFrame:
     return parse_events(rows.where(may_match), names).where(is_named(*names))
 
 
+def unwrap_events(rows: DataFrame) -> DataFrame:
+    """``parse_events`` for payloads of any shape: ``metadata`` and ``payload`` are added as JSON text."""
+    configure(rows.sparkSession)
+
+    def json_text(key: Column) -> Column:
+        # The texts have lost the quotes of strings, so all but plain objects are read again as variants.
+        text, value = F.try_element_at("texts", key), F.try_element_at(members("body"), key)
+        is_object = text.startswith("{") & (~may_quote_an_object("body") | (json_type(value) == "object"))
+        return F.when(is_object, text).when(F.map_contains_key("texts", key), F.to_json(value))
+
+    events = rows.withColumn("parsed", parse_fenced("body", "map<string, string>"))
+    events = events.withColumn("texts", whole_value("parsed", "body"))
+    events = events.withColumn("event_name", _first_own_key(F.map_keys("texts")))
+    events = events.withColumns({"metadata": json_text(F.lit("metadata")), "payload": json_text(F.col("event_name"))})
+    events = events.withColumn("event", F.struct(F.from_json("metadata", EVENT_PARTS["metadata"]).alias("metadata")))
+    return events.withColumns(_columns_of("metadata")).drop("parsed", "texts", "event")
+
+
 def split_log_files(files: DataFrame) -> DataFrame:
     """Turn the ``file_text`` of each log into one ``body`` per event, with ``event_pos`` counting from 0.
 
@@ -71,17 +88,18 @@ def split_log_files(files: DataFrame) -> DataFrame:
     ``is_readable`` tells an empty array from a text that is no complete array of objects.
     """
     configure(files.sparkSession)
-    objects = whole_value("parsed", "file_text")
-    checked = files.withColumn("parsed", parse_fenced("file_text", "array<struct<unused: int>>"))
-    checked = checked.withColumn("is_readable", F.forall(objects, F.isnotnull).eqNullSafe(True))
-    bodies = F.when(F.col("is_readable"), F.from_json("file_text", "array<string>"))
-    events = checked.select("*", F.posexplode_outer(bodies).alias("event_pos", "body"))
-    return events.withColumn("event_pos", F.col("event_pos").cast("bigint")).drop("file_text", "parsed")
+    look_like_objects = F.expr("forall(bodies, body -> startswith(body, '{') IS TRUE) IS TRUE")
+    are_objects = F.isnotnull(F.from_json("file_text", "array<struct<unused: string>>"))
+    is_readable = look_like_objects & (~may_quote_an_object("file_text") | are_objects)
+    logs = files.withColumn("parsed", parse_fenced("file_text", "array<string>"))
+    logs = logs.withColumn("bodies", whole_value("parsed", "file_text")).withColumn("is_readable", is_readable)
+    events = logs.selectExpr("*", "posexplode_outer(IF(is_readable, bodies, NULL)) AS (event_pos, body)")
+    return events.withColumn("event_pos", F.expr("bigint(event_pos)")).drop("file_text", "parsed", "bodies")
 
 
 @cache
 def is_malformed() -> Column:
-    """Whether an event lacks something that its name requires. Needs hits and configurations parsed."""
+    """Whether an event lacks something that its name requires. Needs all three payloads parsed."""
     payload = members("body")[F.col("event_name")]
     # A null kill flag is fine and an absent one is not, which only the untyped payload can tell.
     lacks_kill_flag = F.isnull("kill_event") & F.isnull(value_at(payload, "$.killEvent"))
@@ -96,28 +114,41 @@ def is_malformed() -> Column:
     )
 
 
-def _seats(teams: str) -> Column:
+def _first_own_key(keys: Column) -> Column:
+    for key in ENVELOPE_KEYS:
+        keys = F.array_remove(keys, key)
+    return F.get(keys, 0)
+
+
+def _seats(teams: Column) -> Column:
     """One ``(team_slot, player_slot)`` for each player that a configuration lists."""
 
-    def seats_of(team: Column) -> Column:
+    def read_team(team: Column) -> Column:
         players = F.transform(elements_at(team, "$.playersInTeam"), lambda player: integer_at(player, "$.value"))
         return F.struct(integer_at(team, "$.teamId.value").alias("slot"), players.alias("players"))
 
-    def spread(team: Column) -> Column:
-        return F.transform(team.players, lambda slot: F.struct(team.slot.alias("team_slot"), slot.alias("player_slot")))
+    def seats_of(team: Column) -> Column:
+        team_slots = F.array_repeat(team.slot, F.size(team.players))
+        return F.arrays_zip(team_slots, team.players).cast("array<struct<team_slot: int, player_slot: int>>")
 
-    return F.flatten(F.transform(F.transform(elements_at(teams, "$"), seats_of), spread))
+    return F.flatten(F.transform(F.transform(elements_at(teams, "$"), read_team), seats_of))
 
 
 @cache
 def _columns_of(part: str) -> dict[str, Column]:
     """The typed columns that one part of an event gives."""
-    if part == "platformGameId":
-        return {"stated_game_id": as_text("event.platformGameId")}
 
     def field(path: str) -> Column:
         return F.col(f"event.{part}.{path}")
 
+    if part == "metadata":
+        return {
+            "seq_num": field("sequenceNumber"),
+            "round_num": field("currentGamePhase.roundNumber"),
+            "wall_time": parse_utc_millis(field("wallTime")),
+        }
+    if part == "platformGameId":
+        return {"stated_game_id": as_text("event.platformGameId")}
     if part == HIT:
         columns = {
             "causer_slot": field("causerId.value"),
@@ -131,7 +162,7 @@ def _columns_of(part: str) -> dict[str, Column]:
         columns = {
             "config_round": field("spikeMode.currentRound"),
             "attacker_slot": field("spikeMode.attackingTeam.value"),
-            "seats": _seats(f"event.{part}.teams"),
+            "seats": _seats(field("teams")),
             "map_name": as_text(field("selectedMap")),
         }
     else:
@@ -142,19 +173,9 @@ def _columns_of(part: str) -> dict[str, Column]:
 
 
 @cache
-def _parsing_steps(parts: tuple[str, ...]) -> tuple[Column, Column, dict[str, Column]]:
-    schema = ", ".join(f"{part}: {EVENT_PARTS[part]}" for part in ["metadata", *parts])
-    keys = F.json_object_keys("body")
-    for key in ENVELOPE_KEYS:
-        keys = F.array_remove(keys, key)
-    name = evaluated_once(F.when(F.isnotnull("event"), F.get(keys, 0)))
-    typed = {
-        "seq_num": F.col("event.metadata.sequenceNumber"),
-        "round_num": F.col("event.metadata.currentGamePhase.roundNumber"),
-        "wall_time": parse_utc_millis(F.col("event.metadata.wallTime")),
-        "metadata": F.expr("to_json(members.metadata)"),
-        "payload": F.expr("to_json(members[event_name])"),
-    }
-    for part in parts:
-        typed.update(_columns_of(part))
-    return parse_fenced("body", f"struct<{schema}>"), name, typed
+def _parsing_steps(parts: tuple[str, ...]) -> tuple[Column, Column, Column, dict[str, Column]]:
+    read = ["metadata", *parts]
+    schema = "struct<" + ", ".join(f"{part}: {EVENT_PARTS[part]}" for part in read) + ">"
+    name = evaluated_once(F.when(F.isnotnull("event"), _first_own_key(F.json_object_keys("body"))))
+    typed = {column: value for part in read for column, value in _columns_of(part).items()}
+    return parse_fenced("body", schema), whole_value("parsed", "body"), name, typed

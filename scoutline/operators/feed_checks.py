@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scoutline.functions.aggregates import sums
 from scoutline.functions.json_values import json_type, members
-from scoutline.operators.events import parse_events
+from scoutline.operators.events import parse_events, unwrap_events
 from scoutline.operators.ordering import Ordered
 from scoutline.schemas import LOG
 from scoutline.sources.scratch import materialize
@@ -35,11 +35,13 @@ def sequence_audit(feed: DataFrame) -> DataFrame:
 def field_census(feed: DataFrame) -> DataFrame:
     """Every event name, payload field and JSON type that occurs, with how often and in which years."""
     field = ["event_name", "field_name", "json_type"]
-    payloads = parse_events(feed).select(*LOG, "event_name", members("payload").alias("fields"))
-    # Looking a key up gives its first value, so a key that is written twice counts once.
-    fields = payloads.withColumn("field_name", F.explode(F.array_distinct(F.map_keys("fields"))))
-    typed = fields.withColumn("json_type", json_type(F.expr("fields[field_name]")))
-    per_log = typed.groupBy(*field, *LOG).agg(F.count("*").alias("events"))
+    payloads = unwrap_events(feed).select(*LOG, "event_name", members("payload").alias("fields"))
+    # A log has few payload shapes, so they are counted first and taken apart afterwards.
+    shape = [F.map_keys("fields").alias("names"), F.transform(F.map_values("fields"), json_type).alias("types")]
+    shapes = payloads.groupBy(*LOG, "event_name", *shape).agg(F.count("*").alias("events"))
+    fields = shapes.withColumn("field_name", F.explode(F.array_distinct("names")))
+    first_type = F.expr("element_at(types, int(array_position(names, field_name)))")
+    per_log = fields.withColumn("json_type", first_type).groupBy(*field, *LOG).agg(*sums("events"))
     return per_log.groupBy(field).agg(
         *sums("events"), F.count("*").alias("logs"), F.min("year").alias("first_year"), F.max("year").alias("last_year")
     )

@@ -26,24 +26,24 @@ def summarise_logs(rounds: DataFrame, expected_rows: int = ROWS_PER_GAME) -> Dat
     The status is the first of these that applies: ``malformed_log``, ``unmapped_slot``,
     ``missing_causer``, ``empty_side`` (no roster or no hit), ``bad_row_count`` and ``ok``.
     """
+    # Each round gives one row per seat, and one without a seat that carries the round's own facts.
     seats = rounds.selectExpr(
-        "*",
-        "roster IS NOT NULL AS has_roster",
-        "size(duels) > 0 AS has_hits",
-        f"posexplode_outer({SEAT_TOTALS}) AS (seat_no, seat)",
-    ).select("*", "seat.*")
-    flags = [*each("bool_or", *FAULTS, "has_roster", "has_hits"), *each("max", SALT)]
-    sides = seats.groupBy(*LOG, *GAME_IDS, *PLAYER_SIDE).agg(
-        *flags,
-        *sums("entries", *MEASURES),
-        F.expr("min(first_map) AS first_map"),
-        # A round's own counts are repeated on each of its seats.
-        *(F.expr(f"sum({name}) FILTER (WHERE coalesce(seat_no, 0) = 0) AS {name}") for name in _EVENT_COUNTS),
+        *LOG,
+        *GAME_IDS,
+        f"struct({', '.join([*FAULTS, *_EVENT_COUNTS])}, {SALT}, first_map, "
+        "roster IS NOT NULL AS has_roster, size(duels) > 0 AS has_hits) AS facts",
+        f"explode_outer(nvl({SEAT_TOTALS}, array()) || array(NULL)) AS seat",
+    )
+    rows = seats.withColumn("facts", F.expr("IF(seat IS NULL, facts, NULL)")).select("*", "seat.*", "facts.*")
+    totals = [
+        *each("bool_or", *FAULTS, "has_roster", "has_hits"), *each("max", SALT), *sums("entries", *_EVENT_COUNTS)
+    ]
+    sides = rows.groupBy(*LOG, *GAME_IDS, *PLAYER_SIDE, "first_map.map_name").agg(
+        *totals, *sums(*MEASURES), F.expr("min(first_map.first_pos) AS map_pos")
     )
     logs = sides.groupBy(*LOG, *GAME_IDS).agg(
-        *flags,
-        *sums("entries", *_EVENT_COUNTS),
-        F.expr("min(first_map).map_name AS map_name"),
+        *totals,
+        F.expr("min_by(map_name, map_pos) AS map_name"),
         F.collect_list(F.when(F.isnotnull("player_id"), F.struct(*PLAYER_SIDE, *MEASURES))).alias("summary"),
     )
     status = f"""
@@ -74,7 +74,7 @@ def summary_rows(logs: DataFrame) -> DataFrame:
 
 def accepted_stats(logs: DataFrame) -> DataFrame:
     """The rows that accepted logs contribute to the stats table."""
-    return summary_rows(logs.where(is_accepted())).select(STATS_COLUMNS)
+    return logs.where(is_accepted()).select("*", F.inline("summary")).select(STATS_COLUMNS)
 
 
 def game_statuses(logs: DataFrame, mappings: DataFrame) -> DataFrame:

@@ -92,7 +92,9 @@ def round_player_damage(rounds: DataFrame) -> DataFrame:
 def _tally(events: DataFrame, mappings: DataFrame, long_logs: HotKeys, kill_times: bool) -> DataFrame:
     salted_key = [*MAPPING_KEY, SALT]
     statements = long_logs.salted(_count_statements(events, kill_times), spread_by="round_num")
-    rounds = _fold_rounds(statements.repartition(*salted_key)).join(long_logs.replicated(mappings), salted_key)
+    # The rounds are partitioned for this join already, so a broadcast would gain nothing.
+    lookup = long_logs.replicated(mappings).hint("merge")
+    rounds = _fold_rounds(statements.repartition(*salted_key)).join(lookup, salted_key)
     return rounds.withColumn("roster", resolved_roster()).selectExpr(
         *ROUND,
         SALT,

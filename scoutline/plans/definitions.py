@@ -1,4 +1,4 @@
-"""The SQL definitions that lie beside the queries."""
+"""The SQL definitions that lie beside the queries and streams."""
 
 import re
 from collections.abc import Mapping, Sequence
@@ -11,7 +11,7 @@ def sql_definition(name: str, folders: Sequence[Path] = (), instead: Mapping[str
     A line ``-- uses: a, b`` names the files that a file builds on; they become common table expressions.
     ``folders`` adds places to look, and ``instead`` swaps one of the used files for another.
     """
-    files = {path.stem: path for folder in (Path(__file__).parent, *folders) for path in folder.rglob("*.sql")}
+    files = {path.stem: path for folder in (Path(__file__).parents[1], *folders) for path in folder.rglob("*.sql")}
     steps: dict[str, str] = {}
 
     def include(step: str) -> None:

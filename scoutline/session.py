@@ -13,8 +13,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Event JSON compresses about 15 to 1, so a small split is already worth a task.
+    # Events compress about 15 to 1 and are costly per byte, so a small partition is already worth a task.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 

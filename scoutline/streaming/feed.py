@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scoutline.functions.aggregates import sums
 from scoutline.functions.json_values import evaluated_once
 from scoutline.functions.times import millis_between
-from scoutline.operators.events import is_named, is_noise, parse_events
+from scoutline.operators.events import is_named, is_noise, parse_events, unwrap_events
 from scoutline.schemas import HIT, LOG, LOG_FIELDS, SEASON
 from scoutline.session import run_together
 from scoutline.sources.scratch import temporarily_stored
@@ -39,7 +39,7 @@ class EventClassifier(StreamJob):
 
     def run(self, feed: DataFrame) -> StreamingQuery:
         outcome = F.when(F.isnull("event_name"), "quarantined").when(is_noise(), "dropped").otherwise("kept")
-        classified = parse_events(feed).withColumn("outcome", outcome).selectExpr(
+        classified = unwrap_events(feed).withColumn("outcome", outcome).selectExpr(
             *LOG,
             "event_pos",
             "received_at",

@@ -21,6 +21,7 @@ from scoutline.operators.events import is_named, parse_events_named
 from scoutline.operators.hits import ledger_entries
 from scoutline.operators.rosters import resolved_roster, sets_roster
 from scoutline.schemas import CONFIGURATION, HIT, LOG, LOG_FIELDS, MAPPING_KEY, MEASURE_FIELDS, MEASURES, PLAYER_SIDE, SEASON
+from scoutline.sources.scratch import materialize
 from scoutline.streaming.base import KeyedTable, StreamJob
 
 # 64 rounds make a block.
@@ -91,6 +92,7 @@ class RoundSides(StreamJob):
         return KeyedTable(self.spark, f"{self.folder}/totals", schema, _BLOCK, SEASON)
 
     def run(self, feed: DataFrame, mappings: DataFrame) -> StreamingQuery:
+        mappings = materialize(mappings, "mappings")
         round_num = F.when(is_named(HIT), F.col("round_num")).otherwise(F.col("config_round"))
         facts = parse_events_named(feed, CONFIGURATION, HIT).fillna({"is_kill": 0}).select(
             *LOG,

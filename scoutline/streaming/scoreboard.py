@@ -9,6 +9,7 @@ from scoutline.functions.ids import resolve_slot
 from scoutline.operators.events import parse_events_named
 from scoutline.operators.hits import ledger_entries
 from scoutline.schemas import HIT, LOG, LOG_FIELDS, MAPPING_KEY, MEASURE_FIELDS, MEASURES, SEASON
+from scoutline.sources.scratch import materialize
 from scoutline.streaming.base import KeyedTable, StreamJob
 
 
@@ -25,7 +26,9 @@ class LiveScoreboard(StreamJob):
         return KeyedTable(self.spark, f"{self.folder}/scoreboard", schema, [*LOG, "slot"], SEASON)
 
     def run(self, feed: DataFrame, mappings: DataFrame) -> StreamingQuery:
-        entries = parse_events_named(feed, HIT).select(*LOG, F.inline(ledger_entries("causer_slot", "victim_slot", "slot")))
+        mappings = materialize(mappings, "mappings")
+        hits = parse_events_named(feed, HIT)
+        entries = hits.select(*LOG, F.inline(ledger_entries("causer_slot", "victim_slot", "slot")))
         totals = entries.groupBy(*LOG, "slot").agg(*sums(*MEASURES))
 
         def store(changed: DataFrame, batch_id: int) -> None:

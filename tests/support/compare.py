@@ -57,9 +57,11 @@ def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
-    """The frame has the columns, types and rows of a DuckDB query over the input tables in a folder."""
+def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> int:
+    """The frame has the columns, types and rows of a DuckDB query over a folder; returns the row count."""
     relation = duckdb_over(folder).sql(sql)
     types = [_SPARK_TYPES.get(str(data_type), str(data_type).lower()) for data_type in relation.types]
     assert frame.dtypes == list(zip(relation.columns, types)), f"got {frame.dtypes}"
-    assert_rows(frame, relation.fetchall())
+    expected = relation.fetchall()
+    assert_rows(frame, expected)
+    return len(expected)
