@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from scoutline.jobs import maintenance, master_load, raw_sync, team_building
-from scoutline.jobs.match_load import JudgedLogs
+from scoutline.jobs.match_load import CheckedLogs
 from scoutline.jobs.player_history import PlayerHistory
 from scoutline.operators.draws import SHORTLIST_SIZE
 from scoutline.operators.mappings import valid_mappings
@@ -77,26 +77,26 @@ def sync(spark: SparkSession, args: Namespace) -> DataFrame:
     return games.unionByName(master, allowMissingColumns=True)
 
 
-def _store(spark: SparkSession, judged: JudgedLogs, args: Namespace) -> DataFrame:
+def _store(spark: SparkSession, checked: CheckedLogs, args: Namespace) -> DataFrame:
     table = stats_table(spark, args.stats, args.format)
     write = {
         "append": lambda logs: table.append(accepted_stats(logs)),
         "resume": lambda logs: maintenance.resume_load(table, logs),
         "upsert": lambda logs: maintenance.upsert_games(table, accepted_stats(logs)),
     }
-    judged.store(write[args.mode], args.reports, args.strict)
-    return judged.statuses().groupBy("status").count()
+    checked.store(write[args.mode], args.reports, args.strict)
+    return checked.statuses().groupBy("status").count()
 
 
 def load_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Summarise the log files of the raw zone into the stats table."""
-    return _store(spark, JudgedLogs.from_files(RawZone(spark, args.raw_root, args.leagues, args.years)), args)
+    return _store(spark, CheckedLogs.from_files(RawZone(spark, args.raw_root, args.leagues, args.years)), args)
 
 
 def load_feed(spark: SparkSession, args: Namespace) -> DataFrame:
     """Summarise the logs of the event table into the stats table."""
     feed, records = (read_input(spark, args.data_dir, name) for name in ["game_events", "game_mappings"])
-    return _store(spark, JudgedLogs.from_feed(feed, records, args.leagues, args.years), args)
+    return _store(spark, CheckedLogs.from_feed(feed, records, args.leagues, args.years), args)
 
 
 def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -120,7 +120,8 @@ def merge_history(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def compact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rewrite the stats table as the compact table that lookups read."""
-    return maintenance.compact(stats_table(spark, args.stats, args.format), serving_table(spark, args.serving, args.format))
+    staging = stats_table(spark, args.stats, args.format)
+    return maintenance.compact(staging, serving_table(spark, args.serving, args.format))
 
 
 def repair(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -23,27 +23,33 @@ def shuffled_position(position: Column, size: Column, key: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(SHUFFLE_STEPS)), position.cast("bigint"), swap_or_not)
 
 
-def chance_of_at_most(limit: int, marked: Column, others: Column, draws: int) -> Column:
+def chance_of_at_most(limit: int, marked: str, others: str, draws: int) -> Column:
     """The chance that drawing without replacement yields at most ``limit`` of the marked items.
 
-    If there are no more items than draws, all are drawn. Otherwise this is the hypergeometric
-    distribution, written as the ratio of favourable to all ordered draws so that a certain event gives
-    exactly 1 and an impossible one exactly 0.
+    ``marked`` and ``others`` name columns of counts; if there are no more items than draws, all are drawn.
+    Both tails of the hypergeometric distribution are written out as plain arithmetic, and the smaller one is
+    used, so that chances very near 0 or 1 keep their precision.
     """
-    total = marked + others
 
-    def weight(count: Column) -> Column:
-        def times_next(product: Column, turn: Column) -> Column:
-            left = F.when(turn < count, marked - turn).otherwise(others - (turn - count))
-            return product * F.greatest(left, F.lit(0)) / (total - turn)
+    def next_is(kind: str, taken: int, turn: int) -> str:
+        return f"(greatest({kind} - {taken}, 0) / ({marked} + {others} - {turn}))"
 
-        orders = F.lit([float(comb(draws, taken)) for taken in range(draws + 1)])[count]
-        return F.aggregate(F.sequence(F.lit(0), F.lit(draws - 1)), orders, times_next)
+    def starts_with(count: int, turns: int) -> str:
+        """The chance of drawing first ``count`` marked items and then only others."""
+        kinds = [(marked, n) for n in range(count)] + [(others, n) for n in range(turns - count)]
+        return " * ".join(next_is(kind, taken, turn) for turn, (kind, taken) in enumerate(kinds))
 
     if draws <= limit:
         return F.lit(1.0)
-    within, beyond = (
-        F.aggregate(F.sequence(F.lit(low), F.lit(high)), F.lit(0.0), lambda so_far, n: so_far + weight(n))
-        for low, high in ((0, limit), (limit + 1, draws))
-    )
-    return F.when(total <= draws, (marked <= limit).cast("double")).otherwise(within / (within + beyond))
+    within = " + ".join(f"{comb(draws, count)}D * {starts_with(count, draws)}" for count in range(limit + 1))
+    # The limit is passed at some turn. Summing over those turns in Horner's form keeps the expression short.
+    turns = "0D"
+    for turn in range(draws, limit, -1):
+        later = f" + {next_is(others, turn - limit - 1, turn)} * ({turns})" if turn < draws else ""
+        turns = f"{comb(turn - 1, limit)}D{later}"
+    beyond = f"{starts_with(limit + 1, limit + 1)} * ({turns})"
+    return F.expr(f"""
+        CASE WHEN {marked} + {others} <= {draws} THEN double({marked} <= {limit})
+             WHEN {marked} * {draws} < ({marked} + {others}) * {limit} THEN 1 - {beyond}
+             ELSE {within} END
+    """)

@@ -23,7 +23,7 @@ def _within(rows: DataFrame, column: str, values: Sequence[str | int] | None) ->
 
 
 @dataclass(frozen=True)
-class JudgedLogs:
+class CheckedLogs:
     """Mapping records, the valid ones among them, and the summary and status of every mapped log."""
 
     records: DataFrame
@@ -32,15 +32,19 @@ class JudgedLogs:
 
     @classmethod
     def from_feed(
-        cls, feed: DataFrame, records: DataFrame, leagues: Sequence[str] | None = None, years: Sequence[int] | None = None
-    ) -> "JudgedLogs":
+        cls,
+        feed: DataFrame,
+        records: DataFrame,
+        leagues: Sequence[str] | None = None,
+        years: Sequence[int] | None = None,
+    ) -> "CheckedLogs":
         feed = _within(_within(feed, "league_alias", leagues), "year", years)
         records = _within(records, "league_alias", leagues)
         mappings = valid_mappings(records)
         return cls(records, mappings, materialize(summarise_logs(tally_feed(feed, mappings)), "logs"))
 
     @classmethod
-    def from_files(cls, zone: RawZone) -> "JudgedLogs":
+    def from_files(cls, zone: RawZone) -> "CheckedLogs":
         records = materialize(zone.mapping_records(), "mappings")
         mappings = valid_mappings(records)
         logs = materialize(summarise_logs(tally_log_files(zone.log_texts(), mappings)), "logs")
@@ -85,8 +89,8 @@ def load_log_files(
     log or an unmapped slot fails the load before anything is written. This is a plain append: to load the
     same games again, use ``maintenance.resume_load`` or ``maintenance.upsert_games``.
     """
-    judged = JudgedLogs.from_files(RawZone(spark, raw_root, leagues, years))
-    return judged.append_to(stats_table(spark, target, table_format), reports, strict)
+    checked = CheckedLogs.from_files(RawZone(spark, raw_root, leagues, years))
+    return checked.append_to(stats_table(spark, target, table_format), reports, strict)
 
 
 def load_feed(
@@ -100,8 +104,8 @@ def load_feed(
     table_format: str = "parquet",
 ) -> DataFrame:
     """``load_log_files`` for logs that came as one row per event, and so may be of any length."""
-    judged = JudgedLogs.from_feed(feed, mapping_records, leagues, years)
-    return judged.append_to(stats_table(feed.sparkSession, target, table_format), reports, strict)
+    checked = CheckedLogs.from_feed(feed, mapping_records, leagues, years)
+    return checked.append_to(stats_table(feed.sparkSession, target, table_format), reports, strict)
 
 
 def unpack_log_files(zone: RawZone, reports: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutline.errors import UnreadableFileError
+from scoutline.operators.skew import spread_out
 from scoutline.schemas import LOG, MAPPING_KEY, MASTER_RECORDS
 from scoutline.sources.filesystem import FileSystem
 from scoutline.sources.raw_zone import GAMES_FOLDER, MAPPING_FILE, MASTER_FOLDER, RawZone
@@ -114,10 +115,8 @@ def _sync_files(wanted: DataFrame, source_root: str, target_root: str) -> DataFr
             outcomes = list(map(bring_over, files.target_path, files.pop("source_path")))
             yield files.join(pd.DataFrame(outcomes, files.index, ["action", "size_bytes", "md5_hex"]))
 
-    # Rows are tiny and the work per row is not, so the number of tasks must not follow from their size.
-    tasks = spark.sparkContext.defaultParallelism
-    plan = wanted.repartition(tasks, "target_path").mapInPandas(locate, f"{fields}, source_path string")
-    planned = materialize(plan, "plan").repartition(tasks, "target_path")
+    plan = spread_out(wanted, "target_path").mapInPandas(locate, f"{fields}, source_path string")
+    planned = spread_out(materialize(plan, "plan"), "target_path")
     return materialize(planned.mapInPandas(copy, f"{fields}, action string, size_bytes bigint, md5_hex string"), "sync")
 
 

@@ -41,8 +41,8 @@ def compose_teams(
     if shortlist_size < TEAM_SIZE:
         raise ValueError(f"A shortlist of {shortlist_size} cannot yield a team of {TEAM_SIZE}")
     sized, drawn = draw_shortlists(requests, stats, regions, shortlist_size, seed)
-    judged = with_team_status(sized.withColumnRenamed("pool_size", "candidates"), stats)
-    unserved_requests_table(requests.sparkSession, reports).overwrite(judged.where("status <> 'ok'"))
+    checked = with_team_status(sized.withColumnRenamed("pool_size", "candidates"), stats)
+    unserved_requests_table(requests.sparkSession, reports).overwrite(checked.where("status <> 'ok'"))
     ranked = rank_candidates(drawn.where(F.col("pool_size") >= TEAM_SIZE), form_by_scope(stats))
     selected = (F.col("team_rank") <= TEAM_SIZE).alias("selected")
     return ranked.select("request_id", "team_rank", "player_id", *FORM, selected, "pool_size")

@@ -54,7 +54,8 @@ def _fit_squared(examples: DataFrame, penalty: float) -> np.ndarray:
 
 def _fit_logistic(examples: DataFrame, penalty: float) -> np.ndarray:
     # MLlib takes no fractional labels, so a share of wins becomes a weighted win and a weighted loss.
-    outcomes = examples.selectExpr("features", "stack(2, 1, weight * label, 0, weight * (1 - label)) AS (label, weight)")
+    win_and_loss = "stack(2, 1, weight * label, 0, weight * (1 - label)) AS (label, weight)"
+    outcomes = examples.selectExpr("features", win_and_loss)
     model = LogisticRegression(regParam=penalty / examples.agg(F.sum("weight")).first()[0], **_MLLIB_OPTIONS)
     return model.setFamily("binomial").fit(outcomes).coefficients.toArray()
 

@@ -14,7 +14,7 @@ from scoutline.functions.chance import shuffled_position
 from scoutline.functions.json_values import evaluated_once
 from scoutline.operators.form import own_and_any
 from scoutline.operators.ordering import Ordered
-from scoutline.operators.skew import skew_join
+from scoutline.operators.skew import skew_join, spread_out
 
 SHORTLIST_SIZE = 10
 DRAWS_PER_BLOCK = 10_000
@@ -64,7 +64,7 @@ class Pools:
         # A huge draw is cut into blocks that different tasks expand.
         starts = F.explode(F.sequence(F.lit(1), "count", F.lit(DRAWS_PER_BLOCK)))
         wanted = requests.withColumn("count", count.cast("bigint")).where("count > 0")
-        blocks = wanted.withColumn("start", starts).repartition("request_id", "start")
+        blocks = spread_out(wanted.withColumn("start", starts), "request_id", "start")
         numbers = F.explode(F.sequence("start", F.least(F.col("start") + (DRAWS_PER_BLOCK - 1), "count")))
         key = F.xxhash64(F.lit(seed).cast("bigint"), "request_id")
         member_no = shuffled_position(F.col("draw_no") - 1, F.col("pool_size"), F.col("key")) + 1
@@ -85,9 +85,9 @@ def random_players(requests: DataFrame, stats: DataFrame, seed: int | None = Non
         .otherwise("ok")
     )
     sized = pools.with_size(requests.selectExpr("request_id", "league_alias AS pool", "num_players"))
-    judged = sized.withColumn("status", status)
-    drawn = pools.draw(judged.where("status = 'ok'"), asked, seed_or_fresh(seed))
-    refused = judged.where("status <> 'ok'").withColumn("draw_no", F.lit(0))
+    checked = sized.withColumn("status", status)
+    drawn = pools.draw(checked.where("status = 'ok'"), asked, seed_or_fresh(seed))
+    refused = checked.where("status <> 'ok'").withColumn("draw_no", F.lit(0))
     answers = drawn.unionByName(refused, allowMissingColumns=True)
     return answers.select("request_id", "draw_no", "player_id", "status", "pool_size")
 

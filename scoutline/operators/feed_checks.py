@@ -14,7 +14,8 @@ from scoutline.sources.scratch import materialize
 def sequence_audit(feed: DataFrame) -> DataFrame:
     """Per log, the events that are unnumbered, resent, lost, out of order or stamped with another game."""
     foreign = (F.col("stated_game_id") != F.col("platform_game_id")).alias("is_foreign")
-    events = materialize(parse_events(feed, ["platformGameId"]).select(*LOG, "event_pos", "seq_num", foreign), "numbers")
+    stamps = parse_events(feed, ["platformGameId"]).select(*LOG, "event_pos", "seq_num", foreign)
+    events = materialize(stamps, "stamps")
     in_order = Ordered.by_position(events, LOG, "event_pos").with_earlier_max("highest_before", F.col("seq_num"))
     numbers = in_order.rows.groupBy(*LOG, "seq_num").agg(
         F.count("*").alias("events"),

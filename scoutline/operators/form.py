@@ -70,16 +70,19 @@ def selection_odds(stats: DataFrame, shortlist_sizes: Sequence[int] = (5, 10, 20
     pool_size, rank = F.col("pool_size"), F.col("league_rank")
     pools = leagues.rows.groupBy("league_alias").agg(F.count("*").alias("pool_size")).where(pool_size >= TEAM_SIZE)
 
-    def odds(size: int) -> Column:
-        drawn = F.least(F.lit(size), pool_size) / pool_size
-        picked = chance_of_at_most(TEAM_SIZE - 1, marked=rank - 1, others=pool_size - rank, draws=size - 1)
-        return F.struct(
-            F.lit(size).alias("shortlist_size"), drawn.alias("shortlist_chance"), (drawn * picked).alias("team_chance")
-        )
-
     players = skew_join(leagues.with_row_number("league_rank").rows, pools, ["league_alias"])
-    return players.select("*", F.inline(F.array(*map(odds, shortlist_sizes)))).select(
-        "league_alias", "shortlist_size", "player_id", "league_rank", "pool_size", "shortlist_chance", "team_chance"
+    players = players.withColumns({"better": rank - 1, "worse": pool_size - rank})
+    # Once drawn, a player is picked unless a whole team of better ones is among the other draws.
+    picked = {f"{size}": chance_of_at_most(TEAM_SIZE - 1, "better", "worse", size - 1) for size in shortlist_sizes}
+    cases = players.withColumns(picked).unpivot(players.columns, list(picked), "size", "picked")
+    return cases.selectExpr(
+        "league_alias",
+        "int(size) AS shortlist_size",
+        "player_id",
+        "league_rank",
+        "pool_size",
+        "least(shortlist_size, pool_size) / pool_size AS shortlist_chance",
+        "shortlist_chance * picked AS team_chance",
     )
 
 
@@ -89,7 +92,7 @@ def season_percentiles(stats: DataFrame) -> DataFrame:
     field = [*SEASON, "measure"]
     form = form_by(stats.distinct(), player).select(*player, *FORM)
     values = form.selectExpr("*", "stack(2, 'kills', kills_per_game, 'net', net_damage_per_game) AS (measure, value)")
-    # Players may tie in any number, so they are spread by id and only distinct values are put in order.
+    # Any number of players may tie. Ranking them by id too spreads them, and a tie then takes its last rank.
     players = Ordered.by_range(values, field, ["value", "player_id"])
     ranked = players.with_row_number("rank").rows
     at_most = ranked.groupBy(*field, "value").agg(F.max("rank").alias("at_most"))

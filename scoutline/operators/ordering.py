@@ -16,7 +16,9 @@ from scoutline.sources.scratch import materialize
 _SLICE, _CARRIED = "slice_no", "carried"
 
 
-def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], n: int, rank: str
+) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1. Spark trims each group before the shuffle."""
     window = Window.partitionBy(*groups).orderBy(*order)
     return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= n)

@@ -94,7 +94,7 @@ def fail_on_broken_logs(statuses: DataFrame) -> None:
 def accepted_rounds(rounds: DataFrame) -> DataFrame:
     """The tallied rounds of accepted logs, each with its log's ``map_name``.
 
-    The rounds are needed both to judge a log and afterwards, so they are written once rather than parsed
+    The rounds are needed both to check a log and afterwards, so they are written once rather than parsed
     twice. The verdict goes back to them under the salt they already have.
     """
     rounds = materialize(rounds, "rounds")

@@ -70,7 +70,7 @@ def best_of(ranked: DataFrame, n: int = TEAM_SIZE) -> DataFrame:
 
 
 def with_team_status(requests: DataFrame, leagues: DataFrame) -> DataFrame:
-    """Judge requests by their ``candidates``: ``unknown_league``, ``too_few`` or ``ok``."""
+    """Add a status to requests that have a number of ``candidates``: ``unknown_league``, ``too_few`` or ``ok``."""
     known = leagues.select("league_alias", F.lit(True).alias("known")).distinct()
     status = (
         F.when(F.isnotnull("league_alias") & F.isnull("known"), "unknown_league")

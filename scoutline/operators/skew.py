@@ -1,4 +1,4 @@
-"""Joins that hold up when one key has a large share of the rows."""
+"""Ways to spread work evenly, also when one key has a large share of the rows."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,6 +14,11 @@ MAX_PIECES = 4_096
 MAX_HOT_KEYS = 10_000
 
 
+def spread_out(rows: DataFrame, *columns: str) -> DataFrame:
+    """Give every core a share of rows that are small but costly, which Spark would pack into few tasks."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+
+
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always able to split.
 

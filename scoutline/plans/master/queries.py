@@ -37,7 +37,8 @@ def player_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status texts in each folder's player records, and which of them count as active."""
     active = player_is_active("status").alias("player_is_active")
-    return Dataset(spark, data_dir)["players"].groupBy("league_alias", "status", active).agg(F.count("*").alias("records"))
+    players = Dataset(spark, data_dir)["players"]
+    return players.groupBy("league_alias", "status", active).agg(F.count("*").alias("records"))
 
 
 def dedupe_teams(spark: SparkSession, data_dir: str) -> DataFrame:

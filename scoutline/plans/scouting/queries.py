@@ -32,6 +32,13 @@ def players_region_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.region_lookup(data["team_requests"], read_regions(data.publish_regions()))
 
 
+def scouted_player_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regions of every player whom some request lists; null for a player without one."""
+    data = Dataset(spark, data_dir)
+    scouted = data["team_requests"].select(requests.listed_player()).distinct()
+    return scouted.join(data.regions().distinct(), "player_id", "left")
+
+
 def players_in_league(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pool of every league: the players who have stats in it."""
     return draws.players_in_league(Dataset(spark, data_dir)["stored_stats"])

@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # These tables are far larger in memory than on disk; going by file size they would be broadcast too soon.
+    "spark.sql.sources.fileCompressionFactor": "30",
     # Events compress about 15 to 1 and are costly per byte, so a small partition is already worth a task.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

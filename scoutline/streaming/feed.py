@@ -80,7 +80,8 @@ class FeedMonitor(StreamJob):
             "league_alias string, window_start timestamp, "
             "events bigint, hits bigint, late_events bigint, max_delay_ms bigint"
         )
-        return KeyedTable(self.spark, f"{self.folder}/hours", schema, ["league_alias", "window_start"], ["league_alias"])
+        keys = ["league_alias", "window_start"]
+        return KeyedTable(self.spark, f"{self.folder}/hours", schema, keys, partition_by=["league_alias"])
 
     def run(self, feed: DataFrame) -> StreamingQuery:
         timed = parse_events(feed).select(

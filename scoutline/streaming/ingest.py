@@ -54,17 +54,17 @@ class LogIngest(StreamJob):
 
     def file_statuses(self) -> DataFrame:
         """Each file's status from the quality gate, or ``unmapped`` while it waits for its mapping."""
-        judged = F.expr("nvl(max(nullif(status, 'unmapped')), 'unmapped') AS status")
-        return self.ledger.read_or_empty().groupBy(LOG).agg(judged)
+        checked = F.expr("nvl(max(nullif(status, 'unmapped')), 'unmapped') AS status")
+        return self.ledger.read_or_empty().groupBy(LOG).agg(checked)
 
     def _load(self, files: DataFrame, texts: DataFrame, mappings: DataFrame, kind: str, number: int) -> None:
-        """Judge up to ``files_per_batch`` files, a bound that makes their list safe to broadcast."""
+        """Check and store up to ``files_per_batch`` files, a bound that makes their list safe to broadcast."""
         chosen = texts.join(F.broadcast(files.select("path")), "path", "left_semi")
         logs = summarise_logs(tally_log_files(chosen, mappings))
         status = F.coalesce("status", F.when(F.isnull("file_pos"), "unmapped").otherwise("malformed_log"))
-        judged = files.join(mappings.select(*MAPPING_KEY, "file_pos"), MAPPING_KEY, "left").join(logs, LOG, "left")
+        checked = files.join(mappings.select(*MAPPING_KEY, "file_pos"), MAPPING_KEY, "left").join(logs, LOG, "left")
         load = f"{kind}-{number}"
-        self.ledger.append_once(judged.withColumns({"status": status, "load": F.lit(load)}), kind, number)
+        self.ledger.append_once(checked.withColumns({"status": status, "load": F.lit(load)}), kind, number)
         self.stats.append_once(accepted_stats(self.ledger.read().where(F.col("load") == load)), kind, number)
 
     def _load_leftovers(self, zone: RawZone, listing: DataFrame, mappings: DataFrame) -> None:

@@ -20,7 +20,17 @@ from scoutline.functions.json_values import evaluated_once
 from scoutline.operators.events import is_named, parse_events_named
 from scoutline.operators.hits import ledger_entries
 from scoutline.operators.rosters import resolved_roster, sets_roster
-from scoutline.schemas import CONFIGURATION, HIT, LOG, LOG_FIELDS, MAPPING_KEY, MEASURE_FIELDS, MEASURES, PLAYER_SIDE, SEASON
+from scoutline.schemas import (
+    CONFIGURATION,
+    HIT,
+    LOG,
+    LOG_FIELDS,
+    MAPPING_KEY,
+    MEASURE_FIELDS,
+    MEASURES,
+    PLAYER_SIDE,
+    SEASON,
+)
 from scoutline.sources.scratch import materialize
 from scoutline.streaming.base import KeyedTable, StreamJob
 

@@ -31,7 +31,8 @@ def arrow_table(name, rows):
     """Rows of an input table, given as tuples or as dicts whose absent fields are null."""
     fields = (field.split() for field in INPUT_TABLES[name].replace("<string, ", "<string,").split(", "))
     schema = pa.schema([(column, _ARROW_TYPES[data_type]) for column, data_type in fields])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark, name, rows):

@@ -14,7 +14,8 @@ def slot(number):
 
 
 def event(name, payload, round_num=1, **metadata):
-    return {"metadata": {"sequenceNumber": 1, "currentGamePhase": {"roundNumber": round_num}, **metadata}, name: payload}
+    metadata = {"sequenceNumber": 1, "currentGamePhase": {"roundNumber": round_num}, **metadata}
+    return {"metadata": metadata, name: payload}
 
 
 def configuration(round_num, attacker, squads=SQUADS, **fields):
@@ -53,7 +54,8 @@ def two_round_stats(game=1, year=2024, league="north"):
         opponent, team = (player + 4) % 10 + 1, 17 if player <= 5 else 18
         for extra, attacker in [(0, 17), (2, 18)]:
             mode, totals = "A" if team == attacker else "D", (10 * player + extra, 10 * opponent + extra)
-            rows.append((TOURNAMENT, GAME + game, TEAM + team, mode, PLAYER + player, *totals, int(mode == "A"), year, league))
+            side = (TOURNAMENT, GAME + game, TEAM + team, mode, PLAYER + player)
+            rows.append((*side, *totals, int(mode == "A"), year, league))
     return rows
 
 

@@ -58,18 +58,22 @@ def _events(rng, game):
     for round_num in [0, 1, 3, 13, 70, 20_000, 40_000]:
         for _ in range(rng.choice([0, 1, 1, 1, 2])):
             played_on = rng.choice(["Quarry", "quarry", "Ría", "", None, 7])
-            events.append(games.configuration(round_num, rng.choice([17, 18, 18, 9]), _squads(rng), selectedMap=played_on))
+            attacker = rng.choice([17, 18, 18, 9])
+            events.append(games.configuration(round_num, attacker, _squads(rng), selectedMap=played_on))
         for _ in range(rng.randrange(14)):
             damage, kill = rng.choice([0, 0.5, 1.5, 2.5, 30, -3.5, 99.99]), rng.choice([True, True, False, None])
             events.append(games.hit(round_num, rng.randint(3, 8), rng.randint(3, 8), damage, kill))
         for _ in range(rng.choice([0, 1, 1, 2])):
-            events.append(games.verdict(round_num, rng.choice([17, 17, 18, 18, 5, "17"]), rng.choice(["DEFUSAL", 4, None])))
-    events += [{"snapshot": [1]}, games.event("Snapshot", {"a/b": None, "cost": rng.choice([1, "1", 1.5, [], {}, True])})]
+            winner = rng.choice([17, 17, 18, 18, 5, "17"])
+            events.append(games.verdict(round_num, winner, rng.choice(["DEFUSAL", 4, None])))
+    drifting = {"a/b": None, "cost": rng.choice([1, "1", 1.5, [], {}, True])}
+    events += [{"snapshot": [1]}, games.event("Snapshot", drifting)]
     events += copy.deepcopy(rng.sample(events, 4))
     rng.shuffle(events)
     for number, event in enumerate(events):
         time = NOON + timedelta(milliseconds=rng.choice([-700_000, 0, 1, 1500, 3000, 3001, 4_000_000]))
-        wall_time = rng.choice([f"{time:%Y-%m-%dT%H:%M:%S.%f}"[:-3] + "Z"] * 12 + [None, "2024-02-30T00:00:00.000Z", "noon"])
+        written = f"{time:%Y-%m-%dT%H:%M:%S.%f}"[:-3] + "Z"
+        wall_time = rng.choice([written] * 12 + [None, "2024-02-30T00:00:00.000Z", "noon"])
         stamp = {"sequenceNumber": number + rng.choice([0, 0, 0, -3, 5]), "wallTime": wall_time}
         if "metadata" in event:
             event["metadata"] = {**stamp, "currentGamePhase": event["metadata"]["currentGamePhase"]}
@@ -92,7 +96,7 @@ def _log(rng, game):
     elif fault == 7:
         dropped = rng.choice(["configuration", "damageEvent"])
         events = [event for event in events if dropped not in event]
-    return [json.dumps(event, indent=1) if isinstance(event, dict) and rng.random() < 0.1 else event for event in events]
+    return [json.dumps(each, indent=1) if isinstance(each, dict) and rng.random() < 0.1 else each for each in events]
 
 
 def _mapping(rng, game, league):
@@ -137,7 +141,8 @@ def _master(rng):
         return _master_id(rng, rng.randrange(6))
 
     def records(count, **fields):
-        made = [{"league_alias": rng.choice(LEAGUES), **{k: make() for k, make in fields.items()}} for _ in range(count)]
+        makers = {"league_alias": lambda: rng.choice(LEAGUES), **fields}
+        made = [{field: make() for field, make in makers.items()} for _ in range(count)]
         return [{**record, "file_pos": 2 * pos} for pos, record in enumerate(made + made[:3])]
 
     def name():
@@ -184,7 +189,8 @@ def write_odd_dataset(folder: Path, seed: int = 1) -> None:
     feed, files, mappings = [], [], []
     for game in range(LOGS):
         league = rng.choice(LEAGUES)
-        mappings += [_mapping(rng, game, rng.choice([league] * 15 + LEAGUES)) for _ in range(rng.choice([0, *[1] * 9, 2, 3]))]
+        for _ in range(rng.choice([0, *[1] * 9, 2, 3])):
+            mappings.append(_mapping(rng, game, rng.choice([league] * 15 + LEAGUES)))
         for year in rng.sample(YEARS, rng.choice([0, *[1] * 9, 2])):
             rows = games.feed_rows(_log(rng, game), game, year, league)
             if game % 4:

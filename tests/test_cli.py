@@ -21,7 +21,8 @@ def test_from_upstream_files_to_a_team(spark, tmp_path, capsys):
     write_file(upstream, "north/games/2024/srv:1.json.gz", games.two_round_game())
     write_file(upstream, "north/esports-data/leagues.json.gz", [{"league_id": "1", "region": "ISLES"}])
     write_file(upstream, "north/esports-data/teams.json.gz", [{"id": "2", "home_league_id": "1"}])
-    write_file(upstream, "north/esports-data/players.json.gz", [{"id": PLAYER + n, "home_team_id": "2"} for n in range(7)])
+    players = [{"id": PLAYER + n, "home_team_id": "2"} for n in range(7)]
+    write_file(upstream, "north/esports-data/players.json.gz", players)
     commands = [
         "sync {0}/upstream {0}/raw",
         "load-files {0}/raw {0}/stats {0}/reports --years 2024",
@@ -40,7 +41,8 @@ def test_from_upstream_files_to_a_team(spark, tmp_path, capsys):
 
 
 def test_queries_and_streams_run_by_name(spark, tmp_path):
-    main(["query", "players_in_league", write_inputs(tmp_path, stored_stats=games.two_round_stats()), "--output", f"{tmp_path}/pool"])
+    folder = write_inputs(tmp_path, stored_stats=games.two_round_stats())
+    main(["query", "players_in_league", folder, "--output", f"{tmp_path}/pool"])
     landing = tmp_path / "landing/stored_stats.parquet"
     landing.mkdir(parents=True)
     pq.write_table(arrow_table("stored_stats", games.two_round_stats()), landing / "first.parquet")

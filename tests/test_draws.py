@@ -64,7 +64,8 @@ def test_shortlists_come_from_the_pool_and_depend_only_on_the_seed(spark, cluste
 
 
 def test_every_set_is_equally_likely_whatever_the_number_of_games(spark):
-    stats = frame(spark, "stored_stats", [stats_row(game, player) for player in range(6) for game in range(1 + 9 * player)])
+    rows = [stats_row(game, player) for player in range(6) for game in range(1 + 9 * player)]
+    stats = frame(spark, "stored_stats", rows)
     requests = frame(spark, "team_requests", [request(n, league_alias="north", num_players=3) for n in range(6000)])
     drawn = by_request(draws.random_players(requests, stats, seed=1))
     counts = Counter(frozenset(row.player_id for row in rows) for rows in drawn.values())
@@ -81,7 +82,8 @@ def test_a_draw_of_a_whole_large_pool_spans_blocks(cluster):
 
 def test_composed_teams_are_the_best_of_their_shortlist(cluster, odd_dir, pools, tmp_path):
     data = Dataset(cluster, odd_dir)
-    teams = by_request(compose_teams(data["team_requests"], data["stored_stats"], data.regions(), str(tmp_path), 7, seed=3))
+    inputs = data["team_requests"], data["stored_stats"], data.regions()
+    teams = by_request(compose_teams(*inputs, str(tmp_path), shortlist_size=7, seed=3))
     form = {row[:2]: row[2:5] for row in duckdb_over(odd_dir).sql(sql_definition("scoped_form")).fetchall()}
     unserved = []
     for number, (league, _, in_league, pool) in pools.items():

@@ -40,7 +40,8 @@ def expected_columns(text):
     event = strict_loads(text)
     event = event if isinstance(event, dict) else {}
     name = next((key for key in event if key not in ("metadata", "platformGameId")), None)
-    number, round_num = at(event, "metadata.sequenceNumber", int), small_int(event, "metadata.currentGamePhase.roundNumber")
+    number = at(event, "metadata.sequenceNumber", int)
+    round_num = small_int(event, "metadata.currentGamePhase.roundNumber")
     hit, setup = (event[name] if name == kind else None for kind in (HIT, CONFIGURATION))
     damage, victim = at(hit, "damageDealt", int, float), small_int(hit, "victimId.value")
     damage = round(damage) if damage is not None and abs(damage) < 2**63 else None
@@ -112,7 +113,8 @@ def test_unwrapping_keeps_any_payload_as_json(spark):
 
 def test_only_complete_arrays_of_objects_give_events(spark):
     whole = f"[{','.join(list(sample_events())[::4])}]"
-    odd = ["", "[]", " [ ] ", "{}", "[null]", "[1]", '["{}"]', '[{"a":"{"}]', '[{},"\\u007b}"]', "[[]]", "[{}],[]", "[{}]x", "[{},]", HIT_TEXT]
+    odd = ["", "[]", " [ ] ", "{}", "[null]", "[1]", "[[]]", "[{}],[]", "[{}]x", "[{},]", HIT_TEXT]
+    odd += ['["{}"]', '[{"a":"{"}]', '[{},"\\u007b}"]']
     texts = [whole, *odd, *mutations([whole], 1500)]
     files = frame(spark, "game_files", [{"year": n, "file_text": text} for n, text in enumerate(texts)])
     found = {}

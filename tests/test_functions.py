@@ -72,7 +72,7 @@ def test_every_order_of_a_shuffle_is_equally_likely(spark):
 def test_drawing_odds_are_exact(spark, draws):
     cases = [(0, 4), (4, 100), (5, 0), (5, 4), (7, 30), (30, 2), (10**9, 3 * 10**9)]
     urns = spark.createDataFrame(cases, "marked bigint, others bigint")
-    for marked, others, chance in urns.select("*", chance_of_at_most(4, urns.marked, urns.others, draws)).collect():
+    for marked, others, chance in urns.select("*", chance_of_at_most(4, "marked", "others", draws)).collect():
         drawn = min(draws, marked + others)
         ways = sum(comb(marked, taken) * comb(others, drawn - taken) for taken in range(5))
         assert chance == pytest.approx(float(Fraction(ways, comb(marked + others, drawn))), rel=1e-12, abs=0)

@@ -8,7 +8,7 @@ import pytest
 
 from scoutline.errors import RowsChangedError
 from scoutline.jobs.maintenance import compact, repair, resume_load, upsert_games
-from scoutline.jobs.match_load import JudgedLogs
+from scoutline.jobs.match_load import CheckedLogs
 from scoutline.sources.catalog import serving_table, stats_table
 from scoutline.sources.filesystem import FileSystem
 from scoutline.sources.table import Table
@@ -43,7 +43,8 @@ def test_compaction_keeps_every_row_in_fewer_bounded_files(spark, stored, tmp_pa
     serving.create(frame(spark, "stored_stats", two_round_stats(9, 1999)))
 
     report = compact(staging, serving)
-    assert_rows(report, [("north", 2023, 20, 1, 10, 1120, 1120, 10, 1, 1), ("north", 2024, 60, 2, 10, 3360, 3360, 30, 3, 2)])
+    seasons = [(2023, 20, 1, 10, 1120, 1120, 10, 1, 1), (2024, 60, 2, 10, 3360, 3360, 30, 3, 2)]
+    assert_rows(report, [("north", *season) for season in seasons])
     assert_rows(serving.read(), [row for rows in appends for row in rows])
     assert data_files(Path(staging.path)) == staged_files
 
@@ -66,7 +67,8 @@ def test_upsert_replaces_games_whole_and_leaves_other_seasons_alone(spark, store
     table = stored(STALE + UNTOUCHED)
     other_season = season_files(table, 2023)
     merged = upsert_games(table, frame(spark, "stored_stats", NEW))
-    origins = [(*row, "kept") for row in UNTOUCHED] + [(*row, "replaced" if row[-1] == "north" else "inserted") for row in NEW]
+    origins = [(*row, "kept") for row in UNTOUCHED]
+    origins += [(*row, "replaced" if row[-1] == "north" else "inserted") for row in NEW]
     assert_rows(merged, origins)
     assert season_files(table, 2023) == other_season
     assert_rows(upsert_games(table, frame(spark, "stored_stats", NEW)).drop("origin"), UNTOUCHED + NEW)
@@ -85,17 +87,17 @@ def test_resume_appends_each_missing_game_whole_and_once(spark, stored):
     logs = {(1, 2024): GAME + 1, (2, 2024): GAME + 2, (3, 2024): GAME + 2, (4, 2023): GAME + 4, (5, 2024): GAME + 5}
     feed = [row for game, year in logs for row in games.feed_rows(games.two_round_game()[game // 5 :], game, year)]
     records = [games.mapping(game, esports_game_id=str(game_id)) for (game, _), game_id in logs.items()]
-    judged = JudgedLogs.from_feed(frame(spark, "game_events", feed), frame(spark, "game_mappings", records)).logs
+    checked = CheckedLogs.from_feed(frame(spark, "game_events", feed), frame(spark, "game_mappings", records)).logs
     table = stored(STALE)
 
     with crash_in(FileSystem, "move", call=2):
-        resume_load(table, judged)
+        resume_load(table, checked)
     assert Counter(row.esports_game_id - GAME for row in table.read().collect()) == {1: 7, 4: 20}
 
-    report = resume_load(table, judged).select("platform_game_id", "action", "table_rows")
+    report = resume_load(table, checked).select("platform_game_id", "action", "table_rows")
     actions = [("present", 7), ("appended", 40), ("appended", 40), ("present", 20), ("rejected", 0)]
     assert_rows(report, [(f"srv:{game}", *action) for game, action in enumerate(actions, 1)])
-    resume_load(table, judged)
+    resume_load(table, checked)
     assert_rows(table.read(), STALE + two_round_stats(2) * 2 + two_round_stats(4, 2023))
 
 

@@ -49,7 +49,8 @@ def test_the_region_table_is_created_once(spark, raw_root, tmp_path):
 def test_the_master_table_keeps_the_first_team_name_and_leagues_without_tournaments(spark, raw_root, tmp_path):
     table = read_master_table(spark, raw_root, str(tmp_path / "reports"))
     rows = table.select("league_alias", "tournament_id", "team_name", "player_name", "player_is_active")
-    assert_rows(rows, [("north", None, "Zebras", None, True), ("south", 8, None, None, True), ("south", 9, None, None, True)])
+    south = [("south", tournament, None, None, True) for tournament in (8, 9)]
+    assert_rows(rows, [("north", None, "Zebras", None, True), *south])
 
 
 def test_a_mistyped_record_does_not_spoil_its_neighbours(spark, tmp_path):

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from scoutline.errors import BrokenLogError
-from scoutline.jobs.match_load import JudgedLogs, load_feed, load_log_files, unpack_log_files
+from scoutline.jobs.match_load import CheckedLogs, load_feed, load_log_files, unpack_log_files
 from scoutline.operators.quality import summary_rows
 from scoutline.schemas import STATS_COLUMNS
 from scoutline.sources.catalog import rejected_mappings_table, skipped_games_table
@@ -50,7 +50,7 @@ def outcomes(spark):
     """The status and rows of each log. All are loaded together, under the same game id and players."""
     feed = [row for name, events in LOGS.items() for row in games.feed_rows(events, game=name)]
     records = [games.mapping(platform_game_id=f"srv:{name}", file_pos=pos) for pos, name in enumerate(LOGS)]
-    logs = JudgedLogs.from_feed(frame(spark, "game_events", feed), frame(spark, "game_mappings", records)).logs
+    logs = CheckedLogs.from_feed(frame(spark, "game_events", feed), frame(spark, "game_mappings", records)).logs
     found = {log.platform_game_id[4:]: (log.status, []) for log in logs.collect()}
     for name, *row in summary_rows(logs).select("platform_game_id", *STATS_COLUMNS).collect():
         found[name[4:]][1].append(tuple(row))
@@ -76,7 +76,8 @@ def test_self_damage_counts_as_dealt_taken_and_killed(outcomes):
 @pytest.fixture
 def raw_root(tmp_path):
     root = tmp_path / "raw [zone] 100%"
-    write_mapping_file(root, [*map(games.mapping, range(1, 9)), games.mapping(1), games.mapping(9, tournament_id="TBD")])
+    repeated, invalid = games.mapping(1), games.mapping(9, tournament_id="TBD")
+    write_mapping_file(root, [*map(games.mapping, range(1, 9)), repeated, invalid])
     write_mapping_file(root, [games.mapping(1)], league="a+b {c}")
     logs = {
         "north/games/2024/srv:1.json": json.dumps(GOOD, indent=2),
@@ -114,7 +115,8 @@ def test_a_raw_tree_is_loaded_and_every_skipped_game_is_reported(cluster, raw_ro
 
 def test_loads_of_chosen_seasons_append_to_one_table(spark, raw_root, tmp_path):
     for leagues, years in [(["north"], [2023]), (["a+b {c}", "nowhere"], None), (["north"], [1999])]:
-        table = load_log_files(spark, raw_root, f"{tmp_path}/stats", f"{tmp_path}/reports", leagues, years, False, "orc")
+        paths = raw_root, f"{tmp_path}/stats", f"{tmp_path}/reports"
+        table = load_log_files(spark, *paths, leagues, years, table_format="orc")
     assert_rows(table, two_round_stats(1, 2023) + two_round_stats(1, 2024, "a+b {c}"))
 
 

@@ -48,7 +48,8 @@ def exact_strengths(folder):
 def exact_impacts(folder):
     sides = ", ".join(f"list(player_id) FILTER (team_id = {team})" for team in ("team_a", "team_b"))
     game = "league_alias, year, esports_game_id"
-    played = select(folder, "two_team_games", f"SELECT {sides}, kills FROM defined JOIN stored_stats USING ({game}) GROUP BY {game}, kills")
+    lineups = f"SELECT {sides}, kills FROM defined JOIN stored_stats USING ({game}) GROUP BY {game}, kills"
+    played = select(folder, "two_team_games", lineups)
     players, signs = design_matrix([row[:2] for row in played])
     impacts = np.linalg.solve(signs.T @ signs + 10 * np.eye(len(players)), signs.T @ [row[2] for row in played])
     counts = Counter(player for first, second, _ in played for player in {*first, *second})
@@ -91,8 +92,10 @@ def exact_page_ranks(links):
 
 def test_duel_ranks_solve_pagerank(spark):
     folder = data_dir("sf0.01")
-    kills = "SELECT victim_id, causer_id, count(*) FROM defined WHERE is_kill = 1 AND victim_id <> causer_id GROUP BY ALL"
-    assert sorted(map(tuple, queries.duel_graph_rank(spark, folder).collect())) == exact_page_ranks(select(folder, "sided_hits", kills))
+    kills = """SELECT victim_id, causer_id, count(*) FROM defined
+        WHERE is_kill = 1 AND victim_id <> causer_id GROUP BY ALL"""
+    expected = exact_page_ranks(select(folder, "sided_hits", kills))
+    assert sorted(map(tuple, queries.duel_graph_rank(spark, folder).collect())) == expected
 
 
 def test_pagerank_handles_chains_cycles_and_players_who_never_die(cluster):
@@ -107,12 +110,14 @@ def test_circles_follow_long_chains_and_hubs_but_not_opponents(cluster):
     lineups = [*zip(chain, chain[1:]), *((99, n) for n in range(50)), (500,)]
     stats = [stats_row(game, player) for game, lineup in enumerate(lineups) for player in lineup]
     circles = components.teammate_circles(frame(cluster, "stored_stats", [*stats, stats_row(0, 501, team=2)]))
-    expected = [(player, min(circle), len(circle)) for circle in [chain, [99, *range(50)], [500], [501]] for player in circle]
+    groups = [chain, [99, *range(50)], [500], [501]]
+    expected = [(player, min(group), len(group)) for group in groups for player in group]
     assert_rows(circles, expected)
 
 
 def exact_profiles(folder):
-    totals = """SELECT player_id, count(DISTINCT esports_game_id) AS games, sum(players_killed * (team_mode = 'A')::INT),
+    totals = """SELECT player_id, count(DISTINCT esports_game_id) AS games,
+        sum(players_killed * (team_mode = 'A')::INT),
         sum(players_killed * (team_mode <> 'A')::INT), sum(damage_dealt), sum(damage_taken)
         FROM defined GROUP BY 1 HAVING games >= 5 ORDER BY 1"""
     rows = select(folder, "distinct_stats", totals)
@@ -146,7 +151,8 @@ def least_cost(points, restarts=30):
         centres = rng.choice(points, 4, replace=False)
         for _ in range(40):
             squares = ((points[:, None] - centres) ** 2).sum(axis=2)
-            centres = np.array([points[squares.argmin(axis=1) == n].mean(axis=0) for n in np.unique(squares.argmin(axis=1))])
+            labels = squares.argmin(axis=1)
+            centres = np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
         costs.append(squares.min(axis=1).sum())
     return min(costs)
 
@@ -162,7 +168,8 @@ def test_styles_are_tight_settled_and_repeatable(spark, cluster):
     assert [row.distance for row in rows] == pytest.approx(own)
     assert (distances.argmin(axis=1) == labels).mean() >= 0.98
     assert (own**2).sum() <= 1.05 * least_cost(points)
-    assert [row.cluster_id for row in sorted(queries.player_style_clusters(cluster, folder).collect())] == labels.tolist()
+    rerun = sorted(queries.player_style_clusters(cluster, folder).collect())
+    assert [row.cluster_id for row in rerun] == labels.tolist()
 
 
 @pytest.mark.parametrize("distinct", [1, 2, 4])
@@ -205,7 +212,8 @@ def one_game(tmp_path):
     for n in range(3, 14):
         kills = [games.hit(n, 1, 7), games.hit(n, 6, 2, kill=True, **at), games.hit(n, 1, 6, kill=True, **at)]
         events += [games.configuration(n, 17), *kills, games.hit(n, 3, 7, kill=True), games.verdict(n, 17)]
-    requests = [games.request(1, player_ids=[PLAYER + n for n in (6, 3, 2, 1, 99)]), games.request(2, year=1999, player_ids=[PLAYER + 1])]
+    ids = [PLAYER + n for n in (6, 3, 2, 1, 99)]
+    requests = [games.request(1, player_ids=ids), games.request(2, year=1999, player_ids=ids)]
     tables = {"game_mappings": [games.mapping()], "team_requests": requests, "stored_stats": games.two_round_stats()}
     return write_inputs(tmp_path, game_events=games.feed_rows(events), **tables)
 
@@ -217,6 +225,7 @@ def test_forecasts_need_no_earlier_year(spark, one_game):
 
 def test_the_player_who_coordinates_is_named_the_leader(spark, one_game):
     rows = sorted(queries.leadership_signals(spark, one_game).collect(), key=lambda row: row.leader_rank)
-    assert [(row.request_id, row.leader_rank, row.is_likely_leader) for row in rows] == [(1, n, n == 1) for n in range(1, 5)]
+    ranks = [(row.request_id, row.leader_rank, row.is_likely_leader) for row in rows]
+    assert ranks == [(1, n, n == 1) for n in range(1, 5)]
     assert rows[0].player_id == PLAYER + 1 and rows[0].rounds == 11
     assert rows[0].trade_rate > rows[1].trade_rate and rows[0].assist_rate > rows[1].assist_rate

@@ -42,7 +42,8 @@ def test_only_named_files_are_copied_and_present_ones_stay_untouched(spark, sour
     write_file(target, "north/games/2023/srv:1.json", "edited")
     report = sync_game_files(spark, str(source), str(target))
     copied = [report_row(2024, game, "copied", TEXTS[2024, game]) for game in (1, 2)]
-    missing = [("north", None, name, "missing", None, None, None) for name in ["srv:3", "../../esports-data/mapping_data"]]
+    absent = ["srv:3", "../../esports-data/mapping_data"]
+    missing = [("north", None, name, "missing", None, None, None) for name in absent]
     assert_rows(report, [report_row(2023, 1, "skipped", "edited"), *copied, *missing])
     assert len(files_below(target)) == 3
     assert sync_game_files(spark, str(source), str(target)).where("action = 'copied'").isEmpty()

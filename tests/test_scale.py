@@ -21,7 +21,7 @@ def plan_of(frame):
 
 def skewed_facts(spark):
     """30,000 rows, a third of them under key 0."""
-    return spark.range(0, 30_000, 1, 12).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"), "id")
+    return spark.range(0, 30_000, 1, 12).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
 
 
 def test_a_hot_key_is_split_even_when_the_lookup_was_just_aggregated(spark):

@@ -33,7 +33,8 @@ def test_stats_lookup(scout):
 
 
 def test_region_lookup_keeps_unknown_and_repeated_ids(scout):
-    assert_rows(scout.players_region([1, 2, 2, 99]), [(1, "ISLES"), (1, "WEST"), (2, "ISLES"), (2, "ISLES"), (99, None)])
+    found = scout.players_region([1, 2, 2, 99])
+    assert_rows(found, [(1, "ISLES"), (1, "WEST"), (2, "ISLES"), (2, "ISLES"), (99, None)])
     assert scout.players_region([]).isEmpty()
 
 
@@ -66,7 +67,8 @@ def test_an_open_team_is_drawn_from_all_leagues(spark, tmp_path):
 
 def test_requests_and_regions_without_a_team_are_reported(spark, scout, tmp_path):
     listed = {1: ("north", [1, 2, 3, 4, 5]), 2: ("north", [1, 1, 2, 3, 4, 7]), 3: ("west", [1]), 4: (None, None)}
-    requests = frame(spark, "team_requests", [request(n, league_alias=a, player_ids=ids) for n, (a, ids) in listed.items()])
+    rows = [request(n, league_alias=league, player_ids=ids) for n, (league, ids) in listed.items()]
+    requests = frame(spark, "team_requests", rows)
     assert {row.request_id for row in pick_teams(requests, scout.stats, str(tmp_path)).collect()} == {1}
     unserved = unserved_requests_table(spark, str(tmp_path)).read()
     assert_rows(unserved, [(2, "too_few", 4), (3, "unknown_league", 0), (4, "too_few", 0)])
@@ -86,7 +88,7 @@ def test_roles_go_to_the_players_whose_stats_suit_them(spark, tmp_path):
     stats = [stats_row(player=player, kills=1) for player in range(5, 10)]
     for player, (attack, defence, dealt, taken) in enumerate(specialists.values()):
         stats += [stats_row(1, player, attack, dealt, taken), stats_row(1, player, defence, mode="D")]
-    requests = [request(1, player_ids=list(range(5))), request(2, player_ids=list(range(5, 10))), request(3, player_ids=[1])]
+    requests = [request(n, player_ids=list(ids)) for n, ids in enumerate([range(5), range(5, 10), [1]], 1)]
     rows = assign_team_roles(spark, write_inputs(tmp_path, stored_stats=stats, team_requests=requests)).collect()
     varied, alike = ({row.role: row for row in rows if row.request_id == number} for number in (1, 2))
     assert len(rows) == 10 and set(alike) == set(specialists)

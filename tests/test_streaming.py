@@ -81,7 +81,8 @@ def test_classified_events_are_stored_or_quarantined_exactly_once(cluster, odd_d
     stored = job.events.read().join(Dataset(cluster, odd_dir)["game_events"], ["year", "platform_game_id", "event_pos"])
     for row in stored.collect():
         event = json.loads(row.body)
-        assert (json.loads(row.payload), json.loads(row.metadata or "null")) == (event[row.event_name], event.get("metadata"))
+        assert json.loads(row.payload) == event[row.event_name]
+        assert json.loads(row.metadata or "null") == event.get("metadata")
 
 
 def test_a_hit_waits_for_its_roster_and_moves_when_an_earlier_one_arrives(cluster, tmp_path):
