@@ -7,13 +7,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from scoutline.jobs import maintenance, master_load, raw_sync, team_building
-from scoutline.jobs.match_load import CheckedLogs
+from scoutline.jobs.match_load import CheckedLogs, unpack_log_files
 from scoutline.jobs.player_history import PlayerHistory
 from scoutline.operators.draws import SHORTLIST_SIZE
 from scoutline.operators.mappings import valid_mappings
 from scoutline.operators.quality import accepted_stats
 from scoutline.plans.index import QUERIES
 from scoutline.scouting import Scout
+from scoutline.session import session_builder
 from scoutline.sources.catalog import serving_table, stats_table
 from scoutline.sources.inputs import input_path, read_input
 from scoutline.sources.raw_zone import RawZone
@@ -99,6 +100,11 @@ def load_feed(spark: SparkSession, args: Namespace) -> DataFrame:
     return _store(spark, CheckedLogs.from_feed(feed, records, args.leagues, args.years), args)
 
 
+def unpack(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Turn the log files of the raw zone into one row per event, without the noise."""
+    return unpack_log_files(RawZone(spark, args.raw_root, args.leagues, args.years), args.reports)
+
+
 def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Summarise the log files that have arrived since the last run."""
     job = LogIngest(spark, args.folder)
@@ -111,6 +117,11 @@ def load_regions(spark: SparkSession, args: Namespace) -> DataFrame:
     return master_load.load_player_regions(spark, args.raw_root, args.regions, args.reports, args.leagues, args.format)
 
 
+def master_table(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Join the leagues, tournaments, teams and players of the master files into one wide table."""
+    return master_load.read_master_table(spark, args.raw_root, args.reports, args.leagues)
+
+
 def merge_history(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge the current player files into the history of players and teams."""
     history = PlayerHistory(spark, args.folder)
@@ -180,8 +191,10 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame], str] = {
     sync: "source raw_root --leagues --years",
     load_files: "raw_root stats reports --leagues --years --mode --strict --format",
     load_feed: "data_dir stats reports --leagues --years --mode --strict --format",
+    unpack: "raw_root reports --leagues --years",
     ingest: "raw_root folder --leagues --years",
     load_regions: "raw_root regions reports --leagues --format",
+    master_table: "raw_root reports --leagues",
     merge_history: "raw_root folder --leagues",
     compact: "stats serving --format",
     repair: "stats quarantine --format",
@@ -211,7 +224,7 @@ def build_parser() -> ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
-    result = args.run(SparkSession.builder.appName("scoutline").getOrCreate(), args)
+    result = args.run(session_builder().getOrCreate(), args)
     if args.output:
         result.write.parquet(args.output)
     else:

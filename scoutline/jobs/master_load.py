@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from scoutline.operators import master_data
-from scoutline.session import run_together
 from scoutline.sources.catalog import region_table
 from scoutline.sources.raw_zone import RawZone
 from scoutline.sources.table import Table
@@ -27,15 +26,10 @@ def load_player_regions(
 ) -> DataFrame:
     """Create the region table at ``target`` and return it. An existing table is an error and stays as it is."""
     table = region_table(spark, target, table_format)
-    if table.exists():
-        raise FileExistsError(f"The region table {target} exists already")
     zone = RawZone(spark, raw_root, leagues)
     records = {entity: zone.master_records(entity) for entity in ["leagues", "teams", "players"]}
-    run_together(
-        spark,
-        lambda: table.create(master_data.player_regions(**records)),
-        lambda: invalid_ids_table(spark, reports).overwrite(master_data.invalid_ids(records)),
-    )
+    table.create(master_data.player_regions(**records))
+    invalid_ids_table(spark, reports).overwrite(master_data.invalid_ids(records))
     return table.read()
 
 

@@ -47,7 +47,7 @@ def kills_forecast(stats: DataFrame) -> DataFrame:
     )
     past, future, kills, appearances = _split_by_season(played, "actual_kills")
     predicted = shrunk_means(past, future, "actual_kills", kills / max(appearances, 1), KILL_LEVELS)
-    return predicted.select(*GAME, "player_id", "actual_kills", F.col("estimate").alias("predicted_kills"))
+    return predicted.selectExpr(*GAME, "player_id", "actual_kills", "greatest(estimate, 0) AS predicted_kills")
 
 
 def round_win_chances(rounds: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ def tally_log_files(files: DataFrame, mappings: DataFrame, kill_times: bool = Fa
     """``tally_feed`` for whole log files. A file has fitted in one task, so none needs salting."""
     malformed = F.when(F.isnull("event_pos"), ~F.col("is_readable")).otherwise(is_malformed())
     events = parse_events(split_log_files(files), _PARTS).withColumn("malformed", malformed)
-    return _tally(events, mappings, HotKeys.count(files.limit(0), MAPPING_KEY), kill_times)
+    return _tally(events, mappings, HotKeys.none(files, MAPPING_KEY), kill_times)
 
 
 def round_player_damage(rounds: DataFrame) -> DataFrame:

@@ -51,6 +51,11 @@ class HotKeys:
         heaviest = heavy.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
         return cls(keys, heaviest.select(*keys, pieces.alias("pieces")))
 
+    @classmethod
+    def none(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """For rows that are known to have no hot key. They are not read."""
+        return cls.count(rows.limit(0), keys)
+
     def salted(self, facts: DataFrame, spread_by: str) -> DataFrame:
         """Add a ``salt`` that spreads the rows of each hot key by the value of ``spread_by``."""
         salt = F.pmod(F.hash(spread_by), F.col("pieces"))

@@ -21,6 +21,16 @@ DEFAULT_SETTINGS = {
 }
 
 
+def session_builder() -> SparkSession.Builder:
+    """A builder with two speed-ups that can only be chosen before a session starts. Any session will do."""
+    return (
+        SparkSession.builder.appName("scoutline")
+        # One load generates more classes than the default cache holds, so streams would recompile each batch.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    )
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's defaults to a session, keeping any value its owner has set."""
     for key, value in DEFAULT_SETTINGS.items():

@@ -34,6 +34,12 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self.exists(path) and self._fs.getFileStatus(self._path(path)).isFile()
+
+    def parent(self, path: str) -> str:
+        return self._fs.makeQualified(self._path(path)).getParent().toString()
+
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The matches of a pattern below a folder, as paths relative to that folder."""
         depth = pattern.count("/") + 1

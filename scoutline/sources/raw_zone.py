@@ -153,8 +153,9 @@ class RawZone:
     def _array_elements(self, name: str, schema: str) -> DataFrame:
         """One ``record`` per element of each league's file of that name.
 
-        Elements are parsed one by one, so a mistyped record cannot spoil its neighbours. A file that is
-        no array fails the job, since carrying on would silently lose a whole league.
+        The task that reads a file only cuts it into elements. These are parsed one by one and by many tasks,
+        so a mistyped record cannot spoil its neighbours. A file that is no array fails the job, since carrying
+        on would silently lose a whole league.
         """
         found = self._glob(f"{_any_of(self.leagues)}/{MASTER_FOLDER}/{name}.{{json,json.gz}}")
         paths = [f"{self.root}/{path}" for path in found if not (path.endswith(".gz") and path[:-3] in found)]
@@ -164,6 +165,5 @@ class RawZone:
             _path_part(3).alias("league_alias"),
             F.posexplode(F.coalesce(whole_value("parsed", "file_text"), unreadable)).alias("file_pos", "record"),
         )
-        return elements.withColumns(
-            {"record": F.from_json("record", schema), "file_pos": F.col("file_pos").cast("bigint")}
-        )
+        typed = {"record": F.from_json("record", schema), "file_pos": F.col("file_pos").cast("bigint")}
+        return elements.hint("rebalance").withColumns(typed)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from scoutline.operators.skew import skew_join
 from scoutline.session import configure
 from scoutline.sources.filesystem import FileSystem, OwnFolder
 
@@ -44,7 +45,8 @@ class Table:
     """Rows of ``schema`` stored under ``path``.
 
     Files are sorted by ``sort_by``, so that filters on it skip most row groups. Rows that agree in
-    ``keep_together`` are appended in one file and so become visible together.
+    ``keep_together`` are appended in one file and so become visible together. Without ``rebalance``,
+    rows are written where they are, which saves a shuffle and costs more files.
     """
 
     spark: SparkSession
@@ -55,6 +57,7 @@ class Table:
     keep_together: Sequence[str] = ()
     format: str = "parquet"
     rows_per_file: int = ROWS_PER_FILE
+    rebalance: bool = True
 
     @property
     def columns(self) -> list[str]:
@@ -80,11 +83,22 @@ class Table:
         return [row.asDict() for row in rows.select(*self.partition_by).distinct().collect()]
 
     def create(self, rows: DataFrame) -> None:
-        """Write a new table; fail and change nothing if there is one."""
-        self._sized_writer(rows).mode("errorifexists").save(self.path)
+        """Write a new table, which appears only when it is complete; fail and change nothing if there is one."""
+        if self.exists():
+            raise FileExistsError(f"The table {self.path} exists already")
+        if self.format in TRANSACTIONAL_FORMATS:
+            self._sized_writer(rows).save(self.path)
+            return
+        staging = OwnFolder(self.spark, self._files.parent(self.path), "_creating")
+        self._sized_writer(rows).save(staging.path)
+        self._files.move(staging.path, self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table with rows that come from elsewhere."""
+        """Replace the whole table with rows that come from elsewhere; fail if the path holds anything else."""
+        own_names = ("_", ".", "part-", *(f"{name}=" for name in self.partition_by[:1]))
+        foreign = [name for name in self._files.glob(self.path, "*") if not name.startswith(own_names)]
+        if foreign or self._files.is_file(self.path):
+            raise FileExistsError(f"{self.path} is not such a table and will not be overwritten")
         self._sized_writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
 
     def append(self, rows: DataFrame) -> None:
@@ -145,7 +159,7 @@ class Table:
         touched = self.partitions_of(rows)
         if touched:
             stored = self.read_or_empty().where(in_partitions(touched))
-            kept = stored.join(rows.select(*keys), list(keys), "left_anti")
+            kept = skew_join(stored, rows.select(*keys).distinct(), keys, "left_anti")
             self.replace_partitions(kept.unionByName(rows.select(self.columns)))
 
     @property
@@ -169,7 +183,8 @@ class Table:
 
     def _sized_writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-        balanced = self._conformed(rows).hint("rebalance", *self.partition_by)
+        rows = self._conformed(rows)
+        balanced = rows.hint("rebalance", *self.partition_by) if self.rebalance else rows
         return self._writer(balanced).option("maxRecordsPerFile", self.rows_per_file)
 
     def _append_writer(self, rows: DataFrame) -> DataFrameWriter:

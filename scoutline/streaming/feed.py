@@ -26,7 +26,7 @@ class EventClassifier(StreamJob):
     @property
     def events(self) -> Table:
         schema = f"{_ARRIVAL}, event_name string, seq_num bigint, metadata string, payload string"
-        return Table(self.spark, f"{self.folder}/events", schema, SEASON)
+        return Table(self.spark, f"{self.folder}/events", schema, SEASON, rebalance=False)
 
     @property
     def quarantine(self) -> Table:

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from scoutline.session import session_builder
+
 # On a cluster no table is small enough to be broadcast or to fit in one partition. These settings make
 # small test data take the same paths, in a time zone that exposes any dependence on local time.
 CLUSTER_LIKE = {
@@ -13,12 +15,12 @@ CLUSTER_LIKE = {
 
 
 def local_session(scratch: str) -> SparkSession:
+    """A local session that, like a cluster, tries a failed task again."""
     spark = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

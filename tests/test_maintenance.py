@@ -15,7 +15,7 @@ from scoutline.sources.table import Table
 from tests.support import games
 from tests.support.compare import assert_rows
 from tests.support.crashes import crash_in
-from tests.support.folders import data_files, frame
+from tests.support.folders import data_files, frame, write_file
 from tests.support.games import GAME, two_round_stats
 
 
@@ -58,6 +58,22 @@ def test_compaction_notices_lost_rows_and_never_overwrites_its_source(spark, sto
         compact(staging, serving_table(spark, str(tmp_path / "serving")))
 
 
+def test_a_folder_that_is_no_table_is_not_overwritten(spark, stored, tmp_path):
+    notes = write_file(tmp_path, "documents/notes.txt", "keep me")
+    for path in (notes.parent, notes):
+        with pytest.raises(FileExistsError):
+            compact(stored(two_round_stats()), serving_table(spark, str(path)))
+    assert notes.read_text() == "keep me"
+
+
+def test_a_failed_creation_leaves_no_table(spark, stored):
+    table, rows = stored(), frame(spark, "stored_stats", two_round_stats())
+    with crash_in(FileSystem, "move"):
+        table.create(rows)
+    table.create(rows)
+    assert_rows(table.read(), two_round_stats())
+
+
 STALE = two_round_stats(1)[:7]
 UNTOUCHED = two_round_stats(2) * 2 + two_round_stats(1, 2023)
 NEW = two_round_stats(1) * 2 + two_round_stats(3, league="south")

@@ -3,7 +3,9 @@
 from hashlib import md5
 
 import pytest
+from pyspark import TaskContext
 
+from scoutline.jobs import raw_sync
 from scoutline.jobs.raw_sync import sync_game_files, sync_master_files
 from tests.support import games
 from tests.support.compare import assert_rows
@@ -57,6 +59,19 @@ def test_a_broken_archive_leaves_no_file_and_does_not_stop_the_others(spark, sou
     assert len(files_below(tmp_path / "raw")) == 3
 
 
+def test_a_task_that_dies_after_copying_is_retried_with_the_same_report(spark, source, tmp_path, monkeypatch):
+    fingerprint = raw_sync._Tree.fingerprint
+
+    def dying_once(tree, path):
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("simulated loss of an executor")
+        return fingerprint(tree, path)
+
+    monkeypatch.setattr(raw_sync._Tree, "fingerprint", dying_once)
+    report = sync_game_files(spark, str(source), str(tmp_path / "raw")).where("action <> 'missing'")
+    assert_rows(report, [report_row(*file, "copied", text) for file, text in TEXTS.items()])
+
+
 def test_master_files_are_unpacked(spark, source, tmp_path):
     write_file(source, "north/esports-data/teams.json.gz", "[]")
     report = sync_master_files(spark, str(source), str(tmp_path / "raw"))
