@@ -20,12 +20,6 @@ def parse_slot(text: Column | str) -> Column:
     return _parse_integer(text, "int")
 
 
-def parse_slot_map(raw: Column | str) -> Column:
-    """A map from slot to global id. Spark rejects null or equal keys, so validate the map first."""
-    slots = F.transform(F.map_keys(raw), parse_slot)
-    return F.map_from_arrays(slots, F.transform(F.map_values(raw), parse_id))
-
-
 def format_slot_map(slots: Column | str) -> Column:
     """A slot map as ``slot:id`` entries in slot order, joined by commas."""
     entries = F.sort_array(F.map_entries(slots))

@@ -5,44 +5,51 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoutline.functions.ids import parse_id, parse_slot, parse_slot_map
+from scoutline.functions.ids import parse_id, parse_slot
+from scoutline.functions.json_values import evaluated_once
 from scoutline.operators.ordering import first_per_group
 from scoutline.schemas import LOG, MAPPING_KEY
 
 _RECORD_KEY = ["league_alias", "file_pos"]
-_SLOT_MAPS = ["team_mapping", "participant_mapping"]
 
-
-def _has_null(values: Column) -> Column:
-    return F.exists(values, F.isnull)
+# Why a record is unusable, given its parsed ``numbers``; null if it is valid.
+_FAULT = """
+    CASE WHEN platform_game_id IS NULL OR esports_game_id IS NULL OR tournament_id IS NULL
+              OR team_mapping IS NULL OR participant_mapping IS NULL THEN 'missing_field'
+         WHEN numbers.game IS NULL OR numbers.tournament IS NULL THEN 'bad_id'
+         WHEN exists(numbers.team_slots || numbers.player_slots, slot -> slot IS NULL) THEN 'bad_slot'
+         WHEN exists(numbers.team_ids || numbers.player_ids, id -> id IS NULL) THEN 'bad_slot_id'
+         WHEN array_distinct(numbers.team_slots) <> numbers.team_slots
+              OR array_distinct(numbers.player_slots) <> numbers.player_slots THEN 'slot_collision' END
+"""
 
 
 @cache
-def _fault() -> Column:
-    """Why a record is unusable; null if it is valid."""
-    required = ["platform_game_id", "esports_game_id", "tournament_id", *_SLOT_MAPS]
-    team_slots, player_slots = (F.transform(F.map_keys(name), parse_slot) for name in _SLOT_MAPS)
-    slots = F.concat(team_slots, player_slots)
-    distinct_slots = F.concat(F.array_distinct(team_slots), F.array_distinct(player_slots))
-    slot_ids = F.transform(F.concat(*map(F.map_values, _SLOT_MAPS)), parse_id)
-    return (
-        F.when(F.greatest(*map(F.isnull, required)), "missing_field")
-        .when(parse_id("esports_game_id").isNull() | parse_id("tournament_id").isNull(), "bad_id")
-        .when(_has_null(slots), "bad_slot")
-        .when(_has_null(slot_ids), "bad_slot_id")
-        .when(F.size(distinct_slots) < F.size("team_mapping") + F.size("participant_mapping"), "slot_collision")
+def _numbers() -> Column:
+    return F.struct(
+        parse_id("esports_game_id").alias("game"),
+        parse_id("tournament_id").alias("tournament"),
+        F.transform(F.map_keys("team_mapping"), parse_slot).alias("team_slots"),
+        F.transform(F.map_values("team_mapping"), parse_id).alias("team_ids"),
+        F.transform(F.map_keys("participant_mapping"), parse_slot).alias("player_slots"),
+        F.transform(F.map_values("participant_mapping"), parse_id).alias("player_ids"),
     )
 
 
+def _checked(records: DataFrame) -> DataFrame:
+    return records.withColumn("numbers", evaluated_once(_numbers())).withColumn("fault", F.expr(_FAULT))
+
+
 def typed_mappings(records: DataFrame) -> DataFrame:
     """Every valid record with integer ids and the maps ``team_slots`` and ``player_slots``."""
-    typed = {
-        "esports_game_id": parse_id("esports_game_id"),
-        "tournament_id": parse_id("tournament_id"),
-        "team_slots": parse_slot_map("team_mapping"),
-        "player_slots": parse_slot_map("participant_mapping"),
-    }
-    return records.where(_fault().isNull()).withColumns(typed).drop(*_SLOT_MAPS)
+    replaced = ["esports_game_id", "tournament_id", "team_mapping", "participant_mapping"]
+    return _checked(records).where("fault IS NULL").selectExpr(
+        *(column for column in records.columns if column not in replaced),
+        "numbers.game AS esports_game_id",
+        "numbers.tournament AS tournament_id",
+        "map_from_arrays(numbers.team_slots, numbers.team_ids) AS team_slots",
+        "map_from_arrays(numbers.player_slots, numbers.player_ids) AS player_slots",
+    )
 
 
 def valid_mappings(records: DataFrame) -> DataFrame:
@@ -54,7 +61,7 @@ def valid_mappings(records: DataFrame) -> DataFrame:
 def rejected_mappings(records: DataFrame) -> DataFrame:
     """The records that ``valid_mappings`` passes over, unchanged and with a ``reason``."""
     rejected = records.join(valid_mappings(records).select(_RECORD_KEY), _RECORD_KEY, "left_anti")
-    return rejected.withColumn("reason", F.coalesce(_fault(), F.lit("repeated")))
+    return _checked(rejected).select(*records.columns, F.coalesce("fault", F.lit("repeated")).alias("reason"))
 
 
 def log_mapping_coverage(feed: DataFrame, files: DataFrame, records: DataFrame) -> DataFrame:
@@ -65,8 +72,8 @@ def log_mapping_coverage(feed: DataFrame, files: DataFrame, records: DataFrame)
     """
     sightings = feed.select(*LOG, F.lit(True).alias("fed")).union(files.select(*LOG, F.lit(False)))
     logs = sightings.groupBy(LOG).agg(F.bool_or("fed").alias("in_events"), F.bool_or(~F.col("fed")).alias("in_files"))
-    first_valid = F.min_by(parse_id("esports_game_id"), F.when(_fault().isNull(), F.col("file_pos")))
-    named = records.groupBy(MAPPING_KEY).agg(first_valid.alias("esports_game_id"), F.lit(True).alias("named_here"))
+    first_valid = F.expr("min_by(numbers.game, file_pos) FILTER (WHERE fault IS NULL) AS esports_game_id")
+    named = _checked(records).groupBy(MAPPING_KEY).agg(first_valid, F.lit(True).alias("named_here"))
     named_anywhere = records.select("platform_game_id", F.lit(True).alias("named_anywhere")).distinct()
 
     has_log, has_mapping = F.col("in_events").isNotNull(), F.col("esports_game_id").isNotNull()

@@ -158,13 +158,9 @@ def home_team_mismatches(stats: DataFrame, players: DataFrame) -> DataFrame:
     """Players who are ``unlisted``, or whose latest game was for an ``other_team`` than any on record."""
     latest = F.expr("max(struct(year AS last_year, esports_game_id AS last_game_id, team_id AS last_team_id))")
     last_games = stats.groupBy("player_id").agg(latest.alias("latest")).select("player_id", "latest.*")
-    listings = typed_players(players).select("player_id", "team_id", F.lit(True).alias("listed")).distinct()
-    problem = F.when(F.count("listed") == 0, "unlisted").when(
-        F.count_if(F.col("team_id") == F.col("last_team_id")) == 0, "other_team"
-    )
-    return (
-        last_games.join(listings, "player_id", "left")
-        .groupBy(last_games.columns)
-        .agg(F.count("team_id").alias("listed_teams"), problem.alias("problem"))
-        .where(F.isnotnull("problem"))
-    )
+    listings = typed_players(players).select("player_id", "team_id").distinct()
+    team_counts = listings.groupBy("player_id").agg(F.count("team_id").alias("listed_teams"))
+    at_home = listings.withColumnRenamed("team_id", "last_team_id")
+    away = last_games.join(at_home, ["player_id", "last_team_id"], "left_anti").join(team_counts, "player_id", "left")
+    problem = F.when(F.isnull("listed_teams"), "unlisted").otherwise("other_team").alias("problem")
+    return away.select(*last_games.columns, "listed_teams", problem).fillna({"listed_teams": 0})

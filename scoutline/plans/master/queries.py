@@ -9,14 +9,24 @@ from scoutline.plans.dataset import Dataset
 from scoutline.sources.catalog import read_regions
 
 
-def typed_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every league record with an integer id."""
-    return master_data.typed_leagues(Dataset(spark, data_dir)["leagues"])
+def _with_games(tournaments: DataFrame, stats: DataFrame) -> DataFrame:
+    tournament = ["league_alias", "tournament_id"]
+    games = stats.groupBy(tournament).agg(F.count_distinct("esports_game_id").alias("games"))
+    return tournaments.join(games, tournament, "left").select(*tournaments.columns, "games").fillna({"games": 0})
 
 
-def typed_tournaments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every tournament record with integer ids."""
-    return master_data.typed_tournaments(Dataset(spark, data_dir)["tournaments"])
+def league_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every league record with an integer id and the number of teams that call it home."""
+    data = Dataset(spark, data_dir)
+    homes = master_data.typed_teams(data["teams"]).groupBy(master_data.LEAGUE)
+    teams = homes.agg(F.count_distinct("team_id").alias("teams"))
+    return master_data.typed_leagues(data["leagues"]).join(teams, master_data.LEAGUE, "left").fillna({"teams": 0})
+
+
+def tournament_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tournament record with integer ids and its number of stored games."""
+    data = Dataset(spark, data_dir)
+    return _with_games(master_data.typed_tournaments(data["tournaments"]), data["stored_stats"])
 
 
 def typed_teams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,14 +61,14 @@ def dedupe_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return master_data.dedupe_players(Dataset(spark, data_dir)["players"])
 
 
-def league_tournaments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every league with each of its tournaments, or with none."""
+def league_calendars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every league with each of its tournaments, or with none, and that tournament's number of stored games."""
     data = Dataset(spark, data_dir)
-    return master_data.league_tournaments(data["leagues"], data["tournaments"])
+    return _with_games(master_data.league_tournaments(data["leagues"], data["tournaments"]), data["stored_stats"])
 
 
 def league_teams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``league_tournaments`` with each team of the league."""
+    """Every league with each combination of one of its tournaments and one of its teams."""
     data = Dataset(spark, data_dir)
     return master_data.league_teams(data["leagues"], data["tournaments"], data["teams"])
 

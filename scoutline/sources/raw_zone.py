@@ -3,8 +3,8 @@
     {root}/{league_alias}/esports-data/{leagues,tournaments,teams,players,mapping_data}.json[.gz]
     {root}/{league_alias}/games/{year}/{platform_game_id}.json[.gz]
 
-A JSON array cannot be split, so a file is the unit of parallel work. League, year and game id always
-come from the path and never from the content.
+A log file is read whole by one task. League, year and game id always come from the path and never from
+the content.
 """
 
 from collections.abc import Collection, Sequence
@@ -16,22 +16,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutline.functions.json_values import parse_fenced, whole_value
+from scoutline.functions.json_values import evaluated_once
 from scoutline.schemas import MAPPING_RECORD, MASTER_RECORDS
 from scoutline.session import configure
 from scoutline.sources.filesystem import FileSystem, escape_glob, input_files
+from scoutline.sources.json_arrays import array_elements
 from scoutline.sources.table import empty_frame
 
 MASTER_FOLDER, GAMES_FOLDER, MAPPING_FILE = "esports-data", "games", "mapping_data"
 
-_WHOLE_FILES = {
+_LOG_FILES = {
     "wholetext": "true",
+    "pathGlobFilter": "*.{json,json.gz}",
+    # A broken archive then gives no text, as an empty file does. Both are found by comparing with the listing.
+    "ignoreCorruptFiles": "true",
     # Hadoop's checksummed local file system cannot open a name with a colon, and game ids have one.
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
-# A broken archive gives no text, as an empty file does. Both are found by comparing with the listing.
-_LOG_FILES = {**_WHOLE_FILES, "pathGlobFilter": "*.{json,json.gz}", "ignoreCorruptFiles": "true"}
 
 
 def _path_part(from_end: int) -> Column:
@@ -73,11 +75,11 @@ class RawZone:
 
     def master_records(self, entity: str) -> DataFrame:
         """The leagues, tournaments, teams or players of every folder, with their ``file_pos``."""
-        return self._array_elements(entity, MASTER_RECORDS[entity]).select("record.*", "league_alias", "file_pos")
+        return self._records(entity, MASTER_RECORDS[entity]).select("record.*", "league_alias", "file_pos")
 
     def mapping_records(self) -> DataFrame:
         """Every record of every folder's mapping file, unvalidated."""
-        return self._array_elements(MAPPING_FILE, MAPPING_RECORD).select(
+        return self._records(MAPPING_FILE, MAPPING_RECORD).select(
             F.col("record.platformGameId").alias("platform_game_id"),
             F.col("record.esportsGameId").alias("esports_game_id"),
             F.col("record.tournamentId").alias("tournament_id"),
@@ -103,7 +105,7 @@ class RawZone:
     def log_texts(self, paths: Collection[str] | None = None) -> DataFrame:
         """The log key, ``path`` and unpacked ``file_text`` of every log or of some, if they have any text."""
         if paths is not None:
-            return _with_log_key(self._texts([unquote(path) for path in paths], _LOG_FILES))
+            return _with_log_key(self._texts([unquote(path) for path in paths]))
         texts = self._all_log_texts
         if self._unpacked_archives:
             texts = texts.join(self._paths_frame(self._unpacked_archives), "path", "left_anti")
@@ -126,16 +128,16 @@ class RawZone:
             raise FileNotFoundError(f"No raw zone at {self.root}")
         return files.glob(self.root, pattern)
 
-    def _texts(self, paths: list[str], options: dict[str, str]) -> DataFrame:
+    def _texts(self, paths: list[str]) -> DataFrame:
         if not paths:
             return empty_frame(self.spark, "path string, file_text string")
-        reader = configure(self.spark).read.format("text").options(**options)
+        reader = configure(self.spark).read.format("text").options(**_LOG_FILES)
         return _path_and_text(reader.load([escape_glob(path) for path in paths]))
 
     @cached_property
     def _all_log_texts(self) -> DataFrame:
         folders = [f"{self.root}/{league}/{GAMES_FOLDER}/{year}" for league, year in self.seasons()]
-        return self._texts(folders, _LOG_FILES)
+        return self._texts(folders)
 
     @cached_property
     def _log_paths(self) -> set[str]:
@@ -150,20 +152,12 @@ class RawZone:
     def _paths_frame(self, paths: Collection[str]) -> DataFrame:
         return self.spark.createDataFrame(pa.table({"path": pa.array(sorted(paths), pa.string())}))
 
-    def _array_elements(self, name: str, schema: str) -> DataFrame:
+    def _records(self, name: str, schema: str) -> DataFrame:
         """One ``record`` per element of each league's file of that name.
 
-        The task that reads a file only cuts it into elements. These are parsed one by one and by many tasks,
-        so a mistyped record cannot spoil its neighbours. A file that is no array fails the job, since carrying
-        on would silently lose a whole league.
+        Elements are parsed one by one, so a mistyped record cannot spoil its neighbours.
         """
         found = self._glob(f"{_any_of(self.leagues)}/{MASTER_FOLDER}/{name}.{{json,json.gz}}")
         paths = [f"{self.root}/{path}" for path in found if not (path.endswith(".gz") and path[:-3] in found)]
-        files = self._texts(paths, _WHOLE_FILES)
-        unreadable = F.raise_error(F.concat(F.lit("Not a JSON array: "), "path"))
-        elements = files.withColumn("parsed", parse_fenced("file_text", "array<string>")).select(
-            _path_part(3).alias("league_alias"),
-            F.posexplode(F.coalesce(whole_value("parsed", "file_text"), unreadable)).alias("file_pos", "record"),
-        )
-        typed = {"record": F.from_json("record", schema), "file_pos": F.col("file_pos").cast("bigint")}
-        return elements.hint("rebalance").withColumns(typed)
+        record = evaluated_once(F.from_json("element", schema)).alias("record")
+        return array_elements(self.spark, paths).select(_path_part(3).alias("league_alias"), "file_pos", record)

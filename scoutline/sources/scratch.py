@@ -40,9 +40,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{application_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def write_and_reopen(rows: DataFrame, path: str) -> DataFrame:
+def write_and_reopen(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -55,10 +55,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def temporarily_stored(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a block, so that a long-running job does not pile up tables."""
+def temporarily_stored(rows: DataFrame, label: str, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a long-running job does not pile up tables.
+
+    ``spark`` is the session to read with. That of a stateful stream has adaptive execution switched off.
+    """
     folder = OwnFolder(rows.sparkSession, application_folder(rows.sparkSession), label)
     try:
-        yield write_and_reopen(rows, folder.path)
+        yield write_and_reopen(rows, folder.path, spark)
     finally:
         folder.remove()

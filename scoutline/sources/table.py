@@ -115,19 +115,17 @@ class Table:
         """Add each distinct row that the table does not hold yet, so that a rerun adds nothing."""
         self.append(self._conformed(rows).distinct().subtract(self.read_or_empty()))
 
-    def append_once(self, rows: DataFrame, writer_id: str, version: int) -> bool:
+    def append_once(self, rows: DataFrame, writer_id: str, version: int) -> None:
         """Add rows unless this version of this writer is in already; finish it if it is half in.
 
-        Returns whether the rows were computed. The emptied staging folder stays behind as the record that
-        the version was written. This is for plain file formats only.
+        The emptied staging folder stays behind as the record that the version was written. This is for plain
+        file formats only.
         """
         staging = f"{self.path}/_staging/{writer_id}-{version}"
-        is_new = not self._files.exists(f"{staging}/_SUCCESS")
-        if is_new:
+        if not self._files.exists(f"{staging}/_SUCCESS"):
             writer = self._append_writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             writer.mode("overwrite").option("partitionOverwriteMode", "static").save(staging)
         self._publish_files(staging)
-        return is_new
 
     def versions(self, writer_id: str) -> list[int]:
         """The versions that ``append_once`` has taken from a writer."""

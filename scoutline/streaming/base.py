@@ -9,10 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from scoutline.operators.ordering import first_per_group
 from scoutline.schemas import INPUT_TABLES
 from scoutline.session import configure, settings
+from scoutline.sources.scratch import temporarily_stored
 from scoutline.sources.table import Table
 
 BYTES_PER_BATCH = 8 << 30
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 # No late row may be dropped, so state never expires. It is kept on disk unless the session says otherwise.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,10 +27,8 @@ _STATE_STORE = {
 
 def watch_input(spark: SparkSession, folder: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Stream the Parquet files that land in a folder, as rows of the input table ``name``."""
-    reader = configure(spark).readStream.schema(INPUT_TABLES[name])
-    return reader.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d", recursiveFileLookup=True).parquet(
-        folder
-    )
+    options = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "36500d", "recursiveFileLookup": True}
+    return configure(spark).readStream.schema(INPUT_TABLES[name]).options(**options).parquet(folder)
 
 
 class StreamJob:
@@ -45,7 +46,20 @@ class StreamJob:
         self._interval = interval
         self._state_partitions = state_partitions
 
-    def _start(self, stream: DataFrame, store_batch: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    def _start(self, stream: DataFrame, store_batch: BatchHandler) -> StreamingQuery:
+        """Compute each batch once into scratch space and hand it to ``store_batch``, which must be idempotent.
+
+        A batch's state is committed only by computing all of it, even when a replay has nothing to store.
+        Its size is then known too, so a small batch joins a large table without shuffling that table.
+        """
+
+        def compute_and_store(batch: DataFrame, batch_id: int) -> None:
+            with temporarily_stored(batch, "batch", self.spark) as rows:
+                store_batch(rows, batch_id)
+
+        return self._start_unbuffered(stream, compute_and_store)
+
+    def _start_unbuffered(self, stream: DataFrame, store_batch: BatchHandler) -> StreamingQuery:
         values = {key: value for key, value in _STATE_STORE.items() if self.spark.conf.get(key, None) is None}
         if self._state_partitions:
             values["spark.sql.shuffle.partitions"] = str(self._state_partitions)
@@ -69,9 +83,7 @@ class KeyedTable:
         self._keys = keys
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
-        if not self.versions.append_once(changed.withColumn("batch_id", F.lit(batch_id)), "batch", batch_id):
-            # A replayed batch is stored already, but its state is committed only by computing it again.
-            changed.write.format("noop").mode("append").save()
+        self.versions.append_once(changed.withColumn("batch_id", F.lit(batch_id)), "batch", batch_id)
 
     def read(self) -> DataFrame:
         return self._newest().drop("batch_id")

@@ -10,7 +10,6 @@ from scoutline.functions.times import millis_between
 from scoutline.operators.events import is_named, is_noise, parse_events, unwrap_events
 from scoutline.schemas import HIT, LOG, LOG_FIELDS, SEASON
 from scoutline.session import run_together
-from scoutline.sources.scratch import temporarily_stored
 from scoutline.sources.table import Table
 from scoutline.streaming.base import KeyedTable, StreamJob
 
@@ -56,15 +55,14 @@ class EventClassifier(StreamJob):
         """The number of events so far per season and name, with what became of them."""
         return self._batch_counts.read_or_empty().groupBy(_KIND).agg(*sums("events"))
 
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
-        with temporarily_stored(batch, "events") as events:
-            counts = events.groupBy(_KIND).agg(F.count("*").alias("events"))
-            run_together(
-                self.spark,
-                lambda: self.events.append_once(events.where("outcome = 'kept'"), "batch", batch_id),
-                lambda: self.quarantine.append_once(events.where("outcome = 'quarantined'"), "batch", batch_id),
-                lambda: self._batch_counts.append_once(counts, "batch", batch_id),
-            )
+    def _store(self, events: DataFrame, batch_id: int) -> None:
+        counts = events.groupBy(_KIND).agg(F.count("*").alias("events"))
+        run_together(
+            self.spark,
+            lambda: self.events.append_once(events.where("outcome = 'kept'"), "batch", batch_id),
+            lambda: self.quarantine.append_once(events.where("outcome = 'quarantined'"), "batch", batch_id),
+            lambda: self._batch_counts.append_once(counts, "batch", batch_id),
+        )
 
 
 class FeedMonitor(StreamJob):

@@ -46,7 +46,7 @@ class LogIngest(StreamJob):
             with temporarily_stored(arrivals.join(self.ledger.read_or_empty(), LOG, "left_anti"), "files") as files:
                 self._load(files, texts, mappings, "batch", batch_id)
 
-        self._start(zone.stream_log_texts(self._files_per_batch), load_batch)
+        self._start_unbuffered(zone.stream_log_texts(self._files_per_batch), load_batch)
         self._load_leftovers(zone, listed_before, mappings)
 
     def read(self) -> DataFrame:

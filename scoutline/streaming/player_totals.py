@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scoutline.functions.aggregates import sums
 from scoutline.schemas import MEASURE_FIELDS, MEASURES, SEASON, STATS_COLUMNS
-from scoutline.sources.scratch import temporarily_stored
 from scoutline.sources.table import Table
 from scoutline.streaming.base import StreamJob
 
@@ -28,11 +27,7 @@ class PlayerTotals(StreamJob):
         totals = new_rows.unionByName(new_games, allowMissingColumns=True).groupBy(_PLAYER).agg(
             *sums("games", *MEASURES), F.max("esports_game_id").alias("last_game_id")
         )
-        return self._start(totals, self._store)
+        return self._start(totals, lambda changed, _: self.totals.upsert(changed, _PLAYER))
 
     def read(self) -> DataFrame:
         return self.totals.read_or_empty()
-
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
-        with temporarily_stored(batch, f"totals-{batch_id}") as changed:
-            self.totals.upsert(changed, _PLAYER)

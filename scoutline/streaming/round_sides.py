@@ -85,8 +85,8 @@ def _update_block(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 def _assign_sides(totals: DataFrame, mappings: DataFrame) -> DataFrame:
     """One row per block with all its ``sides``, so that a newer row also withdraws those that have gone."""
     seats = F.expr("inline_outer(filter(roster, seat -> seat.player_id = player_slots[slot]))")
-    lineups = totals.repartition(*_BLOCK).withColumn("lineup", F.from_json("lineup", _LINEUP)).select("*", "lineup.*")
-    mapped = lineups.join(mappings, MAPPING_KEY, "left").withColumn("roster", resolved_roster())
+    lineups = totals.withColumn("lineup", F.from_json("lineup", _LINEUP)).select("*", "lineup.*")
+    mapped = lineups.join(mappings, MAPPING_KEY).withColumn("roster", resolved_roster())
     sides = mapped.select(*_BLOCK, *MEASURES, seats).groupBy(*_BLOCK, *PLAYER_SIDE).agg(*sums(*MEASURES))
     side = F.when(F.isnotnull("player_id"), F.struct(*PLAYER_SIDE, *MEASURES))
     return sides.groupBy(_BLOCK).agg(F.collect_list(side).alias("sides"))

@@ -32,11 +32,11 @@ class LiveScoreboard(StreamJob):
         totals = entries.groupBy(*LOG, "slot").agg(*sums(*MEASURES))
 
         def store(changed: DataFrame, batch_id: int) -> None:
-            mapped = changed.join(mappings, MAPPING_KEY, "left")
-            self.slots.upsert(mapped.withColumn("player_id", resolve_slot("player_slots", "slot")), batch_id)
+            mapped = changed.join(mappings, MAPPING_KEY).withColumn("player_id", resolve_slot("player_slots", "slot"))
+            self.slots.upsert(mapped.dropna(subset="player_id"), batch_id)
 
         return self._start(totals, store)
 
     def read(self) -> DataFrame:
         """The scoreboard as of the last batch."""
-        return self.slots.read().dropna(subset="player_id").groupBy(*LOG, "player_id").agg(*sums(*MEASURES))
+        return self.slots.read().groupBy(*LOG, "player_id").agg(*sums(*MEASURES))
