@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scoutline.jobs import maintenance, master_load, raw_sync, team_building
 from scoutline.jobs.match_load import CheckedLogs, unpack_log_files
 from scoutline.jobs.player_history import PlayerHistory
+from scoutline.jobs.round_reports import write_round_reports
 from scoutline.operators.draws import SHORTLIST_SIZE
 from scoutline.operators.mappings import valid_mappings
 from scoutline.operators.quality import accepted_stats
@@ -65,6 +66,7 @@ ARGUMENTS = {
         "default": "resume",
         "help": "add all games, add only those not stored yet (default), or replace the stored ones",
     },
+    "--verify": {"action": "store_true", "help": "also read the files that are present, to report their digests"},
     "--strict": {"action": "store_true", "help": "fail on a malformed log or an unmapped slot"},
     "--format": {"default": "parquet", "help": "table format: parquet (default), orc or delta"},
     "--interval": {"help": "keep running, with a batch every e.g. '1 minute' (default: catch up and stop)"},
@@ -74,7 +76,7 @@ ARGUMENTS = {
 def sync(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy and unpack the master files and the mapped logs into the raw zone."""
     master = raw_sync.sync_master_files(spark, args.source, args.raw_root, args.leagues)
-    games = raw_sync.sync_game_files(spark, args.source, args.raw_root, args.leagues, args.years)
+    games = raw_sync.sync_game_files(spark, args.source, args.raw_root, args.leagues, args.years, args.verify)
     return games.unionByName(master, allowMissingColumns=True)
 
 
@@ -146,6 +148,12 @@ def best_teams(spark: SparkSession, args: Namespace) -> DataFrame:
     return team_building.raw_to_best_teams(*(read_input(spark, args.data_dir, name) for name in names), args.folder)
 
 
+def round_reports(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write all reports on rounds and kills from one pass over the feed."""
+    feed, records = (read_input(spark, args.data_dir, name) for name in ["game_events", "game_mappings"])
+    return write_round_reports(feed, records, args.folder)["round_results"].read()
+
+
 def _scout(spark: SparkSession, args: Namespace) -> Scout:
     return Scout.open(spark, args.stats, args.regions, args.format)
 
@@ -188,7 +196,7 @@ def stream(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame], str] = {
-    sync: "source raw_root --leagues --years",
+    sync: "source raw_root --leagues --years --verify",
     load_files: "raw_root stats reports --leagues --years --mode --strict --format",
     load_feed: "data_dir stats reports --leagues --years --mode --strict --format",
     unpack: "raw_root reports --leagues --years",
@@ -199,6 +207,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame], str] = {
     compact: "stats serving --format",
     repair: "stats quarantine --format",
     best_teams: "data_dir folder",
+    round_reports: "data_dir folder",
     compose_team: "stats regions --league --region --size --seed --format",
     random_players: "stats regions league count --seed --format",
     player_stats: "stats regions player_ids --league --year --format",

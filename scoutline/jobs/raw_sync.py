@@ -80,7 +80,7 @@ class _Tree:
         return size, digest.hexdigest()
 
 
-def _sync_files(wanted: DataFrame, source_root: str, target_root: str) -> DataFrame:
+def _sync_files(wanted: DataFrame, source_root: str, target_root: str, verify: bool = True) -> DataFrame:
     """Bring each wanted ``target_path`` over; rows whose file is in neither tree drop out.
 
     What to do is decided and written down before any copying. A task that is retried then still reports a
@@ -103,7 +103,7 @@ def _sync_files(wanted: DataFrame, source_root: str, target_root: str) -> DataFr
 
     def bring_over(target_path: str, source_path: str | None) -> tuple[str, int | None, str | None]:
         if source_path is None:
-            return "skipped", *target.fingerprint(target_path)
+            return "skipped", *(target.fingerprint(target_path) if verify else (None, None))
         try:
             target.write(target_path, source.chunks(source_path))
         except UnreadableFileError:
@@ -132,19 +132,21 @@ def sync_game_files(
     target: str,
     leagues: Sequence[str] | None = None,
     years: Sequence[int] | None = None,
+    verify: bool = True,
 ) -> DataFrame:
     """Copy the logs that any upstream mapping record names, valid or not, and report on each.
 
-    A file is ``copied``, or ``skipped`` if the target has it already; both come with the size and MD5 of
-    the target file. A game without a file in any chosen year is reported once as ``missing``. An upstream
-    file that breaks off is reported as ``failed`` and leaves nothing behind, so the next run tries it again.
+    A file is ``copied``, or ``skipped`` if the target has it already. Both come with the size and MD5 of the
+    target file, except that skipped files are not read without ``verify``. A game without a file in any chosen
+    year is reported once as ``missing``. An upstream file that breaks off is reported as ``failed`` and leaves
+    nothing behind, so the next run tries it again.
     """
     upstream = RawZone(spark, source, leagues, years)
     named = upstream.mapping_records().select(MAPPING_KEY).dropna().distinct()
     year_folders = F.lit(sorted({year for _, year in upstream.seasons()})).cast("array<int>")
     path = F.concat_ws("/", "league_alias", F.lit(GAMES_FOLDER), "year", F.concat("platform_game_id", F.lit(".json")))
     wanted = named.where(_can_be_file_name("platform_game_id")).withColumn("year", F.explode(year_folders))
-    synced = _sync_files(wanted.withColumn("target_path", path), source, target)
+    synced = _sync_files(wanted.withColumn("target_path", path), source, target, verify)
     report = named.join(synced, MAPPING_KEY, "left").fillna({"action": "missing"})
     return report.select(*LOG, "action", "target_path", "size_bytes", "md5_hex")
 

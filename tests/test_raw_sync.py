@@ -48,7 +48,8 @@ def test_only_named_files_are_copied_and_present_ones_stay_untouched(spark, sour
     missing = [("north", None, name, "missing", None, None, None) for name in absent]
     assert_rows(report, [report_row(2023, 1, "skipped", "edited"), *copied, *missing])
     assert len(files_below(target)) == 3
-    assert sync_game_files(spark, str(source), str(target)).where("action = 'copied'").isEmpty()
+    third_run = sync_game_files(spark, str(source), str(target), verify=False)
+    assert_rows(third_run.groupBy("action", "md5_hex").count(), [("skipped", None, 3), ("missing", None, 2)])
 
 
 def test_a_broken_archive_leaves_no_file_and_does_not_stop_the_others(spark, source, tmp_path):

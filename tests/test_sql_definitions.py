@@ -5,6 +5,8 @@ from pathlib import Path
 import pytest
 
 from scoutline import plans
+from scoutline.jobs.round_reports import write_round_reports
+from scoutline.plans.dataset import Dataset
 from scoutline.plans.definitions import sql_definition
 from scoutline.plans.index import QUERIES
 from tests.support.compare import assert_matches_sql, data_dir
@@ -34,3 +36,9 @@ def comparisons(request, spark, cluster, odd_dir):
 @pytest.mark.parametrize("name", DEFINED)
 def test_query_matches_its_definition(request, comparisons, name, tables):
     comparisons[request.node.nodeid].result()
+
+
+def test_reports_written_together_match_their_definitions(spark, odd_dir, tmp_path):
+    data = Dataset(spark, odd_dir)
+    for name, table in write_round_reports(data["game_events"], data["game_mappings"], str(tmp_path)).items():
+        assert assert_matches_sql(table.read(), sql_definition(name), odd_dir)
