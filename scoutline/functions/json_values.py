@@ -7,16 +7,9 @@ cast ``"7"`` or ``7.9`` to the integer 7. Here all of that marks a broken log.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-
-def evaluated_once(expression: Column) -> Column:
-    """Wrap a costly expression in a select list so that later filters use its result.
+from scoutline.functions.evaluation import evaluated_once
 
-    The optimiser copies a projected expression into every filter that mentions it, but it never looks
-    through a generator.
-    """
-    return F.explode_outer(F.array(expression))
+STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _fenced(text: str) -> Column:

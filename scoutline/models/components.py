@@ -30,14 +30,17 @@ def _as_stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn a partition's links into stars, a bounded chunk at a time."""
+    """Turn a partition's links into stars, a bounded chunk at a time.
+
+    Chunks overlap by one link, so the links of a child are merged even if a boundary falls between them.
+    """
     chunk, rows = [], 0
     for batch in batches:
         chunk.append(batch)
         rows += batch.num_rows
         if rows >= LINKS_PER_CHUNK:
             yield _as_stars(chunk)
-            chunk, rows = [], 0
+            chunk, rows = [batch.slice(batch.num_rows - 1)], 0
     if rows:
         yield _as_stars(chunk)
 
@@ -59,7 +62,7 @@ def lowest_connected(links: DataFrame) -> DataFrame:
             return stars
         above = stars.groupBy(F.col("child").alias("parent")).agg(F.min("parent").alias("grandparent"))
         hopped = skew_join(stars, above, ["parent"], "left").selectExpr("child", "nvl(grandparent, parent) AS parent")
-        links = hopped.repartition("child")
+        links = hopped.repartition("child").sortWithinPartitions("child", "parent")
 
 
 def teammate_circles(stats: DataFrame) -> DataFrame:

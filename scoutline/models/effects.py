@@ -10,14 +10,14 @@ in a table, works at any size and stops only when the gradient proves the reques
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from math import sqrt
+from math import inf, sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -93,35 +93,48 @@ def _mllib_effects(terms: DataFrame, entities: DataFrame, count: int, loss: Loss
     return entities.join(effects, "entity_no", "left").select("entity", "effect").fillna({"effect": 0.0})
 
 
-def _with_gradient(state: DataFrame, terms: DataFrame, loss: Loss, penalty: float) -> DataFrame:
-    """Add each entity's ``gradient``, and a ``stiffness`` whose inverse is a step that cannot overshoot."""
-    observations = (
-        skew_join(terms, state.select("entity", "effect"), ["entity"])
+def _predict(terms: DataFrame, state: DataFrame) -> DataFrame:
+    """Each observation's ``prediction``, and its ``change`` per unit step along the entities' ``direction``."""
+    return (
+        skew_join(terms, state.select("entity", "effect", "direction"), ["entity"])
         .groupBy("observation", "label", "weight")
-        .agg(F.expr("sum(sign * effect) AS prediction"), F.expr("sum(abs(sign)) AS width"))
-        .selectExpr("observation", f"weight * ({loss.slope}) AS slope", f"weight * width * {loss.curvature}D AS bend")
+        .agg(F.expr("sum(sign * effect) AS prediction"), F.expr("sum(sign * direction) AS change"))
     )
-    totals = skew_join(terms, observations, ["observation"]).groupBy("entity").agg(
-        F.expr("sum(sign * slope) AS gradient"), F.expr("sum(abs(sign) * bend) AS stiffness")
+
+
+def _with_gradient(state: DataFrame, terms: DataFrame, predicted: DataFrame, loss: Loss, penalty: float) -> DataFrame:
+    """Add each entity's ``gradient``, and ``scaled``: the same divided by the entity's own curvature."""
+    slopes = predicted.selectExpr("observation", f"{loss.slope} AS slope")
+    totals = skew_join(terms, slopes, ["observation"]).groupBy("entity").agg(
+        F.expr("sum(weight * sign * slope) AS pull"), F.expr("sum(weight * sign * sign) AS exposure")
     )
-    penalised = {"gradient": F.col("gradient") + penalty * F.col("effect"), "stiffness": F.col("stiffness") + penalty}
-    return state.join(totals, "entity").withColumns(penalised)
+    gradient = F.col("pull") + penalty * F.col("effect")
+    scaled = gradient / (loss.curvature * F.col("exposure") + penalty)
+    return state.join(totals, "entity").select(*state.columns, gradient.alias("gradient"), scaled.alias("scaled"))
+
+
+def _totals(rows: DataFrame, *expressions: str) -> Row:
+    return rows.selectExpr(*(f"nvl(sum({expression}), 0)" for expression in expressions)).first()
 
 
 def _descend(terms: DataFrame, start: DataFrame, loss: Loss, penalty: float, tolerance: float) -> DataFrame:
-    """Nesterov's accelerated descent, restarted whenever it turns uphill (O'Donoghue and Candès, 2015)."""
-    iterations = Iterations("effects")
-    state, steps_since_restart = start.withColumn("previous", F.col("effect")), 0
-    stepped = F.col("effect") - F.col("gradient") / F.col("stiffness")
+    """Preconditioned conjugate gradients (Polak-Ribière), with steps sized so that they cannot overshoot."""
+    states, predictions = Iterations("effects"), Iterations("predictions")
+    state = start.selectExpr("entity", "effect", "0D AS direction", "0D AS last_gradient")
+    predicted, last_steepness = _predict(terms, state), inf
     for _ in range(MAX_STEPS):
-        state = iterations.advance(_with_gradient(state, terms, loss, penalty))
-        squares, uphill = state.agg(
-            F.expr("sum(gradient * gradient)"), F.sum(F.col("gradient") * (stepped - F.col("previous"))) > 0
-        ).first()
-        if sqrt(squares or 0.0) / penalty <= tolerance:
+        state = states.advance(_with_gradient(state, terms, predicted, loss, penalty))
+        squares, steepness, overlap = _totals(state, "pow(gradient, 2)", "gradient * scaled", "last_gradient * scaled")
+        if sqrt(squares) / penalty <= tolerance:
             return state.select("entity", "effect")
-        steps_since_restart = 0 if uphill else steps_since_restart + 1
-        momentum = steps_since_restart / (steps_since_restart + 3)
-        ahead = stepped + momentum * (stepped - F.col("previous"))
-        state = state.select("entity", ahead.alias("effect"), stepped.alias("previous"))
+
+        momentum, last_steepness = max((steepness - overlap) / last_steepness, 0.0), steepness
+        state = state.withColumn("direction", momentum * F.col("direction") - F.col("scaled"))
+        predicted = predictions.advance(_predict(terms, state))
+        slope, length = _totals(state, "gradient * direction", "pow(direction, 2)")
+        step = -slope / (loss.curvature * _totals(predicted, "weight * pow(change, 2)")[0] + penalty * length)
+
+        predicted = predicted.withColumn("prediction", F.col("prediction") + step * F.col("change"))
+        moved = F.col("effect") + step * F.col("direction")
+        state = state.select("entity", moved.alias("effect"), "direction", F.col("gradient").alias("last_gradient"))
     raise NotConvergedError(f"The effects are not within {tolerance} after {MAX_STEPS} steps")

@@ -14,6 +14,7 @@ from scoutline.sources.scratch import materialize
 
 DAMPING = 0.85
 STEPS_PER_CYCLE = 8
+MIXED_CYCLES = 10
 MAX_CYCLES = 60
 
 
@@ -25,6 +26,7 @@ def duel_rank(links: DataFrame, damping: float = DAMPING, tolerance: float = 0.0
 
     Separate leagues make plain power iteration slow. After each cycle of steps the iterates are therefore
     mixed so as to cancel their errors (reduced rank extrapolation), which saves more than half the steps.
+    Should that not settle them, plain steps take over, and those always do.
     """
     links = materialize(links, "links")
     ends = links.selectExpr("stack(2, causer_id, kills, 0L, victim_id, 0L, kills) AS (player_id, kills, deaths)")
@@ -41,16 +43,16 @@ def duel_rank(links: DataFrame, damping: float = DAMPING, tolerance: float = 0.0
     settled = (1 - damping) * tolerance / (2 + tolerance)
     iterations = Iterations("pagerank")
     scores = players.select("player_id", F.lit(1.0).alias("score_0"))
-    for _ in range(MAX_CYCLES):
+    for cycle in range(MAX_CYCLES):
         for step in range(STEPS_PER_CYCLE):
             scores = _power_step(scores, edges, step, damping, has_hubs)
         scores = iterations.advance(scores)
         last_move, mean, weights = _review_cycle(scores)
+        last = F.col(f"score_{STEPS_PER_CYCLE}")
         if last_move <= settled:
-            score = (F.col(f"score_{STEPS_PER_CYCLE}") / mean).alias("score")
-            return players.join(scores.select("player_id", score), "player_id")
+            return players.join(scores.select("player_id", (last / mean).alias("score")), "player_id")
         mixed = sum(weight * F.col(f"score_{step + 1}") for step, weight in enumerate(weights))
-        scores = scores.select("player_id", mixed.alias("score_0"))
+        scores = scores.select("player_id", (mixed if cycle < MIXED_CYCLES else last).alias("score_0"))
     raise NotConvergedError(f"PageRank is not within {tolerance} after {MAX_CYCLES * STEPS_PER_CYCLE} steps")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoutline.functions.chance import shuffled_position
-from scoutline.functions.json_values import evaluated_once
+from scoutline.functions.evaluation import evaluated_once
 from scoutline.operators.form import own_and_any
 from scoutline.operators.ordering import Ordered
 from scoutline.operators.skew import skew_join, spread_out

@@ -10,11 +10,11 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoutline.functions.evaluation import evaluated_once
 from scoutline.functions.game import kill_flag, round_damage
 from scoutline.functions.json_values import (
     as_text,
     elements_at,
-    evaluated_once,
     integer_at,
     json_type,
     may_quote_an_object,

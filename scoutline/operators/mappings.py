@@ -5,8 +5,8 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoutline.functions.evaluation import evaluated_once
 from scoutline.functions.ids import parse_id, parse_slot
-from scoutline.functions.json_values import evaluated_once
 from scoutline.operators.ordering import first_per_group
 from scoutline.schemas import LOG, MAPPING_KEY
 

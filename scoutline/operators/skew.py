@@ -10,7 +10,7 @@ from scoutline.session import configure
 
 SALT = "salt"
 ROWS_PER_PIECE = 20_000
-MAX_PIECES = 4_096
+MAX_PIECES = 100_000
 MAX_HOT_KEYS = 10_000
 
 

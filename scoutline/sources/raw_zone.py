@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutline.functions.json_values import evaluated_once
+from scoutline.functions.evaluation import evaluated_once
 from scoutline.schemas import MAPPING_RECORD, MASTER_RECORDS
 from scoutline.session import configure
 from scoutline.sources.filesystem import FileSystem, escape_glob, input_files

@@ -8,7 +8,7 @@ One job at a time may write to a table.
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -59,7 +59,7 @@ class Table:
     rows_per_file: int = ROWS_PER_FILE
     rebalance: bool = True
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
@@ -160,7 +160,7 @@ class Table:
             kept = skew_join(stored, rows.select(*keys).distinct(), keys, "left_anti")
             self.replace_partitions(kept.unionByName(rows.select(self.columns)))
 
-    @property
+    @cached_property
     def _files(self) -> FileSystem:
         return FileSystem(self.spark, self.path)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scoutline.functions.aggregates import sums
-from scoutline.functions.json_values import evaluated_once
+from scoutline.functions.evaluation import evaluated_once
 from scoutline.functions.times import millis_between
 from scoutline.operators.events import is_named, is_noise, parse_events, unwrap_events
 from scoutline.schemas import HIT, LOG, LOG_FIELDS, SEASON

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from scoutline.functions.aggregates import sums
-from scoutline.functions.json_values import evaluated_once
+from scoutline.functions.evaluation import evaluated_once
 from scoutline.operators.events import is_named, parse_events_named
 from scoutline.operators.hits import ledger_entries
 from scoutline.operators.rosters import resolved_roster, sets_roster

@@ -16,6 +16,7 @@ from tests.support import games
 from tests.support.compare import assert_rows, data_dir, duckdb_over, rows_of
 from tests.support.folders import frame, write_inputs
 from tests.support.games import PLAYER, stats_row
+from tests.support.sessions import session_with
 
 
 @pytest.fixture(params=["odd", "sf0.01"])
@@ -80,14 +81,14 @@ def test_ratings_are_the_same_when_nothing_may_be_broadcast(spark, tmp_path):
 
 
 def exact_page_ranks(links):
-    players = sorted({player for link in links for player in link[:2]})
-    kills = np.zeros((len(players), len(players)))
-    for victim, causer, count in links:
-        kills[players.index(causer), players.index(victim)] = count
-    deaths = kills.sum(axis=0)
-    flow = np.where(deaths > 0, kills / np.maximum(deaths, 1), 1 / len(players))
-    scores = np.linalg.solve(np.eye(len(players)) - 0.85 * flow, np.full(len(players), 0.15))
-    return [(*row, pytest.approx(score, rel=0.001)) for *row, score in zip(players, kills.sum(axis=1), deaths, scores)]
+    victims, causers, counts = np.array(links).T
+    players, (sources, targets) = np.unique([victims, causers], return_inverse=True)
+    kills, deaths = (np.bincount(ends, counts, len(players)) for ends in (targets, sources))
+    scores = np.ones(len(players))
+    for _ in range(300):
+        passed_on = np.bincount(targets, counts * scores[sources] / deaths[sources], len(players))
+        scores = 0.15 + 0.85 * passed_on + 0.85 * scores[deaths == 0].sum() / len(players)
+    return [(*row, pytest.approx(score, rel=0.001)) for *row, score in zip(players, kills, deaths, scores)]
 
 
 def test_duel_ranks_solve_pagerank(spark):
@@ -98,9 +99,9 @@ def test_duel_ranks_solve_pagerank(spark):
     assert sorted(map(tuple, queries.duel_graph_rank(spark, folder).collect())) == expected
 
 
-def test_pagerank_handles_chains_cycles_and_players_who_never_die(cluster):
+def test_pagerank_handles_chains_cycles_hubs_and_players_who_never_die(cluster):
     chain, cycle = [(n, n + 1, 1) for n in range(12)], [(20 + n, 20 + (n + 1) % 5, 2) for n in range(5)]
-    links = [*chain, *cycle, *((n, 20, n) for n in range(30, 60))]
+    links = [*chain, *cycle, *((n, 20, n) for n in range(30, 60)), *((5, n, 1) for n in range(100, 21_000))]
     ranked = pagerank.duel_rank(cluster.createDataFrame(links, "victim_id bigint, causer_id bigint, kills bigint"))
     assert sorted(map(tuple, ranked.collect())) == exact_page_ranks(links)
 
@@ -115,6 +116,23 @@ def test_circles_follow_long_chains_and_hubs_but_not_opponents(cluster):
     assert_rows(circles, expected)
 
 
+def test_components_are_merged_across_the_chunks_of_a_partition(spark, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_PER_CHUNK", 1)
+    session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    links = session.createDataFrame([(9, 1), (9, 2), (9, 3), (8, 3), (8, 4), (7, 6)], "child bigint, parent bigint")
+    assert_rows(components.lowest_connected(links), [(7, 6), *((child, 1) for child in (2, 3, 4, 8, 9))])
+
+
+def test_circles_equal_those_found_by_merging_sets(spark, folder):
+    lineups = "SELECT list(player_id) FROM defined GROUP BY league_alias, year, esports_game_id, team_id"
+    groups = []
+    for (lineup,) in select(folder, "distinct_stats", lineups):
+        linked = [group for group in groups if not group.isdisjoint(lineup)]
+        groups = [group for group in groups if group not in linked] + [set(lineup).union(*linked)]
+    expected = [(player, min(group), len(group)) for group in groups for player in group]
+    assert_rows(queries.teammate_components(spark, folder), expected)
+
+
 def exact_profiles(folder):
     totals = """SELECT player_id, count(DISTINCT esports_game_id) AS games,
         sum(players_killed * (team_mode = 'A')::INT),
