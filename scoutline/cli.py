@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scoutline.errors import ScoutlineError
 from scoutline.jobs import maintenance, master_load, raw_sync, team_building
 from scoutline.jobs.match_load import CheckedLogs, unpack_log_files
 from scoutline.jobs.player_history import PlayerHistory
@@ -233,7 +234,10 @@ def build_parser() -> ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
-    result = args.run(session_builder().getOrCreate(), args)
+    try:
+        result = args.run(session_builder().getOrCreate(), args)
+    except (ScoutlineError, FileExistsError, FileNotFoundError) as error:
+        raise SystemExit(f"scoutline: {error}") from error
     if args.output:
         result.write.parquet(args.output)
     else:

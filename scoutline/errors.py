@@ -1,25 +1,29 @@
 """Errors that a caller may want to tell apart."""
 
 
-class BrokenLogError(ValueError):
+class ScoutlineError(Exception):
+    """Base of the library's own errors."""
+
+
+class BrokenLogError(ScoutlineError, ValueError):
     """Strict mode met a malformed log or an unmapped slot."""
 
 
-class UnknownLeagueError(ValueError):
+class UnknownLeagueError(ScoutlineError, ValueError):
     """The stats hold no league of that name."""
 
 
-class NotEnoughPlayersError(ValueError):
+class NotEnoughPlayersError(ScoutlineError, ValueError):
     """The pool is smaller than the number of players asked for."""
 
 
-class UnreadableFileError(OSError):
+class UnreadableFileError(ScoutlineError, OSError):
     """A file could be opened but not read to its end."""
 
 
-class RowsChangedError(RuntimeError):
+class RowsChangedError(ScoutlineError):
     """A rewritten table does not hold the rows it was made from."""
 
 
-class NotConvergedError(RuntimeError):
+class NotConvergedError(ScoutlineError):
     """An iterative model did not reach its tolerance."""

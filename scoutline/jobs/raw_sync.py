@@ -9,6 +9,7 @@ import hashlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Literal
 from uuid import uuid4
 
 import pandas as pd
@@ -80,8 +81,10 @@ class _Tree:
         return size, digest.hexdigest()
 
 
-def _sync_files(wanted: DataFrame, source_root: str, target_root: str, verify: bool = True) -> DataFrame:
-    """Bring each wanted ``target_path`` over; rows whose file is in neither tree drop out.
+def _sync_files(
+    wanted: DataFrame, source_root: str, target_root: str, if_present: Literal["skip", "verify", "refresh"]
+) -> DataFrame:
+    """Bring each wanted ``target_path`` over; rows whose file cannot be found drop out.
 
     What to do is decided and written down before any copying. A task that is retried then still reports a
     file as copied, although its first attempt has already put that file in place.
@@ -92,9 +95,10 @@ def _sync_files(wanted: DataFrame, source_root: str, target_root: str, verify: b
 
     def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for files in batches:
-            present = target.has(files.target_path)
-            yield files[present].assign(source_path=None)
-            files = files[~present]
+            if if_present != "refresh":
+                present = target.has(files.target_path)
+                yield files[present].assign(source_path=None)
+                files = files[~present]
             for suffix in ("", ".gz"):
                 upstream = files.target_path + suffix
                 found = source.has(upstream)
@@ -103,7 +107,7 @@ def _sync_files(wanted: DataFrame, source_root: str, target_root: str, verify: b
 
     def bring_over(target_path: str, source_path: str | None) -> tuple[str, int | None, str | None]:
         if source_path is None:
-            return "skipped", *(target.fingerprint(target_path) if verify else (None, None))
+            return "skipped", *(target.fingerprint(target_path) if if_present == "verify" else (None, None))
         try:
             target.write(target_path, source.chunks(source_path))
         except UnreadableFileError:
@@ -146,15 +150,15 @@ def sync_game_files(
     year_folders = F.lit(sorted({year for _, year in upstream.seasons()})).cast("array<int>")
     path = F.concat_ws("/", "league_alias", F.lit(GAMES_FOLDER), "year", F.concat("platform_game_id", F.lit(".json")))
     wanted = named.where(_can_be_file_name("platform_game_id")).withColumn("year", F.explode(year_folders))
-    synced = _sync_files(wanted.withColumn("target_path", path), source, target, verify)
+    synced = _sync_files(wanted.withColumn("target_path", path), source, target, "verify" if verify else "skip")
     report = named.join(synced, MAPPING_KEY, "left").fillna({"action": "missing"})
     return report.select(*LOG, "action", "target_path", "size_bytes", "md5_hex")
 
 
 def sync_master_files(spark: SparkSession, source: str, target: str, leagues: Sequence[str] | None = None) -> DataFrame:
-    """Copy the master and mapping files of each league, unless the target has them already."""
+    """Copy the master and mapping files of each league. Unlike logs they change, so they are always copied."""
     folders = RawZone(spark, source, leagues).league_folders()
     paths = [f"{league}/{MASTER_FOLDER}/{name}.json" for league in folders for name in [*MASTER_RECORDS, MAPPING_FILE]]
     wanted = spark.range(1).select(F.explode(F.lit(paths).cast("array<string>")).alias("target_path"))
-    report = wanted.join(_sync_files(wanted, source, target), "target_path", "left").fillna({"action": "missing"})
-    return report.select("target_path", "action", "size_bytes", "md5_hex")
+    report = wanted.join(_sync_files(wanted, source, target, "refresh"), "target_path", "left")
+    return report.fillna({"action": "missing"}).select("target_path", "action", "size_bytes", "md5_hex")

@@ -38,6 +38,8 @@ def test_from_upstream_files_to_a_team(spark, tmp_path, capsys):
     assert_rows(team, enumerate([PLAYER + n for n in (6, 1, 2, 3, 4)], 1))
     assert spark.read.parquet(str(tmp_path / "serving")).count() == 20
     assert "|42       |NULL" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="known leagues are north"):
+        main(["compose-team", f"{tmp_path}/serving", f"{tmp_path}/regions", "--league", "North"])
 
 
 def test_queries_and_streams_run_by_name(spark, tmp_path):

@@ -73,7 +73,8 @@ def test_a_task_that_dies_after_copying_is_retried_with_the_same_report(spark, s
     assert_rows(report, [report_row(*file, "copied", text) for file, text in TEXTS.items()])
 
 
-def test_master_files_are_unpacked(spark, source, tmp_path):
+def test_master_files_are_unpacked_and_refreshed(spark, source, tmp_path):
+    write_file(tmp_path / "raw", "north/esports-data/teams.json", [{"name": "stale"}])
     write_file(source, "north/esports-data/teams.json.gz", "[]")
     report = sync_master_files(spark, str(source), str(tmp_path / "raw"))
     assert_rows(report.groupBy("action").count(), [("copied", 2), ("missing", 3)])
