@@ -24,10 +24,11 @@ def _season_files(table: Table, suffix: str) -> DataFrame:
 def compact(staging: Table, serving: Table) -> DataFrame:
     """Replace ``serving`` with the rows of ``staging`` in few, evenly sized files; return totals per season.
 
-    ``staging`` is only read, so an interrupted run is simply run again.
+    The rows of ``staging`` stay as they are, so an interrupted run is simply run again.
     """
     if staging.overlaps(serving):
         raise ValueError(f"The serving table {serving.path} must lie apart from the staging table {staging.path}")
+    staging.recover()
     serving.overwrite(staging.read())
     files = materialize(_season_files(staging, "before").join(_season_files(serving, "after"), SEASON, "full"), "files")
     changed = files.where("NOT digest_before <=> digest_after").select(SEASON).collect()

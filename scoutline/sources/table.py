@@ -35,6 +35,7 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
 def in_partitions(partitions: Sequence[Partition]) -> Column:
     """A filter on partition columns, which Spark answers without opening other partitions."""
     terms = [reduce(and_, (F.col(name) == value for name, value in each.items())) for each in partitions]
+    # Joined pairwise, since a long chain of ORs would overflow the planner's stack.
     while len(terms) > 1:
         terms = [reduce(or_, terms[start : start + 2]) for start in range(0, len(terms), 2)]
     return terms[0] if terms else F.lit(False)
@@ -103,6 +104,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. What a crashed attempt left in its staging folder is never picked up."""
+        self.recover()
         if self.format in TRANSACTIONAL_FORMATS:
             self._append_writer(rows).mode("append").save(self.path)
             return
@@ -121,6 +123,7 @@ class Table:
         The emptied staging folder stays behind as the record that the version was written. This is for plain
         file formats only.
         """
+        self.recover()
         staging = f"{self.path}/_staging/{writer_id}-{version}"
         if not self._files.exists(f"{staging}/_SUCCESS"):
             writer = self._append_writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
@@ -144,7 +147,7 @@ class Table:
         staging.remove()
 
     def recover(self) -> None:
-        """Finish a replacement that a crash interrupted. Call it before reading rows to write back."""
+        """Finish a replacement that a crash interrupted, before it could undo or be missed by a later change."""
         for marker in self._files.glob(self.path, "_staging/replace-*/pending.json"):
             self._publish_replacement(f"{self.path}/{marker.removesuffix('/pending.json')}")
 

@@ -90,13 +90,31 @@ def test_upsert_replaces_games_whole_and_leaves_other_seasons_alone(spark, store
     assert_rows(upsert_games(table, frame(spark, "stored_stats", NEW)).drop("origin"), UNTOUCHED + NEW)
 
 
-def test_upsert_recovers_a_partition_lost_while_it_was_being_replaced(spark, stored):
-    table, new_rows = stored(STALE + UNTOUCHED), frame(spark, "stored_stats", NEW)
+@pytest.fixture
+def half_merged(spark, stored):
+    """A table whose merge stopped after a season's old files were gone and before its new ones came."""
+    table = stored(STALE + UNTOUCHED)
     with crash_in(Table, "_publish_replacement"):
-        upsert_games(table, new_rows)
+        upsert_games(table, frame(spark, "stored_stats", NEW))
     for file in season_files(table, 2024):
         file.unlink()
-    assert_rows(upsert_games(table, new_rows).drop("origin"), UNTOUCHED + NEW)
+    return table
+
+
+def test_a_stopped_merge_is_completed_by_its_rerun(spark, half_merged):
+    assert_rows(upsert_games(half_merged, frame(spark, "stored_stats", NEW)).drop("origin"), UNTOUCHED + NEW)
+
+
+def test_a_stopped_merge_does_not_undo_a_later_append(spark, half_merged):
+    half_merged.append(frame(spark, "stored_stats", two_round_stats(8)))
+    half_merged.recover()
+    assert_rows(half_merged.read(), UNTOUCHED + NEW + two_round_stats(8))
+
+
+def test_a_stopped_merge_is_not_compacted_half_done(spark, half_merged, tmp_path):
+    serving = serving_table(spark, str(tmp_path / "serving"))
+    compact(half_merged, serving)
+    assert_rows(serving.read(), UNTOUCHED + NEW)
 
 
 def test_resume_appends_each_missing_game_whole_and_once(spark, stored):
