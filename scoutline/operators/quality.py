@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scoutline.errors import BrokenLogError
 from scoutline.functions.aggregates import each, sums
-from scoutline.operators.rounds import FAULTS, GAME_IDS, SEAT_TOTALS
+from scoutline.operators.rounds import ACTIVE_SEATS, FAULTS, GAME_IDS, SEAT_TOTALS
 from scoutline.operators.skew import SALT
 from scoutline.schemas import LOG, MAPPING_KEY, MEASURES, PLAYER_SIDE, ROUND, ROWS_PER_GAME, STATS_COLUMNS
 from scoutline.sources.scratch import materialize
@@ -26,15 +26,14 @@ def summarise_logs(rounds: DataFrame, expected_rows: int = ROWS_PER_GAME) -> Dat
     The status is the first of these that applies: ``malformed_log``, ``unmapped_slot``,
     ``missing_causer``, ``empty_side`` (no roster or no hit), ``bad_row_count`` and ``ok``.
     """
-    # Each round gives one row per seat, and one without a seat that carries the round's own facts.
-    seats = rounds.selectExpr(
-        *LOG,
-        *GAME_IDS,
-        f"struct({', '.join([*FAULTS, *_EVENT_COUNTS])}, {SALT}, first_map, "
-        "roster IS NOT NULL AS has_roster, size(duels) > 0 AS has_hits) AS facts",
-        f"explode_outer(nvl({SEAT_TOTALS}, array()) || array(NULL)) AS seat",
+    # Each round gives one row per active seat, and one without a seat that carries the round's own facts.
+    facts = [*FAULTS, *_EVENT_COUNTS, SALT, "first_map"]
+    facts += ["roster IS NOT NULL AS has_roster", "size(fighters) > 0 AS has_hits"]
+    rows = (
+        rounds.selectExpr("*", f"inline(nvl({ACTIVE_SEATS}, array()) || array(NULL))")
+        .selectExpr("*", *SEAT_TOTALS, f"IF(player_id IS NULL, struct({', '.join(facts)}), NULL) AS facts")
+        .select(*LOG, *GAME_IDS, *PLAYER_SIDE, "entries", *MEASURES, "facts.*")
     )
-    rows = seats.withColumn("facts", F.expr("IF(seat IS NULL, facts, NULL)")).select("*", "seat.*", "facts.*")
     totals = [
         *each("bool_or", *FAULTS, "has_roster", "has_hits"), *each("max", SALT), *sums("entries", *_EVENT_COUNTS)
     ]
@@ -44,6 +43,7 @@ def summarise_logs(rounds: DataFrame, expected_rows: int = ROWS_PER_GAME) -> Dat
     logs = sides.groupBy(*LOG, *GAME_IDS).agg(
         *totals,
         F.expr("min_by(map_name, map_pos) AS map_name"),
+        F.count("player_id").alias("summary_rows"),
         F.collect_list(F.when(F.isnotnull("player_id"), F.struct(*PLAYER_SIDE, *MEASURES))).alias("summary"),
     )
     status = f"""
@@ -51,7 +51,7 @@ def summarise_logs(rounds: DataFrame, expected_rows: int = ROWS_PER_GAME) -> Dat
              WHEN unmapped_slot THEN 'unmapped_slot'
              WHEN missing_causer THEN 'missing_causer'
              WHEN NOT (has_roster AND has_hits) THEN 'empty_side'
-             WHEN size(summary) <> {expected_rows:d} THEN 'bad_row_count'
+             WHEN summary_rows <> {expected_rows:d} THEN 'bad_row_count'
              ELSE 'ok' END AS status
     """
     return logs.selectExpr(
@@ -60,7 +60,7 @@ def summarise_logs(rounds: DataFrame, expected_rows: int = ROWS_PER_GAME) -> Dat
         status,
         *_EVENT_COUNTS,
         "coalesce(entries, 0) AS joined_rows",
-        "bigint(size(summary)) AS summary_rows",
+        "summary_rows",
         "map_name",
         "summary",
         f"{SALT} AS last_salt",

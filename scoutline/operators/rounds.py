@@ -25,24 +25,22 @@ FAULTS = ["malformed_log", "unmapped_slot", "missing_causer"]
 
 _PARTS = [CONFIGURATION, HIT, VERDICT]
 
-# For each seat of a round that had any hit: its team, side, player, ledger entries and measures.
-SEAT_TOTALS = """
-    transform(
-        filter(
-            transform(roster, seat -> struct(
-                seat AS seat,
-                filter(duels, duel -> duel.causer_id = seat.player_id) AS dealt,
-                filter(duels, duel -> duel.victim_id = seat.player_id) AS taken)),
-            own -> size(own.dealt) + size(own.taken) > 0),
-        own -> struct(
-            own.seat.team_id AS team_id,
-            own.seat.team_mode AS team_mode,
-            own.seat.player_id AS player_id,
-            aggregate(own.dealt.hits || own.taken.hits, 0L, (total, n) -> total + n) AS entries,
-            aggregate(own.dealt.damage, 0L, (total, n) -> total + n) AS damage_dealt,
-            aggregate(own.taken.damage, 0L, (total, n) -> total + n) AS damage_taken,
-            aggregate(own.dealt.kills, 0L, (total, n) -> total + n) AS players_killed))
-"""
+# The seats of a round whose player dealt or took any hit.
+ACTIVE_SEATS = "filter(roster, seat -> array_contains(fighters, seat.player_id))"
+
+
+def _total_over_duels(amount: str, *roles: str) -> str:
+    booked = " + ".join(f"IF(duel.{role} = player_id, duel.{amount}, 0)" for role in roles)
+    return f"aggregate(duels, 0L, (total, duel) -> total + {booked})"
+
+
+# What a round's duels book to the seat of ``player_id``.
+SEAT_TOTALS = [
+    f"{_total_over_duels('hits', 'causer_id', 'victim_id')} AS entries",
+    f"{_total_over_duels('damage', 'causer_id')} AS damage_dealt",
+    f"{_total_over_duels('damage', 'victim_id')} AS damage_taken",
+    f"{_total_over_duels('kills', 'causer_id')} AS players_killed",
+]
 
 _RESOLVED_DUELS = """
     transform(slot_duels, duel -> struct(
@@ -69,6 +67,7 @@ def tally_feed(feed: DataFrame, mappings: DataFrame, kill_times: bool = False) -
     - ``roster``: the seats of the round's first configuration that lists anyone, or null;
     - ``duels``: for each causer and victim their ``hits``, ``damage`` and ``kills``, with the positions of
       the first hit and the first kill. That kill's time is read only if ``kill_times`` is set;
+    - ``fighters``: the players who occur in any duel;
     - ``winning_team_id`` and ``cause`` of the last verdict, and ``first_map``, the first map named;
     - ``raw_events``, ``kept_events`` and one flag for each of ``FAULTS``.
     """
@@ -85,7 +84,7 @@ def tally_log_files(files: DataFrame, mappings: DataFrame, kill_times: bool = Fa
 
 def round_player_damage(rounds: DataFrame) -> DataFrame:
     """Ledger entries, damage and kills per round, team, side and player, without a further shuffle."""
-    seats = rounds.select(*ROUND, SALT, F.inline(F.expr(SEAT_TOTALS)))
+    seats = rounds.selectExpr("*", f"inline({ACTIVE_SEATS})").selectExpr("*", *SEAT_TOTALS)
     return seats.groupBy(*ROUND, SALT, *PLAYER_SIDE).agg(*sums("entries", *MEASURES)).drop(SALT)
 
 
@@ -95,12 +94,13 @@ def _tally(events: DataFrame, mappings: DataFrame, long_logs: HotKeys, kill_time
     # The rounds are partitioned for this join already, so a broadcast would gain nothing.
     lookup = long_logs.replicated(mappings).hint("merge")
     rounds = _fold_rounds(statements.repartition(*salted_key)).join(lookup, salted_key)
-    return rounds.withColumn("roster", resolved_roster()).selectExpr(
+    return rounds.withColumns({"roster": resolved_roster(), "duels": F.expr(_RESOLVED_DUELS)}).selectExpr(
         *ROUND,
         SALT,
         *GAME_IDS,
         "roster",
-        f"{_RESOLVED_DUELS} AS duels",
+        "duels",
+        "array_union(duels.causer_id, duels.victim_id) AS fighters",
         "team_slots[verdict.winner_slot] AS winning_team_id",
         "verdict.cause",
         "first_map",
