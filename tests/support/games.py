@@ -33,17 +33,17 @@ def verdict(round_num, winner, cause="ELIMINATION"):
     return event("roundDecided", {"winningTeam": slot(winner), "cause": cause}, round_num)
 
 
-def two_round_game():
+def two_round_game(first_round=1):
     """Each player hits their opposite number once per round, for 10 * slot + 0.5 and then + 1.5.
 
     The teams attack in turn, and the attackers' hits kill.
     """
     events = []
-    for round_num, attacker in [(1, 17), (2, 18)]:
+    for round_num, attacker, extra in [(first_round, 17, 0.5), (first_round + 1, 18, 1.5)]:
         events.append(configuration(round_num, attacker))
         for causer in range(1, 11):
             victim = (causer + 4) % 10 + 1
-            events.append(hit(round_num, causer, victim, 10 * causer + round_num - 0.5, causer in SQUADS[attacker]))
+            events.append(hit(round_num, causer, victim, 10 * causer + extra, causer in SQUADS[attacker]))
     return events
 
 

@@ -3,20 +3,25 @@
 import pytest
 from pyspark.sql import functions as F
 
+from scoutline.operators.mappings import valid_mappings
+from scoutline.operators.outcomes import round_results
+from scoutline.operators.quality import accepted_rounds, accepted_stats, summarise_logs
+from scoutline.operators.rounds import tally_feed
 from scoutline.operators.skew import SALT, HotKeys, skew_join
 from scoutline.plans.index import QUERIES
 from scoutline.scouting import Scout
 from scoutline.sources import scratch
 from scoutline.sources.catalog import region_table, serving_table
 from scoutline.sources.inputs import read_input
-from tests.support.compare import data_dir
-from tests.support.folders import write_inputs
+from tests.support import games
+from tests.support.compare import assert_rows, data_dir
+from tests.support.folders import frame, write_inputs
 from tests.support.sessions import CLUSTER_LIKE, session_with
 from tests.support.side_by_side import start_cases
 
 
-def plan_of(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
+def plan_of(result):
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def skewed_facts(spark):
@@ -47,6 +52,23 @@ def test_salting_spreads_a_hot_key_and_keeps_the_result(cluster):
     assert joined.count() == 30_000 and facts.exceptAll(joined).isEmpty()
 
 
+def test_an_endless_log_is_shared_by_several_tasks_and_loses_nothing(cluster):
+    """Half of the events lie in ever more rounds, and the other half in one round."""
+    repeats, events = 1000, []
+    for first_round in range(0, 40 * repeats, 40):
+        events += [*games.two_round_game(first_round), games.verdict(first_round, 17)]
+    events += [games.hit(0, 1, 6, damage=0)] * len(events)
+    feed = frame(cluster, "game_events", games.feed_rows(events))
+    mappings = valid_mappings(frame(cluster, "game_mappings", [games.mapping()]))
+
+    rounds = scratch.materialize(tally_feed(feed, mappings), "rounds")
+    assert rounds.agg(F.count_distinct(SALT), F.max(F.size("duels"))).first() == (3, 10)
+    expected = [(*row[:5], *(repeats * total for total in row[5:8]), *row[8:]) for row in games.two_round_stats()]
+    assert_rows(accepted_stats(summarise_logs(rounds)), expected)
+    scores = round_results(accepted_rounds(rounds)).select("round_num", "winner_score").dropna()
+    assert_rows(scores, [(40 * n, n + 1) for n in range(repeats)])
+
+
 def test_the_match_load_reads_each_event_body_once(spark):
     session = session_with(spark, CLUSTER_LIKE | {"spark.sql.maxMetadataStringLength": "1000"})
     plan = plan_of(QUERIES["accepted_stats"](session, data_dir("sf0.001")))
