@@ -66,9 +66,14 @@ def tournament_sketches(stats: DataFrame) -> DataFrame:
     )
 
 
+def _estimate(sketch: Column) -> Column:
+    """A sketch's own estimate depends on the order it was filled in; that of its union with itself does not."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct players and games per tournament, season, league and overall, from the sketches alone."""
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in ["players", "games"]]
+    estimates = [_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in ["players", "games"]]
     levels = sketches.rollup(*SEASON, "tournament_id").agg(_level("tournament"), *sums("row_count"), *estimates)
     return levels.select("level", *SEASON, "tournament_id", "row_count", "approx_players", "approx_games")
 

@@ -25,6 +25,9 @@ class LogIngest(StreamJob):
     A run takes in what has arrived and stops, so that the next one starts with fresh mappings. A load is
     first written to the ledger, and its stats are then copied from there. Both writes happen once, so the
     two agree wherever a run is stopped.
+
+    A load has at most ``files_per_batch`` files. Their list is therefore safe to broadcast, and neither the
+    ledger nor the mappings need to be shuffled for a batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH):
@@ -42,9 +45,9 @@ class LogIngest(StreamJob):
 
         def load_batch(texts: DataFrame, batch_id: int) -> None:
             # One log may come both gzipped and plain, in the same batch or in different ones.
-            arrivals = texts.groupBy(LOG).agg(F.min("path").alias("path"))
-            with temporarily_stored(arrivals.join(self.ledger.read_or_empty(), LOG, "left_anti"), "files") as files:
-                self._load(files, texts, mappings, "batch", batch_id)
+            with temporarily_stored(texts.groupBy(LOG).agg(F.min("path").alias("path")), "files") as arrivals:
+                known = self.ledger.read_or_empty().join(F.broadcast(arrivals), LOG, "left_semi")
+                self._load(arrivals.join(known, LOG, "left_anti"), texts, mappings, "batch", batch_id)
 
         self._start_unbuffered(zone.stream_log_texts(self._files_per_batch), load_batch)
         self._load_leftovers(zone, listed_before, mappings)
@@ -58,8 +61,8 @@ class LogIngest(StreamJob):
         return self.ledger.read_or_empty().groupBy(LOG).agg(checked)
 
     def _load(self, files: DataFrame, texts: DataFrame, mappings: DataFrame, kind: str, number: int) -> None:
-        """Check and store up to ``files_per_batch`` files, a bound that makes their list safe to broadcast."""
         chosen = texts.join(F.broadcast(files.select("path")), "path", "left_semi")
+        mappings = mappings.join(F.broadcast(files), MAPPING_KEY, "left_semi")
         logs = summarise_logs(tally_log_files(chosen, mappings))
         status = F.coalesce("status", F.when(F.isnull("file_pos"), "unmapped").otherwise("malformed_log"))
         checked = files.join(mappings.select(*MAPPING_KEY, "file_pos"), MAPPING_KEY, "left").join(logs, LOG, "left")

@@ -2,8 +2,10 @@
 
 from bisect import bisect_left, bisect_right
 
+from scoutline.operators.rollups import distinct_estimates, tournament_sketches
 from scoutline.plans.stats.queries import approx_damage_quantiles, approx_distinct_players
-from tests.support.compare import data_dir, duckdb_over
+from scoutline.sources.inputs import read_input
+from tests.support.compare import data_dir, duckdb_over, rows_of
 
 
 def test_distinct_estimates_are_close_at_every_level(cluster):
@@ -21,6 +23,14 @@ def test_distinct_estimates_are_close_at_every_level(cluster):
         assert all(abs(guess - true) <= max(2, 0.05 * true) for guess, true in zip((players, games), distinct))
 
 
+def test_estimates_depend_on_neither_repeats_nor_order(spark, cluster):
+    def estimates(stats):
+        return rows_of(distinct_estimates(tournament_sketches(stats)).drop("row_count"))
+
+    once, again = (read_input(session, data_dir("sf0.1"), "stored_stats") for session in (spark, cluster))
+    assert estimates(again.union(again).orderBy("damage_dealt").repartition(5)) == estimates(once)
+
+
 def test_quantiles_are_values_within_a_point_of_their_rank(cluster, odd_dir):
     for folder in (data_dir("sf0.1"), odd_dir):
         exact = duckdb_over(folder).sql("""
