@@ -10,7 +10,7 @@ from scoutline.operators.skew import skew_join
 from scoutline.operators.stats_checks import count_copies
 from scoutline.schemas import GAME, LOG, MEASURES, ROWS_PER_GAME, SEASON, STATS_COLUMNS
 from scoutline.sources.scratch import materialize
-from scoutline.sources.table import Table, in_partitions
+from scoutline.sources.table import Partition, Table, in_partitions
 
 
 def _season_files(table: Table, suffix: str) -> DataFrame:
@@ -43,9 +43,9 @@ def compact(staging: Table, serving: Table) -> DataFrame:
     return totals.join(files.select(*SEASON, "files_before", "files_after"), SEASON)
 
 
-def _with_stored_rows(games: DataFrame, stats: DataFrame) -> DataFrame:
-    """Add ``table_rows``, the number of rows that each game has in ``stats``."""
-    counts = stats.groupBy(GAME).agg(F.count("*").alias("table_rows"))
+def _with_stored_rows(games: DataFrame, table: Table, seasons: list[Partition]) -> DataFrame:
+    """Add ``table_rows``, the number of rows that each game of some seasons has in the table right now."""
+    counts = table.read_or_empty().where(in_partitions(seasons)).groupBy(GAME).agg(F.count("*").alias("table_rows"))
     return skew_join(games, counts, GAME, "left").fillna({"table_rows": 0})
 
 
@@ -57,9 +57,10 @@ def upsert_games(table: Table, new_rows: DataFrame) -> DataFrame:
     """Replace each game that has new rows as a whole, rewriting only the seasons concerned.
 
     Returns the table afterwards with each row's ``origin``: ``replaced``, ``inserted`` or ``kept``.
+    ``new_rows`` is read several times, so take it from a ``CheckedLogs`` or a table.
     """
     table.recover()
-    games = _with_stored_rows(new_rows.select(GAME).distinct(), table.read_or_empty())
+    games = _with_stored_rows(new_rows.select(GAME).distinct(), table, table.partitions_of(new_rows))
     origin = F.when(_was_stored(), "replaced").otherwise("inserted").alias("origin")
     origins = materialize(games.select(*GAME, origin), "origins")
     table.upsert(new_rows, GAME)
@@ -72,14 +73,15 @@ def resume_load(table: Table, logs: DataFrame) -> DataFrame:
 
     All rows of a game go into one file, so a stopped run leaves no torn game for the next one to mistake
     for a whole one. Returns each log's ``action`` (present, appended or rejected) and its game's rows in
-    the table afterwards.
+    the table afterwards. ``logs`` are those of a ``CheckedLogs``.
     """
     table.recover()
     action = F.when(_was_stored(), "present").when(is_accepted(), "appended").otherwise("rejected")
-    plan = _with_stored_rows(logs, table.read_or_empty()).withColumn("action", action).drop("table_rows")
+    seasons = table.partitions_of(logs)
+    plan = _with_stored_rows(logs, table, seasons).withColumn("action", action).drop("table_rows")
     plan = materialize(plan, "resume")
     table.append(accepted_stats(plan.where("action = 'appended'")))
-    return _with_stored_rows(plan, table.read()).select(*LOG, "esports_game_id", "action", "table_rows")
+    return _with_stored_rows(plan, table, seasons).select(*LOG, "esports_game_id", "action", "table_rows")
 
 
 def repair(table: Table, quarantine: Table) -> DataFrame:

@@ -8,7 +8,15 @@ from scoutline.operators.draws import SHORTLIST_SIZE, draw_shortlists
 from scoutline.operators.form import FORM, best_first, form_by, form_by_scope
 from scoutline.operators.master_data import player_regions
 from scoutline.operators.ordering import top_per_group
-from scoutline.operators.requests import best_of, rank_candidates, rank_listed_players, team_answers, with_team_status
+from scoutline.operators.requests import (
+    best_of,
+    form_of_listed_players,
+    rank_candidates,
+    rank_listed_players,
+    team_answers,
+    with_team_status,
+)
+from scoutline.operators.skew import narrowed_to
 from scoutline.schemas import TEAM_SIZE
 from scoutline.session import run_together
 from scoutline.sources.catalog import read_regions, region_table
@@ -42,15 +50,20 @@ def compose_teams(
         raise ValueError(f"A shortlist of {shortlist_size} cannot yield a team of {TEAM_SIZE}")
     sized, drawn = draw_shortlists(requests, stats, regions, shortlist_size, seed)
     checked = with_team_status(sized.withColumnRenamed("pool_size", "candidates"), stats)
-    unserved_requests_table(requests.sparkSession, reports).overwrite(checked.where("status <> 'ok'"))
-    ranked = rank_candidates(drawn.where(F.col("pool_size") >= TEAM_SIZE), form_by_scope(stats))
+    shortlists, _ = run_together(
+        requests.sparkSession,
+        lambda: materialize(drawn.where(F.col("pool_size") >= TEAM_SIZE), "shortlists"),
+        lambda: unserved_requests_table(requests.sparkSession, reports).overwrite(checked.where("status <> 'ok'")),
+    )
+    ranked = rank_candidates(shortlists, form_by_scope(narrowed_to(stats, shortlists, "player_id")))
     selected = (F.col("team_rank") <= TEAM_SIZE).alias("selected")
     return ranked.select("request_id", "team_rank", "player_id", *FORM, selected, "pool_size")
 
 
 def pick_teams(requests: DataFrame, stats: DataFrame, reports: str) -> DataFrame:
     """Pick the best five of the players that each request lists."""
-    ranked = rank_listed_players(requests, form_by_scope(stats)).where(F.col("team_rank") <= TEAM_SIZE)
+    form = form_of_listed_players(requests, stats)
+    ranked = rank_listed_players(requests, form).where(F.col("team_rank") <= TEAM_SIZE)
     ranked = materialize(ranked.select("request_id", "team_rank", "player_id", *FORM, "candidates"), "ranked")
     unserved = team_answers(requests, ranked, stats).where("status <> 'ok'")
     unserved_requests_table(requests.sparkSession, reports).overwrite(unserved)

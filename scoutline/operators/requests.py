@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from scoutline.functions.game import role_name, team_role
 from scoutline.operators.draws import pool_key, with_region_filters
-from scoutline.operators.form import FORM, best_first, league_scope
+from scoutline.operators.form import FORM, best_first, form_by_scope, league_scope
 from scoutline.operators.ordering import Ordered, top_per_group
-from scoutline.operators.skew import skew_join
+from scoutline.operators.skew import narrowed_to, skew_join
 from scoutline.schemas import MEASURES, SEASON, TEAM_SIZE
 
 REPLACEMENT_CHOICES = 3
@@ -50,6 +50,11 @@ def inclusion_evidence(requests: DataFrame, percentiles: DataFrame) -> DataFrame
     )
 
 
+def form_of_listed_players(requests: DataFrame, stats: DataFrame) -> DataFrame:
+    """``form_by_scope`` for at least the players whom the requests list."""
+    return form_by_scope(narrowed_to(stats, requests.select(listed_player()), "player_id"))
+
+
 def rank_candidates(candidates: DataFrame, form: DataFrame) -> DataFrame:
     """Give each request's candidates their ``form_by_scope``, ``team_rank`` and number of ``candidates``.
 

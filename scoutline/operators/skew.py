@@ -12,6 +12,7 @@ SALT = "salt"
 ROWS_PER_PIECE = 20_000
 MAX_PIECES = 100_000
 MAX_HOT_KEYS = 10_000
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def spread_out(rows: DataFrame, *columns: str) -> DataFrame:
@@ -32,6 +33,15 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     return tagged_left.join(tagged_right, ["key_hash", *keys], how).drop("key_hash")
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str, max_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
+    """Drop the rows whose id is not wanted before any shuffle, if the wanted ids are few enough to broadcast.
+
+    Beyond that all rows stay, so a later join must still do the selecting.
+    """
+    ids = wanted.select(key).distinct()
+    return rows.join(F.broadcast(ids), key, "left_semi") if ids.count() <= max_ids else rows
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The heaviest keys of a table, and into how many pieces a join should cut each.

@@ -79,7 +79,8 @@ def pick_five(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ranked_lists(data: Dataset) -> DataFrame:
-    return requests.rank_listed_players(data["team_requests"], form.form_by_scope(data["stored_stats"]))
+    asked = data["team_requests"]
+    return requests.rank_listed_players(asked, requests.form_of_listed_players(asked, data["stored_stats"]))
 
 
 def assign_team_roles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from scoutline.operators.mappings import valid_mappings
 from scoutline.operators.outcomes import round_results
 from scoutline.operators.quality import accepted_rounds, accepted_stats, summarise_logs
 from scoutline.operators.rounds import tally_feed
-from scoutline.operators.skew import SALT, HotKeys, skew_join
+from scoutline.operators.skew import SALT, HotKeys, narrowed_to, skew_join
 from scoutline.plans.index import QUERIES
 from scoutline.scouting import Scout
 from scoutline.sources import scratch
@@ -52,6 +52,12 @@ def test_salting_spreads_a_hot_key_and_keeps_the_result(cluster):
     assert joined.count() == 30_000 and facts.exceptAll(joined).isEmpty()
 
 
+def test_ids_are_broadcast_only_up_to_a_checked_number(cluster):
+    rows, wanted = cluster.range(100), cluster.range(3)
+    assert narrowed_to(rows, wanted, "id", max_ids=3).count() == 3
+    assert narrowed_to(rows, wanted, "id", max_ids=2) is rows
+
+
 def test_an_endless_log_is_shared_by_several_tasks_and_loses_nothing(cluster):
     """Half of the events lie in ever more rounds, and the other half in one round."""
     repeats, events = 1000, []
