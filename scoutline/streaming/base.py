@@ -13,6 +13,7 @@ from scoutline.sources.scratch import temporarily_stored
 from scoutline.sources.table import Table
 
 BYTES_PER_BATCH = 8 << 30
+BATCHES_PER_COMPACTION = 100
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -75,7 +76,8 @@ class StreamJob:
 class KeyedTable:
     """A table of the latest row per key, updated at a cost that follows the batch and not the table.
 
-    Each batch appends its changed rows under its number, and ``read`` keeps the newest of each key.
+    Each batch appends its changed rows under its number, and ``read`` keeps the newest of each key. Every so
+    many batches the superseded rows are dropped.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partition_by: Sequence[str]):
@@ -84,14 +86,11 @@ class KeyedTable:
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         self.versions.append_once(changed.withColumn("batch_id", F.lit(batch_id)), "batch", batch_id)
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            self.versions.replace_partitions(self._newest())
 
     def read(self) -> DataFrame:
         return self._newest().drop("batch_id")
 
-    def compact(self) -> None:
-        """Drop superseded rows. Run it while the stream is stopped."""
-        self.versions.recover()
-        self.versions.replace_partitions(self._newest())
-
     def _newest(self) -> DataFrame:
         return first_per_group(self.versions.read_or_empty(), self._keys, [F.desc("batch_id")])

@@ -85,7 +85,8 @@ def test_classified_events_are_stored_or_quarantined_exactly_once(cluster, odd_d
         assert json.loads(row.metadata or "null") == event.get("metadata")
 
 
-def test_a_hit_waits_for_its_roster_and_moves_when_an_earlier_one_arrives(cluster, tmp_path):
+def test_a_hit_waits_for_its_roster_and_moves_when_an_earlier_one_arrives(cluster, tmp_path, monkeypatch):
+    monkeypatch.setattr("scoutline.streaming.base.BATCHES_PER_COMPACTION", 3)
     early, late = games.configuration(1, 18, {17: [1]}), games.configuration(1, 17)
     rows = games.feed_rows([early, late, games.hit(1, 1, 6, 30, True)])
     mappings = Dataset(cluster, write_inputs(tmp_path, game_mappings=[games.mapping()])).mappings
@@ -99,9 +100,7 @@ def test_a_hit_waits_for_its_roster_and_moves_when_an_earlier_one_arrives(cluste
         inbox.deliver([row])
         job.run(inbox.stream, mappings)
         assert_rows(job.read(), [("north", 2024, "srv:1", *total) for total in totals])
-
-    job.blocks.compact()
-    assert job.blocks.versions.read().count() == 1 and job.read().count() == 1
+    assert job.blocks.versions.read().count() == 1, "the third batch drops the superseded row"
 
 
 def test_a_waiting_file_is_released_by_its_mapping(cluster, tmp_path):
