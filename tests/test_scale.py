@@ -1,5 +1,7 @@
 """Properties of the plans that decide how the jobs behave on large, skewed data."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,6 +103,12 @@ def test_scratch_tables_go_to_the_shared_folder(spark, tmp_path):
     assert not list(tmp_path.rglob("part-*"))
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
+        scratch.application_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 @pytest.fixture(scope="module")
 def empty_runs(request, spark, tmp_path_factory):
     folder = write_inputs(tmp_path_factory.mktemp("empty"))
