@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoutline.llm.corpus import private_name
-from scoutline.llm.tasks import list_array, map_texts, offsets_of
+from scoutline.llm.tasks import list_array, map_texts, offsets_of, ranges
 from scoutline.llm.words import shingle_sets
 
 _HASH_RANGE = 2.0**63
@@ -44,8 +44,7 @@ class BottomK:
         def smallest(texts: pa.Array) -> pa.ListArray:
             hashes, bounds = shingle_sets(texts, self.shingle_words)
             sizes = np.minimum(np.diff(bounds), self.k)
-            offsets = offsets_of(sizes)
-            return list_array(hashes[np.arange(offsets[-1]) + np.repeat(bounds[:-1] - offsets[:-1], sizes)], offsets)
+            return list_array(hashes[ranges(bounds[:-1], sizes)], offsets_of(sizes))
 
         return map_texts(text, smallest, "array<bigint>")
 
@@ -88,9 +87,7 @@ class BottomK:
     def _known_to_both(self, own: Column, other: Column) -> Column:
         """How many hashes of ``own`` lie in the range of which ``other`` lists every hash it has."""
         horizon = F.coalesce(F.get(other, self.k - 1), F.lit(_LARGEST_HASH))
-        return F.array_position(F.sort_array(F.array_union(own, F.array(horizon))), horizon) - (
-            ~F.array_contains(own, horizon)
-        ).cast("int")
+        return F.array_size(F.filter(own, lambda value: value <= horizon))
 
 
 def to_hex(sketch: Column) -> Column:

@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoutline.llm.corpus import private_name
+from scoutline.llm.corpus import private_name, whole_text
 from scoutline.session import settings
 from scoutline.sources.scratch import materialize, temporarily_stored
 
@@ -51,3 +51,18 @@ def briefly_stored(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         with settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
             table = stack.enter_context(temporarily_stored(rows, label))
         yield table
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, *carried: str) -> DataFrame:
+    """Each distinct ``text`` that has a label of 0 or 1, with that ``label`` and its lowest ``doc_id``.
+
+    Counting a text once keeps a mass of copies from outvoting the rest. Labels that contradict each other, for one
+    id or one text, are left out. Of each ``carried`` column the lowest value comes along.
+    """
+    agreed = F.when(F.min("label") == F.max("label"), F.min("label")).alias("label")
+    usable = labels.select(F.col("doc_id").cast("bigint"), F.col(label).cast("int").alias("label"))
+    verdicts = usable.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(agreed).dropna()
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"), *carried)
+    labelled = sparse_join(texts, F.col("doc_id"), stored(verdicts, "labels"), "inner")
+    lowest = [F.min(column).alias(column) for column in ("doc_id", *carried)]
+    return labelled.groupBy("text").agg(agreed, *lowest).where(F.col("label").isNotNull())

@@ -1,7 +1,8 @@
 """Python work inside Spark tasks: Arrow batches in bounded chunks, and state that a worker builds once."""
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby, pairwise
 from typing import Any
 
 import numpy as np
@@ -55,6 +56,20 @@ def batch_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[rows]
 
 
+def sorted_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Each run of rows with the same integer keys. For many small groups this is far cheaper than a grouped map."""
+
+    def pieces() -> Iterator[tuple[list[int], pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            values = np.column_stack([batch[key].to_numpy() for key in keys])
+            changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+            for start, stop in pairwise([0, *changes.tolist(), len(batch)]):
+                yield values[start].tolist(), batch[start:stop]
+
+    for _, group in groupby(pieces(), key=lambda piece: piece[0]):
+        yield pa.concat_batches([rows for _, rows in group])
+
+
 def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column that ``compute`` makes from chunks of texts, one value per text. It never sees a null."""
 
@@ -71,6 +86,12 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The integers of some ranges, end to end."""
+    offsets = offsets_of(sizes)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
+
+
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

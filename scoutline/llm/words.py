@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from scoutline.llm.tasks import byte_parts, offsets_of, string_array
+from scoutline.llm.tasks import byte_parts, offsets_of, ranges, string_array
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _ASCII_SYMBOLS_AS_SPACES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
@@ -81,8 +81,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
         windows *= _ODD_MULTIPLIER
         windows += padded[place : place + len(windows)]
     starts = words.offsets[:-1] + np.arange(len(lengths)) * (width - 1)
-    wanted = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], counts)
-    hashes = (scrambled(windows[wanted]) >> np.uint64(1)).view(np.int64)
+    hashes = (scrambled(windows[ranges(starts, counts)]) >> np.uint64(1)).view(np.int64)
 
     for start, stop in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
         hashes[start:stop].sort()
