@@ -12,60 +12,60 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutline.llm.corpus import whole_text, with_fields
-from scoutline.llm.tasks import byte_parts, map_texts, per_worker, struct_array
+from scoutline.llm.tasks import map_texts, per_worker, struct_array
 from scoutline.llm.words import without_symbols
 from scoutline.operators.ordering import top_per_group
 
 UNDETERMINED = "und"
+MIN_MARGIN = 0.01
 EXCERPT_CHARS = 200
 # Beyond this a text finds its matches in itself, and the dictionaries stop making a difference.
 BLOCK_BYTES = 2048
 
 _PREDICTION = "lang_pred string, score double, rejected boolean"
 _DRAWS = 2**53
+# Without something that compresses, zstandard stores a short text as it is, whatever the dictionary.
+_PADDING = bytes(64)
+
+
+def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    settings = zstandard.ZstdCompressionParameters(
+        format=zstandard.FORMAT_ZSTD1_MAGICLESS,
+        write_content_size=False,
+        strategy=zstandard.STRATEGY_GREEDY,
+        window_log=20,
+        hash_log=17,
+        chain_log=17,
+        search_log=3,
+        min_match=4,
+    )
+    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
 class _Worker:
     def __init__(self, dictionaries: Mapping[str, bytes]):
         self._languages = np.array([*sorted(dictionaries), UNDETERMINED])
-        self._compressors = [self._compressor(dictionaries[language]) for language in sorted(dictionaries)]
-
-    @staticmethod
-    def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-        settings = zstandard.ZstdCompressionParameters(
-            format=zstandard.FORMAT_ZSTD1_MAGICLESS,
-            strategy=zstandard.STRATEGY_DFAST,
-            window_log=20,
-            hash_log=16,
-            chain_log=16,
-            search_log=1,
-            min_match=4,
-            write_content_size=False,
-        )
-        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        dictionary.precompute_compress(compression_params=settings)
-        return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
-
-    def _sizes(self, texts: pa.Array) -> np.ndarray:
-        """The compressed size of each text (row) with each dictionary (column)."""
-        data, bounds = byte_parts(without_symbols(texts))
-        blocks, owners = [], []
-        for row, (start, stop) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
-            for place in range(start, stop, BLOCK_BYTES):
-                blocks.append(data.data[place : min(place + BLOCK_BYTES, stop)])
-                owners.append(row)
-        sizes = np.zeros((len(texts), len(self._compressors)))
+        self._compressors = [_compressor(dictionaries[language]) for language in sorted(dictionaries)]
+
+    def _sizes(self, texts: list[bytes]) -> np.ndarray:
+        """The compressed size of each text (row) with each dictionary (column), and two columns of infinity."""
+        starts = [(row, start) for row, text in enumerate(texts) for start in range(0, len(text), BLOCK_BYTES)]
+        blocks = [b" " + texts[row][start : start + BLOCK_BYTES] + _PADDING for row, start in starts]
+        owners = np.array([row for row, _ in starts], np.int64)
+        sizes = np.full((len(texts), len(self._compressors) + 2), np.inf)
         for column, compressor in enumerate(self._compressors):
-            np.add.at(sizes[:, column], owners, [len(compressor.compress(block)) for block in blocks])
+            sizes[:, column] = np.bincount(owners, [len(compressor.compress(block)) for block in blocks], len(texts))
         return sizes
 
     def predict(self, texts: pa.Array, min_margin: float) -> pa.StructArray:
         known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False) & bool(self._compressors)
-        sizes = np.pad(self._sizes(texts), [(0, 0), (0, 2)], constant_values=np.inf)[known]
+        sizes = self._sizes(without_symbols(texts.filter(known)).cast(pa.binary()).to_pylist())
         best, second = np.sort(sizes, axis=1)[:, :2].T
         winners, margins = np.full(len(texts), -1), np.zeros(len(texts))
         winners[known], margins[known] = sizes.argmin(axis=1), 1 - best / second
@@ -109,7 +109,7 @@ class LanguageIdentifier:
         contents = without_symbols(pa.array([" ".join(parts) for parts in samples.values()]))
         return cls(dict(zip(samples, contents.cast(pa.binary()).to_pylist())))
 
-    def identify(self, docs: DataFrame, min_margin: float = 0.01) -> DataFrame:
+    def identify(self, docs: DataFrame, min_margin: float = MIN_MARGIN) -> DataFrame:
         """Add ``lang_pred``, ``score`` and ``rejected`` to every row, from its whole ``text`` and without a shuffle.
 
         The score, from 0 to 1, is the share of bytes that the best language saves over the second best, or 1 if
@@ -117,5 +117,12 @@ class LanguageIdentifier:
         a tie the first by name. A null text, one without letters, and any text for an empty model are ``und``
         with score 0, and rejected. Columns that have one of the new names are replaced.
         """
-        worker = per_worker(docs.sparkSession, _Worker, dict(self.dictionaries))
-        return with_fields(docs, map_texts("text", lambda texts: worker.value.predict(texts, min_margin), _PREDICTION))
+        return with_fields(docs, self._prediction(docs.sparkSession, min_margin))
+
+    def keep(self, docs: DataFrame, min_margin: float = MIN_MARGIN) -> DataFrame:
+        """The rows that ``identify`` does not reject, as they are."""
+        return docs.where(~self._prediction(docs.sparkSession, min_margin)["rejected"])
+
+    def _prediction(self, spark: SparkSession, min_margin: float) -> Column:
+        worker = per_worker(spark, _Worker, dict(self.dictionaries))
+        return map_texts("text", lambda texts: worker.value.predict(texts, min_margin), _PREDICTION)
