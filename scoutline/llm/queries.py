@@ -11,9 +11,12 @@ from scoutline.llm.bpe import BytePairCodec
 from scoutline.llm.corpus import read_table, whole_text, with_fields
 from scoutline.llm.decontamination import Benchmark
 from scoutline.llm.language import LanguageIdentifier
+from scoutline.llm.near_duplicates import NearDuplicates
+from scoutline.llm.quality import QualityFilter, trusted_texts
 from scoutline.llm.tasks import list_parts
 from scoutline.llm.token_counts import TokenCounter
 from scoutline.llm.token_store import TokenStore
+from scoutline.llm.toxicity import ToxicityClassifier
 from scoutline.sources.scratch import scratch_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -26,6 +29,11 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its group: those linked by sharing 80 percent of their word pairs."""
+    return NearDuplicates(shingle_words=2).groups(read_table(spark, data_dir, "documents"))
+
+
 def token_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tokens each document has, and how much of it fits in a context of 1024."""
     docs = read_table(spark, data_dir, "documents")
@@ -77,3 +85,17 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(items, 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is toxic, by the labels of the documents that are not held out."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    scored = ToxicityClassifier.train(docs, labels.where(~held_out())).score(docs)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted", "terms", "evidence")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The perplexity of each document under a model of those labelled good, and whether it is accepted."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    assessed = QualityFilter().assess(docs, trusted_texts(docs, labels))
+    return assessed.select("doc_id", "lang", "n_words", "perplexity", "max_perplexity", "accepted")
