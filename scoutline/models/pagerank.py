@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from scoutline.errors import NotConvergedError
 from scoutline.functions.aggregates import sums
 from scoutline.models.iteration import Iterations
-from scoutline.operators.skew import HotKeys, skew_join
+from scoutline.operators.skew import skew_join
 from scoutline.sources.scratch import materialize
 
 DAMPING = 0.85
@@ -37,7 +37,6 @@ def duel_rank(links: DataFrame, damping: float = DAMPING, tolerance: float = 0.0
     )
     # A link of weight 0 from each player to themselves carries their earlier scores through a step.
     edges = materialize(shares.union(players.selectExpr("player_id", "player_id", "0D")), "edges")
-    has_hubs = not HotKeys.count(edges, ["player_id"]).pieces.isEmpty()
 
     # If no score moves by more than this in a step, all are within half the tolerance, and so is their mean.
     settled = (1 - damping) * tolerance / (2 + tolerance)
@@ -45,7 +44,7 @@ def duel_rank(links: DataFrame, damping: float = DAMPING, tolerance: float = 0.0
     scores = players.select("player_id", F.lit(1.0).alias("score_0"))
     for cycle in range(MAX_CYCLES):
         for step in range(STEPS_PER_CYCLE):
-            scores = _power_step(scores, edges, step, damping, has_hubs)
+            scores = _power_step(scores, edges, step, damping)
         scores = iterations.advance(scores)
         last_move, mean, weights = _review_cycle(scores)
         last = F.col(f"score_{STEPS_PER_CYCLE}")
@@ -56,12 +55,11 @@ def duel_rank(links: DataFrame, damping: float = DAMPING, tolerance: float = 0.0
     raise NotConvergedError(f"PageRank is not within {tolerance} after {MAX_CYCLES * STEPS_PER_CYCLE} steps")
 
 
-def _power_step(scores: DataFrame, edges: DataFrame, step: int, damping: float, has_hubs: bool) -> DataFrame:
+def _power_step(scores: DataFrame, edges: DataFrame, step: int, damping: float) -> DataFrame:
     """Add the next score column. ``scores`` is used once, so a chain of steps stays a linear plan."""
     earlier = [F.expr(f"max(score_{n}) FILTER (WHERE player_id = target) AS score_{n}") for n in range(step + 1)]
     received = F.expr(f"{1 - damping!r}D + sum(share * score_{step}) AS score_{step + 1}")
-    # Unless a hub has to be split, the scores are joined where the last step left them.
-    sent = skew_join(edges, scores, ["player_id"]) if has_hubs else edges.join(scores.hint("merge"), "player_id")
+    sent = skew_join(edges, scores, ["player_id"])
     return sent.groupBy("target").agg(*earlier, received).withColumnRenamed("target", "player_id")
 
 

@@ -25,7 +25,7 @@ from scoutline.functions.json_values import (
 )
 from scoutline.functions.times import parse_utc_millis
 from scoutline.schemas import CONFIGURATION, ENVELOPE_KEYS, EVENT_PARTS, HIT, NOISE
-from scoutline.session import configure
+from scoutline.session import allow_repeated_json_keys
 
 
 def is_named(*names: str) -> Column:
@@ -49,7 +49,7 @@ def parse_events(rows: DataFrame, parts: Sequence[str] = ()) -> DataFrame:
     outside the envelope; it is null if there is none or the body is no complete JSON object. ``parts`` names
     further keys of ``EVENT_PARTS`` to read. Any field that is absent, null or of another JSON type is null.
     """
-    configure(rows.sparkSession)
+    allow_repeated_json_keys(rows.sparkSession)
     parsed, event, name, typed = _parsing_steps(tuple(parts))
     events = rows.withColumn("parsed", parsed).withColumn("event", event).withColumn("event_name", name)
     return events.withColumns(typed).drop("parsed", "event")
@@ -65,7 +65,7 @@ def parse_events_named(rows: DataFrame, *names: str) -> DataFrame:
 
 def unwrap_events(rows: DataFrame) -> DataFrame:
     """``parse_events`` for payloads of any shape: ``metadata`` and ``payload`` are added as JSON text."""
-    configure(rows.sparkSession)
+    allow_repeated_json_keys(rows.sparkSession)
 
     def json_text(key: Column) -> Column:
         # The texts have lost the quotes of strings, so all but plain objects are read again as variants.
@@ -87,7 +87,7 @@ def split_log_files(files: DataFrame) -> DataFrame:
     A file without events leaves one row with a null position, so that it can be reported. There
     ``is_readable`` tells an empty array from a text that is no complete array of objects.
     """
-    configure(files.sparkSession)
+    allow_repeated_json_keys(files.sparkSession)
     look_like_objects = F.expr("forall(bodies, body -> startswith(body, '{') IS TRUE) IS TRUE")
     are_objects = F.isnotnull(F.from_json("file_text", "array<struct<unused: string>>"))
     is_readable = look_like_objects & (~may_quote_an_object("file_text") | are_objects)

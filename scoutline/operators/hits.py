@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scoutline.functions.ids import resolve_slot
 from scoutline.operators.events import parse_events_named
-from scoutline.operators.skew import HotKeys, skew_join
+from scoutline.operators.skew import skew_join
 from scoutline.schemas import HIT, LOG, MAPPING_KEY, MEASURES, PLAYER_SIDE, ROUND
 
 
@@ -14,8 +14,7 @@ def damage_hits(feed: DataFrame, mappings: DataFrame) -> DataFrame:
     hits = parse_events_named(feed, HIT).select(
         *ROUND, "event_pos", "causer_slot", "victim_slot", "damage", "is_kill", "wall_time"
     )
-    mapped = HotKeys.count(feed, MAPPING_KEY).join(hits, mappings, spread_by="event_pos")
-    return mapped.select(
+    return skew_join(hits, mappings, MAPPING_KEY).select(
         *LOG,
         "event_pos",
         "round_num",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scoutline.errors import BrokenLogError
 from scoutline.functions.aggregates import each, sums
 from scoutline.operators.rounds import ACTIVE_SEATS, FAULTS, GAME_IDS, SEAT_TOTALS
-from scoutline.operators.skew import SALT
+from scoutline.operators.skew import skew_join
 from scoutline.schemas import LOG, MAPPING_KEY, MEASURES, PLAYER_SIDE, ROUND, ROWS_PER_GAME, STATS_COLUMNS
 from scoutline.sources.scratch import materialize
 
@@ -27,16 +27,14 @@ def summarise_logs(rounds: DataFrame, expected_rows: int = ROWS_PER_GAME) -> Dat
     ``missing_causer``, ``empty_side`` (no roster or no hit), ``bad_row_count`` and ``ok``.
     """
     # Each round gives one row per active seat, and one without a seat that carries the round's own facts.
-    facts = [*FAULTS, *_EVENT_COUNTS, SALT, "first_map"]
+    facts = [*FAULTS, *_EVENT_COUNTS, "first_map"]
     facts += ["roster IS NOT NULL AS has_roster", "size(fighters) > 0 AS has_hits"]
     rows = (
         rounds.selectExpr("*", f"inline(nvl({ACTIVE_SEATS}, array()) || array(NULL))")
         .selectExpr("*", *SEAT_TOTALS, f"IF(player_id IS NULL, struct({', '.join(facts)}), NULL) AS facts")
         .select(*LOG, *GAME_IDS, *PLAYER_SIDE, "entries", *MEASURES, "facts.*")
     )
-    totals = [
-        *each("bool_or", *FAULTS, "has_roster", "has_hits"), *each("max", SALT), *sums("entries", *_EVENT_COUNTS)
-    ]
+    totals = [*each("bool_or", *FAULTS, "has_roster", "has_hits"), *sums("entries", *_EVENT_COUNTS)]
     sides = rows.groupBy(*LOG, *GAME_IDS, *PLAYER_SIDE, "first_map.map_name").agg(
         *totals, *sums(*MEASURES), F.expr("min(first_map.first_pos) AS map_pos")
     )
@@ -63,7 +61,6 @@ def summarise_logs(rounds: DataFrame, expected_rows: int = ROWS_PER_GAME) -> Dat
         "summary_rows",
         "map_name",
         "summary",
-        f"{SALT} AS last_salt",
     )
 
 
@@ -94,11 +91,9 @@ def fail_on_broken_logs(statuses: DataFrame) -> None:
 def accepted_rounds(rounds: DataFrame) -> DataFrame:
     """The tallied rounds of accepted logs, each with its log's ``map_name``.
 
-    The rounds are needed both to check a log and afterwards, so they are written once rather than parsed
-    twice. The verdict goes back to them under the salt they already have.
+    The rounds are needed both to check a log and afterwards, so they are written rather than parsed twice.
     """
     rounds = materialize(rounds, "rounds")
-    salts = F.explode(F.sequence(F.lit(0), "last_salt")).alias(SALT)
-    accepted = summarise_logs(rounds).where(is_accepted()).select(*LOG, "map_name", salts)
-    played = rounds.where(F.isnotnull("round_num")).join(accepted, [*LOG, SALT])
+    accepted = summarise_logs(rounds).where(is_accepted()).select(*LOG, "map_name")
+    played = skew_join(rounds.where(F.isnotnull("round_num")), accepted, LOG)
     return played.select(*ROUND, "map_name", "roster", "duels", "winning_team_id", "cause")

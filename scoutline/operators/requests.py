@@ -51,7 +51,7 @@ def inclusion_evidence(requests: DataFrame, percentiles: DataFrame) -> DataFrame
 
 
 def form_of_listed_players(requests: DataFrame, stats: DataFrame) -> DataFrame:
-    """``form_by_scope`` for at least the players whom the requests list."""
+    """``form_by_scope`` for the players whom the requests list."""
     return form_by_scope(narrowed_to(stats, requests.select(listed_player()), "player_id"))
 
 

@@ -5,8 +5,8 @@ Parsing JSON is by far the dearest step, so rosters, hits, verdicts and faults a
 1. Events that say the same thing, such as all hits of one player on another in one round, are counted
    together before the first shuffle. However many events a round has, it leaves few rows.
 2. Each round is folded into one row, whose arrays are bounded by the number of slots and not by the
-   number of events. A very long log is salted by round, so many tasks share it.
-3. In the same partitioning the rounds meet their mapping, and slots become global ids.
+   number of events. The round is part of the key, so many tasks share a very long log.
+3. The rounds meet their mapping in a join that can split such a log, and slots become global ids.
 """
 
 from functools import cache
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from scoutline.functions.aggregates import each, sums
 from scoutline.operators.events import is_malformed, is_named, is_noise, parse_events, split_log_files
 from scoutline.operators.rosters import resolved_roster, sets_roster
-from scoutline.operators.skew import SALT, HotKeys
+from scoutline.operators.skew import skew_join
 from scoutline.schemas import CONFIGURATION, HIT, LOG, MAPPING_KEY, MEASURES, PLAYER_SIDE, ROUND, VERDICT
 
 GAME_IDS = ["tournament_id", "esports_game_id"]
@@ -72,31 +72,26 @@ def tally_feed(feed: DataFrame, mappings: DataFrame, kill_times: bool = False) -
     - ``raw_events``, ``kept_events`` and one flag for each of ``FAULTS``.
     """
     events = parse_events(feed, _PARTS).withColumn("malformed", is_malformed())
-    return _tally(events, mappings, HotKeys.count(feed, MAPPING_KEY), kill_times)
+    return _tally(events, mappings, kill_times)
 
 
 def tally_log_files(files: DataFrame, mappings: DataFrame, kill_times: bool = False) -> DataFrame:
-    """``tally_feed`` for whole log files. A file has fitted in one task, so none needs salting."""
+    """``tally_feed`` for whole log files."""
     malformed = F.when(F.isnull("event_pos"), ~F.col("is_readable")).otherwise(is_malformed())
     events = parse_events(split_log_files(files), _PARTS).withColumn("malformed", malformed)
-    return _tally(events, mappings, HotKeys.none(files, MAPPING_KEY), kill_times)
+    return _tally(events, mappings, kill_times)
 
 
 def round_player_damage(rounds: DataFrame) -> DataFrame:
-    """Ledger entries, damage and kills per round, team, side and player, without a further shuffle."""
+    """Ledger entries, damage and kills per round, team, side and player."""
     seats = rounds.selectExpr("*", f"inline({ACTIVE_SEATS})").selectExpr("*", *SEAT_TOTALS)
-    return seats.groupBy(*ROUND, SALT, *PLAYER_SIDE).agg(*sums("entries", *MEASURES)).drop(SALT)
+    return seats.groupBy(*ROUND, *PLAYER_SIDE).agg(*sums("entries", *MEASURES))
 
 
-def _tally(events: DataFrame, mappings: DataFrame, long_logs: HotKeys, kill_times: bool) -> DataFrame:
-    salted_key = [*MAPPING_KEY, SALT]
-    statements = long_logs.salted(_count_statements(events, kill_times), spread_by="round_num")
-    # The rounds are partitioned for this join already, so a broadcast would gain nothing.
-    lookup = long_logs.replicated(mappings).hint("merge")
-    rounds = _fold_rounds(statements.repartition(*salted_key)).join(lookup, salted_key)
+def _tally(events: DataFrame, mappings: DataFrame, kill_times: bool) -> DataFrame:
+    rounds = skew_join(_fold_rounds(_count_statements(events, kill_times).repartition(*ROUND)), mappings, MAPPING_KEY)
     return rounds.withColumns({"roster": resolved_roster(), "duels": F.expr(_RESOLVED_DUELS)}).selectExpr(
         *ROUND,
-        SALT,
         *GAME_IDS,
         "roster",
         "duels",
@@ -140,7 +135,7 @@ def _count_statements(events: DataFrame, kill_times: bool) -> DataFrame:
 
 def _fold_rounds(statements: DataFrame) -> DataFrame:
     duel = "struct(causer_slot, victim_slot, hits, damage, kills, first_pos, first_kill_pos, first_kill_time)"
-    rounds = statements.groupBy(*ROUND, SALT).agg(
+    rounds = statements.groupBy(ROUND).agg(
         F.expr(f"collect_list({duel}) FILTER (WHERE hits > 0) AS slot_duels"),
         F.expr("min_by(lineup, first_pos) FILTER (WHERE lineup IS NOT NULL) AS lineup"),
         F.expr("max_by(verdict, last_pos) FILTER (WHERE verdict IS NOT NULL) AS verdict"),

@@ -1,18 +1,12 @@
-"""Ways to spread work evenly, also when one key has a large share of the rows."""
+"""Ways to spread work evenly and keep it out of shuffles, also when one key has a large share of the rows."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoutline.session import configure
-
-SALT = "salt"
-ROWS_PER_PIECE = 20_000
-MAX_PIECES = 100_000
-MAX_HOT_KEYS = 10_000
-MAX_BROADCAST_IDS = 1_000_000
+# 4 MB of bits.
+BITMAP_WORDS = 1 << 19
 
 
 def spread_out(rows: DataFrame, *columns: str) -> DataFrame:
@@ -27,58 +21,25 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     when one side was just aggregated by the join keys. Joining on a hash of the keys as well gives each
     side its own shuffle. Spark still broadcasts a side whose measured size is small.
     """
-    configure(left.sparkSession)
     key_hash = F.xxhash64(*keys)
     tagged_left, tagged_right = left.withColumn("key_hash", key_hash), right.withColumn("key_hash", key_hash)
     return tagged_left.join(tagged_right, ["key_hash", *keys], how).drop("key_hash")
 
 
-def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str, max_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
-    """Drop the rows whose id is not wanted before any shuffle, if the wanted ids are few enough to broadcast.
-
-    Beyond that all rows stay, so a later join must still do the selecting.
-    """
-    ids = wanted.select(key).distinct()
-    return rows.join(F.broadcast(ids), key, "left_semi") if ids.count() <= max_ids else rows
+def narrowed_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose key occurs in ``wanted``."""
+    return skew_join(rows, wanted.select(*keys).distinct(), keys, "left_semi").select(rows.columns)
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """The heaviest keys of a table, and into how many pieces a join should cut each.
+def flag_possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """Add a ``flag`` that is true for all rows whose key is wanted and for few others, without shuffling ``rows``.
 
-    The list is cut off at ``MAX_HOT_KEYS`` rows, which makes it safe to broadcast. It decides only how
-    work is spread: a key that is not listed is joined in one piece, with the same result.
+    The wanted keys are hashed into a bitmap of at most ``BITMAP_WORDS`` rows, which is safe to broadcast however
+    many they are. The keys must have the same types on both sides.
     """
-
-    keys: Sequence[str]
-    pieces: DataFrame
-
-    @classmethod
-    def count(cls, rows: DataFrame, keys: Sequence[str], rows_per_piece: int = ROWS_PER_PIECE) -> "HotKeys":
-        """Find the hot keys with a pass over the key columns alone."""
-        heavy = rows.groupBy(*keys).count().where(F.col("count") > rows_per_piece)
-        pieces = F.least(F.ceil(F.col("count") / rows_per_piece), F.lit(MAX_PIECES)).cast("int")
-        heaviest = heavy.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
-        return cls(keys, heaviest.select(*keys, pieces.alias("pieces")))
-
-    @classmethod
-    def none(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """For rows that are known to have no hot key. They are not read."""
-        return cls.count(rows.limit(0), keys)
-
-    def salted(self, facts: DataFrame, spread_by: str) -> DataFrame:
-        """Add a ``salt`` that spreads the rows of each hot key by the value of ``spread_by``."""
-        salt = F.pmod(F.hash(spread_by), F.col("pieces"))
-        return self._with_pieces(facts).withColumn(SALT, salt).drop("pieces")
-
-    def replicated(self, lookup: DataFrame) -> DataFrame:
-        """Repeat the rows of each hot key once for every ``salt``."""
-        salts = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
-        return self._with_pieces(lookup).withColumn(SALT, salts).drop("pieces")
-
-    def join(self, facts: DataFrame, lookup: DataFrame, spread_by: str) -> DataFrame:
-        """Inner join of skewed facts with a lookup that has few rows per key."""
-        return self.salted(facts, spread_by).join(self.replicated(lookup), [*self.keys, SALT]).drop(SALT)
-
-    def _with_pieces(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self.pieces), list(self.keys), "left").fillna({"pieces": 1})
+    key_hash, word, bits = f"xxhash64({', '.join(keys)})", f"{flag}_word", f"{flag}_bits"
+    word_no = F.expr(f"pmod(shiftright({key_hash}, 6), {BITMAP_WORDS})")
+    bit = F.expr(f"shiftleft(1L, int({key_hash} & 63))")
+    bitmap = wanted.groupBy(word_no.alias(word)).agg(F.bit_or(bit).alias(bits))
+    probed = rows.withColumn(word, word_no).join(F.broadcast(bitmap), word, "left")
+    return probed.withColumn(flag, F.coalesce(F.col(bits).bitwiseAND(bit), F.lit(0)) != 0).drop(word, bits)

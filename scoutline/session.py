@@ -1,4 +1,4 @@
-"""The Spark settings that the library relies on, and ways to work with a session."""
+"""The Spark settings that suit the library, and ways to work with a session."""
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -8,35 +8,31 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
-    # A key written twice is legal JSON; without this the whole event would read as broken.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    # Split a hot join key even where the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+TUNING = {
     # These tables are far larger in memory than on disk; going by file size they would be broadcast too soon.
     "spark.sql.sources.fileCompressionFactor": "30",
     # Events compress about 15 to 1 and are costly per byte, so a small partition is already worth a task.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One load generates more classes than the default cache holds, so streams would recompile each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def session_builder() -> SparkSession.Builder:
-    """A builder with two speed-ups that can only be chosen before a session starts. Any session will do."""
-    return (
-        SparkSession.builder.appName("scoutline")
-        # One load generates more classes than the default cache holds, so streams would recompile each batch.
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    )
-
-
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply the library's defaults to a session, keeping any value its owner has set."""
-    for key, value in DEFAULT_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    """A builder with the library's ``TUNING``. Any other session gives the same results."""
+    return SparkSession.builder.appName("scoutline").config(map=TUNING)
+
+
+def allow_repeated_json_keys(spark: SparkSession) -> None:
+    """A key written twice is legal JSON, but only a session setting lets Spark read it as a variant.
+
+    This is the one setting that the library leaves behind, and only where the session's owner has not set it.
+    """
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "true")
 
 
 @contextmanager

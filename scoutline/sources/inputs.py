@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scoutline.schemas import INPUT_TABLES
-from scoutline.session import configure
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -12,4 +11,4 @@ def input_path(data_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one of the tables in ``schemas.INPUT_TABLES`` from a data folder."""
-    return configure(spark).read.schema(INPUT_TABLES[name]).parquet(input_path(data_dir, name))
+    return spark.read.schema(INPUT_TABLES[name]).parquet(input_path(data_dir, name))

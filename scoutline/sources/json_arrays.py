@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scoutline.functions.json_values import parse_fenced, whole_value
 from scoutline.operators.ordering import Ordered
-from scoutline.session import configure
+from scoutline.session import allow_repeated_json_keys
 from scoutline.sources.filesystem import FileSystem, escape_glob
 from scoutline.sources.scratch import materialize
 from scoutline.sources.table import empty_frame
@@ -25,7 +25,7 @@ _IN_FILE_ORDER = ["block_start", "piece_id"]
 
 def array_elements(spark: SparkSession, paths: list[str], whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """The elements of some files, plain or gzipped. Those of a large file must all be objects."""
-    configure(spark)
+    allow_repeated_json_keys(spark)
     sizes = {path: FileSystem(spark, path).size(path) * (GZIP_RATIO if path.endswith(".gz") else 1) for path in paths}
     if empty := [path for path in paths if not sizes[path]]:
         raise ValueError(f"Not a JSON array: {empty[0]}")

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from scoutline.functions.evaluation import evaluated_once
 from scoutline.schemas import MAPPING_RECORD, MASTER_RECORDS
-from scoutline.session import configure
 from scoutline.sources.filesystem import FileSystem, escape_glob, input_files
 from scoutline.sources.json_arrays import array_elements
 from scoutline.sources.table import empty_frame
@@ -113,7 +112,7 @@ class RawZone:
 
     def stream_log_texts(self, files_per_batch: int) -> DataFrame:
         """``log_texts`` as a stream of arriving files. No file is ever too old to be picked up."""
-        reader = configure(self.spark).readStream.format("text").options(**_LOG_FILES)
+        reader = self.spark.readStream.format("text").options(**_LOG_FILES)
         reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         scan = reader.load(f"{escape_glob(self.root)}/{self._season_pattern}")
         return _with_log_key(_path_and_text(scan)).where(F.col("year").isNotNull())
@@ -131,7 +130,7 @@ class RawZone:
     def _texts(self, paths: list[str]) -> DataFrame:
         if not paths:
             return empty_frame(self.spark, "path string, file_text string")
-        reader = configure(self.spark).read.format("text").options(**_LOG_FILES)
+        reader = self.spark.read.format("text").options(**_LOG_FILES)
         return _path_and_text(reader.load([escape_glob(path) for path in paths]))
 
     @cached_property

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scoutline.operators.skew import skew_join
-from scoutline.session import configure
 from scoutline.sources.filesystem import FileSystem, OwnFolder
 
 ROWS_PER_FILE = 5_000_000
@@ -168,7 +167,7 @@ class Table:
         return FileSystem(self.spark, self.path)
 
     def _scan(self, path: str) -> DataFrame:
-        reader = configure(self.spark).read.format(self.format)
+        reader = self.spark.read.format(self.format)
         if self.format not in TRANSACTIONAL_FORMATS:
             reader = reader.schema(self.schema)
         return reader.load(path).select(self.columns)

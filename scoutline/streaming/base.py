@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scoutline.operators.ordering import first_per_group
 from scoutline.schemas import INPUT_TABLES
-from scoutline.session import configure, settings
+from scoutline.session import settings
 from scoutline.sources.scratch import temporarily_stored
 from scoutline.sources.table import Table
 
@@ -29,7 +29,7 @@ _STATE_STORE = {
 def watch_input(spark: SparkSession, folder: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Stream the Parquet files that land in a folder, as rows of the input table ``name``."""
     options = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "36500d", "recursiveFileLookup": True}
-    return configure(spark).readStream.schema(INPUT_TABLES[name]).options(**options).parquet(folder)
+    return spark.readStream.schema(INPUT_TABLES[name]).options(**options).parquet(folder)
 
 
 class StreamJob:

@@ -9,7 +9,7 @@ from scoutline.operators.mappings import valid_mappings
 from scoutline.operators.outcomes import round_results
 from scoutline.operators.quality import accepted_rounds, accepted_stats, summarise_logs
 from scoutline.operators.rounds import tally_feed
-from scoutline.operators.skew import SALT, HotKeys, narrowed_to, skew_join
+from scoutline.operators.skew import flag_possible_matches, skew_join
 from scoutline.plans.index import QUERIES
 from scoutline.scouting import Scout
 from scoutline.sources import scratch
@@ -21,6 +21,13 @@ from tests.support.folders import frame, write_inputs
 from tests.support.sessions import CLUSTER_LIKE, session_with
 from tests.support.side_by_side import start_cases
 
+EAGER_TO_SPLIT = CLUSTER_LIKE | {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
+
 
 def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
@@ -32,45 +39,42 @@ def skewed_facts(spark):
 
 
 def test_a_hot_key_is_split_even_when_the_lookup_was_just_aggregated(spark):
-    small_limits = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    facts = skewed_facts(session_with(spark, CLUSTER_LIKE | small_limits))
+    facts = skewed_facts(session_with(spark, EAGER_TO_SPLIT))
     joined = skew_join(facts, facts.groupBy("key").count(), ["key"]).groupBy("key").agg(F.sum("id"), F.max("count"))
     assert len(joined.collect()) == 20_001
     assert "skew=true" in plan_of(joined)
 
 
-def test_salting_spreads_a_hot_key_and_keeps_the_result(cluster):
-    facts = skewed_facts(cluster)
-    hot = HotKeys.count(facts, ["key"], rows_per_piece=500)
-    assert hot.salted(facts, "id").groupBy("key", SALT).count().agg(F.max("count")).first()[0] < 700
-    lookup = facts.select("key").distinct()
-    assert hot.replicated(lookup).count() == 20_000 + 20
-    joined = hot.join(facts, lookup, "id")
-    assert joined.count() == 30_000 and facts.exceptAll(joined).isEmpty()
+@pytest.mark.parametrize(("words", "most_flagged"), [(1 << 19, 1010), (4, 30_000)])
+def test_a_bitmap_of_any_size_flags_every_wanted_key(cluster, monkeypatch, words, most_flagged):
+    monkeypatch.setattr("scoutline.operators.skew.BITMAP_WORDS", words)
+    flagged = flag_possible_matches(cluster.range(30_000), cluster.range(0, 30_000, 30), ["id"], "flag").where("flag")
+    ids = {row.id for row in flagged.collect()}
+    assert ids >= set(range(0, 30_000, 30)) and len(ids) <= most_flagged
 
 
-def test_ids_are_broadcast_only_up_to_a_checked_number(cluster):
-    rows, wanted = cluster.range(100), cluster.range(3)
-    assert narrowed_to(rows, wanted, "id", max_ids=3).count() == 3
-    assert narrowed_to(rows, wanted, "id", max_ids=2) is rows
+def test_reading_and_joining_leave_the_session_as_it_was(spark):
+    session = spark.newSession()
+    before = session.conf.getAll
+    QUERIES["player_leaderboard"](session, data_dir("sf0.001")).count()
+    assert session.conf.getAll == before
 
 
-def test_an_endless_log_is_shared_by_several_tasks_and_loses_nothing(cluster):
+def test_an_endless_log_is_shared_by_several_tasks_and_loses_nothing(spark):
     """Half of the events lie in ever more rounds, and the other half in one round."""
-    repeats, events = 1000, []
+    cluster, repeats, events = session_with(spark, EAGER_TO_SPLIT), 1000, []
     for first_round in range(0, 40 * repeats, 40):
         events += [*games.two_round_game(first_round), games.verdict(first_round, 17)]
     events += [games.hit(0, 1, 6, damage=0)] * len(events)
     feed = frame(cluster, "game_events", games.feed_rows(events))
     mappings = valid_mappings(frame(cluster, "game_mappings", [games.mapping()]))
 
-    rounds = scratch.materialize(tally_feed(feed, mappings), "rounds")
-    assert rounds.agg(F.count_distinct(SALT), F.max(F.size("duels"))).first() == (3, 10)
+    tallied = tally_feed(feed, mappings)
+    shares = tallied.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rounds"), F.max(F.size("duels")).alias("duels"))
+    tasks = shares.collect()
+    assert "skew=true" in plan_of(shares)
+    assert max(task.rounds for task in tasks) < 700 and max(task.duels for task in tasks) == 10
+    rounds = scratch.materialize(tallied, "rounds")
     expected = [(*row[:5], *(repeats * total for total in row[5:8]), *row[8:]) for row in games.two_round_stats()]
     assert_rows(accepted_stats(summarise_logs(rounds)), expected)
     scores = round_results(accepted_rounds(rounds)).select("round_num", "winner_score").dropna()
