@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoutline.llm.corpus import private_name, whole_text
+from scoutline.operators.skew import flag_possible_matches
 from scoutline.session import settings
 from scoutline.sources.scratch import materialize, temporarily_stored
 
-BITMAP_WORDS = 1 << 19
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -19,23 +19,19 @@ def sparse_join(rows: DataFrame, key: Column, lookup: DataFrame, how: Literal["i
     """Join wide rows with a lookup that matches few of them, and shuffle only those that may match.
 
     The first column of ``lookup`` is its key. It must be unique and of the type of ``key``, and is not returned.
-    The keys are hashed into a bitmap of at most ``BITMAP_WORDS`` rows, which is broadcast. Rows whose bit is set
-    go on to an exact join, so a fuller bitmap only spares fewer rows. Both inputs are read twice.
+    A bitmap of bounded size picks the rows for an exact join, in which adaptive execution can split hot keys.
+    Both inputs are read twice.
     """
-    value, word, bits, found = map(private_name, ("key", "word", "bits", "found"))
-    word_no = F.pmod(F.shiftright(F.xxhash64(value), 6), F.lit(BITMAP_WORDS))
-    bit = F.expr(f"shiftleft(1L, int(xxhash64({value}) & 63))")
-    keyed = lookup.withColumnRenamed(lookup.columns[0], value).withColumns({word: word_no, found: F.lit(True)})
-    bitmap = keyed.groupBy(word).agg(F.bit_or(bit).alias(bits))
-
-    probed = rows.withColumn(value, key).withColumn(word, word_no).join(F.broadcast(bitmap), word, "left")
-    may_match = F.coalesce(F.col(bits).bitwiseAND(bit), F.lit(0)) != 0
-    joined = probed.where(may_match).join(keyed, [word, value], "inner" if how == "inner" else "left")
+    value, spread, may_match, found = map(private_name, ("key", "spread", "may_match", "found"))
+    keyed = lookup.withColumnRenamed(lookup.columns[0], value).withColumns({spread: F.hash(value), found: F.lit(True)})
+    flagged = flag_possible_matches(rows.withColumn(value, key), keyed, [value], may_match)
+    suspects = flagged.where(may_match).withColumn(spread, F.hash(value))
+    joined = suspects.join(keyed, [spread, value], "inner" if how == "inner" else "left")
     if how == "anti":
         joined = joined.where(F.col(found).isNull())
     if how != "inner":
-        joined = joined.unionByName(probed.where(~may_match), allowMissingColumns=True)
-    return joined.drop(value, word, bits, found)
+        joined = joined.unionByName(flagged.where(~F.col(may_match)), allowMissingColumns=True)
+    return joined.drop(value, spread, may_match, found)
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
