@@ -11,3 +11,8 @@ def each(function: str, *names: str) -> list[Column]:
 
 def sums(*names: str) -> list[Column]:
     return each("sum", *names)
+
+
+def checked_sums(*names: str) -> list[Column]:
+    """Sums of amounts from raw logs. One that does not fit in 64 bits is null, and so is any sum over such a one."""
+    return [F.expr(f"IF(count({name}) = count(*), try_sum({name}), NULL) AS {name}") for name in names]

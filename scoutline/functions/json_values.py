@@ -4,6 +4,8 @@ Spark's JSON functions are lenient. They accept single quotes, ignore whatever f
 cast ``"7"`` or ``7.9`` to the integer 7. Here all of that marks a broken log.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,25 +13,34 @@ from scoutline.functions.evaluation import evaluated_once
 
 STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A word that no text can know. A text that breaks out of its fence cannot put the marker back in its place.
+_MARKER = f"m{secrets.token_hex(8)}"
+
 
-def _fenced(text: str) -> Column:
-    return F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
+def _fenced(text: str, schema: str) -> Column:
+    end = f'["{_MARKER}"]' if schema.startswith("array") else f'{{"{_MARKER}":"{_MARKER}"}}'
+    return F.concat(F.lit(f'{{"{_MARKER}":['), text, F.lit(f",{end}]}}"))
 
 
 def parse_fenced(text: str, schema: str) -> Column:
-    """Parse a text as the first of two array items, which exposes leftovers. Read it with ``whole_value``."""
+    """Parse a text and an end marker as two array items, which exposes leftovers. Read it with ``whole_value``.
+
+    ``schema`` is a struct, or a map or array of strings.
+    """
+    item = f"{schema[:-1]}, {_MARKER}: string>" if schema.startswith("struct") else schema
     options = {**STRICT_OPTIONS, "columnNameOfCorruptRecord": "error"}
-    return evaluated_once(F.from_json(_fenced(text), f"items array<{schema}>, error string", options))
+    return evaluated_once(F.from_json(_fenced(text, schema), f"{_MARKER} array<{item}>, error string", options))
 
 
-def whole_value(parsed: str, text: str) -> Column:
+def whole_value(parsed: str, text: str, schema: str) -> Column:
     """The value from ``parse_fenced``, with mistyped fields null; null unless the text is one JSON value.
 
     The parser reports bad syntax and mistyped fields alike, so those few texts get a second look.
     """
-    alone = F.expr(f"size({parsed}.items) = 2 AND get({parsed}.items, 1) IS NULL")
-    well_formed = F.isnull(f"{parsed}.error") | F.isnotnull(F.try_parse_json(_fenced(text)))
-    return F.when(alone & well_formed, F.get(f"{parsed}.items", 0))
+    items = F.col(parsed)[_MARKER]
+    end = F.get(F.get(items, 1), 0) if schema.startswith("array") else F.get(items, 1)[_MARKER]
+    well_formed = F.isnull(f"{parsed}.error") | F.isnotnull(F.try_parse_json(_fenced(text, schema)))
+    return F.when(end.eqNullSafe(_MARKER) & well_formed, F.get(items, 0))
 
 
 def may_quote_an_object(text: str) -> Column:

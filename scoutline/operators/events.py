@@ -74,7 +74,7 @@ def unwrap_events(rows: DataFrame) -> DataFrame:
         return F.when(is_object, text).when(F.map_contains_key("texts", key), F.to_json(value))
 
     events = rows.withColumn("parsed", parse_fenced("body", "map<string, string>"))
-    events = events.withColumn("texts", whole_value("parsed", "body"))
+    events = events.withColumn("texts", whole_value("parsed", "body", "map<string, string>"))
     events = events.withColumn("event_name", _first_own_key(F.map_keys("texts")))
     events = events.withColumns({"metadata": json_text(F.lit("metadata")), "payload": json_text(F.col("event_name"))})
     events = events.withColumn("event", F.struct(F.from_json("metadata", EVENT_PARTS["metadata"]).alias("metadata")))
@@ -92,7 +92,8 @@ def split_log_files(files: DataFrame) -> DataFrame:
     are_objects = F.isnotnull(F.from_json("file_text", "array<struct<unused: string>>"))
     is_readable = look_like_objects & (~may_quote_an_object("file_text") | are_objects)
     logs = files.withColumn("parsed", parse_fenced("file_text", "array<string>"))
-    logs = logs.withColumn("bodies", whole_value("parsed", "file_text")).withColumn("is_readable", is_readable)
+    logs = logs.withColumn("bodies", whole_value("parsed", "file_text", "array<string>"))
+    logs = logs.withColumn("is_readable", is_readable)
     events = logs.selectExpr("*", "posexplode_outer(IF(is_readable, bodies, NULL)) AS (event_pos, body)")
     return events.withColumn("event_pos", F.expr("bigint(event_pos)")).drop("file_text", "parsed", "bodies")
 
@@ -178,4 +179,4 @@ def _parsing_steps(parts: tuple[str, ...]) -> tuple[Column, Column, Column, dict
     schema = "struct<" + ", ".join(f"{part}: {EVENT_PARTS[part]}" for part in read) + ">"
     name = evaluated_once(F.when(F.isnotnull("event"), _first_own_key(F.json_object_keys("body"))))
     typed = {column: value for part in read for column, value in _columns_of(part).items()}
-    return parse_fenced("body", schema), whole_value("parsed", "body"), name, typed
+    return parse_fenced("body", schema), whole_value("parsed", "body", schema), name, typed

@@ -7,7 +7,7 @@ questions need no join.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoutline.functions.aggregates import sums
+from scoutline.functions.aggregates import checked_sums, sums
 from scoutline.functions.game import ATTACK, DEFENCE
 from scoutline.schemas import LOG, ROUND, SEASON
 
@@ -119,7 +119,7 @@ def friendly_fire(rounds: DataFrame) -> DataFrame:
     )
     fights = with_sides(rounds).select("league_alias", F.inline_outer("fights")).where(F.isnotnull("hits"))
     return fights.groupBy("league_alias", F.col("causer_id").alias("player_id"), target.alias("target")).agg(
-        *sums("hits", "damage", "kills")
+        *checked_sums("hits", "damage", "kills")
     )
 
 

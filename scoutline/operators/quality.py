@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoutline.errors import BrokenLogError
-from scoutline.functions.aggregates import each, sums
+from scoutline.functions.aggregates import checked_sums, each, sums
 from scoutline.operators.rounds import ACTIVE_SEATS, FAULTS, GAME_IDS, SEAT_TOTALS
 from scoutline.operators.skew import skew_join
 from scoutline.schemas import LOG, MAPPING_KEY, MEASURES, PLAYER_SIDE, ROUND, ROWS_PER_GAME, STATS_COLUMNS
@@ -24,7 +24,8 @@ def summarise_logs(rounds: DataFrame, expected_rows: int = ROWS_PER_GAME) -> Dat
     """One row per tallied log: its ``summary`` per player and side, row counts, map and ``status``.
 
     The status is the first of these that applies: ``malformed_log``, ``unmapped_slot``,
-    ``missing_causer``, ``empty_side`` (no roster or no hit), ``bad_row_count`` and ``ok``.
+    ``missing_causer``, ``empty_side`` (no roster or no hit), ``bad_row_count`` and ``ok``. A log in which a
+    player's damage adds up to more than 64 bits hold is malformed.
     """
     # Each round gives one row per active seat, and one without a seat that carries the round's own facts.
     facts = [*FAULTS, *_EVENT_COUNTS, "first_map"]
@@ -36,16 +37,17 @@ def summarise_logs(rounds: DataFrame, expected_rows: int = ROWS_PER_GAME) -> Dat
     )
     totals = [*each("bool_or", *FAULTS, "has_roster", "has_hits"), *sums("entries", *_EVENT_COUNTS)]
     sides = rows.groupBy(*LOG, *GAME_IDS, *PLAYER_SIDE, "first_map.map_name").agg(
-        *totals, *sums(*MEASURES), F.expr("min(first_map.first_pos) AS map_pos")
+        *totals, *checked_sums(*MEASURES), F.expr("min(first_map.first_pos) AS map_pos")
     )
     logs = sides.groupBy(*LOG, *GAME_IDS).agg(
         *totals,
         F.expr("min_by(map_name, map_pos) AS map_name"),
         F.count("player_id").alias("summary_rows"),
+        F.expr("bool_or(damage_dealt IS NULL OR damage_taken IS NULL) AS overflows"),
         F.collect_list(F.when(F.isnotnull("player_id"), F.struct(*PLAYER_SIDE, *MEASURES))).alias("summary"),
     )
     status = f"""
-        CASE WHEN malformed_log THEN 'malformed_log'
+        CASE WHEN malformed_log OR overflows THEN 'malformed_log'
              WHEN unmapped_slot THEN 'unmapped_slot'
              WHEN missing_causer THEN 'missing_causer'
              WHEN NOT (has_roster AND has_hits) THEN 'empty_side'

@@ -14,7 +14,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoutline.functions.aggregates import each, sums
+from scoutline.functions.aggregates import checked_sums, each, sums
 from scoutline.operators.events import is_malformed, is_named, is_noise, parse_events, split_log_files
 from scoutline.operators.rosters import resolved_roster, sets_roster
 from scoutline.operators.skew import skew_join
@@ -31,10 +31,10 @@ ACTIVE_SEATS = "filter(roster, seat -> array_contains(fighters, seat.player_id))
 
 def _total_over_duels(amount: str, *roles: str) -> str:
     booked = " + ".join(f"IF(duel.{role} = player_id, duel.{amount}, 0)" for role in roles)
-    return f"aggregate(duels, 0L, (total, duel) -> total + {booked})"
+    return f"aggregate(duels, 0L, (total, duel) -> try_add(total, {booked}))"
 
 
-# What a round's duels book to the seat of ``player_id``.
+# What a round's duels book to the seat of ``player_id``; null if that does not fit in 64 bits.
 SEAT_TOTALS = [
     f"{_total_over_duels('hits', 'causer_id', 'victim_id')} AS entries",
     f"{_total_over_duels('damage', 'causer_id')} AS damage_dealt",
@@ -85,7 +85,7 @@ def tally_log_files(files: DataFrame, mappings: DataFrame, kill_times: bool = Fa
 def round_player_damage(rounds: DataFrame) -> DataFrame:
     """Ledger entries, damage and kills per round, team, side and player."""
     seats = rounds.selectExpr("*", f"inline({ACTIVE_SEATS})").selectExpr("*", *SEAT_TOTALS)
-    return seats.groupBy(*ROUND, *PLAYER_SIDE).agg(*sums("entries", *MEASURES))
+    return seats.groupBy(*ROUND, *PLAYER_SIDE).agg(*checked_sums("entries", *MEASURES))
 
 
 def _tally(events: DataFrame, mappings: DataFrame, kill_times: bool) -> DataFrame:
@@ -123,7 +123,7 @@ def _count_statements(events: DataFrame, kill_times: bool) -> DataFrame:
         F.expr("count(event_pos) AS raw_events"),
         F.count_if(~is_noise()).alias("kept_events"),
         F.expr("count(is_kill) AS hits"),
-        F.expr("coalesce(sum(damage), 0) AS damage"),
+        F.expr("try_sum(coalesce(damage, 0)) AS damage"),
         F.expr("sum(is_kill) AS kills"),
         F.expr("min(event_pos) AS first_pos"),
         F.expr("max(event_pos) AS last_pos"),

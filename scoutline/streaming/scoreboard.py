@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scoutline.functions.aggregates import sums
+from scoutline.functions.aggregates import checked_sums
 from scoutline.functions.ids import resolve_slot
 from scoutline.operators.events import parse_events_named
 from scoutline.operators.hits import ledger_entries
@@ -29,7 +29,7 @@ class LiveScoreboard(StreamJob):
         mappings = materialize(mappings, "mappings")
         hits = parse_events_named(feed, HIT)
         entries = hits.select(*LOG, F.inline(ledger_entries("causer_slot", "victim_slot", "slot")))
-        totals = entries.groupBy(*LOG, "slot").agg(*sums(*MEASURES))
+        totals = entries.groupBy(*LOG, "slot").agg(*checked_sums(*MEASURES))
 
         def store(changed: DataFrame, batch_id: int) -> None:
             mapped = changed.join(mappings, MAPPING_KEY).withColumn("player_id", resolve_slot("player_slots", "slot"))
@@ -38,5 +38,5 @@ class LiveScoreboard(StreamJob):
         return self._start(totals, store)
 
     def read(self) -> DataFrame:
-        """The scoreboard as of the last batch."""
-        return self.slots.read().groupBy(*LOG, "player_id").agg(*sums(*MEASURES))
+        """The scoreboard as of the last batch. A total that does not fit in 64 bits is null."""
+        return self.slots.read().groupBy(*LOG, "player_id").agg(*checked_sums(*MEASURES))
