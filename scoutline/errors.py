@@ -18,7 +18,7 @@ class NotEnoughPlayersError(ScoutlineError, ValueError):
 
 
 class UnreadableFileError(ScoutlineError, OSError):
-    """A file could be opened but not read to its end."""
+    """An archive is cut off or corrupt."""
 
 
 class RowsChangedError(ScoutlineError):

@@ -1,6 +1,8 @@
 """Keep the stats table right and quick to read. Every job here can be rerun after a crash."""
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from scoutline.errors import RowsChangedError
@@ -9,38 +11,48 @@ from scoutline.operators.quality import accepted_stats, is_accepted
 from scoutline.operators.skew import skew_join
 from scoutline.operators.stats_checks import count_copies
 from scoutline.schemas import GAME, LOG, MEASURES, ROWS_PER_GAME, SEASON, STATS_COLUMNS
-from scoutline.sources.scratch import materialize
-from scoutline.sources.table import Partition, Table, in_partitions
+from scoutline.session import run_together
+from scoutline.sources.scratch import materialize, temporarily_stored
+from scoutline.sources.table import Partition, Table, in_partitions, small_frame
 
 
-def _season_files(table: Table, suffix: str) -> DataFrame:
-    """Per season, the number of data files and a digest of the rows that ignores their order."""
+def _season_files(table: Table) -> dict[tuple, Row]:
+    """Per season, the number of data ``files`` and a ``digest`` of the rows that ignores their order."""
     checksum = F.sum(F.xxhash64(*STATS_COLUMNS).cast("decimal(38, 0)")).alias("checksum")
     files = table.read().groupBy(*SEASON, "_metadata.file_path").agg(F.count("*").alias("rows"), checksum)
-    digest = F.struct(*sums("rows", "checksum"))
-    return files.groupBy(SEASON).agg(F.count("*").alias(f"files_{suffix}"), digest.alias(f"digest_{suffix}"))
+    digest = F.struct(*sums("rows", "checksum")).alias("digest")
+    seasons = files.groupBy(SEASON).agg(F.count("*").alias("files"), digest)
+    return {season[: len(SEASON)]: season for season in seasons.collect()}
 
 
 def compact(staging: Table, serving: Table) -> DataFrame:
     """Replace ``serving`` with the rows of ``staging`` in few, evenly sized files; return totals per season.
 
-    The rows of ``staging`` stay as they are, so an interrupted run is simply run again.
+    The new files are checked before they take the place of the old. The rows of ``staging`` stay as they are, so an
+    interrupted run is simply run again.
     """
     if staging.overlaps(serving):
         raise ValueError(f"The serving table {serving.path} must lie apart from the staging table {staging.path}")
     staging.recover()
-    serving.overwrite(staging.read())
-    files = materialize(_season_files(staging, "before").join(_season_files(serving, "after"), SEASON, "full"), "files")
-    changed = files.where("NOT digest_before <=> digest_after").select(SEASON).collect()
-    if changed:
-        raise RowsChangedError(f"Rows were lost or added in {[tuple(season) for season in changed]}")
+    file_counts = []
+
+    def check(compacted: Table) -> None:
+        before, after = run_together(staging.spark, *(partial(_season_files, table) for table in (staging, compacted)))
+        old, new = ({(season, row.digest) for season, row in seasons.items()} for seasons in (before, after))
+        if old != new:
+            raise RowsChangedError(f"Rows were lost or added in {list({season for season, _ in old ^ new})}")
+        file_counts.extend((*season, before[season].files, after[season].files) for season in before)
+
+    serving.replace_all(staging.read(), check)
+    fields = "league_alias string, year int, files_before bigint, files_after bigint"
+    files = small_frame(staging.spark, file_counts, fields)
     totals = serving.read().groupBy(SEASON).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("esports_game_id").alias("games"),
         F.count_distinct("player_id").alias("players"),
         *sums(*MEASURES),
     )
-    return totals.join(files.select(*SEASON, "files_before", "files_after"), SEASON)
+    return totals.join(files, SEASON)
 
 
 def _with_stored_rows(games: DataFrame, table: Table, seasons: list[Partition]) -> DataFrame:
@@ -54,7 +66,7 @@ def _was_stored() -> Column:
 
 
 def upsert_games(table: Table, new_rows: DataFrame) -> DataFrame:
-    """Replace each game that has new rows as a whole, rewriting only the seasons concerned.
+    """Replace each game that has new rows as a whole, rewriting only the files that hold it.
 
     Returns the table afterwards with each row's ``origin``: ``replaced``, ``inserted`` or ``kept``.
     ``new_rows`` is read several times, so take it from a ``CheckedLogs`` or a table.
@@ -68,40 +80,44 @@ def upsert_games(table: Table, new_rows: DataFrame) -> DataFrame:
     return labelled.fillna({"origin": "kept"}).select(*STATS_COLUMNS, "origin")
 
 
+def stored_games(table: Table) -> DataFrame:
+    """The games that have any row in the table, which a resumed load need not read again."""
+    table.recover()
+    return table.read_or_empty().select(GAME).distinct()
+
+
 def resume_load(table: Table, logs: DataFrame) -> DataFrame:
     """Append the accepted logs of games that the table lacks; stored rows are never touched.
 
     All rows of a game go into one file, so a stopped run leaves no torn game for the next one to mistake
     for a whole one. Returns each log's ``action`` (present, appended or rejected) and its game's rows in
-    the table afterwards. ``logs`` are those of a ``CheckedLogs``.
+    the table afterwards. ``logs`` are those of a ``CheckedLogs``, best made with the ``stored_games``.
     """
     table.recover()
     action = F.when(_was_stored(), "present").when(is_accepted(), "appended").otherwise("rejected")
     seasons = table.partitions_of(logs)
     plan = _with_stored_rows(logs, table, seasons).withColumn("action", action).drop("table_rows")
     plan = materialize(plan, "resume")
-    table.append(accepted_stats(plan.where("action = 'appended'")))
+    table.append(accepted_stats(plan.where("action = 'appended'")), keep_together=["esports_game_id"])
     return _with_stored_rows(plan, table, seasons).select(*LOG, "esports_game_id", "action", "table_rows")
 
 
 def repair(table: Table, quarantine: Table) -> DataFrame:
     """Drop repeated rows and move torn games to ``quarantine``; return the table afterwards.
 
-    A game is torn if its distinct rows are no multiple of a whole append. Sound seasons are not rewritten.
+    A game is torn if its distinct rows are no multiple of a whole append. Sound files are not rewritten.
     The quarantine is written first, so a crash can delay a row's removal but not lose the row.
     """
     table.recover()
     games = count_copies(table.read()).groupBy(GAME).agg(
         (F.count("*") % ROWS_PER_GAME != 0).alias("torn"), (F.max("copies") > 1).alias("repeated")
     )
-    games = materialize(games, "games")
-    seasons = games.groupBy(SEASON).agg(F.expr("bool_or(torn OR repeated) AS faulty"), F.expr("every(torn) AS emptied"))
-    faulty = seasons.where("faulty").collect()
-    if faulty:
-        partitions = [{name: season[name] for name in SEASON} for season in faulty]
-        rows = table.read().where(in_partitions(partitions))
-        torn = games.where("torn").select(GAME)
-        quarantine.insert_missing(skew_join(rows, torn, GAME, "left_semi"))
-        emptied = [partition for partition, season in zip(partitions, faulty) if season.emptied]
-        table.replace_partitions(skew_join(rows, torn, GAME, "left_anti").distinct(), emptied)
+    with temporarily_stored(games.where("torn OR repeated"), "games") as faulty:
+        torn = faulty.where("torn").select(GAME)
+
+        def repaired(rows: DataFrame) -> DataFrame:
+            quarantine.insert_missing(skew_join(rows, torn, GAME, "left_semi"))
+            return skew_join(rows, torn, GAME, "left_anti").distinct()
+
+        table.rewrite(faulty, GAME, repaired)
     return table.read()

@@ -27,7 +27,7 @@ def load_player_regions(
     """Create the region table at ``target`` and return it. An existing table is an error and stays as it is."""
     table = region_table(spark, target, table_format)
     zone = RawZone(spark, raw_root, leagues)
-    records = {entity: zone.master_records(entity) for entity in ["leagues", "teams", "players"]}
+    records = zone.master_data("leagues", "teams", "players")
     table.create(master_data.player_regions(**records))
     invalid_ids_table(spark, reports).overwrite(master_data.invalid_ids(records))
     return table.read()
@@ -38,6 +38,6 @@ def read_master_table(
 ) -> DataFrame:
     """The wide table of leagues, tournaments, teams and players; unusable ids are reported."""
     zone = RawZone(spark, raw_root, leagues)
-    records = {entity: zone.master_records(entity) for entity in master_data.ID_FIELDS}
+    records = zone.master_data(*master_data.ID_FIELDS)
     invalid_ids_table(spark, reports).overwrite(master_data.invalid_ids(records))
     return master_data.master_table(**records)

@@ -10,21 +10,38 @@ from scoutline.operators.events import is_signal, split_log_files, unwrap_events
 from scoutline.operators.mappings import rejected_mappings, valid_mappings
 from scoutline.operators.quality import accepted_stats, fail_on_broken_logs, game_statuses, is_accepted, summarise_logs
 from scoutline.operators.rounds import tally_feed, tally_log_files
-from scoutline.schemas import LOG, LOG_FIELDS, MAPPING_KEY
+from scoutline.operators.skew import flag_possible_matches, narrowed_to, skew_join
+from scoutline.schemas import GAME, LOG, LOG_FIELDS, MAPPING_KEY
 from scoutline.session import run_together
 from scoutline.sources.catalog import rejected_mappings_table, skipped_games_table, stats_table
 from scoutline.sources.raw_zone import RawZone
 from scoutline.sources.scratch import materialize
 from scoutline.sources.table import Table
 
+PRESENT = "present"
+
 
 def _within(rows: DataFrame, column: str, values: Sequence[str | int] | None) -> DataFrame:
     return rows if values is None else rows.where(F.col(column).isin(list(values)))
 
 
+def _split_off_stored(logs: DataFrame, mappings: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The mapped logs whose game is stored, and the other mapped logs."""
+    mapped = logs.join(mappings.select(*MAPPING_KEY, "esports_game_id"), MAPPING_KEY)
+    marked = materialize(skew_join(mapped, stored.withColumn("status", F.lit(PRESENT)), GAME, "left"), "present")
+    return marked.dropna(subset="status").select(*LOG, "esports_game_id", "status"), marked.where(F.isnull("status"))
+
+
+def _check_files(zone: RawZone, wanted: DataFrame, mappings: DataFrame) -> DataFrame:
+    return materialize(summarise_logs(tally_log_files(zone.log_texts(wanted), mappings)), "logs")
+
+
 @dataclass(frozen=True)
 class CheckedLogs:
-    """Mapping records, the valid ones among them, and the summary and status of every mapped log."""
+    """Mapping records, the valid ones among them, and the summary and status of every mapped log.
+
+    The logs of the games in ``stored`` are left unread and get the status ``present``.
+    """
 
     records: DataFrame
     mappings: DataFrame
@@ -37,20 +54,29 @@ class CheckedLogs:
         records: DataFrame,
         leagues: Sequence[str] | None = None,
         years: Sequence[int] | None = None,
+        stored: DataFrame | None = None,
     ) -> "CheckedLogs":
         feed = _within(_within(feed, "league_alias", leagues), "year", years)
         records = _within(records, "league_alias", leagues)
         mappings = valid_mappings(records)
-        return cls(records, mappings, materialize(summarise_logs(tally_feed(feed, mappings)), "logs"))
+        if stored is None:
+            return cls(records, mappings, materialize(summarise_logs(tally_feed(feed, mappings)), "logs"))
+        present, new = _split_off_stored(feed.select(LOG).distinct(), mappings, stored)
+        # An exact join could shuffle all bodies. What the bitmap lets through by mistake is dropped afterwards.
+        events = flag_possible_matches(feed, new, LOG, "may_be_new").where("may_be_new")
+        logs = materialize(narrowed_to(summarise_logs(tally_feed(events, mappings)), new, *LOG), "logs")
+        return cls(records, mappings, logs.unionByName(present, allowMissingColumns=True))
 
     @classmethod
-    def from_files(cls, zone: RawZone) -> "CheckedLogs":
-        records = materialize(zone.mapping_records(), "mappings")
+    def from_files(cls, zone: RawZone, stored: DataFrame | None = None) -> "CheckedLogs":
+        """The mappings say which files to open, so no folder of logs is listed."""
+        records = zone.mapping_records()
         mappings = valid_mappings(records)
-        logs = materialize(summarise_logs(tally_log_files(zone.log_texts(), mappings)), "logs")
-        without_text = zone.log_listing().join(logs, LOG, "left_anti").join(mappings, MAPPING_KEY)
-        unread = without_text.select(*LOG, "esports_game_id", F.lit("malformed_log").alias("status"))
-        return cls(records, mappings, logs.unionByName(unread, allowMissingColumns=True))
+        wanted = zone.possible_logs(mappings)
+        if stored is None:
+            return cls(records, mappings, _check_files(zone, wanted, mappings))
+        present, new = _split_off_stored(wanted, mappings, stored)
+        return cls(records, mappings, _check_files(zone, new, mappings).unionByName(present, allowMissingColumns=True))
 
     def statuses(self) -> DataFrame:
         return game_statuses(self.logs, self.mappings)
@@ -58,12 +84,13 @@ class CheckedLogs:
     def store(self, write: Callable[[DataFrame], object], reports: str, strict: bool = False) -> None:
         """Hand the logs to ``write``, and meanwhile report the skipped games and rejected mappings."""
         spark = self.logs.sparkSession
+        skipped = self.statuses().where(~is_accepted() & (F.col("status") != PRESENT))
         if strict:
             fail_on_broken_logs(self.logs)
         run_together(
             spark,
             lambda: write(self.logs),
-            lambda: skipped_games_table(spark, reports).overwrite(self.statuses().where(~is_accepted())),
+            lambda: skipped_games_table(spark, reports).overwrite(skipped),
             lambda: rejected_mappings_table(spark, reports).overwrite(rejected_mappings(self.records)),
         )
 
@@ -116,10 +143,9 @@ def unpack_log_files(zone: RawZone, reports: str) -> DataFrame:
     """
     events = unwrap_events(split_log_files(zone.log_texts()))
     columns = [*LOG, "event_pos", "event_name", "seq_num", "round_num", "payload"]
-    # The first row of every file is kept for now, even if it is noise, as proof that the file was read.
-    opens_file = F.coalesce("event_pos", F.lit(0)) == 0
-    kept = events.where(F.col("is_readable") & (opens_file | is_signal()))
-    unpacked = materialize(kept.select(columns), "events")
-    unreadable = zone.log_listing().join(unpacked.where(opens_file), LOG, "left_anti")
-    Table(zone.spark, f"{reports}/unreadable_files", f"{LOG_FIELDS}, path string").overwrite(unreadable)
-    return unpacked.where(is_signal())
+    unreadable_path = F.when(~F.col("is_readable"), F.col("path")).alias("path")
+    kept = events.where(is_signal() | ~F.col("is_readable"))
+    unpacked = materialize(kept.select(*columns, unreadable_path), "events")
+    report = Table(zone.spark, f"{reports}/unreadable_files", f"{LOG_FIELDS}, path string")
+    report.overwrite(unpacked.dropna(subset="path"))
+    return unpacked.where(F.isnull("path")).drop("path")

@@ -7,7 +7,7 @@ from scoutline.operators.careers import player_periods, player_states, unusable_
 from scoutline.operators.skew import skew_join
 from scoutline.schemas import INPUT_TABLES
 from scoutline.session import run_together
-from scoutline.sources.scratch import materialize
+from scoutline.sources.scratch import temporarily_stored
 from scoutline.sources.table import Table
 
 _STATE = "team_id bigint, player_is_active boolean"
@@ -17,7 +17,7 @@ class PlayerHistory:
     """Three tables under one folder: ``periods``, the ``states`` they come from and a ``quarantine``.
 
     The states are kept because a late record can split a period, and only the later states tell where the
-    interrupted one resumes. Periods are partitioned into ``buckets`` by player, so that a merge rewrites
+    interrupted one resumes. Periods are partitioned into ``buckets`` by player, so that a merge reads
     only the buckets it touches. The number of buckets must stay the same for the life of the tables.
     """
 
@@ -40,7 +40,8 @@ class PlayerHistory:
         )
         touched = skew_join(self.states.read(), states.select("player_id").distinct(), ["player_id"], "left_semi")
         periods = player_periods(touched).withColumn("bucket", self._bucket)
-        self.periods.upsert(materialize(periods, "periods"), ["player_id"])
+        with temporarily_stored(periods, "periods") as stored:
+            self.periods.upsert(stored, ["player_id"])
 
     def read(self) -> DataFrame:
         return self.periods.read_or_empty().drop("bucket")

@@ -1,84 +1,22 @@
 """Copy and unpack upstream files into the raw zone.
 
 The mappings say which files to look for, so no folder of logs is ever listed and the executors share all
-of the work. They reach storage through PyArrow, which serves local and mounted paths, ``s3://``, ``gs://``
-and ``hdfs://``.
+of the work.
 """
 
-import hashlib
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import cached_property
 from typing import Literal
-from uuid import uuid4
 
 import pandas as pd
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutline.errors import UnreadableFileError
 from scoutline.operators.skew import spread_out
 from scoutline.schemas import LOG, MAPPING_KEY, MASTER_RECORDS
-from scoutline.sources.filesystem import FileSystem
-from scoutline.sources.raw_zone import GAMES_FOLDER, MAPPING_FILE, MASTER_FOLDER, RawZone
+from scoutline.sources.raw_zone import MAPPING_FILE, MASTER_FOLDER, RawZone, can_be_file_name, plain_log_path
 from scoutline.sources.scratch import materialize
-
-_CHUNK_BYTES = 1 << 20
-_FILE_NAME_BYTES = 255
-
-
-@dataclass(frozen=True)
-class _Tree:
-    """A folder as a task sees it."""
-
-    uri: str
-
-    @classmethod
-    def at(cls, spark: SparkSession, root: str) -> "_Tree":
-        return cls(FileSystem(spark, root).uri(root).replace("s3a://", "s3://", 1))
-
-    @cached_property
-    def _location(self) -> tuple[fs.FileSystem, str]:
-        return fs.FileSystem.from_uri(self.uri)
-
-    def has(self, paths: pd.Series) -> pd.Series:
-        storage, root = self._location
-        found = storage.get_file_info([f"{root}/{path}" for path in paths])
-        return pd.Series([info.is_file for info in found], index=paths.index, dtype=bool)
-
-    def chunks(self, path: str) -> Iterator[bytes]:
-        """A file's content, unpacked if its name ends in ``.gz``."""
-        storage, root = self._location
-        with storage.open_input_stream(f"{root}/{path}") as stream:
-            try:
-                while chunk := stream.read(_CHUNK_BYTES):
-                    yield chunk
-            except OSError as error:
-                raise UnreadableFileError(f"{root}/{path}: {error}") from error
-
-    def write(self, path: str, chunks: Iterator[bytes]) -> None:
-        """Write under a hidden name and rename, so that the final name never holds half a file."""
-        storage, root = self._location
-        folder = f"{root}/{path.rpartition('/')[0]}"
-        partial = f"{folder}/.partial-{uuid4().hex}"
-        storage.create_dir(folder)
-        stream = storage.open_output_stream(partial, compression=None)
-        try:
-            with stream:
-                for chunk in chunks:
-                    stream.write(chunk)
-        except OSError:
-            storage.delete_file(partial)
-            raise
-        storage.move(partial, f"{root}/{path}")
-
-    def fingerprint(self, path: str) -> tuple[int, str]:
-        size, digest = 0, hashlib.md5(usedforsecurity=False)
-        for chunk in self.chunks(path):
-            size += len(chunk)
-            digest.update(chunk)
-        return size, digest.hexdigest()
+from scoutline.sources.tree import Tree
 
 
 def _sync_files(
@@ -90,7 +28,7 @@ def _sync_files(
     file as copied, although its first attempt has already put that file in place.
     """
     spark = wanted.sparkSession
-    source, target = _Tree.at(spark, source_root), _Tree.at(spark, target_root)
+    source, target = Tree.at(spark, source_root), Tree.at(spark, target_root)
     fields = wanted.schema.toDDL()
 
     def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -124,12 +62,6 @@ def _sync_files(
     return materialize(planned.mapInPandas(copy, f"{fields}, action string, size_bytes bigint, md5_hex string"), "sync")
 
 
-def _can_be_file_name(game_id: str) -> Column:
-    """Ids come from the data, so one that would lead out of its folder is never made into a path."""
-    fits = F.octet_length(game_id) <= _FILE_NAME_BYTES - len(".json.gz")
-    return fits & ~F.col(game_id).rlike(r"[/\x00]")
-
-
 def sync_game_files(
     spark: SparkSession,
     source: str,
@@ -142,15 +74,15 @@ def sync_game_files(
 
     A file is ``copied``, or ``skipped`` if the target has it already. Both come with the size and MD5 of the
     target file, except that skipped files are not read without ``verify``. A game without a file in any chosen
-    year is reported once as ``missing``. An upstream file that breaks off is reported as ``failed`` and leaves
+    year is reported once as ``missing``. A broken upstream archive is reported as ``failed`` and leaves
     nothing behind, so the next run tries it again.
     """
     upstream = RawZone(spark, source, leagues, years)
     named = upstream.mapping_records().select(MAPPING_KEY).dropna().distinct()
     year_folders = F.lit(sorted({year for _, year in upstream.seasons()})).cast("array<int>")
-    path = F.concat_ws("/", "league_alias", F.lit(GAMES_FOLDER), "year", F.concat("platform_game_id", F.lit(".json")))
-    wanted = named.where(_can_be_file_name("platform_game_id")).withColumn("year", F.explode(year_folders))
-    synced = _sync_files(wanted.withColumn("target_path", path), source, target, "verify" if verify else "skip")
+    wanted = named.where(can_be_file_name("platform_game_id")).withColumn("year", F.explode(year_folders))
+    if_present = "verify" if verify else "skip"
+    synced = _sync_files(wanted.withColumn("target_path", plain_log_path()), source, target, if_present)
     report = named.join(synced, MAPPING_KEY, "left").fillna({"action": "missing"})
     return report.select(*LOG, "action", "target_path", "size_bytes", "md5_hex")
 

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoutline.schemas import GAME, GAME_STATS, LOG_FIELDS, MAPPING_FIELDS, MEASURE_FIELDS, PLAYER_REGIONS, SEASON
+from scoutline.schemas import GAME_STATS, LOG_FIELDS, MAPPING_FIELDS, MEASURE_FIELDS, PLAYER_REGIONS, SEASON
 from scoutline.sources.table import Table
 
 
 def stats_table(spark: SparkSession, path: str, table_format: str = "parquet") -> Table:
     """The table that loads append to: whole games, each ordered by damage dealt."""
     order = ["esports_game_id", "damage_dealt"]
-    return Table(spark, path, GAME_STATS, SEASON, sort_by=order, keep_together=GAME, format=table_format)
+    return Table(spark, path, GAME_STATS, SEASON, sort_by=order, format=table_format)
 
 
 def serving_table(spark: SparkSession, path: str, table_format: str = "parquet") -> Table:

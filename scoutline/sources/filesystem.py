@@ -5,9 +5,13 @@ works here.
 """
 
 import re
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+
+PARALLEL_MOVES = 32
 
 
 def escape_glob(text: str) -> str:
@@ -15,11 +19,6 @@ def escape_glob(text: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", text)
 
 
-def input_files(scan: DataFrame) -> list[str]:
-    """The URIs behind a file scan, empty files included, fetched from the JVM in one call."""
-    return scan.sparkSession._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).mkString(" ").split()
-
-
 class FileSystem:
     """The file system that holds ``root``."""
 
@@ -37,9 +36,6 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self.exists(path) and self._fs.getFileStatus(self._path(path)).isFile()
 
-    def size(self, path: str) -> int:
-        return self._fs.getFileStatus(self._path(path)).getLen()
-
     def parent(self, path: str) -> str:
         return self._fs.makeQualified(self._path(path)).getParent().toString()
 
@@ -58,6 +54,11 @@ class FileSystem:
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"Could not move {source} to {target}")
 
+    def move_all(self, names: Sequence[str], source: str, target: str) -> None:
+        """Move files from one folder to another, many at a time, since on an object store each move is a copy."""
+        with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
+            list(pool.map(lambda name: self.move(f"{source}/{name}", f"{target}/{name}"), names))
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

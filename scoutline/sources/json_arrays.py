@@ -1,95 +1,128 @@
 """The elements of JSON array files, as rows of ``path``, ``file_pos`` and JSON text in ``element``.
 
-Spark's JSON reader holds a whole array in one task and does not say where an element stood. A small file is
-simply cut up in the task that reads it. A mapping file grows with every game, though, so a large file is
-read in pieces by many tasks and its elements are put together again. Either way, a file that is no array
-fails the job: carrying on would silently lose a whole league.
+Spark's JSON reader holds a whole array in one task and does not say where an element stood, but a mapping file
+grows with every game. Here any number of tasks read a file in chunks that start at a comma. A chunk cannot know
+whether it starts inside a string or how deeply it is nested, so it notes its outermost punctuation for both cases.
+Running totals over those small notes then tell where the elements are cut and how they are numbered.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+from urllib.parse import unquote, urlsplit
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoutline.functions.json_values import parse_fenced, whole_value
-from scoutline.operators.ordering import Ordered
-from scoutline.session import allow_repeated_json_keys
-from scoutline.sources.filesystem import FileSystem, escape_glob
-from scoutline.sources.scratch import materialize
+from scoutline.sources.filesystem import escape_glob
+from scoutline.sources.scratch import materialize, temporarily_stored
 from scoutline.sources.table import empty_frame
 
-# The most text that one task reads whole, and how much larger a gzipped file is taken to be once unpacked.
-WHOLE_FILE_BYTES = 128 << 20
-GZIP_RATIO = 10
-
-_IN_FILE_ORDER = ["block_start", "piece_id"]
-
-
-def array_elements(spark: SparkSession, paths: list[str], whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The elements of some files, plain or gzipped. Those of a large file must all be objects."""
-    allow_repeated_json_keys(spark)
-    sizes = {path: FileSystem(spark, path).size(path) * (GZIP_RATIO if path.endswith(".gz") else 1) for path in paths}
-    if empty := [path for path in paths if not sizes[path]]:
-        raise ValueError(f"Not a JSON array: {empty[0]}")
-    elements = empty_frame(spark, "path string, file_pos bigint, element string")
-    if small := [escape_glob(path) for path in paths if sizes[path] <= whole_file_bytes]:
-        elements = elements.union(_read_whole(spark, small))
-    if large := [escape_glob(path) for path in paths if sizes[path] > whole_file_bytes]:
-        elements = elements.union(_read_in_pieces(spark, large))
-    return elements
-
-
-def _read_whole(spark: SparkSession, paths: list[str]) -> DataFrame:
-    files = spark.read.text(paths, wholetext=True).selectExpr("_metadata.file_path AS path", "value")
-    array = F.coalesce(whole_value("parsed", "value"), F.raise_error(F.concat(F.lit("Not a JSON array: "), "path")))
-    parsed = files.withColumn("parsed", parse_fenced("value", "array<string>"))
-    return parsed.select("path", F.posexplode(array)).hint("rebalance")
-
-
-def _with_total_before(pieces: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add ``value`` as ``name``, and its sum over the earlier pieces of the file as ``{name}_before``."""
-    in_order = Ordered.by_range(pieces.withColumn(name, value), ["path"], _IN_FILE_ORDER)
-    totals = in_order.with_running_total("total", F.col(name)).rows
-    return totals.withColumn(f"{name}_before", F.col("total") - F.col(name)).drop("total")
-
-
-def _read_in_pieces(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Split at every closing brace, then find out by running totals which of those braces end an element."""
-    pieces = spark.read.text(paths, lineSep="}").selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS block_start",
-        "monotonically_increasing_id() AS piece_id",
-        "value || '}' AS piece",
+_CHUNK = ["path", "block_start", "chunk_no"]
+_OUTLINE = "struct<depth_change: bigint, level: bigint, brackets: string, cuts: array<int>>"
+_CHUNK_FIELDS = f"path string, block_start long, chunk_no long, text binary, quotes long, outlines array<{_OUTLINE}>"
+_OUTLINE_TYPE = pa.struct(
+    {"depth_change": pa.int64(), "level": pa.int64(), "brackets": pa.string(), "cuts": pa.list_(pa.int32())}
+)
+_IS_PUNCTUATION = bytes(byte in b'"[]{},' for byte in range(256))
+_NOT_AN_ARRAY = "Not a JSON array: "
+
+
+def array_elements(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The elements of some files, plain or gzipped, whatever their JSON type.
+
+    A file that is not one complete array raises ``ValueError``: carrying on would silently lose a whole league.
+    """
+    if not paths:
+        return empty_frame(spark, "path string, file_pos bigint, element string")
+    scan = spark.read.text([escape_glob(path) for path in paths], lineSep=",")
+    pieces = scan.selectExpr("_metadata.file_path path", "_metadata.file_block_start block_start", "binary(value)")
+    with temporarily_stored(pieces.mapInArrow(_chunks, _CHUNK_FIELDS), "chunks") as chunks:
+        with_text = {unquote(urlsplit(row.path).path) for row in chunks.select("path").distinct().collect()}
+        for uri in scan.inputFiles():
+            if unquote(urlsplit(uri).path) not in with_text:
+                raise ValueError(_NOT_AN_ARRAY + uri)
+        try:
+            return materialize(_elements(chunks, _starts(chunks)), "elements")
+        except SparkRuntimeException as error:
+            if error.getCondition() != "USER_RAISED_EXCEPTION":
+                raise
+            raise ValueError(error.getMessageParameters()["errorMessage"]) from None
+
+
+def _outline(places: np.ndarray, marks: np.ndarray) -> dict:
+    """The outermost of some brackets and commas. A bracket has the level of the commas that it encloses."""
+    opens, closes = np.isin(marks, list(b"[{")), np.isin(marks, list(b"]}"))
+    levels = np.cumsum(opens) - np.cumsum(closes) + closes
+    level = int(levels.min()) if len(levels) else None
+    outermost = levels == level
+    return {
+        "depth_change": int(opens.sum() - closes.sum()),
+        "level": level,
+        "brackets": marks[outermost & (opens | closes)][:3].tobytes().decode(),
+        "cuts": places[outermost] + 1,
+    }
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put each batch's pieces together again, and outline them as if they began outside and inside a string."""
+    begun = set()
+    for chunk_no, batch in enumerate(batches):
+        splits = pa.table(batch).group_by(_CHUNK[:2], use_threads=False).aggregate([("value", "list")])
+        texts = pc.binary_join(splits["value_list"], b",").to_pylist()
+        for path, block_start, text in zip(splits["path"].to_pylist(), splits["block_start"].to_pylist(), texts):
+            if block_start or path in begun:
+                text = b"," + text
+            else:
+                begun.add(path)
+            unescaped = text.replace(b"\\\\", b"__").replace(b'\\"', b"__")
+            places = np.flatnonzero(np.frombuffer(unescaped.translate(_IS_PUNCTUATION), bool))
+            marks = np.frombuffer(unescaped, np.uint8)[places]
+            is_quote = marks == ord('"')
+            readings = [~is_quote & (np.cumsum(is_quote) % 2 == in_string) for in_string in (0, 1)]
+            outlines = pa.array([[_outline(places[own], marks[own]) for own in readings]], pa.list_(_OUTLINE_TYPE))
+            columns = [[path], [block_start], [chunk_no], [text], [is_quote.sum()], outlines]
+            yield pa.record_batch(columns, [*_CHUNK, "text", "quotes", "outlines"])
+
+
+def _starts(chunks: DataFrame) -> DataFrame:
+    """For each chunk: which outline holds, whether its cuts are the array's own, and how many came before."""
+    in_file = Window.partitionBy("path").orderBy(*_CHUNK[1:])
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summaries = "transform(outlines, o -> struct(o.depth_change, o.level, o.brackets, size(o.cuts) AS n))"
+    notes = chunks.selectExpr(*_CHUNK, "quotes", f"{summaries} AS notes")
+    notes = notes.withColumn("reading", (F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2).cast("int"))
+    notes = notes.withColumn("note", F.get("notes", "reading"))
+    depth = F.coalesce(F.sum("note.depth_change").over(earlier), F.lit(0))
+    notes = notes.withColumn("is_outermost", F.coalesce(depth + F.col("note.level") <= 1, F.lit(False)))
+    own = F.when(F.col("is_outermost"), F.col("note"))
+    return notes.select(
+        *_CHUNK,
+        "reading",
+        "is_outermost",
+        F.coalesce(F.sum(own["n"]).over(earlier), F.lit(0)).alias("cuts_before"),
+        (F.sum(own["n"]).over(whole_file) - 1).alias("n_elements"),
+        (F.array_join(F.collect_list(own["brackets"]).over(whole_file), "") == "[]").alias("is_array"),
     )
-    unescaped = F.regexp_replace("piece", r"\\.", "")
-    pieces = _with_total_before(pieces, "quotes", F.regexp_count(unescaped, F.lit('"')))
-
-    # After an odd number of quotes a piece starts inside a string, and braces in strings do not count.
-    reopened = F.concat(F.expr("""IF(quotes_before % 2 = 1, '"', '')"""), unescaped)
-    outside_strings = F.regexp_replace(reopened, r'"[^"]*+"?', "")
-    opened, closed = (F.regexp_count(outside_strings, F.lit(brace)) for brace in (r"\{", r"\}"))
-    pieces = _with_total_before(pieces, "depth", opened - closed)
-    pieces = _with_total_before(pieces, "ends", F.expr("int(depth_before + depth <= 0)"))
-
-    text = F.array_join(F.sort_array(F.collect_list(F.struct(*_IN_FILE_ORDER, "piece")))["piece"], "")
-    parts = pieces.groupBy("path", F.col("ends_before").alias("file_pos")).agg(text.alias("text"))
-    parts = materialize(parts, "elements")
-    _check_punctuation(parts)
-    return parts.where(_is_element()).select("path", "file_pos", F.regexp_replace("text", r"\A\s*[\[,]", ""))
-
-
-def _part_matches(first: str, later: str) -> Column:
-    text = F.col("text")
-    return F.when(F.col("file_pos") == 0, text.rlike(first)).otherwise(text.rlike(later))
 
 
-def _is_element() -> Column:
-    return _part_matches(first=r"\A\s*\[\s*\{", later=r"\A\s*,\s*\{")
-
-
-def _check_punctuation(parts: DataFrame) -> None:
-    """Every part of a file must be an element except the last, which must close the array."""
-    # Like every piece, the last has had a brace appended.
-    closes = _part_matches(first=r"\A\s*\[\s*\]\s*\}\z", later=r"\A\s*\]\s*\}\z")
-    closed_at = F.max(F.when(closes, F.col("file_pos")))
-    is_array = closed_at.eqNullSafe(F.max("file_pos")) & (F.count_if(~_is_element()) == 1)
-    if broken := parts.groupBy("path").agg(is_array.alias("is_array")).where("NOT is_array").first():
-        raise ValueError(f"Not a JSON array of objects: {broken.path}")
+def _elements(chunks: DataFrame, starts: DataFrame) -> DataFrame:
+    """Cut the chunks, join the parts of elements that span several, and check that nothing lies outside the array."""
+    cut = chunks.join(starts, _CHUNK).selectExpr(
+        "*", "array(0) || IF(is_outermost, outlines[reading].cuts, array()) || array(length(text) + 1) AS bounds"
+    )
+    part = "substr(text, bounds[n] + 1, next - bounds[n] - 1)"
+    between_cuts = f"transform(slice(bounds, 2, size(bounds)), (next, n) -> {part})"
+    parts = cut.selectExpr(*starts.columns, f"posexplode({between_cuts}) AS (part_no, part)")
+    in_order = F.sort_array(F.collect_list(F.struct(*_CHUNK[1:], F.col("part").cast("string").alias("part"))))
+    elements = parts.groupBy("path", F.expr("cuts_before + part_no - 1 AS file_pos"), "n_elements", "is_array").agg(
+        F.array_join(in_order["part"], "").alias("element")
+    )
+    is_inside, is_blank = F.expr("file_pos BETWEEN 0 AND n_elements - 1"), F.col("element").rlike(r"\A\s*\z")
+    is_sound = F.col("is_array") & (is_inside | is_blank)
+    is_element = is_inside & ~(is_blank & (F.col("n_elements") == 1))
+    checked = F.when(is_sound, is_element).otherwise(F.raise_error(F.concat(F.lit(_NOT_AN_ARRAY), "path")))
+    return elements.where(checked).select("path", "file_pos", "element")

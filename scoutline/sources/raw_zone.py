@@ -3,69 +3,85 @@
     {root}/{league_alias}/esports-data/{leagues,tournaments,teams,players,mapping_data}.json[.gz]
     {root}/{league_alias}/games/{year}/{platform_game_id}.json[.gz]
 
-A log file is read whole by one task. League, year and game id always come from the path and never from
-the content.
+Logs are found and read by the executors, each whole by one task, and their ``path`` is relative to the root. Where
+a log lies there both plain and gzipped, the plain one counts. League, year and game id always come from the path
+and never from the content.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
-from urllib.parse import unquote
+from itertools import islice
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoutline.errors import UnreadableFileError
 from scoutline.functions.evaluation import evaluated_once
-from scoutline.schemas import MAPPING_RECORD, MASTER_RECORDS
-from scoutline.sources.filesystem import FileSystem, escape_glob, input_files
+from scoutline.operators.skew import spread_out
+from scoutline.schemas import LOG, MAPPING_KEY, MAPPING_RECORD, MASTER_RECORDS
+from scoutline.sources.filesystem import FileSystem, escape_glob
 from scoutline.sources.json_arrays import array_elements
-from scoutline.sources.table import empty_frame
+from scoutline.sources.table import small_frame
+from scoutline.sources.tree import Tree
 
 MASTER_FOLDER, GAMES_FOLDER, MAPPING_FILE = "esports-data", "games", "mapping_data"
 
-_LOG_FILES = {
-    "wholetext": "true",
-    "pathGlobFilter": "*.{json,json.gz}",
-    # A broken archive then gives no text, as an empty file does. Both are found by comparing with the listing.
-    "ignoreCorruptFiles": "true",
-    # Hadoop's checksummed local file system cannot open a name with a colon, and game ids have one.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+_FILE_NAME_BYTES = 255
+_NAMES_PER_BATCH = 10_000
+_TEXT_BYTES_PER_BATCH = 8 << 20
 
 
-def _path_part(from_end: int) -> Column:
-    """One decoded segment of the URI in ``path``; 1 is the file name."""
-    segment = F.element_at(F.split("path", "/"), -from_end)
-    return F.url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))
+def can_be_file_name(game_id: str) -> Column:
+    """Ids come from the data, so one that would lead out of its folder is never made into a path."""
+    fits = F.octet_length(game_id) <= _FILE_NAME_BYTES - len(".json.gz")
+    return fits & ~F.col(game_id).rlike(r"[/\x00]")
 
 
-def _with_log_key(files: DataFrame) -> DataFrame:
-    return files.select(
-        _path_part(4).alias("league_alias"),
-        _path_part(2).try_cast("int").alias("year"),
-        F.regexp_replace(_path_part(1), r"\.json(\.gz)?\z", "").alias("platform_game_id"),
-        "*",
-    )
+def plain_log_path() -> Column:
+    return F.concat_ws("/", "league_alias", F.lit(GAMES_FOLDER), "year", F.concat("platform_game_id", F.lit(".json")))
 
 
-def _path_and_text(scan: DataFrame) -> DataFrame:
-    return scan.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("file_text"))
+def _below_root(uri: str, segments: int) -> Column:
+    """The last segments of a URI, decoded."""
+    return F.url_decode(F.replace(F.substring_index(uri, "/", -segments), F.lit("+"), F.lit("%2B")))
 
 
-def _any_of(names: Sequence[str | int] | None) -> str:
-    if names is None:
-        return "*"
-    return "{" + ",".join(escape_glob(str(name)).replace(",", r"\,") for name in names) + "}"
+def _with_log_key(files: DataFrame) -> DataFrame:
+    parts = F.split("path", "/")
+    game_id = F.regexp_replace(parts[3], r"\.json(\.gz)?\z", "").alias("platform_game_id")
+    return files.select(parts[0].alias("league_alias"), parts[2].try_cast("int").alias("year"), game_id, "*")
+
+
+def _contents(tree: Tree, paths: list[str]) -> Iterator[tuple[str, bytes | None]]:
+    """The path and content of each file or else of its archive. A broken archive has no content."""
+    for wanted in paths:
+        for path in [wanted] if wanted.endswith(".gz") else [wanted, f"{wanted}.gz"]:
+            try:
+                yield path, b"".join(tree.chunks(path))
+            except FileNotFoundError:
+                continue
+            except UnreadableFileError:
+                yield path, None
+            break
+
+
+def _in_batches(contents: Iterator[tuple[str, bytes | None]]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema({"path": pa.string(), "content": pa.binary()})
+    files, size = [], 0
+    for path, content in contents:
+        files.append({"path": path, "content": content})
+        size += len(content or b"")
+        if size >= _TEXT_BYTES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(files, schema)
+            files, size = [], 0
+    yield pa.RecordBatch.from_pylist(files, schema)
 
 
 @dataclass(frozen=True)
 class RawZone:
-    """The part of a raw tree that lies in the given leagues and years; ``None`` means all.
-
-    Log files are listed once, on first use, so all readers of one instance see the same files.
-    """
+    """The part of a raw tree that lies in the given leagues and years; ``None`` means all."""
 
     spark: SparkSession
     root: str
@@ -74,11 +90,16 @@ class RawZone:
 
     def master_records(self, entity: str) -> DataFrame:
         """The leagues, tournaments, teams or players of every folder, with their ``file_pos``."""
-        return self._records(entity, MASTER_RECORDS[entity]).select("record.*", "league_alias", "file_pos")
+        return self.master_data(entity)[entity]
+
+    def master_data(self, *entities: str) -> dict[str, DataFrame]:
+        """The ``master_records`` of several entities, read together."""
+        records = self._records({entity: MASTER_RECORDS[entity] for entity in entities})
+        return {entity: rows.select("record.*", "league_alias", "file_pos") for entity, rows in records.items()}
 
     def mapping_records(self) -> DataFrame:
         """Every record of every folder's mapping file, unvalidated."""
-        return self._records(MAPPING_FILE, MAPPING_RECORD).select(
+        return self._records({MAPPING_FILE: MAPPING_RECORD})[MAPPING_FILE].select(
             F.col("record.platformGameId").alias("platform_game_id"),
             F.col("record.esportsGameId").alias("esports_game_id"),
             F.col("record.tournamentId").alias("tournament_id"),
@@ -97,25 +118,60 @@ class RawZone:
         folders = (folder.split("/") for folder in self._glob(self._season_pattern))
         return [(league, int(year)) for league, _, year in folders if year.removeprefix("-").isdecimal()]
 
-    def log_listing(self, paths: Collection[str] | None = None) -> DataFrame:
-        """The log key and ``path`` of every log or of some, also of those that give no text."""
-        return _with_log_key(self._paths_frame(self._log_paths - self._unpacked_archives if paths is None else paths))
-
-    def log_texts(self, paths: Collection[str] | None = None) -> DataFrame:
-        """The log key, ``path`` and unpacked ``file_text`` of every log or of some, if they have any text."""
-        if paths is not None:
-            return _with_log_key(self._texts([unquote(path) for path in paths]))
-        texts = self._all_log_texts
-        if self._unpacked_archives:
-            texts = texts.join(self._paths_frame(self._unpacked_archives), "path", "left_anti")
-        return _with_log_key(texts)
-
-    def stream_log_texts(self, files_per_batch: int) -> DataFrame:
-        """``log_texts`` as a stream of arriving files. No file is ever too old to be picked up."""
-        reader = self.spark.readStream.format("text").options(**_LOG_FILES)
-        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        scan = reader.load(f"{escape_glob(self.root)}/{self._season_pattern}")
-        return _with_log_key(_path_and_text(scan)).where(F.col("year").isNotNull())
+    def log_files(self) -> DataFrame:
+        """The log key, ``path`` and ``size_bytes`` of every file that is a log. One task lists each season."""
+        tree = Tree.at(self.spark, self.root)
+        folders = [f"{league}/{GAMES_FOLDER}/{year}" for league, year in self.seasons()]
+
+        def list_folders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for folder in (folders[number] for numbers in batches for number in numbers.id):
+                files = ((f"{folder}/{name}", size) for name, size in tree.list(folder))
+                while some := list(islice(files, _NAMES_PER_BATCH)):
+                    yield pd.DataFrame(some, columns=["path", "size_bytes"])
+
+        numbers = self.spark.range(len(folders), numPartitions=max(len(folders), 1))
+        files = numbers.mapInPandas(list_folders, "path string, size_bytes bigint")
+        return _with_log_key(files.where(F.col("path").rlike(r"/[^/._][^/]*\.json(\.gz)?\z")))
+
+    def log_listing(self) -> DataFrame:
+        """The key and ``path`` of every log."""
+        return self.log_files().groupBy(LOG).agg(F.min("path").alias("path"))
+
+    def possible_logs(self, games: DataFrame) -> DataFrame:
+        """The key and ``path`` that the log of each game would have in each season of its league. Nothing is listed."""
+        seasons = small_frame(self.spark, self.seasons(), "league_alias string, year int")
+        logs = games.where(can_be_file_name("platform_game_id")).select(MAPPING_KEY).join(seasons, "league_alias")
+        return logs.select(*LOG, plain_log_path().alias("path"))
+
+    def log_texts(self, logs: DataFrame | None = None) -> DataFrame:
+        """The log key, ``path`` and unpacked ``file_text`` of all logs, or of those among ``logs`` that exist.
+
+        The text of a broken archive is null. Any other failure to read fails the task, which Spark tries again.
+        """
+        tree = Tree.at(self.spark, self.root)
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from _in_batches(_contents(tree, batch["path"].to_pylist()))
+
+        paths = spread_out((self.log_listing() if logs is None else logs).select("path"), "path")
+        files = paths.mapInArrow(read, "path string, content binary")
+        return _with_log_key(files.selectExpr("path", "string(content) AS file_text"))
+
+    def stream_log_paths(self, files_per_batch: int) -> DataFrame:
+        """The key and ``path`` of arriving files that are not empty. None is opened, and none is ever too old."""
+        options = {
+            "pathGlobFilter": "*.{json,json.gz}",
+            "maxFilesPerTrigger": files_per_batch,
+            "maxFileAge": "36500d",
+            # Hadoop's checksummed local file system fails on a name with a colon, and game ids have one.
+            "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "fs.file.impl.disable.cache": True,
+        }
+        reader = self.spark.readStream.format("binaryFile").options(**options)
+        reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
+        files = reader.load(f"{escape_glob(self.root)}/{self._season_pattern}")
+        return _with_log_key(files.select(_below_root("_metadata.file_path", 4).alias("path"))).dropna(subset="year")
 
     @property
     def _season_pattern(self) -> str:
@@ -127,36 +183,23 @@ class RawZone:
             raise FileNotFoundError(f"No raw zone at {self.root}")
         return files.glob(self.root, pattern)
 
-    def _texts(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return empty_frame(self.spark, "path string, file_text string")
-        reader = self.spark.read.format("text").options(**_LOG_FILES)
-        return _path_and_text(reader.load([escape_glob(path) for path in paths]))
-
-    @cached_property
-    def _all_log_texts(self) -> DataFrame:
-        folders = [f"{self.root}/{league}/{GAMES_FOLDER}/{year}" for league, year in self.seasons()]
-        return self._texts(folders)
-
-    @cached_property
-    def _log_paths(self) -> set[str]:
-        """The paths in Spark's own file index, spelt as the scan reports them."""
-        return {path.replace(":///", ":/", 1) for path in input_files(self._all_log_texts)}
-
-    @cached_property
-    def _unpacked_archives(self) -> set[str]:
-        """Gzipped logs that lie beside their unpacked copy and must not be counted again."""
-        return {path for path in self._log_paths if path.endswith(".gz") and path[:-3] in self._log_paths}
-
-    def _paths_frame(self, paths: Collection[str]) -> DataFrame:
-        return self.spark.createDataFrame(pa.table({"path": pa.array(sorted(paths), pa.string())}))
-
-    def _records(self, name: str, schema: str) -> DataFrame:
-        """One ``record`` per element of each league's file of that name.
+    def _records(self, schemas: dict[str, str]) -> dict[str, DataFrame]:
+        """For each file name, one ``record`` per element of each league's file.
 
         Elements are parsed one by one, so a mistyped record cannot spoil its neighbours.
         """
-        found = self._glob(f"{_any_of(self.leagues)}/{MASTER_FOLDER}/{name}.{{json,json.gz}}")
+        found = self._glob(f"{_any_of(self.leagues)}/{MASTER_FOLDER}/{_any_of(list(schemas))}.{{json,json.gz}}")
         paths = [f"{self.root}/{path}" for path in found if not (path.endswith(".gz") and path[:-3] in found)]
-        record = evaluated_once(F.from_json("element", schema)).alias("record")
-        return array_elements(self.spark, paths).select(_path_part(3).alias("league_alias"), "file_pos", record)
+        elements = array_elements(self.spark, paths)
+        league = F.substring_index(_below_root("path", 3), "/", 1).alias("league_alias")
+        return {
+            name: elements.where(F.col("path").endswith(f"/{name}.json") | F.col("path").endswith(f"/{name}.json.gz"))
+            .select(league, "file_pos", evaluated_once(F.from_json("element", schema)).alias("record"))
+            for name, schema in schemas.items()
+        }
+
+
+def _any_of(names: Sequence[str | int] | None) -> str:
+    if names is None:
+        return "*"
+    return "{" + ",".join(escape_glob(str(name)).replace(",", r"\,") for name in names) + "}"

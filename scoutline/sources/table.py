@@ -1,22 +1,24 @@
 """A stored table, with writes that can be repeated after a crash.
 
 The data are plain partitioned files that any Spark reader can open. Plain files have no transactions,
-so a change is first written in full to a hidden folder inside the table and only then published.
-One job at a time may write to a table.
+so a change is first written in full to a hidden folder inside the table and then published by moving its files.
+The files that it replaces go to the hidden folder ``_retired``, which nothing reads and the table's owner may
+empty at any time. One job at a time may write to a table.
 """
 
 import json
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from operator import and_, or_
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scoutline.operators.skew import skew_join
-from scoutline.sources.filesystem import FileSystem, OwnFolder
+from scoutline.operators.skew import narrowed_to, skew_join
+from scoutline.sources.filesystem import FileSystem, OwnFolder, escape_glob
 
 ROWS_PER_FILE = 5_000_000
 # Formats that commit atomically by themselves and so need no staging.
@@ -31,6 +33,13 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(columns).limit(0)
 
 
+def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows as a constant of the plan, which unlike ``createDataFrame`` needs no Python task."""
+    names = StructType.fromDDL(schema).names
+    constant = F.from_json(F.lit(json.dumps([dict(zip(names, row)) for row in rows])), f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(constant))
+
+
 def in_partitions(partitions: Sequence[Partition]) -> Column:
     """A filter on partition columns, which Spark answers without opening other partitions."""
     terms = [reduce(and_, (F.col(name) == value for name, value in each.items())) for each in partitions]
@@ -44,8 +53,7 @@ def in_partitions(partitions: Sequence[Partition]) -> Column:
 class Table:
     """Rows of ``schema`` stored under ``path``.
 
-    Files are sorted by ``sort_by``, so that filters on it skip most row groups. Rows that agree in
-    ``keep_together`` are appended in one file and so become visible together. Without ``rebalance``,
+    Files are sorted by ``sort_by``, so that filters on it skip most row groups. Without ``rebalance``,
     rows are written where they are, which saves a shuffle and costs more files.
     """
 
@@ -54,7 +62,6 @@ class Table:
     schema: str
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
-    keep_together: Sequence[str] = ()
     format: str = "parquet"
     rows_per_file: int = ROWS_PER_FILE
     rebalance: bool = True
@@ -73,7 +80,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. A missing table is an error."""
-        return self._scan(self.path)
+        return self._scan()
 
     def read_or_empty(self) -> DataFrame:
         return self.read() if self.exists() else empty_frame(self.spark, self.schema)
@@ -95,20 +102,24 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that come from elsewhere; fail if the path holds anything else."""
-        own_names = ("_", ".", "part-", *(f"{name}=" for name in self.partition_by[:1]))
-        foreign = [name for name in self._files.glob(self.path, "*") if not name.startswith(own_names)]
-        if foreign or self._files.is_file(self.path):
-            raise FileExistsError(f"{self.path} is not such a table and will not be overwritten")
+        self._refuse_other_content()
         self._sized_writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. What a crashed attempt left in its staging folder is never picked up."""
+    def append(self, rows: DataFrame, keep_together: Sequence[str] = ()) -> None:
+        """Add rows. What a crashed attempt left in its staging folder is never picked up.
+
+        Rows that agree in ``keep_together`` go into one file, however large, and so become visible together.
+        """
         self.recover()
         if self.format in TRANSACTIONAL_FORMATS:
-            self._append_writer(rows).mode("append").save(self.path)
+            self._sized_writer(rows).mode("append").save(self.path)
             return
         staging = OwnFolder(self.spark, f"{self.path}/_staging", "append")
-        self._append_writer(rows).save(staging.path)
+        if keep_together:
+            grouped = self._conformed(rows).repartitionByRange(*self.partition_by, *keep_together)
+            self._writer(grouped).option("maxRecordsPerFile", 0).save(staging.path)
+        else:
+            self._sized_writer(rows).save(staging.path)
         self._publish_files(staging.path)
         staging.remove()
 
@@ -119,13 +130,15 @@ class Table:
     def append_once(self, rows: DataFrame, writer_id: str, version: int) -> None:
         """Add rows unless this version of this writer is in already; finish it if it is half in.
 
-        The emptied staging folder stays behind as the record that the version was written. This is for plain
-        file formats only.
+        The emptied staging folder stays behind as the record that the version was written.
         """
         self.recover()
+        if self.format in TRANSACTIONAL_FORMATS:
+            self._sized_writer(rows).options(txnAppId=writer_id, txnVersion=version).mode("append").save(self.path)
+            return
         staging = f"{self.path}/_staging/{writer_id}-{version}"
         if not self._files.exists(f"{staging}/_SUCCESS"):
-            writer = self._append_writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer = self._sized_writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             writer.mode("overwrite").option("partitionOverwriteMode", "static").save(staging)
         self._publish_files(staging)
 
@@ -134,43 +147,63 @@ class Table:
         markers = self._files.glob(f"{self.path}/_staging", f"{writer_id}-*/_SUCCESS")
         return sorted(int(marker.removeprefix(f"{writer_id}-").removesuffix("/_SUCCESS")) for marker in markers)
 
-    def replace_partitions(self, rows: DataFrame, emptied: Sequence[Partition] = ()) -> None:
-        """Replace the partitions that ``rows`` fall in, clear those in ``emptied`` and leave the rest.
+    def replace_all(self, rows: DataFrame, check: Callable[["Table"], object] | None = None) -> None:
+        """Replace the whole table. ``rows`` may be read from this table, after a call to ``recover``.
 
-        ``rows`` may be read from this table, after a call to ``recover``.
+        ``check`` sees the new rows as a table of their own, and can keep the old ones in place by raising.
         """
-        staging = OwnFolder(self.spark, f"{self.path}/_staging", "replace")
-        self._sized_writer(rows).save(f"{staging.path}/rows")
-        self._files.write_text(f"{staging.path}/pending.json", json.dumps(list(emptied)))
-        self._publish_replacement(staging.path)
-        staging.remove()
+        self._refuse_other_content()
+        self.recover()
+        self._swap(rows, self._data_files(self.path), check)
 
-    def recover(self) -> None:
-        """Finish a replacement that a crash interrupted, before it could undo or be missed by a later change."""
-        for marker in self._files.glob(self.path, "_staging/replace-*/pending.json"):
-            self._publish_replacement(f"{self.path}/{marker.removesuffix('/pending.json')}")
+    def rewrite(self, affected: DataFrame, keys: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of the files that hold a key of ``affected`` with what ``change`` makes of them.
+
+        All other files stay as they are. ``affected`` has the partition columns too, and is read twice.
+        """
+        self.recover()
+        partitions = self.partitions_of(affected)
+        if not partitions:
+            return
+        stored = self.read_or_empty().where(in_partitions(partitions))
+        if self.format in TRANSACTIONAL_FORMATS:
+            scopes = (" AND ".join(f"{name} = {value!r}" for name, value in each.items()) for each in partitions)
+            writer = self._sized_writer(change(stored)).mode("overwrite")
+            writer.option("replaceWhere", " OR ".join(scopes)).save(self.path)
+            return
+        names = []
+        if self.exists():
+            name = F.substring_index("_metadata.file_path", "/", -len(self.partition_by) - 1).alias("name")
+            holders = narrowed_to(stored.select(*keys, name), affected, *keys).select("name").distinct()
+            names = [unquote(holder.name) for holder in holders.collect()]
+        self._swap(change(self._scan(names) if names else empty_frame(self.spark, self.schema)), names)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace all stored rows that share a key with ``rows``. A key must lie in one partition.
 
-        ``rows`` is read three times, so materialise it if it is costly.
+        ``rows`` is read several times, so materialise it if it is costly.
         """
-        self.recover()
-        touched = self.partitions_of(rows)
-        if touched:
-            stored = self.read_or_empty().where(in_partitions(touched))
-            kept = skew_join(stored, rows.select(*keys).distinct(), keys, "left_anti")
-            self.replace_partitions(kept.unionByName(rows.select(self.columns)))
+        new_keys, new_rows = rows.select(*keys).distinct(), rows.select(self.columns)
+        self.rewrite(rows, keys, lambda stored: skew_join(stored, new_keys, keys, "left_anti").unionByName(new_rows))
+
+    def recover(self) -> None:
+        """Finish a replacement that a crash interrupted, before it could undo or be missed by a later change."""
+        for marker in self._files.glob(f"{self.path}/_staging", "replace-*/pending.json"):
+            self._publish_replacement(marker.removesuffix("/pending.json"))
 
     @cached_property
     def _files(self) -> FileSystem:
         return FileSystem(self.spark, self.path)
 
-    def _scan(self, path: str) -> DataFrame:
+    def _scan(self, names: Sequence[str] = ()) -> DataFrame:
+        """The rows of some data files, or of all."""
         reader = self.spark.read.format(self.format)
         if self.format not in TRANSACTIONAL_FORMATS:
             reader = reader.schema(self.schema)
-        return reader.load(path).select(self.columns)
+        if not names:
+            return reader.load(self.path).select(self.columns)
+        paths = [escape_glob(f"{self.path}/{name}") for name in names]
+        return reader.option("basePath", self.path).load(paths).select(self.columns)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.sort_by:
@@ -187,30 +220,35 @@ class Table:
         balanced = rows.hint("rebalance", *self.partition_by) if self.rebalance else rows
         return self._writer(balanced).option("maxRecordsPerFile", self.rows_per_file)
 
-    def _append_writer(self, rows: DataFrame) -> DataFrameWriter:
-        if not self.keep_together:
-            return self._sized_writer(rows)
-        grouped = self._conformed(rows).repartition(*self.keep_together)
-        return self._writer(grouped).option("maxRecordsPerFile", 0)
+    def _refuse_other_content(self) -> None:
+        own_names = ("_", ".", "part-", *(f"{name}=" for name in self.partition_by[:1]))
+        foreign = [name for name in self._files.glob(self.path, "*") if not name.startswith(own_names)]
+        if foreign or self._files.is_file(self.path):
+            raise FileExistsError(f"{self.path} is not such a table and will not be overwritten")
+
+    def _data_files(self, folder: str) -> list[str]:
+        return self._files.glob(folder, "".join(f"{name}=*/" for name in self.partition_by) + "[!._]*")
 
     def _publish_files(self, staging: str) -> None:
-        files = self._files
-        for name in files.glob(staging, "*/" * len(self.partition_by) + "part-*"):
-            files.move(f"{staging}/{name}", f"{self.path}/{name}")
-
-    def _publish_replacement(self, staging: str) -> None:
-        writer = self._writer(self._scan(f"{staging}/rows")).option("maxRecordsPerFile", self.rows_per_file)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
-        for partition in json.loads(self._files.read_text(f"{staging}/pending.json")):
-            self._clear(partition)
-        self._files.move(f"{staging}/pending.json", f"{staging}/published.json")
+        self._files.move_all(self._data_files(staging), staging, self.path)
 
-    def _clear(self, partition: Partition) -> None:
-        nothing = empty_frame(self.spark, self.schema)
+    def _swap(self, rows: DataFrame, old_files: list[str], check: Callable[["Table"], object] | None = None) -> None:
+        staging = OwnFolder(self.spark, f"{self.path}/_staging", "replace")
+        staged = replace(self, path=f"{staging.path}/rows")
+        self._sized_writer(rows).save(staged.path)
+        if check:
+            check(staged)
         if self.format in TRANSACTIONAL_FORMATS:
-            condition = " AND ".join(f"{name} = {value!r}" for name, value in partition.items())
-            self._writer(nothing).mode("overwrite").option("replaceWhere", condition).save(self.path)
-            return
-        folders = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-        folder = "/".join(folders.getPartitionPathString(name, str(partition[name])) for name in self.partition_by)
-        nothing.drop(*self.partition_by).write.format(self.format).mode("overwrite").save(f"{self.path}/{folder}")
+            self.overwrite(staged.read())
+        else:
+            self._files.write_text(f"{staging.path}/pending.json", json.dumps(old_files))
+            self._publish_replacement(staging.path.rpartition("/")[2])
+        staging.remove()
+
+    def _publish_replacement(self, change: str) -> None:
+        """Both steps move only what is still there, so they can be repeated."""
+        staging = f"{self.path}/_staging/{change}"
+        old_files = set(json.loads(self._files.read_text(f"{staging}/pending.json"))) & set(self._data_files(self.path))
+        self._files.move_all(sorted(old_files), self.path, f"{self.path}/_retired/{change}")
+        self._publish_files(f"{staging}/rows")
+        self._files.move(f"{staging}/pending.json", f"{staging}/published.json")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scoutline.operators.ordering import first_per_group
+from scoutline.operators.skew import narrowed_to
 from scoutline.schemas import INPUT_TABLES
 from scoutline.session import settings
 from scoutline.sources.scratch import temporarily_stored
@@ -87,10 +88,14 @@ class KeyedTable:
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         self.versions.append_once(changed.withColumn("batch_id", F.lit(batch_id)), "batch", batch_id)
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-            self.versions.replace_partitions(self._newest())
+            self.versions.replace_all(self._newest(self.versions.read()))
 
     def read(self) -> DataFrame:
-        return self._newest().drop("batch_id")
+        return self._newest(self.versions.read_or_empty()).drop("batch_id")
 
-    def _newest(self) -> DataFrame:
-        return first_per_group(self.versions.read_or_empty(), self._keys, [F.desc("batch_id")])
+    def read_matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The latest rows that agree with any of ``wanted`` in some of the keys. The others are dropped first."""
+        return self._newest(narrowed_to(self.versions.read_or_empty(), wanted, *keys)).drop("batch_id")
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return first_per_group(versions, self._keys, [F.desc("batch_id")])

@@ -1,7 +1,6 @@
 """Summarise log files as they arrive, each exactly once."""
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,79 +8,91 @@ from pyspark.sql import functions as F
 from scoutline.operators.mappings import valid_mappings
 from scoutline.operators.quality import accepted_stats, summarise_logs
 from scoutline.operators.rounds import tally_log_files
+from scoutline.operators.skew import narrowed_to
 from scoutline.schemas import LOG, LOG_FIELDS, MAPPING_KEY, MEASURE_FIELDS
+from scoutline.session import run_together
 from scoutline.sources.catalog import stats_table
 from scoutline.sources.raw_zone import RawZone
-from scoutline.sources.scratch import materialize, temporarily_stored
-from scoutline.sources.table import Table
+from scoutline.sources.scratch import temporarily_stored
+from scoutline.sources.table import Table, empty_frame
 from scoutline.streaming.base import StreamJob
 
 FILES_PER_BATCH = 100_000
 
 
 class LogIngest(StreamJob):
-    """Loads the new files of a raw zone into a stats table and records the fate of each in a ledger.
+    """Loads the new files of a raw zone into a stats table and records the fate of each.
 
-    A run takes in what has arrived and stops, so that the next one starts with fresh mappings. A load is
-    first written to the ledger, and its stats are then copied from there. Both writes happen once, so the
-    two agree wherever a run is stopped.
+    The stream adds the paths of new files to the table ``waiting``. Those that have a mapping are then read, once,
+    and move on to the ``ledger`` with their status. A file without a mapping or without any text yet stays waiting,
+    and every later run tries it again. A run takes in what has arrived and stops, so that the next one starts with
+    fresh mappings.
 
-    A load has at most ``files_per_batch`` files. Their list is therefore safe to broadcast, and neither the
-    ledger nor the mappings need to be shuffled for a batch.
+    A load is first written to the ledger, and its stats are then copied from there. Both writes happen once, so
+    the two agree wherever a run is stopped.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH):
+    def __init__(
+        self, spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH, table_format: str = "parquet"
+    ):
         super().__init__(spark, folder)
         self._files_per_batch = files_per_batch
         summary = f"array<struct<team_id bigint, team_mode string, player_id bigint, {MEASURE_FIELDS}>>"
         outcome = f"status string, tournament_id bigint, esports_game_id bigint, summary {summary}"
-        self.ledger = Table(spark, f"{folder}/ledger", f"{LOG_FIELDS}, path string, {outcome}, load string", ["load"])
-        self.stats = stats_table(spark, f"{folder}/game_stats")
+        self.waiting = Table(spark, f"{folder}/waiting", f"{LOG_FIELDS}, path string, status string")
+        self.ledger = Table(spark, f"{folder}/ledger", f"{LOG_FIELDS}, {outcome}, load int", ["load"], rebalance=False)
+        self.stats = stats_table(spark, f"{folder}/game_stats", table_format)
 
     def run(self, raw_root: str, leagues: Sequence[str] | None = None, years: Sequence[int] | None = None) -> None:
         zone = RawZone(self.spark, raw_root, leagues, years)
-        listed_before = zone.log_listing()
-        mappings = materialize(valid_mappings(zone.mapping_records()), "mappings")
 
-        def load_batch(texts: DataFrame, batch_id: int) -> None:
-            # One log may come both gzipped and plain, in the same batch or in different ones.
-            with temporarily_stored(texts.groupBy(LOG).agg(F.min("path").alias("path")), "files") as arrivals:
-                known = self.ledger.read_or_empty().join(F.broadcast(arrivals), LOG, "left_semi")
-                self._load(arrivals.join(known, LOG, "left_anti"), texts, mappings, "batch", batch_id)
-
-        self._start_unbuffered(zone.stream_log_texts(self._files_per_batch), load_batch)
-        self._load_leftovers(zone, listed_before, mappings)
+        def register(arrivals: DataFrame, batch_id: int) -> None:
+            self.waiting.append_once(arrivals.withColumn("status", F.lit("arrived")), "batch", batch_id)
+
+        records, _ = run_together(
+            self.spark,
+            zone.mapping_records,
+            lambda: self._start_unbuffered(zone.stream_log_paths(self._files_per_batch), register),
+        )
+        load = max(self.ledger.versions("load"), default=0)
+        if load:
+            self._store(empty_frame(self.spark, self.ledger.schema), load)
+        open_logs = self._open_logs(zone).join(valid_mappings(records), MAPPING_KEY, "left")
+        with temporarily_stored(open_logs, "open") as logs:
+            self._load(zone, logs, load + 1)
 
     def read(self) -> DataFrame:
         return self.stats.read_or_empty()
 
     def file_statuses(self) -> DataFrame:
-        """Each file's status from the quality gate, or ``unmapped`` while it waits for its mapping."""
-        checked = F.expr("nvl(max(nullif(status, 'unmapped')), 'unmapped') AS status")
-        return self.ledger.read_or_empty().groupBy(LOG).agg(checked)
-
-    def _load(self, files: DataFrame, texts: DataFrame, mappings: DataFrame, kind: str, number: int) -> None:
-        chosen = texts.join(F.broadcast(files.select("path")), "path", "left_semi")
-        mappings = mappings.join(F.broadcast(files), MAPPING_KEY, "left_semi")
-        logs = summarise_logs(tally_log_files(chosen, mappings))
-        status = F.coalesce("status", F.when(F.isnull("file_pos"), "unmapped").otherwise("malformed_log"))
-        checked = files.join(mappings.select(*MAPPING_KEY, "file_pos"), MAPPING_KEY, "left").join(logs, LOG, "left")
-        load = f"{kind}-{number}"
-        self.ledger.append_once(checked.withColumns({"status": status, "load": F.lit(load)}), kind, number)
-        self.stats.append_once(accepted_stats(self.ledger.read().where(F.col("load") == load)), kind, number)
-
-    def _load_leftovers(self, zone: RawZone, listing: DataFrame, mappings: DataFrame) -> None:
-        """Load what the stream will not deliver: files without text, and files whose mapping came late.
-
-        The last such load of an earlier run is visited again first, in case it was stopped halfway.
-        """
-        started = self.ledger.versions("leftovers")
-        for number in count(max(started, default=0)):
-            known = listing.join(self.file_statuses(), LOG, "left")
-            due = known.join(mappings.select(*MAPPING_KEY, "file_pos"), MAPPING_KEY, "left").where(
-                "status IS NULL OR (status = 'unmapped' AND file_pos IS NOT NULL)"
-            )
-            paths = [file.path for file in due.select("path").limit(self._files_per_batch).collect()]
-            if not paths and number not in started:
-                return
-            self._load(zone.log_listing(paths), zone.log_texts(paths), mappings, "leftovers", number)
+        """Each file's status from the quality gate. A waiting one is ``unmapped``, or for now a ``malformed_log``."""
+        settled = self.ledger.read_or_empty().select(*LOG, "status")
+        waiting = self.waiting.read_or_empty().groupBy(LOG).agg(F.max("status").alias("status"))
+        return settled.union(waiting.join(settled, LOG, "left_anti"))
+
+    def _open_logs(self, zone: RawZone) -> DataFrame:
+        """The logs that are not in the ledger yet, each with the path to try. The stream passes over empty files."""
+        self.waiting.recover()
+        empty = zone.log_files().where("size_bytes = 0").select(*LOG, "path", F.lit(True).alias("is_empty"))
+        files = self.waiting.read_or_empty().select(*LOG, "path", F.lit(False).alias("is_empty")).union(empty)
+        paths = files.groupBy(*LOG, "path").agg(F.bool_or("is_empty").alias("is_empty"))
+        logs = paths.groupBy(LOG).agg(F.min_by("path", F.struct("is_empty", "path")).alias("path"))
+        return logs.join(narrowed_to(self.ledger.read_or_empty().select(LOG), files, *LOG), LOG, "left_anti")
+
+    def _load(self, zone: RawZone, logs: DataFrame, load: int) -> None:
+        mapped = logs.where(F.isnotnull("file_pos"))
+        if not mapped.isEmpty():
+            mappings = mapped.drop("year", "path").dropDuplicates(MAPPING_KEY)
+            texts = zone.log_texts(mapped).where("file_text <> ''")
+            self._store(summarise_logs(tally_log_files(texts, mappings)), load)
+        status = F.when(F.isnull("file_pos"), "unmapped").otherwise("malformed_log")
+        left_over = logs.join(self._loaded(load).select(LOG), LOG, "left_anti")
+        self.waiting.replace_all(left_over.withColumn("status", status))
+
+    def _store(self, summaries: DataFrame, load: int) -> None:
+        """Write a load, or finish writing it if a run was stopped halfway."""
+        self.ledger.append_once(summaries.withColumn("load", F.lit(load)), "load", load)
+        self.stats.append_once(accepted_stats(self._loaded(load)), "load", load)
+
+    def _loaded(self, load: int) -> DataFrame:
+        return self.ledger.read_or_empty().where(F.col("load") == load)

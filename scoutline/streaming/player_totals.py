@@ -4,30 +4,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scoutline.functions.aggregates import sums
-from scoutline.schemas import MEASURE_FIELDS, MEASURES, SEASON, STATS_COLUMNS
-from scoutline.sources.table import Table
-from scoutline.streaming.base import StreamJob
+from scoutline.functions.aggregates import each, sums
+from scoutline.operators.skew import narrowed_to
+from scoutline.schemas import GAME, MEASURE_FIELDS, MEASURES, SEASON, STATS_COLUMNS
+from scoutline.sources.catalog import stats_table
+from scoutline.sources.scratch import temporarily_stored
+from scoutline.streaming.base import KeyedTable, StreamJob
 
 _PLAYER = [*SEASON, "player_id"]
 
 
 class PlayerTotals(StreamJob):
-    """Upserts changed totals into a plain serving table. A row seen before is ignored, however late."""
+    """Upserts the totals of the players in each batch. A row seen before is ignored, however late.
+
+    The stream has no state. The rows seen so far lie in a plain table, of which a batch needs only its own games.
+    """
 
     @property
-    def totals(self) -> Table:
+    def totals(self) -> KeyedTable:
         schema = f"league_alias string, year int, player_id bigint, games bigint, {MEASURE_FIELDS}, last_game_id bigint"
-        return Table(self.spark, f"{self.folder}/totals", schema, SEASON, sort_by=["player_id"])
+        return KeyedTable(self.spark, f"{self.folder}/totals", schema, _PLAYER, SEASON)
 
     def run(self, stats: DataFrame) -> StreamingQuery:
-        # Streams cannot count distinct values, so each first sight of a player's game is counted instead.
-        new_rows = stats.select(STATS_COLUMNS).dropDuplicates()
-        new_games = stats.select(*_PLAYER, "esports_game_id").dropDuplicates().withColumn("games", F.lit(1))
-        totals = new_rows.unionByName(new_games, allowMissingColumns=True).groupBy(_PLAYER).agg(
-            *sums("games", *MEASURES), F.max("esports_game_id").alias("last_game_id")
-        )
-        return self._start(totals, lambda changed, _: self.totals.upsert(changed, _PLAYER))
+        return self._start(stats.select(STATS_COLUMNS), self._store)
 
     def read(self) -> DataFrame:
-        return self.totals.read_or_empty()
+        return self.totals.read()
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        """The totals are written first, so a replay never computes them from rows that it has already seen."""
+        seen = stats_table(self.spark, f"{self.folder}/seen")
+        earlier = narrowed_to(seen.read_or_empty(), batch, *GAME).withColumn("is_new", F.lit(False))
+        sightings = earlier.union(batch.withColumn("is_new", F.lit(True)))
+        distinct_rows = sightings.groupBy(STATS_COLUMNS).agg(*each("every", "is_new"))
+        with temporarily_stored(distinct_rows, "rows") as rows:
+            new_amounts = [F.sum(F.when(F.col("is_new"), F.col(name))).alias(name) for name in MEASURES]
+            games = rows.groupBy(*_PLAYER, F.col("esports_game_id").alias("last_game_id")).agg(
+                F.every("is_new").cast("bigint").alias("games"), *new_amounts, F.bool_or("is_new").alias("changed")
+            )
+            gains = games.where("changed").drop("changed")
+            parts = self.totals.read_matching(rows.where("is_new"), _PLAYER).unionByName(gains)
+            totals = parts.groupBy(_PLAYER).agg(*sums("games", *MEASURES), *each("max", "last_game_id"))
+            self.totals.upsert(totals, batch_id)
+            seen.append_once(rows.where("is_new"), "batch", batch_id)

@@ -1,25 +1,20 @@
 """Live totals per side, although a round's roster may come after its hits or be superseded.
 
-A running aggregate cannot take back hits that it has booked under the wrong roster. So the state keeps,
-per round, the best roster so far and the totals per slot, and sides are assigned anew whenever either
-changes. The state is keyed by blocks of rounds: a normal game is one block, and a lobby that never closes
-is many small ones that are updated independently.
+A running aggregate cannot take back hits that it has booked under the wrong roster. So the stream aggregates
+only facts that need no roster: the totals of each slot of a round, and the round's first lineup. Whenever one of
+them changes, the sides of that round are assigned anew.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from scoutline.functions.aggregates import sums
+from scoutline.functions.aggregates import checked_sums
 from scoutline.functions.evaluation import evaluated_once
 from scoutline.operators.events import is_named, parse_events_named
 from scoutline.operators.hits import ledger_entries
 from scoutline.operators.rosters import resolved_roster, sets_roster
+from scoutline.operators.skew import skew_join
 from scoutline.schemas import (
     CONFIGURATION,
     HIT,
@@ -29,100 +24,69 @@ from scoutline.schemas import (
     MEASURE_FIELDS,
     MEASURES,
     PLAYER_SIDE,
+    ROUND,
     SEASON,
 )
 from scoutline.sources.scratch import materialize
 from scoutline.streaming.base import KeyedTable, StreamJob
 
-# 64 rounds make a block.
-BLOCK_BITS = 6
+_LINEUP = "struct<event_pos: bigint, attacker_slot: int, seats: array<struct<team_slot: int, player_slot: int>>>"
 
-_BLOCK = [*LOG, "block"]
-_LINEUP = "attacker_slot int, seats array<struct<team_slot: int, player_slot: int>>"
-_STATE = (
-    "lineups array<struct<round_num: int, event_pos: bigint, lineup: string>>, "
-    f"totals array<struct<round_num int, slot int, {MEASURE_FIELDS}>>"
-)
+_SIDES = """
+    flatten(transform(roster, seat -> transform(
+        filter(slots, total -> player_slots[total.slot] = seat.player_id),
+        total -> struct(
+            seat.team_id, seat.team_mode, seat.player_id,
+            total.damage_dealt, total.damage_taken, total.players_killed))))
+"""
+
+
+def round_facts(feed: DataFrame) -> DataFrame:
+    """The totals of each round and ``slot``, and under a null slot the round's first ``lineup``."""
+    lineup = F.when(sets_roster(), F.struct("event_pos", "attacker_slot", "seats"))
+    events = parse_events_named(feed, CONFIGURATION, HIT).withColumn("lineup", evaluated_once(lineup)).select(
+        *LOG,
+        F.when(is_named(HIT), F.col("round_num")).otherwise(F.col("config_round")).alias("round_num"),
+        "lineup",
+        F.when(is_named(HIT), ledger_entries("causer_slot", "victim_slot", "slot")).alias("entries"),
+    )
+    entries = events.select("*", F.inline_outer("entries"))
+    usable = entries.where("round_num IS NOT NULL AND (lineup IS NOT NULL OR slot IS NOT NULL)")
+    return usable.groupBy(*ROUND, "slot").agg(F.min("lineup").alias("lineup"), *checked_sums(*MEASURES))
 
 
-def _add(totals: dict, key: tuple, amounts: list[int]) -> None:
-    totals[key] = [so_far + amount for so_far, amount in zip(totals.get(key, (0, 0, 0)), amounts)]
-
-
-def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up each Arrow batch before the shuffle, which Spark cannot do ahead of custom state."""
-    functions = {"event_pos": "min", **dict.fromkeys(MEASURES, "sum")}
-    for batch in batches:
-        keys = [name for name in batch.schema.names if name not in functions]
-        combined = pa.table(batch).group_by(keys, use_threads=False).aggregate(list(functions.items()))
-        renamed = combined.rename_columns({f"{name}_{function}": name for name, function in functions.items()})
-        yield from renamed.select(batch.schema.names).to_batches()
-
-
-def _update_block(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge new rows into a block and emit all its totals per lineup and slot; hits without a roster wait."""
-    stored_lineups, stored_totals = state.get if state.exists else ((), ())
-    lineups = {round_num: (event_pos, lineup) for round_num, event_pos, lineup in stored_lineups}
-    totals = {(round_num, slot): amounts for round_num, slot, *amounts in stored_totals}
-    for rows in batches:
-        columns = (rows[name].tolist() for name in ["round_num", "event_pos", "lineup", "slot", *MEASURES])
-        for round_num, event_pos, lineup, slot, *amounts in zip(*columns):
-            if lineup is None:
-                _add(totals, (round_num, int(slot)), amounts)
-            elif round_num not in lineups or event_pos < lineups[round_num][0]:
-                lineups[round_num] = (event_pos, lineup)
-    state.update(([(n, *first) for n, first in lineups.items()], [(*at, *amounts) for at, amounts in totals.items()]))
-
-    per_lineup: dict[tuple[str, int], list[int]] = {}
-    for (round_num, slot), amounts in totals.items():
-        if round_num in lineups:
-            _add(per_lineup, (lineups[round_num][1], slot), amounts)
-    if per_lineup:
-        rows = [(*key, *at, *amounts) for at, amounts in per_lineup.items()]
-        yield pd.DataFrame(rows, columns=[*_BLOCK, "lineup", "slot", *MEASURES])
-
-
-def _assign_sides(totals: DataFrame, mappings: DataFrame) -> DataFrame:
-    """One row per block with all its ``sides``, so that a newer row also withdraws those that have gone."""
-    seats = F.expr("inline_outer(filter(roster, seat -> seat.player_id = player_slots[slot]))")
-    lineups = totals.withColumn("lineup", F.from_json("lineup", _LINEUP)).select("*", "lineup.*")
-    mapped = lineups.join(mappings, MAPPING_KEY).withColumn("roster", resolved_roster())
-    sides = mapped.select(*_BLOCK, *MEASURES, seats).groupBy(*_BLOCK, *PLAYER_SIDE).agg(*sums(*MEASURES))
-    side = F.when(F.isnotnull("player_id"), F.struct(*PLAYER_SIDE, *MEASURES))
-    return sides.groupBy(_BLOCK).agg(F.collect_list(side).alias("sides"))
+def _assign_sides(facts: DataFrame, mappings: DataFrame) -> DataFrame:
+    """One row per round with all its ``sides``, so that a newer row also withdraws those that have gone."""
+    slots = F.collect_list(F.struct("slot", *MEASURES)).alias("slots")
+    rounds = facts.groupBy(ROUND).agg(F.min("lineup").alias("lineup"), slots).dropna(subset="lineup")
+    mapped = skew_join(rounds.select("*", "lineup.*"), mappings, MAPPING_KEY)
+    return mapped.withColumn("roster", resolved_roster()).selectExpr(*ROUND, f"{_SIDES} AS sides")
 
 
 class RoundSides(StreamJob):
     """Keeps damage and kills per log, team, side and player current. No quality gate applies."""
 
     @property
-    def blocks(self) -> KeyedTable:
+    def rounds(self) -> KeyedTable:
         side = f"team_id bigint, team_mode string, player_id bigint, {MEASURE_FIELDS}"
-        schema = f"{LOG_FIELDS}, block int, sides array<struct<{side}>>"
-        return KeyedTable(self.spark, f"{self.folder}/totals", schema, _BLOCK, SEASON)
+        schema = f"{LOG_FIELDS}, round_num int, sides array<struct<{side}>>"
+        return KeyedTable(self.spark, f"{self.folder}/totals", schema, ROUND, SEASON)
+
+    @property
+    def _facts(self) -> KeyedTable:
+        schema = f"{LOG_FIELDS}, round_num int, slot int, lineup {_LINEUP}, {MEASURE_FIELDS}"
+        return KeyedTable(self.spark, f"{self.folder}/facts", schema, [*ROUND, "slot"], SEASON)
 
     def run(self, feed: DataFrame, mappings: DataFrame) -> StreamingQuery:
         mappings = materialize(mappings, "mappings")
-        round_num = F.when(is_named(HIT), F.col("round_num")).otherwise(F.col("config_round"))
-        facts = parse_events_named(feed, CONFIGURATION, HIT).fillna({"is_kill": 0}).select(
-            *LOG,
-            F.shiftright(round_num, BLOCK_BITS).alias("block"),
-            round_num.alias("round_num"),
-            "event_pos",
-            evaluated_once(F.when(sets_roster(), F.to_json(F.struct("attacker_slot", "seats")))).alias("lineup"),
-            ledger_entries("causer_slot", "victim_slot", "slot").alias("entries"),
-        )
-        entries = facts.select("*", F.inline_outer("entries")).drop("entries")
-        usable = entries.where("round_num IS NOT NULL AND (lineup IS NOT NULL OR slot IS NOT NULL)")
-        totals = usable.mapInArrow(_combine, usable.schema.toNullable()).groupBy(_BLOCK).applyInPandasWithState(
-            _update_block,
-            outputStructType=f"{LOG_FIELDS}, block int, lineup string, slot int, {MEASURE_FIELDS}",
-            stateStructType=_STATE,
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-        return self._start(totals, lambda batch, batch_id: self.blocks.upsert(_assign_sides(batch, mappings), batch_id))
+
+        def store(changed: DataFrame, batch_id: int) -> None:
+            self._facts.upsert(changed, batch_id)
+            self.rounds.upsert(_assign_sides(self._facts.read_matching(changed, ROUND), mappings), batch_id)
+
+        return self._start(round_facts(feed), store)
 
     def read(self) -> DataFrame:
-        """The totals as of the last batch."""
-        return self.blocks.read().select(*LOG, F.inline("sides")).groupBy(*LOG, *PLAYER_SIDE).agg(*sums(*MEASURES))
+        """The totals as of the last batch. One that does not fit in 64 bits is null."""
+        sides = self.rounds.read().select(*LOG, F.inline("sides"))
+        return sides.groupBy(*LOG, *PLAYER_SIDE).agg(*checked_sums(*MEASURES))

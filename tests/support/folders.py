@@ -61,4 +61,4 @@ def write_mapping_file(root: Path, mappings, league="north") -> None:
 
 def data_files(table: Path) -> set[Path]:
     """The files that a reader of a table sees."""
-    return {path for path in table.rglob("part-*") if "_staging" not in path.parts}
+    return {path for path in table.rglob("part-*") if not {"_staging", "_retired"} & set(path.parts)}

@@ -1,4 +1,4 @@
-"""Large JSON array files, read in pieces. The broken files are made up for the tests."""
+"""JSON array files, read by any number of tasks. The broken files are made up for the tests."""
 
 import json
 import random
@@ -14,20 +14,27 @@ def test_a_file_read_in_pieces_gives_the_same_elements_in_the_same_order(spark,
     rng = random.Random(1)
 
     def text():
-        return "".join(rng.choices(["}", "{", '"', "\\", "},{", "]", "é", "\n", "a"], k=rng.randrange(6)))
+        return "".join(rng.choices(["}", "{", '"', "\\", "},{", "]", "[", ",", "é", "\n", "a"], k=rng.randrange(6)))
 
-    records = [rng.choice([{}, {text(): text(), "slots": {text(): [{}, text()]}, "n": n}]) for n in range(800)]
+    def record(n):
+        return rng.choice([{}, None, n, text(), [[], n, text()], {text(): text(), "slots": {text(): [{}, text()]}}])
+
+    records = [*map(record, range(800)), {"long": [text() for _ in range(900)]}, ",".join(map(str, range(1500)))]
     files = {"plain.json": json.dumps(records, ensure_ascii=False), "indented.json.gz": json.dumps(records, indent=1)}
     paths = [str(write_file(tmp_path, name, content)) for name, content in {**files, "none.json": " [ ]\n"}.items()]
-    session = session_with(spark, CLUSTER_LIKE | {"spark.sql.files.maxPartitionBytes": "1500"})
-    for whole_file_bytes in (0, 10**9):
-        rows = array_elements(session, paths, whole_file_bytes).collect()
+    in_pieces = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.execution.arrow.maxRecordsPerBatch": "37"}
+    for session in (spark, session_with(spark, CLUSTER_LIKE | in_pieces)):
+        rows = array_elements(session, paths).collect()
         found = {(path.rpartition("/")[2], pos): json.loads(element) for path, pos, element in rows}
         assert len(rows) == len(found)
         assert found == {(name, pos): record for name in files for pos, record in enumerate(records)}
 
 
-@pytest.mark.parametrize("text", ["", '[{"a":1},{"a":2}', '[{"a":1},{"a":"}]', '{"a":1}', '[{"a":1}]{"a":2}'])
-def test_a_large_file_that_is_no_complete_array_is_refused(spark, tmp_path, text):
+BROKEN = ["", '[{"a":1},{"a":2}', '[{"a":1},{"a":"}]', '{"a":1}', '[{"a":1}]{"a":2}', "[1],[2]", "[1] junk", "7"]
+
+
+@pytest.mark.parametrize("text", BROKEN)
+def test_a_file_that_is_no_complete_array_is_refused(spark, tmp_path, text):
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "6" if len(text) % 2 else "128m"})
     with pytest.raises(ValueError, match="Not a JSON array.*broken.json"):
-        array_elements(spark, [str(write_file(tmp_path, "broken.json", text))], whole_file_bytes=0)
+        array_elements(session, [str(write_file(tmp_path, "broken.json", text))])

@@ -5,17 +5,19 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from scoutline.errors import RowsChangedError
-from scoutline.jobs.maintenance import compact, repair, resume_load, upsert_games
+from scoutline.jobs.maintenance import compact, repair, resume_load, stored_games, upsert_games
 from scoutline.jobs.match_load import CheckedLogs
+from scoutline.plans.dataset import Dataset
 from scoutline.sources.catalog import serving_table, stats_table
 from scoutline.sources.filesystem import FileSystem
 from scoutline.sources.table import Table
 from tests.support import games
 from tests.support.compare import assert_rows
 from tests.support.crashes import crash_in
-from tests.support.folders import data_files, frame, write_file
+from tests.support.folders import data_files, frame, write_file, write_inputs
 from tests.support.games import GAME, two_round_stats
 
 
@@ -53,9 +55,12 @@ def test_compaction_notices_lost_rows_and_never_overwrites_its_source(spark, sto
     staging = stored(two_round_stats(1) * 2)
     with pytest.raises(ValueError, match="apart"):
         compact(staging, serving_table(spark, f"file://{tmp_path}"))
-    monkeypatch.setattr(Table, "overwrite", lambda table, rows: table.create(rows.distinct()))
-    with pytest.raises(RowsChangedError):
-        compact(staging, serving_table(spark, str(tmp_path / "serving")))
+    serving, write = serving_table(spark, str(tmp_path / "serving")), Table._sized_writer
+    serving.create(frame(spark, "stored_stats", two_round_stats(9)))
+    monkeypatch.setattr(Table, "_sized_writer", lambda table, rows: write(table, rows.distinct()))
+    with pytest.raises(RowsChangedError, match="north"):
+        compact(staging, serving)
+    assert_rows(serving.read(), two_round_stats(9))
 
 
 def test_a_folder_that_is_no_table_is_not_overwritten(spark, stored, tmp_path):
@@ -79,14 +84,15 @@ UNTOUCHED = two_round_stats(2) * 2 + two_round_stats(1, 2023)
 NEW = two_round_stats(1) * 2 + two_round_stats(3, league="south")
 
 
-def test_upsert_replaces_games_whole_and_leaves_other_seasons_alone(spark, stored):
-    table = stored(STALE + UNTOUCHED)
-    other_season = season_files(table, 2023)
+def test_upsert_replaces_games_whole_and_leaves_all_other_files_alone(spark, stored):
+    table = stored(UNTOUCHED[20:])
+    other_files = data_files(Path(table.path))
+    table.append(frame(spark, "stored_stats", STALE + UNTOUCHED[:20]))
     merged = upsert_games(table, frame(spark, "stored_stats", NEW))
     origins = [(*row, "kept") for row in UNTOUCHED]
     origins += [(*row, "replaced" if row[-1] == "north" else "inserted") for row in NEW]
     assert_rows(merged, origins)
-    assert season_files(table, 2023) == other_season
+    assert len(other_files) == 2 and other_files < data_files(Path(table.path))
     assert_rows(upsert_games(table, frame(spark, "stored_stats", NEW)).drop("origin"), UNTOUCHED + NEW)
 
 
@@ -94,10 +100,9 @@ def test_upsert_replaces_games_whole_and_leaves_other_seasons_alone(spark, store
 def half_merged(spark, stored):
     """A table whose merge stopped after a season's old files were gone and before its new ones came."""
     table = stored(STALE + UNTOUCHED)
-    with crash_in(Table, "_publish_replacement"):
+    with crash_in(Table, "_publish_files"):
         upsert_games(table, frame(spark, "stored_stats", NEW))
-    for file in season_files(table, 2024):
-        file.unlink()
+    assert not season_files(table, 2024)
     return table
 
 
@@ -126,7 +131,7 @@ def test_resume_appends_each_missing_game_whole_and_once(spark, stored):
 
     with crash_in(FileSystem, "move", call=2):
         resume_load(table, checked)
-    assert Counter(row.esports_game_id - GAME for row in table.read().collect()) == {1: 7, 4: 20}
+    assert Counter(row.esports_game_id - GAME for row in table.read().collect()) in ({1: 7, 4: 20}, {1: 7, 2: 40})
 
     report = resume_load(table, checked).select("platform_game_id", "action", "table_rows")
     actions = [("present", 7), ("appended", 40), ("appended", 40), ("present", 20), ("rejected", 0)]
@@ -135,7 +140,18 @@ def test_resume_appends_each_missing_game_whole_and_once(spark, stored):
     assert_rows(table.read(), STALE + two_round_stats(2) * 2 + two_round_stats(4, 2023))
 
 
-@pytest.mark.parametrize("crash", [None, "replace_partitions", "_clear"])
+def test_resume_does_not_parse_the_events_of_stored_games(spark, stored, tmp_path):
+    rows = [row for game in (1, 2) for row in games.feed_rows(games.two_round_game(), game)]
+    data = Dataset(spark, write_inputs(tmp_path, game_events=rows, game_mappings=[games.mapping(1), games.mapping(2)]))
+    body = F.expr("IF(platform_game_id = 'srv:1', raise_error('a stored game was read'), body)")
+    table = stored(STALE)
+    feed = data["game_events"].withColumn("body", body)
+    checked = CheckedLogs.from_feed(feed, data["game_mappings"], stored=stored_games(table))
+    report = resume_load(table, checked.logs).select("platform_game_id", "action", "table_rows")
+    assert_rows(report, [("srv:1", "present", 7), ("srv:2", "appended", 20)])
+
+
+@pytest.mark.parametrize("crash", [None, "_swap", "_publish_replacement"])
 def test_repair_drops_copies_and_quarantines_torn_games(spark, stored, tmp_path, crash):
     torn = two_round_stats(2)[:7] + two_round_stats(4, 2022, "a=b/c")[:3]
     table = stored(two_round_stats(1) * 3 + torn * 2 + two_round_stats(3, 2023))

@@ -1,7 +1,6 @@
 """Master data from files. The records are made up for the tests."""
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 
 from scoutline.jobs.master_load import invalid_ids_table, load_player_regions, read_master_table
 from scoutline.operators.mappings import rejected_mappings, valid_mappings
@@ -10,6 +9,7 @@ from scoutline.sources.raw_zone import RawZone
 from tests.support.compare import assert_rows
 from tests.support.folders import data_files, write_file
 from tests.support.games import PLAYER
+from tests.support.sessions import session_with
 
 
 @pytest.fixture
@@ -53,7 +53,9 @@ def test_the_master_table_keeps_the_first_team_name_and_leagues_without_tourname
     assert_rows(rows, [("north", None, "Zebras", None, True), *south])
 
 
-def test_a_mistyped_record_does_not_spoil_its_neighbours(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", ["7", "128m"])
+def test_a_mistyped_record_does_not_spoil_its_neighbours(spark, tmp_path, split_bytes):
+    spark = session_with(spark, {"spark.sql.files.maxPartitionBytes": split_bytes})
     good = {"platformGameId": "srv:1", "esportsGameId": PLAYER + 1, "tournamentId": "2", "teamMapping": {}}
     records = [5, None, {**good, "participantMapping": [1]}, {**good, "participantMapping": {"1": PLAYER + 2}}]
     write_file(tmp_path, "north/esports-data/mapping_data.json", records)
@@ -64,7 +66,7 @@ def test_a_mistyped_record_does_not_spoil_its_neighbours(spark, tmp_path):
 
 def test_a_cut_master_file_fails_the_read(spark, tmp_path):
     write_file(tmp_path, "north/esports-data/teams.json", '[{"id": "1"}')
-    with pytest.raises(SparkRuntimeException, match="Not a JSON array.*teams.json"):
+    with pytest.raises(ValueError, match="Not a JSON array.*teams.json"):
         RawZone(spark, str(tmp_path)).master_records("teams").collect()
 
 

@@ -7,9 +7,10 @@ import pytest
 from scoutline.errors import BrokenLogError
 from scoutline.jobs.match_load import CheckedLogs, load_feed, load_log_files, unpack_log_files
 from scoutline.operators.quality import summary_rows
-from scoutline.schemas import STATS_COLUMNS
+from scoutline.schemas import GAME, STATS_COLUMNS
 from scoutline.sources.catalog import rejected_mappings_table, skipped_games_table
 from scoutline.sources.raw_zone import RawZone
+from scoutline.sources.tree import Tree
 from tests.support import games
 from tests.support.compare import assert_rows
 from tests.support.folders import frame, write_file, write_mapping_file
@@ -25,6 +26,7 @@ SAME_STATS = {
     "earlier configuration without players": [configuration(1, 18, {17: [], 18: []}), *GOOD],
     "hits before their configuration": GOOD[::-1],
     "hit in a round without a roster": [*GOOD, hit(3, 1, 6, 500, True)],
+    "overflow in a round without a roster": [*GOOD, *[hit(3, 1, 6, 9e18)] * 2],
     "null kill flag": [*GOOD, hit(1, 1, 6, 0.5, None)],
     "noise and unknown events": [{"snapshot": 1}, {"observerTarget": {}}, games.event("emote", {}), *GOOD],
 }
@@ -39,6 +41,11 @@ REJECTED = {
     "absent kill flag": ([*GOOD, NO_KILL_KEY], "malformed_log"),
     "quoted damage": ([*GOOD, hit(1, 1, 11, "12")], "malformed_log"),
     "cut event": ([*GOOD, '{"snapshot":{"a":'], "malformed_log"),
+    "event with leftovers": ([*GOOD, '{"snapshot": {}},null]} junk'], "malformed_log"),
+    "event that opens another array": ([*GOOD, '{"snapshot": {}},null],"items":[{"snapshot": {}}'], "malformed_log"),
+    "overflow in one duel": ([*GOOD, *[hit(1, 1, 6, 9e18)] * 2], "malformed_log"),
+    "overflow in one round": ([*GOOD, hit(1, 1, 6, 9e18), hit(1, 1, 7, 9e18)], "malformed_log"),
+    "overflow over rounds": ([*GOOD, hit(1, 1, 6, 9e18), configuration(3, 17), hit(3, 2, 6, 9e18)], "malformed_log"),
     "payload that is no object": ([*GOOD, games.event("emote", "{}")], "malformed_log"),
 }
 SELF_DAMAGE = [*GOOD, hit(1, 1, 1, 7, True)]
@@ -49,6 +56,7 @@ LOGS = {**SAME_STATS, **{name: events for name, (events, _) in REJECTED.items()}
 def outcomes(spark):
     """The status and rows of each log. All are loaded together, under the same game id and players."""
     feed = [row for name, events in LOGS.items() for row in games.feed_rows(events, game=name)]
+    feed += games.feed_rows(REJECTED["overflow in one duel"][0], game="unmapped")
     records = [games.mapping(platform_game_id=f"srv:{name}", file_pos=pos) for pos, name in enumerate(LOGS)]
     logs = CheckedLogs.from_feed(frame(spark, "game_events", feed), frame(spark, "game_mappings", records)).logs
     found = {log.platform_game_id[4:]: (log.status, []) for log in logs.collect()}
@@ -89,6 +97,8 @@ def raw_root(tmp_path):
         "north/games/2024/srv:5.json.gz": "",
         "north/games/2024/srv:6.json": [],
         "north/games/2024/srv:9.json": GOOD,
+        "north/games/2023/srv:3.json": REJECTED["overflow in one duel"][0],
+        "north/games/2023/srv:9.json": REJECTED["overflow in one duel"][0],
         "north/games/2024/notes.txt": "not a log",
         "north/games/old/srv:2.json": GOOD,
         "a+b {c}/games/2024/srv:1.json": GOOD,
@@ -107,12 +117,34 @@ def test_a_raw_tree_is_loaded_and_every_skipped_game_is_reported(cluster, raw_ro
     assert_rows(table, [row for log in loaded for row in two_round_stats(*log)])
     assert (tmp_path / "stats/league_alias=north/year=2023").is_dir()
     skipped = [("north", 2024, f"srv:{game}", "malformed_log") for game in (3, 4, 5, 7)]
+    skipped += [("north", 2023, "srv:3", "malformed_log")]
     skipped += [("north", 2024, "srv:6", "empty_side"), ("north", None, "srv:8", "missing_file")]
     assert_rows(skipped_games_table(cluster, reports).read(), skipped)
     rejects = rejected_mappings_table(cluster, reports).read().select("file_pos", "tournament_id", "reason")
     assert_rows(rejects, [(8, str(games.TOURNAMENT), "repeated"), (9, "TBD", "bad_id")])
 
 
+def test_neither_unmapped_files_nor_those_of_stored_games_are_opened(spark, raw_root, monkeypatch):
+    chunks = Tree.chunks
+
+    def guarded(tree, path):
+        assert "srv:9" not in path and "north/games/2024/srv:1" not in path
+        return chunks(tree, path)
+
+    monkeypatch.setattr(Tree, "chunks", guarded)
+    stored = frame(spark, "stored_stats", two_round_stats(1)).select(GAME).distinct()
+    statuses = CheckedLogs.from_files(RawZone(spark, raw_root, ["north"]), stored).statuses()
+    loaded = statuses.where("platform_game_id < 'srv:3'").drop("league_alias")
+    assert_rows(loaded, [(2024, "srv:1", "present"), (2023, "srv:1", "ok"), (2024, "srv:2", "ok")])
+
+
+def test_every_log_has_a_text_unless_its_archive_is_broken(spark, raw_root):
+    texts = RawZone(spark, raw_root, ["north"], [2024]).log_texts().selectExpr("path", "length(file_text) > 2")
+    names = {"1.json": True, "2.json.gz": True, "3.json": True, "4.json": False, "5.json.gz": False, "6.json": False}
+    names |= {"7.json.gz": None, "9.json": True}
+    assert_rows(texts, [(f"north/games/2024/srv:{name}", has_events) for name, has_events in names.items()])
+
+
 def test_loads_of_chosen_seasons_append_to_one_table(spark, raw_root, tmp_path):
     for leagues, years in [(["north"], [2023]), (["a+b {c}", "nowhere"], None), (["north"], [1999])]:
         paths = raw_root, f"{tmp_path}/stats", f"{tmp_path}/reports"

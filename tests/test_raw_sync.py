@@ -5,8 +5,8 @@ from hashlib import md5
 import pytest
 from pyspark import TaskContext
 
-from scoutline.jobs import raw_sync
 from scoutline.jobs.raw_sync import sync_game_files, sync_master_files
+from scoutline.sources.tree import Tree
 from tests.support import games
 from tests.support.compare import assert_rows
 from tests.support.folders import write_file, write_mapping_file
@@ -61,14 +61,14 @@ def test_a_broken_archive_leaves_no_file_and_does_not_stop_the_others(spark, sou
 
 
 def test_a_task_that_dies_after_copying_is_retried_with_the_same_report(spark, source, tmp_path, monkeypatch):
-    fingerprint = raw_sync._Tree.fingerprint
+    fingerprint = Tree.fingerprint
 
     def dying_once(tree, path):
         if TaskContext.get().attemptNumber() == 0:
             raise RuntimeError("simulated loss of an executor")
         return fingerprint(tree, path)
 
-    monkeypatch.setattr(raw_sync._Tree, "fingerprint", dying_once)
+    monkeypatch.setattr(Tree, "fingerprint", dying_once)
     report = sync_game_files(spark, str(source), str(tmp_path / "raw")).where("action <> 'missing'")
     assert_rows(report, [report_row(*file, "copied", text) for file, text in TEXTS.items()])
 

@@ -8,9 +8,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from scoutline.functions.aggregates import checked_sums
 from scoutline.plans.dataset import Dataset
 from scoutline.plans.definitions import sql_definition
 from scoutline.sources.table import Table
+from scoutline.sources.tree import Tree
 from scoutline.streaming.base import watch_input
 from scoutline.streaming.feed import EventClassifier, FeedMonitor
 from scoutline.streaming.ingest import LogIngest
@@ -25,6 +27,8 @@ from tests.support.crashes import crash_in
 from tests.support.folders import arrow_table, data_files, write_file, write_inputs, write_mapping_file
 from tests.support.games import GAME, PLAYER, TEAM, two_round_game, two_round_stats
 
+OVERFLOWING = [*two_round_game(), *[games.hit(1, 1, 6, 9e18)] * 2]
+
 
 class Inbox:
     """A watched folder of one input table."""
@@ -49,7 +53,7 @@ def replay(job, odd_dir, parent, names, *lookups):
             table = pq.read_table(f"{odd_dir}/{inbox.name}.parquet")
             inbox.deliver(table.take(random.Random(4).sample(range(len(table)), len(table))[half::2]))
         if half:
-            with crash_in(Table, "upsert" if isinstance(job, PlayerTotals) else "append_once", after=True):
+            with crash_in(Table, "append_once", after=True):
                 job.run(*arguments)
         job.run(*arguments)
 
@@ -100,7 +104,17 @@ def test_a_hit_waits_for_its_roster_and_moves_when_an_earlier_one_arrives(cluste
         inbox.deliver([row])
         job.run(inbox.stream, mappings)
         assert_rows(job.read(), [("north", 2024, "srv:1", *total) for total in totals])
-    assert job.blocks.versions.read().count() == 1, "the third batch drops the superseded row"
+    assert job.rounds.versions.read().count() == 1, "the third batch drops the superseded row"
+
+
+@pytest.mark.parametrize("job_class", [LiveScoreboard, RoundSides])
+def test_a_log_whose_damage_overflows_stops_no_stream(cluster, tmp_path, job_class):
+    mappings = Dataset(cluster, write_inputs(tmp_path, game_mappings=[games.mapping(1), games.mapping(2)])).mappings
+    job, inbox = job_class(cluster, str(tmp_path / "job")), Inbox(cluster, tmp_path, "game_events")
+    inbox.deliver(games.feed_rows(two_round_game()) + games.feed_rows(OVERFLOWING, 2) + games.feed_rows(OVERFLOWING, 3))
+    job.run(inbox.stream, mappings)
+    dealt = job.read().where(f"player_id = {PLAYER + 1}").groupBy("platform_game_id")
+    assert_rows(dealt.agg(*checked_sums("damage_dealt")), [("srv:1", 22), ("srv:2", None)])
 
 
 def test_a_waiting_file_is_released_by_its_mapping(cluster, tmp_path):
@@ -135,12 +149,47 @@ def test_each_log_file_is_ingested_exactly_once(spark, tmp_path):
     for name in ["srv:3.json", "srv:3.json.gz"]:
         os.utime(write_file(root, f"north/games/2022/{name}", two_round_game()), (1000, 1000))
     write_file(root, "north/games/2024/srv:4.json", "")
-    with crash_in(Table, "append_once", call=3, after=True):
+    with crash_in(Table, "append_once", call=4, after=True):
         job.run(str(root))
     job.run(str(root))
     assert_rows(job.read(), two_round_stats(1) + two_round_stats(2) + two_round_stats(3, 2022))
     assert_rows(job.file_statuses().groupBy("status").count(), [("ok", 3), ("malformed_log", 1)])
 
-    files = data_files(tmp_path / "job")
+    files = [data_files(Path(table.path)) for table in (job.ledger, job.stats)]
+    job.run(str(root))
+    assert [data_files(Path(table.path)) for table in (job.ledger, job.stats)] == files
+    assert_rows(job.waiting.read().select("platform_game_id", "status"), [("srv:4", "malformed_log")])
+
+
+def test_files_that_could_not_be_read_are_loaded_later_and_none_is_read_twice(spark, tmp_path, monkeypatch):
+    root, job = tmp_path / "raw", LogIngest(spark, str(tmp_path / "job"), table_format="orc")
+    write_mapping_file(root, map(games.mapping, range(1, 6)))
+    names = ["srv:1.json", "srv:2.json.gz", "srv:3.json", "srv:4.json"]
+    _, cut, empty, _ = (write_file(root, f"north/games/2024/{name}", two_round_game()) for name in names)
+    write_file(root, "north/games/2024/srv:5.json", OVERFLOWING)
+    cut.write_bytes(cut.read_bytes()[:100])
+    empty.write_text("")
+    chunks, outage, journal = Tree.chunks, write_file(tmp_path, "outage", ""), tmp_path / "reads"
+
+    def watched(tree, path):
+        if outage.exists() and "srv:1" in path:
+            raise OSError("simulated failure of the storage")
+        with journal.open("a") as reads:
+            reads.write(f"{path.rpartition('/')[2]}\n")
+        return chunks(tree, path)
+
+    monkeypatch.setattr(Tree, "chunks", watched)
+    with pytest.raises(Exception, match="simulated failure"):
+        job.run(str(root))
+    outage.unlink()
+    job.run(str(root))
+    assert_rows(job.read(), two_round_stats(1) + two_round_stats(4))
+
+    journal.write_text("")
+    late = ["2024/srv:2.json.gz", "2024/srv:3.json", "2023/srv:4.json"]
+    for name in late:
+        write_file(root, f"north/games/{name}", two_round_game())
     job.run(str(root))
-    assert data_files(tmp_path / "job") == files
+    assert sorted(journal.read_text().split()) == [name[5:] for name in late]
+    loaded = [row for game in (1, 2, 3, 4) for row in two_round_stats(game)] + two_round_stats(4, 2023)
+    assert_rows(spark.read.orc(job.stats.path).select(job.stats.columns), loaded)
