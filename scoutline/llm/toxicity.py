@@ -36,8 +36,11 @@ STEM_LETTERS = 5
 MIN_ODDS_RATIO = 20.0
 CHANCE_MARGIN = 20.0
 
+# Rounded votes have a few thousand values at most, so their tally is small however many texts there are.
+_VOTE_DECIMALS = 2
 _VECTOR = "terms array<int>, weights array<double>"
-_SCORE = "score double, predicted int, terms array<string>, evidence array<struct<doc_id: bigint, toxic: int, cosine: double>>"
+_EXAMPLE = "struct<doc_id: bigint, toxic: int, cosine: double>"
+_SCORE = f"score double, predicted int, terms array<string>, evidence array<{_EXAMPLE}>"
 
 
 def _term_kinds(texts: pa.Array) -> tuple[Words, list[pa.Array]]:
@@ -177,7 +180,8 @@ class ToxicityClassifier:
 
         drawn = vectors.where(F.size("terms") > 0).orderBy("draw").limit(max_examples)
         counted = drawn.withColumn("postings", F.sum(F.size("terms")).over(Window.orderBy("draw")))
-        examples = counted.where(F.col("postings") <= max_postings).sortWithinPartitions(F.size("terms"), "terms", "draw")
+        alike_together = F.size("terms"), "terms", "draw"
+        examples = counted.where(F.col("postings") <= max_postings).sortWithinPartitions(*alike_together)
         table = examples.select("doc_id", "label", "terms", "weights").toArrow()
         batch = pa.record_batch([column.combine_chunks() for column in table.columns], table.column_names)
         return cls(space, batch, neighbours, prior)._calibrated(vectors)
@@ -218,7 +222,7 @@ class ToxicityClassifier:
         weights, rows, size = cosines**2 / (1.1 - cosines), rows_of(offsets), len(offsets) - 1
         labels = self.examples["label"].to_numpy()[examples]
         toxic, harmless = np.bincount(rows, weights * labels, size), np.bincount(rows, weights * (1 - labels), size)
-        return np.log((toxic + self.prior) / (harmless + 1 - self.prior))
+        return np.log((toxic + self.prior) / (harmless + 1 - self.prior)).round(_VOTE_DECIMALS)
 
     def _score(self, texts: pa.Array) -> pa.StructArray:
         term_offsets, terms, _ = vectors = self.space.vectors(texts)
@@ -239,7 +243,7 @@ class ToxicityClassifier:
         def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in batches:
                 votes = worker.value._votes(*worker.value._search(_vector_parts(rows), rows["doc_id"].to_numpy()))
-                yield pa.record_batch({"vote": votes.round(2), "label": rows["label"]})
+                yield pa.record_batch({"vote": votes, "label": rows["label"]})
 
         votes = labelled_vectors.hint("rebalance").mapInArrow(vote, "vote double, label int")
         if not (tallies := sorted(votes.groupBy("vote", "label").count().collect())):

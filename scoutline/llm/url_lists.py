@@ -18,7 +18,7 @@ from scoutline.operators.skew import skew_join
 # From the weakest to the strongest; of entries with the same date the strongest counts.
 ACTIONS = ["remove", "allow", "block"]
 
-_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*((?:[^?#]*[^?#\s])?)"
 _INTERVAL = ["list_name", "pattern", "action", "valid_from", "valid_to"]
 _CELL_BITS = range(3, 64, 5)
 _FOR_EVER = 2**63 - 1
@@ -76,14 +76,14 @@ def evaluate(captures: DataFrame, entries: DataFrame) -> DataFrame:
     null or unreadable, the interval's columns are null and the row is not blocked. Repeated rows all stay, and
     columns that have one of the new names are replaced.
     """
-    fetch = F.struct(F.col("url").cast("string"), F.col("fetched_at").try_cast("timestamp").alias("fetched_at"))
-    fetches = captures.select(fetch.cast("struct<url: string, fetched_at: timestamp>").alias("fetch")).distinct()
+    fetch = F.struct(F.col("url").cast("string").alias("url"), F.expr("try_cast(fetched_at AS timestamp) fetched_at"))
+    fetches = captures.select(fetch.alias("fetch")).distinct()
     matches = _valid_at_fetch(fetches, stored(validity_intervals(entries), "intervals"))
     precedence = [F.desc("n_labels"), F.desc("n_segments"), F.desc(F.col("action") == "block"), "list_name"]
     interval = private_name("interval")
     decisions = first_per_group(matches, ["fetch"], precedence).select("fetch", F.struct(*_INTERVAL).alias(interval))
 
-    decided = sparse_join(captures, fetch.cast(fetches.schema["fetch"].dataType), stored(decisions, "decisions"), "left")
+    decided = sparse_join(captures, fetch, stored(decisions, "decisions"), "left")
     blocked = F.col(interval)["action"].eqNullSafe("block").alias("blocked")
     fields = F.struct(blocked, *(F.col(interval)[name].alias(name) for name in _INTERVAL))
     return with_fields(decided, fields).drop(interval)
