@@ -75,12 +75,13 @@ class NearDuplicates:
             roots = lowest_connected(roots.union(_per_tile(with_sets, self._forest, "child bigint, parent bigint")))
 
         placed = signed.join(roots, F.col("doc_id") == F.col("child"), "left")
-        return placed.selectExpr("doc_id", "n_shingles", "nvl(parent, doc_id) AS component_id", "parent IS NULL AS kept")
+        component_id, kept = F.coalesce("parent", "doc_id").alias("component_id"), F.isnull("parent").alias("kept")
+        return placed.select("doc_id", "n_shingles", component_id, kept)
 
     def remove(self, docs: DataFrame) -> DataFrame:
         """The kept document of each group, with all its columns. Of rows that share an id, the first by text stays."""
-        ids = self.groups(docs).dropna().groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n"))
-        special = stored(ids.where("NOT kept OR n > 1"), "duplicates")
+        ids = self.groups(docs).dropna().groupBy("doc_id", "kept").count()
+        special = stored(ids.where("NOT kept OR count > 1"), "duplicates")
         doc_id, rank = F.col("doc_id").cast("bigint"), private_name("rank")
         repeated = sparse_join(docs, doc_id, special.where("kept").select("doc_id"), "inner")
         firsts = top_per_group(repeated, ["doc_id"], [F.asc_nulls_last("text")], 1, rank).drop(rank)
@@ -114,8 +115,8 @@ class NearDuplicates:
     def _sets(self, texts: DataFrame, wanted: DataFrame) -> DataFrame:
         """The ``shingles`` of each wanted ``doc_id``."""
         chosen = sparse_join(texts, F.col("doc_id"), wanted.select("doc_id").distinct(), "inner").distinct()
-        shingles = map_texts("text", lambda chunk: list_array(*shingle_sets(chunk, self.shingle_words)), "array<bigint>")
-        return chosen.select("doc_id", shingles.alias("shingles"))
+        sets = map_texts("text", lambda chunk: list_array(*shingle_sets(chunk, self.shingle_words)), "array<bigint>")
+        return chosen.select("doc_id", sets.alias("shingles"))
 
     def _leader_links(self, texts: DataFrame, candidates: DataFrame, seats: DataFrame) -> DataFrame:
         def with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:

@@ -113,7 +113,7 @@ class _Router:
         weights = np.append(0, np.frombuffer(b"".join(replica["weights"].to_pylist()), "<f4"))
         ascending = np.argsort(known)
         known, weights = known[ascending], weights[ascending]
-        answered_rows, answered_sums = [], []
+        all_rows, all_sums = [], []
         for packet in questions["grams"]:
             grams, rows = np.divmod(_unpack(packet.as_py()), CHUNK_ROWS)
             found = np.zeros(len(grams))
@@ -122,10 +122,10 @@ class _Router:
                 found += np.where(known[places] == grams, weights[places], 0)
                 grams //= self.vocabulary.size
             sums = np.bincount(rows, found)
-            answered_rows.append(_pack(np.flatnonzero(sums)))
-            answered_sums.append(sums[sums != 0].astype("<f4").tobytes())
-        answers = questions.select(["chunk", "shard", "texts"]).append_column("rows", pa.array(answered_rows, pa.binary()))
-        return answers.append_column("sums", pa.array(answered_sums, pa.binary()))
+            all_rows.append(_pack(np.flatnonzero(sums)))
+            all_sums.append(sums[sums != 0].astype("<f4").tobytes())
+        kept = {name: questions[name] for name in ("chunk", "shard", "texts")}
+        return pa.table(kept | {"rows": pa.array(all_rows, pa.binary()), "sums": pa.array(all_sums, pa.binary())})
 
 
 def _add_up(answers: pa.Table) -> pa.Table:

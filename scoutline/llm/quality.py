@@ -69,7 +69,8 @@ class QualityFilter:
             return rows.groupBy("lang").agg(F.exp(F.percentile(F.round(F.ln("perplexity"), 2), share)).alias(name))
 
         cases = stored(scored(docs), "cases")
-        usual = by_language(cases, 0.5, "median").join(by_language(scored(held_out), self.quantile, "high"), "lang", "left")
+        high = by_language(scored(held_out), self.quantile, "high")
+        usual = by_language(cases, 0.5, "median").join(high, "lang", "left")
         limits = usual.select("lang", (self.tolerance * F.coalesce("high", "median")).alias("max_perplexity"))
         accepted = F.coalesce(F.col("perplexity") <= F.col("max_perplexity"), F.lit(False)).alias("accepted")
         verdicts = skew_join(cases, limits, ["lang"]).select(

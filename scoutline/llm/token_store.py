@@ -109,7 +109,8 @@ class TokenStore:
         rows = ordered.mapInArrow(lambda batches: worker.value.shard_rows(batches, end_id), _TOKENS)
         rows.write.options(**layout.options()).orc(f"{path}/tokens")
 
-        sizes = store._rows().groupBy("shard").agg(F.count("*").alias("n_docs"), F.sum("n_tokens").alias("shard_tokens"))
+        totals = F.count("*").alias("n_docs"), F.sum("n_tokens").alias("shard_tokens")
+        sizes = store._rows().groupBy("shard").agg(*totals)
         shard_start = F.sum("shard_tokens").over(Window.orderBy("shard")) - F.col("shard_tokens")
         sizes.withColumn("shard_start", shard_start).write.orc(f"{path}/shards")
         return store
