@@ -3,35 +3,31 @@
 An observation is predicted by the signed sum of the effects of the entities in it. The penalty makes the
 objective strongly convex, so the size of the gradient bounds the distance to the one true minimum.
 
-MLlib fits such a model in few passes, but it broadcasts all coefficients. It is therefore used only up to
-a checked number of entities, and only for the starting point. The descent that follows keeps the effects
-in a table, works at any size and stops only when the gradient proves the requested accuracy.
+The effects stay in a table at every size. Each step takes one pass over the observations and one write, and moves
+to the best point of a quadratic upper bound in the plane of a new direction and the last move. For the squared
+loss that is the preconditioned conjugate gradient method; for the logistic loss it cannot overshoot.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from math import inf, sqrt
+from math import sqrt
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from scoutline.errors import NotConvergedError
+from scoutline.functions.aggregates import sums
 from scoutline.models.iteration import Iterations
-from scoutline.operators.ordering import Ordered
 from scoutline.operators.skew import skew_join
-from scoutline.sources.scratch import materialize
 
-# 16 MB of coefficients.
-MAX_BROADCAST_EFFECTS = 2_000_000
 MAX_STEPS = 2_000
 
-_MLLIB_OPTIONS = {"weightCol": "weight", "fitIntercept": False, "standardization": False, "maxIter": 500, "tol": 1e-10}
+# A "bent" vector has been multiplied by the upper bound on the Hessian.
+_STATE = ["effect", "direction", "move", "bent_move"]
+_PRODUCTS = [
+    *("gradient * gradient", "gradient * direction", "gradient * move"),
+    *("direction * bent_direction", "direction * bent_move", "move * bent_move"),
+]
 
 
 @dataclass(frozen=True)
@@ -40,101 +36,62 @@ class Loss:
 
     slope: str
     curvature: float
-    fit_with_mllib: Callable[[DataFrame, float], np.ndarray]
 
 
-def _fit_squared(examples: DataFrame, penalty: float) -> np.ndarray:
-    # MLlib averages the loss and divides the penalty by the deviation of the labels.
-    weight, deviation = examples.agg(F.sum("weight"), F.stddev("label")).first()
-    if not deviation:
-        return np.zeros(0)
-    model = LinearRegression(regParam=penalty * deviation / weight, solver="l-bfgs", **_MLLIB_OPTIONS)
-    return model.fit(examples).coefficients.toArray()
+SQUARED = Loss("prediction - label", 1.0)
+LOGISTIC = Loss("1 / (1 + exp(-prediction)) - label", 0.25)
 
 
-def _fit_logistic(examples: DataFrame, penalty: float) -> np.ndarray:
-    # MLlib takes no fractional labels, so a share of wins becomes a weighted win and a weighted loss.
-    win_and_loss = "stack(2, 1, weight * label, 0, weight * (1 - label)) AS (label, weight)"
-    outcomes = examples.selectExpr("features", win_and_loss)
-    model = LogisticRegression(regParam=penalty / examples.agg(F.sum("weight")).first()[0], **_MLLIB_OPTIONS)
-    return model.setFamily("binomial").fit(outcomes).coefficients.toArray()
-
-
-SQUARED = Loss("prediction - label", 1.0, _fit_squared)
-LOGISTIC = Loss("1 / (1 + exp(-prediction)) - label", 0.25, _fit_logistic)
-
-
-def fit_effects(
-    terms: DataFrame, loss: Loss, penalty: float, tolerance: float, max_broadcast: int = MAX_BROADCAST_EFFECTS
-) -> DataFrame:
+def fit_effects(terms: DataFrame, loss: Loss, penalty: float, tolerance: float) -> DataFrame:
     """Minimise the weighted loss plus ``penalty / 2`` times the sum of the squared effects.
 
     ``terms`` has one row per ``observation`` and ``entity``, with the entity's ``sign`` and the
     observation's ``label`` and ``weight``; it is read many times. Every returned ``effect`` is within
     ``tolerance`` of its value at the minimum.
     """
-    entities = Ordered.by_range(terms.select(F.lit(0).alias("all"), "entity").distinct(), ["all"], ["entity"])
-    count = entities.rows.count()
-    if 0 < count <= max_broadcast:
-        start = _mllib_effects(terms, entities.with_row_number("entity_no").rows, count, loss, penalty)
-    else:
-        start = entities.rows.select("entity", F.lit(0.0).alias("effect"))
-    return _descend(terms, start, loss, penalty, tolerance)
-
-
-def _mllib_effects(terms: DataFrame, entities: DataFrame, count: int, loss: Loss, penalty: float) -> DataFrame:
-    cells = F.expr("sort_array(collect_list(struct(int(entity_no - 1) AS index, double(sign) AS value))) AS cells")
-    rows = skew_join(terms, entities, ["entity"]).groupBy("observation", "label", "weight").agg(cells)
-    # Spark has no function that builds a sparse vector, but it can read one from JSON.
-    sparse = F.expr(f"struct(struct(0 AS type, {count} AS size, cells.index AS indices, cells.value AS values) AS v)")
-    features = F.from_json(F.to_json(sparse), StructType().add("v", VectorUDT()))["v"].alias("features")
-    fitted = loss.fit_with_mllib(materialize(rows.select(features, "label", "weight"), "examples"), penalty)
-    effects = terms.sparkSession.createDataFrame(pa.table({"entity_no": np.arange(len(fitted)) + 1, "effect": fitted}))
-    return entities.join(effects, "entity_no", "left").select("entity", "effect").fillna({"effect": 0.0})
-
-
-def _predict(terms: DataFrame, state: DataFrame) -> DataFrame:
-    """Each observation's ``prediction``, and its ``change`` per unit step along the entities' ``direction``."""
-    return (
+    states = Iterations("effects")
+    state = terms.select("entity").distinct().withColumns(dict.fromkeys(_STATE, F.lit(0.0)))
+    for _ in range(MAX_STEPS):
+        state = states.advance(_with_derivatives(state, terms, loss, penalty))
+        squares, *products = state.selectExpr(*(f"nvl(sum({product}), 0)" for product in _PRODUCTS)).first()
+        if sqrt(squares) / penalty <= tolerance:
+            return state.select("entity", "effect")
+        # As an array the two numbers are no part of the generated code, so every step reuses it.
+        state = state.withColumn("mix", F.lit(_best_mix(*products))).selectExpr(
+            "entity",
+            "effect + mix[0] * direction + mix[1] * move AS effect",
+            "-(gradient + mix[0] * bent_direction + mix[1] * bent_move) / own_curvature AS direction",
+            "mix[0] * direction + mix[1] * move AS move",
+            "mix[0] * bent_direction + mix[1] * bent_move AS bent_move",
+        )
+    raise NotConvergedError(f"The effects are not within {tolerance} after {MAX_STEPS} steps")
+
+
+def _with_derivatives(state: DataFrame, terms: DataFrame, loss: Loss, penalty: float) -> DataFrame:
+    """Add each entity's ``gradient``, ``bent_direction`` and ``own_curvature``."""
+    observations = (
         skew_join(terms, state.select("entity", "effect", "direction"), ["entity"])
-        .groupBy("observation", "label", "weight")
+        .groupBy("observation")
         .agg(F.expr("sum(sign * effect) AS prediction"), F.expr("sum(sign * direction) AS change"))
     )
-
-
-def _with_gradient(state: DataFrame, terms: DataFrame, predicted: DataFrame, loss: Loss, penalty: float) -> DataFrame:
-    """Add each entity's ``gradient``, and ``scaled``: the same divided by the entity's own curvature."""
-    slopes = predicted.selectExpr("observation", f"{loss.slope} AS slope")
-    totals = skew_join(terms, slopes, ["observation"]).groupBy("entity").agg(
-        F.expr("sum(weight * sign * slope) AS pull"), F.expr("sum(weight * sign * sign) AS exposure")
+    from_loss = skew_join(terms, observations, ["observation"]).selectExpr(
+        "entity",
+        f"weight * sign * ({loss.slope}) AS gradient",
+        f"weight * sign * {loss.curvature}D * change AS bent_direction",
+        f"weight * sign * {loss.curvature}D * sign AS own_curvature",
     )
-    gradient = F.col("pull") + penalty * F.col("effect")
-    scaled = gradient / (loss.curvature * F.col("exposure") + penalty)
-    return state.join(totals, "entity").select(*state.columns, gradient.alias("gradient"), scaled.alias("scaled"))
-
-
-def _totals(rows: DataFrame, *expressions: str) -> Row:
-    return rows.selectExpr(*(f"nvl(sum({expression}), 0)" for expression in expressions)).first()
-
-
-def _descend(terms: DataFrame, start: DataFrame, loss: Loss, penalty: float, tolerance: float) -> DataFrame:
-    """Preconditioned conjugate gradients (Polak-Ribière), with steps sized so that they cannot overshoot."""
-    states, predictions = Iterations("effects"), Iterations("predictions")
-    state = start.selectExpr("entity", "effect", "0D AS direction", "0D AS last_gradient")
-    predicted, last_steepness = _predict(terms, state), inf
-    for _ in range(MAX_STEPS):
-        state = states.advance(_with_gradient(state, terms, predicted, loss, penalty))
-        squares, steepness, overlap = _totals(state, "pow(gradient, 2)", "gradient * scaled", "last_gradient * scaled")
-        if sqrt(squares) / penalty <= tolerance:
-            return state.select("entity", "effect")
+    from_penalty = state.selectExpr(
+        "*",
+        f"{penalty}D * effect AS gradient",
+        f"{penalty}D * direction AS bent_direction",
+        f"{penalty}D AS own_curvature",
+    )
+    parts = from_penalty.unionByName(from_loss, allowMissingColumns=True)
+    return parts.groupBy("entity").agg(*sums(*parts.columns[1:]))
 
-        momentum, last_steepness = max((steepness - overlap) / last_steepness, 0.0), steepness
-        state = state.withColumn("direction", momentum * F.col("direction") - F.col("scaled"))
-        predicted = predictions.advance(_predict(terms, state))
-        slope, length = _totals(state, "gradient * direction", "pow(direction, 2)")
-        step = -slope / (loss.curvature * _totals(predicted, "weight * pow(change, 2)")[0] + penalty * length)
 
-        predicted = predicted.withColumn("prediction", F.col("prediction") + step * F.col("change"))
-        moved = F.col("effect") + step * F.col("direction")
-        state = state.select("entity", moved.alias("effect"), "direction", F.col("gradient").alias("last_gradient"))
-    raise NotConvergedError(f"The effects are not within {tolerance} after {MAX_STEPS} steps")
+def _best_mix(along_direction: float, along_move: float, direction: float, both: float, move: float) -> list[float]:
+    """How much of the direction and of the last move leads to the minimum, from the slopes and curvatures."""
+    scales = np.sqrt([direction or 1.0, move or 1.0])
+    curvatures = np.array([[direction, both], [both, move]]) / np.outer(scales, scales)
+    return (np.linalg.lstsq(curvatures, -np.array([along_direction, along_move]) / scales, 1e-10)[0] / scales).tolist()

@@ -1,13 +1,14 @@
 """Exact nearest neighbours among player profiles, without comparing all pairs.
 
-A k-d tree built from a bounded sample cuts the space into cells of a few hundred players. Searching a
-player's own cell gives a radius that must hold their nearest neighbours. They are then looked for only in
-the cells that this radius reaches. The sample affects the balance of the work but never the result.
+A k-d tree cuts the space into cells of a few hundred players. Searching a player's own cell gives a radius
+that must hold their nearest neighbours. They are then looked for only in the cells that this radius reaches.
+
+The tree is a list of tables. Each has a small subtree for every cell that was still too full, which a task fits on
+a bounded sample of that cell. The samples affect the balance of the work but never the result.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from math import ceil, log2
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -21,45 +22,57 @@ from scoutline.sources.scratch import materialize
 
 NEIGHBOURS = 5
 PLAYERS_PER_CELL = 400
-MAX_DEPTH = 17
+SUBTREE_DEPTH = 6
 SAMPLES_PER_CELL = 16
 _DISTANCES_PER_CHUNK = 1_000_000
 
+_POINT = ["player_id", *PROFILE, "radius", "cell"]
+# Node 1 is the root of a subtree, and node n has the children 2n and 2n + 1. Cells are numbered the same way.
+_OFFSET = f"array({', '.join(PROFILE)})[axes[node]] - cuts[node]"
+_REACHED_NODES = f"""
+    CASE WHEN cuts IS NULL OR node >= size(cuts) THEN array(node)
+         WHEN {_OFFSET} > radius THEN array(2 * node + 1)
+         WHEN {_OFFSET} <= -radius THEN array(2 * node)
+         ELSE array(2 * node, 2 * node + 1) END
+"""
+
 
-@dataclass(frozen=True)
-class _Cells:
-    """A complete k-d tree. Node 1 is the root, and node n has the children 2n and 2n + 1."""
-
-    depth: int
-    axes: np.ndarray
-    cuts: np.ndarray
-
-    @classmethod
-    def fit(cls, players: DataFrame, players_per_cell: int) -> "_Cells":
-        count = max(players.count(), 1)
-        depth = min(ceil(log2(max(count / players_per_cell, 1))), MAX_DEPTH)
-        share = min(SAMPLES_PER_CELL * 2**depth / count, 1.0)
-        points = {1: players.select(PROFILE).sample(share, seed=0).toArrow().to_pandas().to_numpy()}
-        axes, cuts = np.zeros(2**depth, dtype=int), np.zeros(2**depth)
-        for node in range(1, 2**depth):
-            inside = points.pop(node)
-            if len(inside):
-                axes[node] = inside.var(axis=0).argmax()
-                cuts[node] = np.median(inside[:, axes[node]])
-            above = inside[:, axes[node]] > cuts[node]
-            points[2 * node], points[2 * node + 1] = inside[~above], inside[above]
-        return cls(depth, axes, cuts)
-
-    def reached(self, players: pd.DataFrame) -> pd.DataFrame:
-        """Repeat each player for every ``cell`` within their ``radius``; radius 0 gives just their own."""
-        points, radius = players[PROFILE].to_numpy(), players.radius.to_numpy()
-        rows, nodes = np.arange(len(players)), np.ones(len(players), dtype=int)
-        for _ in range(self.depth):
-            offset = points[rows, self.axes[nodes]] - self.cuts[nodes]
-            below, above = offset <= radius[rows], offset > -radius[rows]
-            rows = np.concatenate([rows[below], rows[above]])
-            nodes = np.concatenate([2 * nodes[below], 2 * nodes[above] + 1])
-        return players.iloc[rows].assign(cell=nodes)
+def _fit_subtree(sample: pd.DataFrame) -> pd.DataFrame:
+    leaves = 2 ** sample.depth.iloc[0]
+    points, axes, cuts = {1: sample[PROFILE].to_numpy()}, np.zeros(leaves, np.int32), np.full(leaves, np.inf)
+    for node in range(1, leaves):
+        inside = points.pop(node)
+        if len(inside) and np.ptp(inside, axis=0).any():
+            axes[node] = (inside - inside[0]).var(axis=0).argmax()
+            values = inside[:, axes[node]]
+            cuts[node] = min(np.median(values), values[values < values.max()].max())
+        above = inside[:, axes[node]] > cuts[node]
+        points[2 * node], points[2 * node + 1] = inside[~above], inside[above]
+    return pd.DataFrame({"cell": [sample.cell.iloc[0]], "axes": [axes], "cuts": [cuts]})
+
+
+def _descend(points: DataFrame, subtrees: DataFrame) -> DataFrame:
+    """Repeat each point for every part of its cell within its ``radius``; radius 0 gives just its own."""
+    points = skew_join(points, subtrees, ["cell"], "left").withColumn("node", F.lit(1))
+    for _ in range(SUBTREE_DEPTH):
+        points = points.withColumn("node", F.explode(F.expr(_REACHED_NODES)))
+    return points.withColumn("cell", F.expr("(cell - 1) * nvl(array_size(cuts), 1) + node")).select(_POINT)
+
+
+def _grow_tree(points: DataFrame, players_per_cell: int) -> tuple[list[DataFrame], DataFrame]:
+    """Split until no cell has over twice its share. Returns the tree, and the points in their cells."""
+    tree = []
+    for level in count():
+        depth = F.least(F.ceil(F.log2(F.col("count") / players_per_cell)), F.lit(SUBTREE_DEPTH))
+        full = points.groupBy("cell").count().where(F.col("count") > 2 * players_per_cell).withColumn("depth", depth)
+        if full.isEmpty():
+            return tree, points
+        ticket = F.pmod(F.xxhash64("player_id", F.lit(level)), F.col("count"))
+        is_drawn = ticket < SAMPLES_PER_CELL * 2 ** F.col("depth")
+        samples = skew_join(points, full, ["cell"]).where(is_drawn).groupBy("cell")
+        subtrees = samples.applyInPandas(_fit_subtree, "cell bigint, axes array<int>, cuts array<double>")
+        tree.append(materialize(subtrees, "subtrees"))
+        points = materialize(_descend(points, tree[-1]), "cells")
 
 
 def _nearest(seekers: pd.DataFrame, residents: pd.DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,16 +92,11 @@ def _nearest(seekers: pd.DataFrame, residents: pd.DataFrame, k: int) -> tuple[np
 
 
 def _search(players: DataFrame, k: int, players_per_cell: int) -> DataFrame:
-    cells = _Cells.fit(players, players_per_cell)
-    points = players.select("player_id", *PROFILE, F.lit(0.0).alias("radius"))
-    placed = f"{points.schema.toDDL()}, cell bigint"
-
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return map(cells.reached, batches)
+    points = players.selectExpr("player_id", *PROFILE, "0D AS radius", "1L AS cell")
+    tree, placed = _grow_tree(points, max(players_per_cell, k))
 
     def widen(cell: pd.DataFrame) -> pd.DataFrame:
-        radius = _nearest(cell, cell, k)[1][:, -1]
-        return cells.reached(cell.assign(radius=radius * (1 + 1e-9)))
+        return cell.assign(radius=_nearest(cell, cell, k)[1][:, -1] * (1 + 1e-9), cell=1)
 
     def compare(seekers: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
         if seekers.empty or residents.empty:
@@ -98,8 +106,8 @@ def _search(players: DataFrame, k: int, players_per_cell: int) -> DataFrame:
         seeker_ids = np.broadcast_to(seekers[["player_id"]].to_numpy(), ids.shape)
         return pd.DataFrame({"player_id": seeker_ids[near], "neighbour_id": ids[near], "distance": distances[near]})
 
-    seekers = points.mapInPandas(place, placed).groupBy("cell").applyInPandas(widen, placed)
-    candidates = seekers.groupBy("cell").cogroup(points.mapInPandas(place, placed).groupBy("cell"))
+    seekers = reduce(_descend, tree, placed.groupBy("cell").applyInPandas(widen, placed.schema))
+    candidates = seekers.groupBy("cell").cogroup(placed.groupBy("cell"))
     found = candidates.applyInPandas(compare, "player_id bigint, neighbour_id bigint, distance double")
     return top_per_group(found, ["player_id"], ["distance", "neighbour_id"], k, "neighbour_rank")
 

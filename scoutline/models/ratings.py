@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoutline.models.effects import LOGISTIC, MAX_BROADCAST_EFFECTS, SQUARED, fit_effects
+from scoutline.models.effects import LOGISTIC, SQUARED, fit_effects
 from scoutline.operators.skew import skew_join
 from scoutline.operators.teams import two_team_games
 from scoutline.schemas import GAME
@@ -12,7 +12,7 @@ from scoutline.sources.scratch import materialize
 IMPACT_PENALTY = 10.0
 
 
-def team_strengths(stats: DataFrame, tolerance: float = 0.009, max_broadcast: int = MAX_BROADCAST_EFFECTS) -> DataFrame:
+def team_strengths(stats: DataFrame, tolerance: float = 0.009) -> DataFrame:
     """Bradley-Terry strengths with a standard normal prior on their logarithms, which ``tolerance`` bounds.
 
     The team with more kills wins a game, and a tie counts half. The prior keeps unbeaten teams finite.
@@ -28,11 +28,11 @@ def team_strengths(stats: DataFrame, tolerance: float = 0.009, max_broadcast: in
     )
     terms = materialize(terms, "pairings")
     records = terms.groupBy("entity").agg(F.sum("weight").alias("games"), F.sum("score").alias("score"))
-    ratings = fit_effects(terms, LOGISTIC, 1.0, tolerance, max_broadcast)
+    ratings = fit_effects(terms, LOGISTIC, 1.0, tolerance)
     return records.join(ratings, "entity").selectExpr("entity AS team_id", "games", "score", "exp(effect) AS strength")
 
 
-def player_impacts(stats: DataFrame, tolerance: float = 0.019, max_broadcast: int = MAX_BROADCAST_EFFECTS) -> DataFrame:
+def player_impacts(stats: DataFrame, tolerance: float = 0.019) -> DataFrame:
     """Regularised plus-minus: the kills that each player adds to their team's margin in a game."""
     sides = skew_join(stats.select(*GAME, "team_id", "player_id"), two_team_games(stats), GAME)
     terms = sides.groupBy(*GAME, "kill_margin", "player_id").agg(
@@ -47,5 +47,5 @@ def player_impacts(stats: DataFrame, tolerance: float = 0.019, max_broadcast: in
     )
     terms = materialize(terms, "appearances")
     games = terms.groupBy("entity").agg(F.count("*").alias("games"))
-    impacts = fit_effects(terms, SQUARED, IMPACT_PENALTY, tolerance, max_broadcast)
+    impacts = fit_effects(terms, SQUARED, IMPACT_PENALTY, tolerance)
     return games.join(impacts, "entity").selectExpr("entity AS player_id", "games", "effect AS impact")

@@ -65,7 +65,7 @@ def test_player_impacts_solve_the_model(spark, folder):
     assert sorted(map(tuple, queries.player_impact_model(spark, folder).collect())) == exact_impacts(folder)
 
 
-def test_ratings_are_the_same_when_nothing_may_be_broadcast(spark, tmp_path):
+def test_ratings_are_the_same_when_nothing_may_be_broadcast(cluster, tmp_path):
     # Team 1 is unbeaten, 4 and 5 only tie with each other, and player 0 is listed for every team.
     results = [(1, 2, 9), (1, 2, 3), (1, 3, 4), (2, 3, -2), (4, 5, 0)]
     stats = [
@@ -75,9 +75,9 @@ def test_ratings_are_the_same_when_nothing_may_be_broadcast(spark, tmp_path):
         for player in (0, team)
     ]
     folder = write_inputs(tmp_path, stored_stats=stats)
-    table = read_input(spark, folder, "stored_stats")
-    assert sorted(map(tuple, ratings.team_strengths(table, max_broadcast=0).collect())) == exact_strengths(folder)
-    assert sorted(map(tuple, ratings.player_impacts(table, max_broadcast=0).collect())) == exact_impacts(folder)
+    table = read_input(cluster, folder, "stored_stats")
+    assert sorted(map(tuple, ratings.team_strengths(table).collect())) == exact_strengths(folder)
+    assert sorted(map(tuple, ratings.player_impacts(table).collect())) == exact_impacts(folder)
 
 
 def exact_page_ranks(links):
