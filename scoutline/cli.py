@@ -3,6 +3,7 @@
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,11 +14,13 @@ from scoutline.jobs.player_history import PlayerHistory
 from scoutline.jobs.round_reports import write_round_reports
 from scoutline.operators.draws import SHORTLIST_SIZE
 from scoutline.operators.mappings import valid_mappings
+from scoutline.operators.outcomes import player_map_stats
 from scoutline.operators.quality import accepted_stats
+from scoutline.plans.dataset import Dataset
 from scoutline.plans.index import QUERIES
 from scoutline.scouting import Scout
 from scoutline.session import session_builder
-from scoutline.sources.catalog import serving_table, stats_table
+from scoutline.sources.catalog import map_stats_table, serving_table, stats_table
 from scoutline.sources.inputs import input_path, read_input
 from scoutline.sources.raw_zone import RawZone
 from scoutline.streaming.base import watch_input
@@ -52,6 +55,8 @@ ARGUMENTS = {
     "reports": {"help": "folder for the reports of this run"},
     "league": {"help": "league folder name"},
     "count": {"type": int, "help": "number of players"},
+    "map_stats": {"help": "path of the table of stats per map"},
+    "player_id": {"type": int},
     "player_ids": {"type": int, "nargs": "+"},
     "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "one of: %(choices)s"},
     "stream": {"choices": list(STREAMS)},
@@ -59,6 +64,8 @@ ARGUMENTS = {
     "--years": {"nargs": "+", "type": int, "help": "year folders (default: all)"},
     "--league": {"help": "league folder name (default: all)"},
     "--region": {"help": "only players of this region"},
+    "--map": {"help": "only this map"},
+    "--teammates": {"nargs": "+", "type": int, "default": [], "help": "players who are in the team already"},
     "--year": {"type": int},
     "--size": {"type": int, "default": SHORTLIST_SIZE, "help": "size of the shortlist"},
     "--seed": {"type": int, "help": "repeat a draw (default: a fresh one)"},
@@ -81,8 +88,9 @@ def sync(spark: SparkSession, args: Namespace) -> DataFrame:
     return games.unionByName(master, allowMissingColumns=True)
 
 
-def _store(spark: SparkSession, checked: CheckedLogs, args: Namespace) -> DataFrame:
+def _store(spark: SparkSession, check: Callable[..., CheckedLogs], args: Namespace) -> DataFrame:
     table = stats_table(spark, args.stats, args.format)
+    checked = check(stored=maintenance.stored_games(table) if args.mode == "resume" else None)
     write = {
         "append": lambda logs: table.append(accepted_stats(logs)),
         "resume": lambda logs: maintenance.resume_load(table, logs),
@@ -94,13 +102,14 @@ def _store(spark: SparkSession, checked: CheckedLogs, args: Namespace) -> DataFr
 
 def load_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Summarise the log files of the raw zone into the stats table."""
-    return _store(spark, CheckedLogs.from_files(RawZone(spark, args.raw_root, args.leagues, args.years)), args)
+    zone = RawZone(spark, args.raw_root, args.leagues, args.years)
+    return _store(spark, partial(CheckedLogs.from_files, zone), args)
 
 
 def load_feed(spark: SparkSession, args: Namespace) -> DataFrame:
     """Summarise the logs of the event table into the stats table."""
     feed, records = (read_input(spark, args.data_dir, name) for name in ["game_events", "game_mappings"])
-    return _store(spark, CheckedLogs.from_feed(feed, records, args.leagues, args.years), args)
+    return _store(spark, partial(CheckedLogs.from_feed, feed, records, args.leagues, args.years), args)
 
 
 def unpack(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -110,7 +119,7 @@ def unpack(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Summarise the log files that have arrived since the last run."""
-    job = LogIngest(spark, args.folder)
+    job = LogIngest(spark, args.folder, table_format=args.format)
     job.run(args.raw_root, args.leagues, args.years)
     return job.file_statuses().groupBy("status").count()
 
@@ -164,6 +173,21 @@ def compose_team(spark: SparkSession, args: Namespace) -> DataFrame:
     return _scout(spark, args).compose_team(args.league, args.region, args.size, args.seed)
 
 
+def staff_team(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Draw a shortlist, pick its best five, and give each a role and the reason."""
+    return _scout(spark, args).staff_team(args.league, args.region, args.size, args.seed)
+
+
+def replacements(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Find the best stand-ins for a player."""
+    return _scout(spark, args).replacements(args.player_id, args.teammates, args.league, args.region)
+
+
+def evidence(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Make the case for some players: their percentiles in each season."""
+    return _scout(spark, args).evidence(args.player_ids, args.league, args.year)
+
+
 def random_players(spark: SparkSession, args: Namespace) -> DataFrame:
     """Draw an exact number of players of a league."""
     return _scout(spark, args).random_players(args.league, args.count, args.seed)
@@ -174,6 +198,19 @@ def player_stats(spark: SparkSession, args: Namespace) -> DataFrame:
     return _scout(spark, args).player_stats(args.player_ids, args.league, args.year)
 
 
+def load_map_stats(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace the table of stats per map with those of the event table."""
+    table = map_stats_table(spark, args.map_stats)
+    table.replace_all(player_map_stats(Dataset(spark, args.data_dir).logs()))
+    return table.read()
+
+
+def player_maps(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the stats of some players on one map or on each."""
+    scout = Scout.open(spark, args.stats, args.regions, args.format, args.map_stats)
+    return scout.player_map_stats(args.player_ids, args.map, args.league, args.year)
+
+
 def player_regions(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the regions of some players."""
     return _scout(spark, args).players_region(args.player_ids)
@@ -201,7 +238,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame], str] = {
     load_files: "raw_root stats reports --leagues --years --mode --strict --format",
     load_feed: "data_dir stats reports --leagues --years --mode --strict --format",
     unpack: "raw_root reports --leagues --years",
-    ingest: "raw_root folder --leagues --years",
+    ingest: "raw_root folder --leagues --years --format",
     load_regions: "raw_root regions reports --leagues --format",
     master_table: "raw_root reports --leagues",
     merge_history: "raw_root folder --leagues",
@@ -210,8 +247,13 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame], str] = {
     best_teams: "data_dir folder",
     round_reports: "data_dir folder",
     compose_team: "stats regions --league --region --size --seed --format",
+    staff_team: "stats regions --league --region --size --seed --format",
+    replacements: "stats regions player_id --teammates --league --region --format",
+    evidence: "stats regions player_ids --league --year --format",
     random_players: "stats regions league count --seed --format",
     player_stats: "stats regions player_ids --league --year --format",
+    load_map_stats: "data_dir map_stats",
+    player_maps: "stats regions map_stats player_ids --map --league --year --format",
     player_regions: "stats regions player_ids --format",
     query: "query data_dir",
     stream: "stream data_dir folder --interval",

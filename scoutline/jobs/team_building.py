@@ -16,6 +16,7 @@ from scoutline.operators.requests import (
     team_answers,
     with_team_status,
 )
+from scoutline.operators.roles import assign_roles
 from scoutline.operators.skew import narrowed_to
 from scoutline.schemas import TEAM_SIZE
 from scoutline.session import run_together
@@ -37,15 +38,9 @@ def thin_regions_table(spark: SparkSession, reports: str) -> Table:
     return Table(spark, f"{reports}/thin_regions", "league_alias string, league_region string, candidates bigint")
 
 
-def compose_teams(
-    requests: DataFrame,
-    stats: DataFrame,
-    regions: DataFrame,
-    reports: str,
-    shortlist_size: int = SHORTLIST_SIZE,
-    seed: int | None = None,
+def _ranked_shortlists(
+    requests: DataFrame, stats: DataFrame, regions: DataFrame, reports: str, shortlist_size: int, seed: int | None
 ) -> DataFrame:
-    """Draw a shortlist from each request's league and region, rank it and mark the best five ``selected``."""
     if shortlist_size < TEAM_SIZE:
         raise ValueError(f"A shortlist of {shortlist_size} cannot yield a team of {TEAM_SIZE}")
     sized, drawn = draw_shortlists(requests, stats, regions, shortlist_size, seed)
@@ -55,11 +50,35 @@ def compose_teams(
         lambda: materialize(drawn.where(F.col("pool_size") >= TEAM_SIZE), "shortlists"),
         lambda: unserved_requests_table(requests.sparkSession, reports).overwrite(checked.where("status <> 'ok'")),
     )
-    ranked = rank_candidates(shortlists, form_by_scope(narrowed_to(stats, shortlists, "player_id")))
+    return rank_candidates(shortlists, form_by_scope(narrowed_to(stats, shortlists, "player_id")))
+
+
+def compose_teams(
+    requests: DataFrame,
+    stats: DataFrame,
+    regions: DataFrame,
+    reports: str,
+    shortlist_size: int = SHORTLIST_SIZE,
+    seed: int | None = None,
+) -> DataFrame:
+    """Draw a shortlist from each request's league and region, rank it and mark the best five ``selected``."""
+    ranked = _ranked_shortlists(requests, stats, regions, reports, shortlist_size, seed)
     selected = (F.col("team_rank") <= TEAM_SIZE).alias("selected")
     return ranked.select("request_id", "team_rank", "player_id", *FORM, selected, "pool_size")
 
 
+def staff_teams(
+    requests: DataFrame,
+    stats: DataFrame,
+    regions: DataFrame,
+    reports: str,
+    shortlist_size: int = SHORTLIST_SIZE,
+    seed: int | None = None,
+) -> DataFrame:
+    """The five that ``compose_teams`` selects for each request, each with a role and the reason for it."""
+    return assign_roles(best_of(_ranked_shortlists(requests, stats, regions, reports, shortlist_size, seed)))
+
+
 def pick_teams(requests: DataFrame, stats: DataFrame, reports: str) -> DataFrame:
     """Pick the best five of the players that each request lists."""
     form = form_of_listed_players(requests, stats)

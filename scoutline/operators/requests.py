@@ -29,13 +29,34 @@ def rows_of_listed_players(requests: DataFrame, rows: DataFrame, filters: list[s
     return skew_join(wanted, rows, ["player_id"]).where(passes).drop("wanted")
 
 
+def league_lookups(requests: DataFrame, stats: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each request's players in each league that it covers, and the stats of only the leagues that are asked for."""
+    mentions = stats.selectExpr("league_alias", "true AS stored").union(requests.selectExpr("league_alias", "false"))
+    leagues = mentions.groupBy("league_alias").agg(F.bool_or("stored").alias("stored"), F.every("stored").alias("idle"))
+    leagues = dict(leagues.where("stored OR league_alias IS NULL").select("league_alias", "idle").collect())
+    wants_all = not leagues.pop(None, True)
+    asked = [league for league, idle in leagues.items() if wants_all or not idle]
+    covered = F.when(F.isnull("league_alias"), F.lit(asked)).otherwise(F.array("league_alias"))
+    per_league = requests.withColumn("league_alias", F.explode(covered))
+    wanted = per_league.select("request_id", "league_alias", listed_player())
+    return wanted, stats.where(F.col("league_alias").isin(asked))
+
+
 def stats_lookup(requests: DataFrame, stats: DataFrame) -> DataFrame:
     """The stored rows of each request's players in its league, with the side spelt out."""
-    return rows_of_listed_players(requests, stats, ["league_alias"]).select(
+    return skew_join(*league_lookups(requests, stats), ["league_alias", "player_id"]).select(
         "request_id", "year", "esports_game_id", "player_id", *MEASURES, team_role().alias("team_role")
     )
 
 
+def map_stats_lookup(requests: DataFrame, map_stats: DataFrame, map_name: str | None = None) -> DataFrame:
+    """The totals of each request's players in its league and year, per side and on one map or on each."""
+    rows = map_stats if map_name is None else map_stats.where(F.col("map_name") == map_name)
+    return rows_of_listed_players(requests, rows, SEASON).select(
+        "request_id", *SEASON, "map_name", "player_id", team_role().alias("team_role"), "games", *MEASURES
+    )
+
+
 def region_lookup(requests: DataFrame, regions: DataFrame) -> DataFrame:
     """The regions of every list element; an unknown player gets one row with a null region."""
     elements = requests.select("request_id", F.posexplode("player_ids").alias("list_pos", "player_id"))

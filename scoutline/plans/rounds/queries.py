@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoutline.operators import kills, outcomes
+from scoutline.operators import kills, outcomes, requests
 from scoutline.plans.dataset import Dataset
 from scoutline.sources.catalog import map_stats_table
 
@@ -20,6 +20,12 @@ def player_map_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def player_map_lookup(spark: SparkSession, data_dir: str, map_name: str | None = None) -> DataFrame:
+    """The stats of each request's players on one map or on each, served from the table of ``player_map_stats``."""
+    asked = Dataset(spark, data_dir)["team_requests"]
+    return requests.map_stats_lookup(asked, player_map_stats(spark, data_dir), map_name)
+
+
 def lineup_best_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maps on which each request's players have done best."""
     data = Dataset(spark, data_dir)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoutline.jobs import team_building
 from scoutline.operators import draws, form, requests, roles
-from scoutline.operators.skew import skew_join
+from scoutline.operators.skew import narrowed_to
 from scoutline.plans.dataset import Dataset
 from scoutline.scouting import Scout, describe_sides
 from scoutline.sources.catalog import read_regions
@@ -20,10 +20,10 @@ def player_stats_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scouted_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored rows of every player whom some request lists for that row's league, each row once."""
+    """The stored rows of every player whom some request lists for that row's league or for any, each once."""
     data = Dataset(spark, data_dir)
-    scouted = data["team_requests"].select("league_alias", requests.listed_player()).distinct()
-    return describe_sides(skew_join(data["stored_stats"], scouted, ["league_alias", "player_id"], "left_semi"))
+    scouted, stats = requests.league_lookups(data["team_requests"], data["stored_stats"])
+    return describe_sides(narrowed_to(stats, scouted, "league_alias", "player_id"))
 
 
 def players_region_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +66,14 @@ def compose_teams(spark: SparkSession, data_dir: str, seed: int | None = SEED) -
     )
 
 
+def staffed_teams(spark: SparkSession, data_dir: str, seed: int | None = SEED) -> DataFrame:
+    """A whole answer to every request: the best five of a random shortlist, each with a role and the reason."""
+    data = Dataset(spark, data_dir)
+    return team_building.staff_teams(
+        data["team_requests"], data["stored_stats"], data.regions(), data.output("reports"), seed=seed
+    )
+
+
 def compose_open_team(spark: SparkSession, data_dir: str, seed: int | None = SEED) -> DataFrame:
     """One team from a shortlist drawn across all leagues and regions."""
     data = Dataset(spark, data_dir)

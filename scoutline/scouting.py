@@ -7,15 +7,18 @@ tables of requests see ``operators.requests`` and ``jobs.team_building``.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoutline.errors import NotEnoughPlayersError, UnknownLeagueError
 from scoutline.functions.game import team_role
 from scoutline.operators.draws import SHORTLIST_SIZE, seed_or_fresh
-from scoutline.operators.form import FORM, best_first, form_by
-from scoutline.schemas import MEASURES, TEAM_SIZE
-from scoutline.sources.catalog import read_regions, region_table, serving_table
+from scoutline.operators.form import FORM, best_first, form_by, form_by_scope, season_percentiles
+from scoutline.operators.requests import REPLACEMENT_CHOICES, replacement_search
+from scoutline.operators.roles import assign_roles
+from scoutline.schemas import INPUT_TABLES, MEASURES, SEASON, TEAM_SIZE
+from scoutline.sources.catalog import map_stats_table, read_regions, region_table, serving_table
+from scoutline.sources.table import small_frame
 
 
 def describe_sides(stats: DataFrame) -> DataFrame:
@@ -23,22 +26,68 @@ def describe_sides(stats: DataFrame) -> DataFrame:
     return stats.select("year", "esports_game_id", "player_id", *MEASURES, team_role().alias("team_role"))
 
 
+def _matching(rows: DataFrame, **filters: str | int | None) -> DataFrame:
+    for name, value in filters.items():
+        rows = rows if value is None else rows.where(F.col(name) == value)
+    return rows
+
+
+def _is_one_of(player_ids: Sequence[int]) -> Column:
+    return F.col("player_id").isin(list(player_ids))
+
+
 @dataclass(frozen=True)
 class Scout:
     """Lookups, fair draws and team picks. Wherever a league is optional, ``None`` means all leagues."""
 
     stats: DataFrame
     regions: DataFrame
+    map_stats: DataFrame | None = None
 
     @classmethod
-    def open(cls, spark: SparkSession, stats_path: str, regions_path: str, table_format: str = "parquet") -> "Scout":
+    def open(
+        cls,
+        spark: SparkSession,
+        stats_path: str,
+        regions_path: str,
+        table_format: str = "parquet",
+        map_stats_path: str | None = None,
+    ) -> "Scout":
         stats = serving_table(spark, stats_path, table_format).read()
-        return cls(stats, read_regions(region_table(spark, regions_path, table_format)))
+        map_stats = map_stats_table(spark, map_stats_path).read() if map_stats_path else None
+        return cls(stats, read_regions(region_table(spark, regions_path, table_format)), map_stats)
 
     def player_stats(self, player_ids: Sequence[int], league: str | None = None, year: int | None = None) -> DataFrame:
         """The stored rows of some players. Unknown players or leagues give no rows."""
-        rows = self._in_league(league).where(F.col("player_id").isin(list(player_ids)))
-        return describe_sides(rows if year is None else rows.where(F.col("year") == year))
+        return describe_sides(_matching(self.stats, league_alias=league, year=year).where(_is_one_of(player_ids)))
+
+    def player_map_stats(
+        self, player_ids: Sequence[int], map_name: str | None = None, league: str | None = None, year: int | None = None
+    ) -> DataFrame:
+        """The totals of some players per season and side, on one map or on each."""
+        if self.map_stats is None:
+            raise ValueError("This scout was opened without the table of stats per map")
+        of_players = self.map_stats.where(_is_one_of(player_ids))
+        rows = _matching(of_players, map_name=map_name, league_alias=league, year=year)
+        return rows.select(*SEASON, "map_name", "player_id", team_role().alias("team_role"), "games", *MEASURES)
+
+    def evidence(self, player_ids: Sequence[int], league: str | None = None, year: int | None = None) -> DataFrame:
+        """The case for some players: their form in each season, as percentiles among all its players."""
+        return season_percentiles(_matching(self.stats, league_alias=league, year=year)).where(_is_one_of(player_ids))
+
+    def replacements(
+        self,
+        unavailable_id: int,
+        teammates: Sequence[int] = (),
+        league: str | None = None,
+        region: str | None = None,
+        choices: int = REPLACEMENT_CHOICES,
+    ) -> DataFrame:
+        """The best stand-ins for a player, other than the teammates, who get their kills on the same side."""
+        asked = [(0, None, league, region, None, None, list(teammates), unavailable_id)]
+        request = small_frame(self.stats.sparkSession, asked, INPUT_TABLES["team_requests"])
+        form = form_by_scope(self._in_league(league)).where(F.col("scope.league_alias").eqNullSafe(league))
+        return replacement_search(request, form, self.regions, choices).drop("request_id")
 
     def players_region(self, player_ids: Sequence[int]) -> DataFrame:
         """One row per listed id and region; the region is null for an unknown player."""
@@ -71,22 +120,34 @@ class Scout:
 
     def pick_team(self, player_ids: Sequence[int], league: str | None = None) -> DataFrame:
         """The five of some players who are in the best form, with their ``team_rank``."""
-        rows = self._in_league(league).where(F.col("player_id").isin(list(player_ids))).distinct()
-        best = form_by(rows, ["player_id"]).orderBy(*best_first()).limit(TEAM_SIZE)
-        found = best.count()
-        if found < TEAM_SIZE:
-            raise NotEnoughPlayersError(f"A team needs {TEAM_SIZE} players, but only {found} have stats")
-        team_rank = F.row_number().over(Window.orderBy(*best_first())).alias("team_rank")
-        return best.select(team_rank, "player_id", *FORM)
+        return self._best_five(player_ids, league).select("team_rank", "player_id", *FORM)
 
     def compose_team(
         self, league: str | None = None, region: str | None = None, size: int = SHORTLIST_SIZE, seed: int | None = None
     ) -> DataFrame:
         """Draw a shortlist and pick its best five. The draw keeps the same stars from always playing."""
-        return self.pick_team([row.player_id for row in self.shortlist(league, region, size, seed).collect()], league)
+        return self.pick_team(self._drawn_ids(league, region, size, seed), league)
+
+    def staff_team(
+        self, league: str | None = None, region: str | None = None, size: int = SHORTLIST_SIZE, seed: int | None = None
+    ) -> DataFrame:
+        """``compose_team``, with a role for each of the five and the reasons."""
+        team = self._best_five(self._drawn_ids(league, region, size, seed), league)
+        return assign_roles(team.withColumn("request_id", F.lit(0))).drop("request_id")
+
+    def _drawn_ids(self, league: str | None, region: str | None, size: int, seed: int | None) -> list[int]:
+        return [row.player_id for row in self.shortlist(league, region, size, seed).collect()]
+
+    def _best_five(self, player_ids: Sequence[int], league: str | None) -> DataFrame:
+        rows = self._in_league(league).where(_is_one_of(player_ids)).distinct()
+        best = form_by(rows, ["player_id"]).orderBy(*best_first()).limit(TEAM_SIZE)
+        found = best.count()
+        if found < TEAM_SIZE:
+            raise NotEnoughPlayersError(f"A team needs {TEAM_SIZE} players, but only {found} have stats")
+        return best.withColumn("team_rank", F.row_number().over(Window.orderBy(*best_first())))
 
     def _in_league(self, league: str | None) -> DataFrame:
-        return self.stats if league is None else self.stats.where(F.col("league_alias") == league)
+        return _matching(self.stats, league_alias=league)
 
     def _check_league(self, league: str | None) -> None:
         if league is not None and self._in_league(league).isEmpty():

@@ -42,6 +42,21 @@ def test_from_upstream_files_to_a_team(spark, tmp_path, capsys):
         main(["compose-team", f"{tmp_path}/serving", f"{tmp_path}/regions", "--league", "North"])
 
 
+def test_stats_can_be_asked_for_one_map(spark, tmp_path):
+    maps = {1: "Dunes", 2: "Harbour"}
+    feed = [
+        row
+        for game, name in maps.items()
+        for row in games.feed_rows([games.configuration(1, 17, selectedMap=name), *games.two_round_game()], game)
+    ]
+    folder = write_inputs(tmp_path, game_events=feed, game_mappings=list(map(games.mapping, maps)))
+    main(["load-map-stats", folder, f"{folder}/maps"])
+    tables = [f"{folder}/stored_stats.parquet", f"{folder}/players.parquet", f"{folder}/maps"]
+    main(["player-maps", *tables, str(PLAYER + 1), "--map", "Dunes", "--output", f"{folder}/found"])
+    sides = [("attacking team", 1, 10, 60, 1), ("defending team", 1, 12, 62, 0)]
+    assert_rows(spark.read.parquet(f"{folder}/found"), [("north", 2024, "Dunes", PLAYER + 1, *side) for side in sides])
+
+
 def test_queries_and_streams_run_by_name(spark, tmp_path):
     folder = write_inputs(tmp_path, stored_stats=games.two_round_stats())
     main(["query", "players_in_league", folder, "--output", f"{tmp_path}/pool"])

@@ -2,7 +2,7 @@ import pytest
 
 from scoutline.errors import NotEnoughPlayersError, UnknownLeagueError
 from scoutline.jobs.team_building import pick_regional_teams, pick_teams, thin_regions_table, unserved_requests_table
-from scoutline.plans.scouting.queries import assign_team_roles, compose_open_team
+from scoutline.plans.scouting.queries import assign_team_roles, compose_open_team, scouted_player_stats, staffed_teams
 from scoutline.schemas import PLAYER_REGIONS
 from scoutline.scouting import Scout
 from tests.support.compare import assert_rows, rows_of
@@ -32,6 +32,22 @@ def test_stats_lookup(scout):
     assert scout.player_stats([], "north").isEmpty() and scout.player_stats([1], "nowhere").isEmpty()
 
 
+def test_a_request_without_a_league_finds_its_players_in_every_league(spark, tmp_path):
+    requests = [request(1, player_ids=[7, 6]), request(2, league_alias="north", player_ids=[6, 4])]
+    requests.append(request(3, league_alias="south", player_ids=[2]))
+    found = scouted_player_stats(spark, write_inputs(tmp_path, stored_stats=STATS, team_requests=requests))
+    assert_rows(found.select("player_id", "players_killed"), [(4, 5), (6, 4), (7, 50)])
+
+
+def test_stand_ins_get_their_kills_on_the_same_side(scout):
+    assert_rows(scout.replacements(4, [2], "north").select("choice_rank", "player_id"), [(1, 3), (2, 6), (3, 1)])
+    assert_rows(scout.replacements(4, region="WEST").select("choice_rank", "player_id"), [(1, 1)])
+
+
+def test_the_case_for_a_player_is_their_place_in_the_season(scout):
+    assert_rows(scout.evidence([6], "north"), [("north", 2024, 6, 1, 4.0, 0.0, 2 / 5, 4 / 5)])
+
+
 def test_region_lookup_keeps_unknown_and_repeated_ids(scout):
     found = scout.players_region([1, 2, 2, 99])
     assert_rows(found, [(1, "ISLES"), (1, "WEST"), (2, "ISLES"), (2, "ISLES"), (99, None)])
@@ -76,22 +92,38 @@ def test_requests_and_regions_without_a_team_are_reported(spark, scout, tmp_path
     assert_rows(thin_regions_table(spark, str(tmp_path)).read(), [("north", "WEST", 1)])
 
 
-def test_roles_go_to_the_players_whose_stats_suit_them(spark, tmp_path):
-    # Attack kills, defence kills, damage dealt and damage taken.
-    specialists = {
-        "duelist": (20, 5, 2000, 2500),
-        "sentinel": (5, 20, 2000, 2500),
-        "initiator": (2, 2, 2000, 2500),
-        "controller": (5, 5, 500, 600),
-        "flex": (12, 12, 4000, 2000),
-    }
+# Attack kills, defence kills, damage dealt and damage taken of the players 0 to 4.
+SPECIALISTS = {
+    "duelist": (20, 5, 2000, 2500),
+    "sentinel": (5, 20, 2000, 2500),
+    "initiator": (2, 2, 2000, 2500),
+    "controller": (5, 5, 500, 600),
+    "flex": (12, 12, 4000, 2000),
+}
+
+
+def specialists_and_five_weak_players():
     stats = [stats_row(player=player, kills=1) for player in range(5, 10)]
-    for player, (attack, defence, dealt, taken) in enumerate(specialists.values()):
+    for player, (attack, defence, dealt, taken) in enumerate(SPECIALISTS.values()):
         stats += [stats_row(1, player, attack, dealt, taken), stats_row(1, player, defence, mode="D")]
+    return stats
+
+
+def test_a_drawn_team_comes_with_roles_and_reasons(spark, scout, tmp_path):
+    stats, requests = specialists_and_five_weak_players(), [request(1), request(2, league_alias="west")]
+    from_table = staffed_teams(spark, write_inputs(tmp_path, stored_stats=stats, team_requests=requests))
+    for team in (from_table, Scout(frame(spark, "stored_stats", stats), scout.regions).staff_team("north")):
+        rows = sorted(team.select("player_id", "team_rank", "role", "reason").collect())
+        assert [row[:3] for row in rows] == list(zip(range(5), [1, 2, 5, 4, 3], SPECIALISTS))
+        assert rows[1].reason == "holds sites: 20.0 defence kills per game against a team mean of 8.8"
+
+
+def test_roles_go_to_the_players_whose_stats_suit_them(spark, tmp_path):
+    stats = specialists_and_five_weak_players()
     requests = [request(n, player_ids=list(ids)) for n, ids in enumerate([range(5), range(5, 10), [1]], 1)]
     rows = assign_team_roles(spark, write_inputs(tmp_path, stored_stats=stats, team_requests=requests)).collect()
     varied, alike = ({row.role: row for row in rows if row.request_id == number} for number in (1, 2))
-    assert len(rows) == 10 and set(alike) == set(specialists)
-    assert [varied[role].player_id for role in specialists] == list(range(5))
+    assert len(rows) == 10 and set(alike) == set(SPECIALISTS)
+    assert [varied[role].player_id for role in SPECIALISTS] == list(range(5))
     assert varied["duelist"].reason == "opens sites: 20.0 attack kills per game against a team mean of 8.8"
     assert varied["flex"].team_fit > 1 and alike["flex"].team_fit == 0
