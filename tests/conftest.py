@@ -1,6 +1,7 @@
 import pytest
 
 from tests.support.odd_data import write_odd_dataset
+from tests.support.plans import record_writes
 from tests.support.sessions import CLUSTER_LIKE, local_session, session_with
 
 
@@ -15,6 +16,12 @@ def cluster(spark):
     return session_with(spark, CLUSTER_LIKE)
 
 
+@pytest.fixture(scope="session")
+def written_plans():
+    with pytest.MonkeyPatch.context() as patch:
+        yield record_writes(patch)
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     """A folder of small input tables that are full of faults, ties and repeats."""

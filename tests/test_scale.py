@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scoutline.operators.mappings import valid_mappings
 from scoutline.operators.outcomes import round_results
 from scoutline.operators.quality import accepted_rounds, accepted_stats, summarise_logs
+from scoutline.operators.requests import stats_lookup
 from scoutline.operators.rounds import tally_feed
 from scoutline.operators.skew import flag_possible_matches, skew_join
 from scoutline.plans.index import QUERIES
@@ -18,6 +19,7 @@ from scoutline.sources.inputs import read_input
 from tests.support import games
 from tests.support.compare import assert_rows, data_dir
 from tests.support.folders import frame, write_inputs
+from tests.support.plans import assert_scalable, plan_of
 from tests.support.sessions import CLUSTER_LIKE, session_with
 from tests.support.side_by_side import start_cases
 
@@ -29,10 +31,6 @@ EAGER_TO_SPLIT = CLUSTER_LIKE | {
 }
 
 
-def plan_of(result):
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
 def skewed_facts(spark):
     """30,000 rows, a third of them under key 0."""
     return spark.range(0, 30_000, 1, 12).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
@@ -70,7 +68,7 @@ def test_an_endless_log_is_shared_by_several_tasks_and_loses_nothing(spark):
     mappings = valid_mappings(frame(cluster, "game_mappings", [games.mapping()]))
 
     tallied = tally_feed(feed, mappings)
-    shares = tallied.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rounds"), F.max(F.size("duels")).alias("duels"))
+    shares = tallied.groupBy(F.spark_partition_id()).agg(F.expr("count(*) rounds"), F.expr("max(size(duels)) duels"))
     tasks = shares.collect()
     assert "skew=true" in plan_of(shares)
     assert max(task.rounds for task in tasks) < 700 and max(task.duels for task in tasks) == 10
@@ -97,6 +95,9 @@ def test_lookups_prune_partitions_and_draws_plan_as_top_k(spark, tmp_path):
     assert "= world-tier" in partition_filters.split("PartitionFilters")[1]
     assert "In(player_id, [1,2])" in pushed_filters and "team_id" not in pushed_filters
     assert "TakeOrderedAndProject" in plan_of(scout.shortlist(seed=1))
+    asked = [games.request(1, league_alias=league, player_ids=[1]) for league in ("world-tier", "nowhere")]
+    plan = plan_of(stats_lookup(frame(session, "team_requests", asked), stats.read()))
+    assert "= world-tier" in plan.split("PartitionFilters")[1].split("PushedFilters")[0]
 
 
 def test_scratch_tables_go_to_the_shared_folder(spark, tmp_path):
@@ -114,18 +115,19 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 @pytest.fixture(scope="module")
-def empty_runs(request, spark, tmp_path_factory):
+def empty_runs(request, spark, tmp_path_factory, written_plans):
     folder = write_inputs(tmp_path_factory.mktemp("empty"))
 
     def run(name):
-        result = QUERIES[name](spark, folder)
-        return plan_of(result), result.count()
+        with written_plans() as plans:
+            result = QUERIES[name](spark, folder)
+        return [*plans, plan_of(result)], result.count()
 
     yield from start_cases(request, "test_empty_tables_give_no_rows_and_no_plan_pairs_all_rows", run)
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - {"compose_open_team"}))
 def test_empty_tables_give_no_rows_and_no_plan_pairs_all_rows(request, empty_runs, name):
-    plan, rows = empty_runs[request.node.nodeid].result()
+    plans, rows = empty_runs[request.node.nodeid].result()
     assert rows == 0
-    assert not any(step in plan for step in ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"])
+    assert_scalable(*plans)

@@ -1,4 +1,4 @@
-"""Every query that has an SQL definition returns exactly what that SQL does."""
+"""Every query that has an SQL definition returns exactly what that SQL does, and no step of it pairs all rows."""
 
 from pathlib import Path
 
@@ -10,6 +10,7 @@ from scoutline.plans.dataset import Dataset
 from scoutline.plans.definitions import sql_definition
 from scoutline.plans.index import QUERIES
 from tests.support.compare import assert_matches_sql, data_dir
+from tests.support.plans import assert_scalable, plan_of
 from tests.support.side_by_side import start_cases
 
 # Queries that store and read back what another definition states.
@@ -23,10 +24,13 @@ DEFINED = sorted({path.stem for path in Path(plans.__file__).parent.rglob("*.sql
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, cluster, odd_dir):
+def comparisons(request, spark, cluster, odd_dir, written_plans):
     def compare(name, tables):
         session, folder = (cluster, odd_dir) if tables == "odd" else (spark, data_dir(tables))
-        rows = assert_matches_sql(QUERIES[name](session, folder), sql_definition(STORED_FORMS.get(name, name)), folder)
+        with written_plans() as plans:
+            result = QUERIES[name](session, folder)
+        assert_scalable(*plans, plan_of(result))
+        rows = assert_matches_sql(result, sql_definition(STORED_FORMS.get(name, name)), folder)
         assert rows or tables != "odd", "the odd tables should give every query something to return"
 
     yield from start_cases(request, "test_query_matches_its_definition", compare)
