@@ -99,3 +99,18 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     assessed = QualityFilter().assess(docs, trusted_texts(docs, labels))
     return assessed.select("doc_id", "lang", "n_words", "perplexity", "max_perplexity", "accepted")
+
+
+QUERIES = {
+    query.__name__: query
+    for query in [
+        quality_verdicts,
+        predicted_languages,
+        toxicity_scores,
+        near_duplicate_groups,
+        benchmark_overlap,
+        token_budgets,
+        round_trip_digests,
+        stored_token_checksums,
+    ]
+}

@@ -6,23 +6,13 @@ import pytest
 
 import corpus_pipeline
 from scoutline.llm import queries
+from scoutline.llm.__main__ import main
 from scoutline.llm.corpus import read_table
 from scoutline.sources.scratch import materialize
 from tests.llm.support import library_ids, library_tokenizer, prose, with_clashing_columns, write_tables
 from tests.support.compare import assert_rows
 
 SYLLABLES = {"north": "ka lo mi tu re sa", "south": "zé ço ñu bé gha ür"}
-WHOLE_TABLE_QUERIES = [
-    queries.near_duplicate_groups,
-    queries.token_budgets,
-    queries.stored_token_checksums,
-    queries.predicted_languages,
-    queries.round_trip_digests,
-    queries.benchmark_overlap,
-    queries.toxicity_scores,
-    queries.quality_verdicts,
-    corpus_pipeline.run,
-]
 
 
 def test_each_stage_drops_its_own_cases_and_the_rest_is_encoded(spark, tmp_path):
@@ -52,6 +42,11 @@ def test_each_stage_drops_its_own_cases_and_the_rest_is_encoded(spark, tmp_path)
     assert_rows(encode(spark, docs, folder).select("doc_id", "token_ids", "n_tokens", "lossless"), expected)
 
 
-@pytest.mark.parametrize("query", WHOLE_TABLE_QUERIES)
+@pytest.mark.parametrize("query", [*queries.QUERIES.values(), corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_tables(tmp_path)).collect() == []
+
+
+def test_a_query_runs_from_the_command_line(spark, tmp_path):
+    main(["token_budgets", write_tables(tmp_path, documents=[(7, "two words")]), f"{tmp_path}/counts"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/counts"), [(7, 9, 2, False, 9, 2)])
