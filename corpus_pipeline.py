@@ -1,9 +1,12 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate and encode.
 
 Every stage takes the documents that the one before kept, and the data folder with ``labels`` and ``benchmark``.
-All but the last return the surviving rows unchanged. Each has a defined result for an empty table.
+All but the last return the surviving rows unchanged, further columns included. Texts of any length count whole,
+a row without an id is judged like any other but is nobody's duplicate, and an empty table gives an empty one.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,27 +21,36 @@ from scoutline.models.iteration import Iterations
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is far more surprising than the documents labelled good, and texts without words."""
+    """Drop null and wordless texts, and those far more surprising than the ones labelled good. Copies fare alike."""
     return QualityFilter().keep(docs, trusted_texts(docs, read_table(spark, sf_dir, "labels")))
 
 
 def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those that are not clearly in one of the languages that ``lang`` names."""
+    """Drop null and letterless texts, and those for which the languages named in ``lang`` tie or nearly tie."""
     return LanguageIdentifier.train(docs).keep(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the lowest id, of each group that shares 80 percent of its five-word shingles."""
+    """Keep the lowest id of each group that shares 80 percent of its five-word shingles, and one of repeated rows.
+
+    Null and wordless texts are in no group.
+    """
     return NearDuplicates().remove(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or the whole of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or the whole of a shorter one.
+
+    Null and wordless texts stay.
+    """
     return Benchmark(read_table(spark, sf_dir, "benchmark")).remove_documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace ``text`` with ``token_ids``, ``n_tokens`` and ``lossless``: whether the ids decode to the text."""
+    """Replace ``text`` with ``token_ids``, ``n_tokens`` and ``lossless``: whether the ids decode to the text.
+
+    A null text is encoded as an empty one. Columns that have one of the new names are replaced.
+    """
     trip = private_name("trip")
     encoded = docs.withColumn(trip, BytePairCodec(spark, BYTE_TOKENIZER).round_trip("text"))
     token_ids, decoded = F.col(trip)["token_ids"], F.col(trip)["decoded"]
@@ -62,6 +74,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each reads what the one before wrote as Parquet to the shared folder."""
     docs, tables = read_table(spark, sf_dir, "documents"), Iterations("corpus")
-    for _, stage in STAGES:
+    *filters, last = (stage for _, stage in STAGES)
+    for stage in filters:
         docs = tables.advance(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn the documents of a data folder into token ids for training.")
+    parser.add_argument("data_dir", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new Parquet folder for the encoded documents")
+    args = parser.parse_args()
+    run(SparkSession.builder.getOrCreate(), args.data_dir).write.parquet(args.output)
