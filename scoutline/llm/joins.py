@@ -12,7 +12,11 @@ from scoutline.operators.skew import flag_possible_matches
 from scoutline.session import settings
 from scoutline.sources.scratch import materialize, temporarily_stored
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_LITTLE_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.writer.version": "v2",
+}
 
 
 def sparse_join(rows: DataFrame, key: Column, lookup: DataFrame, how: Literal["inner", "left", "anti"]) -> DataFrame:
@@ -35,8 +39,8 @@ def sparse_join(rows: DataFrame, key: Column, lookup: DataFrame, how: Literal["i
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows into a scratch table on shared storage and free the shuffle files that it took."""
-    with settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    """Compute rows into a compact scratch table on shared storage and free the shuffle files that it took."""
+    with settings(rows.sparkSession, _LITTLE_DISK):
         return materialize(rows, label)
 
 
@@ -44,7 +48,7 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
 def briefly_stored(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """``stored`` for the length of a block."""
     with ExitStack() as stack:
-        with settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        with settings(rows.sparkSession, _LITTLE_DISK):
             table = stack.enter_context(temporarily_stored(rows, label))
         yield table
 

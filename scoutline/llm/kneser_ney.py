@@ -7,6 +7,7 @@ token, plus what backing off from it costs the next token. Unknown n-grams weigh
 
 import math
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoutline.llm.corpus import whole_text
-from scoutline.llm.joins import stored
+from scoutline.llm.joins import briefly_stored, stored
 from scoutline.llm.ngrams import START, Vocabulary
 from scoutline.llm.tasks import CHUNK_ROWS, batch_chunks
 from scoutline.llm.words import tally
@@ -39,6 +40,37 @@ def _discount(counts: DataFrame) -> Column:
     return F.when(F.col("n") == 1, once).when(F.col("n") == 2, twice).otherwise(more)
 
 
+def _weights(occurrences: DataFrame, order: int, base: int, scratch: ExitStack) -> DataFrame:
+    """The weights of all orders from the counts of the highest. They are computed from tables in ``scratch``."""
+
+    def kept(rows: DataFrame) -> DataFrame:
+        return scratch.enter_context(briefly_stored(rows.sortWithinPartitions(rows.columns[0]), "grams"))
+
+    # A lower order counts after how many different tokens an n-gram was seen.
+    suffix, counts = F.expr(f"gram DIV {base}"), [kept(occurrences)]
+    for _ in range(order - 1):
+        counts.insert(0, kept(counts[0].groupBy(suffix.alias("gram")).agg(F.count("*").alias("n"))))
+
+    lower = occurrences.sparkSession.range(1).select(F.col("id").alias("suffix"), F.lit(1 / (base - 1)).alias("lower"))
+    gains, backoffs = [], []
+    for context_length, grams in enumerate(counts):
+        discount, context = _discount(grams), F.col("gram") % base**context_length
+        sums = F.sum("n").alias("total"), F.sum(discount).alias("spare")
+        contexts = kept(grams.groupBy(context.alias("context")).agg(*sums))
+        joined = grams.join(lower, suffix == F.col("suffix")).join(contexts, context == F.col("context"))
+        own, backed_off = F.col("n") - discount, F.col("spare") * F.col("lower")
+        probability = ((own + backed_off) / F.col("total")).cast("float").alias("lower")
+        estimates = joined.select("gram", F.log1p(own / backed_off).cast("float").alias("weight"), probability)
+        if context_length < order - 1:
+            estimates = kept(estimates)
+        lower = estimates.selectExpr("gram AS suffix", "lower")
+        gains.append(estimates.drop("lower"))
+        backoffs.append(contexts.selectExpr("context AS gram", "float(ln(spare / total)) AS weight"))
+
+    below_top = reduce(DataFrame.union, gains[:-1] + backoffs)
+    return below_top.groupBy("gram").agg(F.sum("weight").cast("float").alias("weight")).union(gains[-1])
+
+
 @dataclass(frozen=True)
 class KneserNeyModel:
     """``weights`` has ``gram`` and ``weight`` for the orders from 2 on; it grows with the text and stays a table.
@@ -65,34 +97,12 @@ class KneserNeyModel:
             for chunk in batch_chunks(batches):
                 yield pa.record_batch(list(tally(vocabulary.ngrams(chunk["text"], order)[0])), ["gram", "n"])
 
-        # A lower order counts after how many different tokens an n-gram was seen.
-        suffix = F.expr(f"gram DIV {base}")
         occurrences = texts.mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-        counts = [stored(occurrences.sortWithinPartitions("gram"), "counts")]
-        for _ in range(order - 1):
-            counts.insert(0, stored(counts[0].groupBy(suffix.alias("gram")).agg(F.count("*").alias("n")), "counts"))
-
-        uniform = 1 / (base - 1)
-        lower = trusted.sparkSession.range(1).select(F.col("id").alias("suffix"), F.lit(uniform).alias("lower"))
-        gains, backoffs = [], []
-        for context_length, grams in enumerate(counts):
-            discount, context = _discount(grams), F.col("gram") % base**context_length
-            sums = F.sum("n").alias("total"), F.sum(discount).alias("spare")
-            contexts = stored(grams.groupBy(context.alias("context")).agg(*sums), "contexts")
-            joined = grams.join(lower, suffix == F.col("suffix")).join(contexts, context == F.col("context"))
-            own, backed_off = F.col("n") - discount, F.col("spare") * F.col("lower")
-            gains.append(joined.select("gram", F.log1p(own / backed_off).alias("weight")))
-            backoffs.append(contexts.selectExpr("context AS gram", "ln(spare / total) AS weight"))
-            if context_length < order - 1:
-                probability = (own + backed_off) / F.col("total")
-                lower = stored(joined.select(F.col("gram").alias("suffix"), probability.alias("lower")), "lower")
-
-        below_top = reduce(DataFrame.union, gains[:-1] + backoffs).groupBy("gram").agg(F.sum("weight").alias("weight"))
-        compact = below_top.union(gains[-1]).select("gram", F.col("weight").cast("float"))
-        weights = stored(compact.sortWithinPartitions("gram"), "weights")
+        with ExitStack() as scratch:
+            weights = stored(_weights(occurrences, order, base, scratch).sortWithinPartitions("gram"), "weights")
 
         long_starts = [sum(START * base**place for place in range(length)) for length in range(2, order)]
         few = dict(weights.where((F.col("gram") < base) | F.col("gram").isin(long_starts)).collect())
-        token_weights = math.log(uniform) + few.get(0, 0.0) + np.array([few.get(token, 0.0) for token in range(base)])
+        token_weights = few.get(0, 0.0) - math.log(base - 1) + np.array([few.get(token, 0.0) for token in range(base)])
         start_weight = sum(few.get(gram, 0.0) for gram in [START, *long_starts])
         return cls(vocabulary, order, weights.where(F.col("gram") >= base), token_weights, start_weight)
