@@ -68,11 +68,12 @@ class NearDuplicates:
         copy_links = copies.selectExpr("doc_id AS child", "parent").where("child != parent")
 
         candidates, seats = self._buckets(originals)
-        roots = lowest_connected(copy_links.union(self._leader_links(texts, candidates, seats)))
+        roots = lowest_connected(stored(copy_links.union(self._leader_links(texts, candidates, seats)), "links"))
         tiles = self._open_tiles(candidates, seats, roots)
         if not tiles.isEmpty():
             with_sets = skew_join(tiles, self._sets(texts, tiles), ["doc_id"])
-            roots = lowest_connected(roots.union(_per_tile(with_sets, self._forest, "child bigint, parent bigint")))
+            links = stored(_per_tile(with_sets, self._forest, "child bigint, parent bigint"), "links")
+            roots = roots if links.isEmpty() else lowest_connected(roots.union(links))
 
         placed = signed.join(roots, F.col("doc_id") == F.col("child"), "left")
         component_id, kept = F.coalesce("parent", "doc_id").alias("component_id"), F.isnull("parent").alias("kept")

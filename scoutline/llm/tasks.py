@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from scoutline.llm.corpus import whole_text
 
-CHUNK_BYTES = 4 << 20
+# Working arrays take some thirty times the text. Larger chunks pay only where they leave less to shuffle.
+CHUNK_BYTES = 1 << 20
+COUNTING_CHUNK_BYTES = 4 << 20
 CHUNK_ROWS = 4096
 
 
@@ -44,15 +46,17 @@ def runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def text_chunks(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts that are small enough for the working arrays of any operator."""
-    return runs(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)
+def _text_chunks(texts: pa.Array, limit: int) -> Iterator[slice]:
+    """Runs of whole texts. Arrow's allocator would hold on to what each of them needed, so that is given back."""
+    for rows in runs(pc.binary_length(texts).to_numpy(), limit):
+        yield rows
+        pa.default_memory_pool().release_unused()
 
 
-def batch_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def batch_chunks(batches: Iterator[pa.RecordBatch], limit: int = COUNTING_CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of some batches, in chunks by the size of their ``text``."""
     for batch in batches:
-        for rows in text_chunks(batch["text"]):
+        for rows in _text_chunks(batch["text"], limit):
             yield batch[rows]
 
 
@@ -75,7 +79,7 @@ def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], resul
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in text_chunks(texts):
+            for rows in _text_chunks(texts, CHUNK_BYTES):
                 yield compute(texts[rows].cast(pa.string()))
 
     return F.arrow_udf(over_texts, result_type)(whole_text(text))

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from scoutline.llm.corpus import whole_text
 from scoutline.llm.segments import SegmentCache
-from scoutline.llm.tasks import batch_chunks, list_array, per_worker
+from scoutline.llm.tasks import CHUNK_BYTES, batch_chunks, list_array, per_worker
 from scoutline.llm.tokenizer_file import Splitter, read_tokenizer
 
 _TOKENS = "doc_id bigint, shard int, shard_offset bigint, n_tokens bigint, token_ids array<int>"
@@ -61,7 +61,7 @@ class _Worker:
 
     def shard_rows(self, batches: Iterator[pa.RecordBatch], end_id: int) -> Iterator[pa.RecordBatch]:
         shard, written = TaskContext.get().partitionId(), 0
-        for docs in batch_chunks(batches):
+        for docs in batch_chunks(batches, CHUNK_BYTES):
             ids, bounds = self._cache.apply(lambda text: self._splitter.encode(text, self._encode_piece), docs["text"])
             ids, offsets = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
             yield pa.record_batch(
