@@ -8,6 +8,7 @@ Everything here is built-in Spark SQL.
 
 import math
 from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +18,15 @@ from scoutline.llm.corpus import private_name, text_digest, whole_text, with_fie
 from scoutline.llm.joins import sparse_join, stored
 from scoutline.operators.skew import skew_join
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+_SYMBOLS = "".join(char for char in map(chr, range(128)) if not char.isalnum())
+# Listed one by one they are a lookup table to Java's regular expressions, which try ranges in turn.
+_SEPARATORS = "".join(rf"\x{ord(char):02X}" for char in _SYMBOLS)
 _WORD = f"[^{_SEPARATORS}]+"
-_UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def _words(text: str) -> Column:
-    return F.regexp_extract_all(F.translate(whole_text(text), _UPPER_CASE, _UPPER_CASE.lower()), F.lit(_WORD), 0)
+    spaced = F.translate(whole_text(text), ascii_uppercase + _SYMBOLS, ascii_lowercase + " " * len(_SYMBOLS))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _windows(rows: DataFrame) -> DataFrame:
