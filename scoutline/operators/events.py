@@ -110,11 +110,18 @@ def is_malformed() -> Column:
         .when(F.isnull("seq_num"), True)
         .when(is_named(HIT), F.expr("round_num IS NULL OR victim_slot IS NULL OR damage IS NULL") | lacks_kill_flag)
         .when(is_named(CONFIGURATION), F.isnull("config_round"))
-        .when(F.isnotnull("winner_slot"), False)
+        .when(F.isnotnull("winner_slot") | _plainly_has_an_object(), False)
         .otherwise(json_type(payload) != "object")
     )
 
 
+def _plainly_has_an_object() -> Column:
+    """Whether a brace follows wherever the body spells the event's name, which saves parsing it once more."""
+    key = F.concat(F.lit('"'), "event_name", F.lit('"'))
+    others = F.replace("body", F.concat(key, F.lit(":{")), F.lit(""))
+    return ~F.contains("body", F.lit("\\")) & ~F.contains(others, key)
+
+
 def _first_own_key(keys: Column) -> Column:
     for key in ENVELOPE_KEYS:
         keys = F.array_remove(keys, key)
