@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scoutline.operators import master_data
 from scoutline.sources.catalog import region_table
 from scoutline.sources.raw_zone import RawZone
+from scoutline.sources.scratch import scratch_scope
 from scoutline.sources.table import Table
 
 
@@ -26,10 +27,10 @@ def load_player_regions(
 ) -> DataFrame:
     """Create the region table at ``target`` and return it. An existing table is an error and stays as it is."""
     table = region_table(spark, target, table_format)
-    zone = RawZone(spark, raw_root, leagues)
-    records = zone.master_data("leagues", "teams", "players")
-    table.create(master_data.player_regions(**records))
-    invalid_ids_table(spark, reports).overwrite(master_data.invalid_ids(records))
+    with scratch_scope(spark):
+        records = RawZone(spark, raw_root, leagues).master_data("leagues", "teams", "players")
+        table.create(master_data.player_regions(**records))
+        invalid_ids_table(spark, reports).overwrite(master_data.invalid_ids(records))
     return table.read()
 
 

@@ -15,7 +15,7 @@ from scoutline.schemas import GAME, LOG, LOG_FIELDS, MAPPING_KEY
 from scoutline.session import run_together
 from scoutline.sources.catalog import rejected_mappings_table, skipped_games_table, stats_table
 from scoutline.sources.raw_zone import RawZone
-from scoutline.sources.scratch import materialize
+from scoutline.sources.scratch import materialize, scratch_scope
 from scoutline.sources.table import Table
 
 PRESENT = "present"
@@ -116,8 +116,9 @@ def load_log_files(
     log or an unmapped slot fails the load before anything is written. This is a plain append: to load the
     same games again, use ``maintenance.resume_load`` or ``maintenance.upsert_games``.
     """
-    checked = CheckedLogs.from_files(RawZone(spark, raw_root, leagues, years))
-    return checked.append_to(stats_table(spark, target, table_format), reports, strict)
+    with scratch_scope(spark):
+        checked = CheckedLogs.from_files(RawZone(spark, raw_root, leagues, years))
+        return checked.append_to(stats_table(spark, target, table_format), reports, strict)
 
 
 def load_feed(
@@ -131,8 +132,9 @@ def load_feed(
     table_format: str = "parquet",
 ) -> DataFrame:
     """``load_log_files`` for logs that came as one row per event, and so may be of any length."""
-    checked = CheckedLogs.from_feed(feed, mapping_records, leagues, years)
-    return checked.append_to(stats_table(feed.sparkSession, target, table_format), reports, strict)
+    with scratch_scope(feed.sparkSession):
+        checked = CheckedLogs.from_feed(feed, mapping_records, leagues, years)
+        return checked.append_to(stats_table(feed.sparkSession, target, table_format), reports, strict)
 
 
 def unpack_log_files(zone: RawZone, reports: str) -> DataFrame:

@@ -7,7 +7,7 @@ from scoutline.operators.careers import player_periods, player_states, unusable_
 from scoutline.operators.skew import skew_join
 from scoutline.schemas import INPUT_TABLES
 from scoutline.session import run_together
-from scoutline.sources.scratch import temporarily_stored
+from scoutline.sources.scratch import materialize, scratch_scope
 from scoutline.sources.table import Table
 
 _STATE = "team_id bigint, player_is_active boolean"
@@ -39,9 +39,9 @@ class PlayerHistory:
             lambda: self.quarantine.insert_missing(unusable_player_records(records)),
         )
         touched = skew_join(self.states.read(), states.select("player_id").distinct(), ["player_id"], "left_semi")
-        periods = player_periods(touched).withColumn("bucket", self._bucket)
-        with temporarily_stored(periods, "periods") as stored:
-            self.periods.upsert(stored, ["player_id"])
+        with scratch_scope(records.sparkSession):
+            periods = player_periods(touched).withColumn("bucket", self._bucket)
+            self.periods.upsert(materialize(periods, "periods"), ["player_id"])
 
     def read(self) -> DataFrame:
         return self.periods.read_or_empty().drop("bucket")

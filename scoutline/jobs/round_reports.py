@@ -10,7 +10,7 @@ from scoutline.operators.quality import accepted_rounds
 from scoutline.operators.rounds import tally_feed
 from scoutline.schemas import SEASON
 from scoutline.session import run_together
-from scoutline.sources.scratch import temporarily_stored
+from scoutline.sources.scratch import materialize, scratch_scope
 from scoutline.sources.table import Table
 
 REPORTS = {
@@ -34,6 +34,7 @@ def write_round_reports(feed: DataFrame, mapping_records: DataFrame, folder: str
         table.overwrite(report)
         return table
 
-    accepted = accepted_rounds(tally_feed(feed, valid_mappings(mapping_records), kill_times=True))
-    with temporarily_stored(accepted, "accepted") as rounds:
+    with scratch_scope(spark):
+        accepted = accepted_rounds(tally_feed(feed, valid_mappings(mapping_records), kill_times=True))
+        rounds = materialize(accepted, "accepted")
         return dict(zip(REPORTS, run_together(spark, *(partial(write, name, rounds) for name in REPORTS))))

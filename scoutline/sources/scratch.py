@@ -12,6 +12,8 @@ from scoutline.sources.filesystem import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A property of the thread, which Spark hands on to the threads that it starts.
+_SCOPE = "scoutline.scratch.scope"
 _application_folders: dict[tuple[str, str], str] = {}
 
 
@@ -36,8 +38,21 @@ def application_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the application's folder."""
-    return f"{application_folder(spark)}/{label}-{uuid4().hex}"
+    """An unused path in the current ``scratch_scope``, or else in the application's folder."""
+    folder = spark.sparkContext.getLocalProperty(_SCOPE) or application_folder(spark)
+    return f"{folder}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block makes when it ends, so it must write its results elsewhere."""
+    folder, outer = OwnFolder(spark, application_folder(spark), "scope"), spark.sparkContext.getLocalProperty(_SCOPE)
+    spark.sparkContext.setLocalProperty(_SCOPE, folder.path)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setLocalProperty(_SCOPE, outer)
+        folder.remove()
 
 
 def write_and_reopen(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from scoutline.schemas import LOG, LOG_FIELDS, MAPPING_KEY, MEASURE_FIELDS
 from scoutline.session import run_together
 from scoutline.sources.catalog import stats_table
 from scoutline.sources.raw_zone import RawZone
-from scoutline.sources.scratch import temporarily_stored
+from scoutline.sources.scratch import materialize, scratch_scope
 from scoutline.sources.table import Table, empty_frame
 from scoutline.streaming.base import StreamJob
 
@@ -49,17 +49,15 @@ class LogIngest(StreamJob):
         def register(arrivals: DataFrame, batch_id: int) -> None:
             self.waiting.append_once(arrivals.withColumn("status", F.lit("arrived")), "batch", batch_id)
 
-        records, _ = run_together(
-            self.spark,
-            zone.mapping_records,
-            lambda: self._start_unbuffered(zone.stream_log_paths(self._files_per_batch), register),
-        )
-        load = max(self.ledger.versions("load"), default=0)
-        if load:
-            self._store(empty_frame(self.spark, self.ledger.schema), load)
-        open_logs = self._open_logs(zone).join(valid_mappings(records), MAPPING_KEY, "left")
-        with temporarily_stored(open_logs, "open") as logs:
-            self._load(zone, logs, load + 1)
+        def watch() -> None:
+            self._start_unbuffered(zone.stream_log_paths(self._files_per_batch), register)
+
+        if last_load := max(self.ledger.versions("load"), default=0):
+            self._store(empty_frame(self.spark, self.ledger.schema), last_load)
+        with scratch_scope(self.spark):
+            records, _ = run_together(self.spark, zone.mapping_records, watch)
+            open_logs = self._open_logs(zone).join(valid_mappings(records), MAPPING_KEY, "left")
+            self._load(zone, materialize(open_logs, "open"), last_load + 1)
 
     def read(self) -> DataFrame:
         return self.stats.read_or_empty()

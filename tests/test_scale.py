@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from scoutline.jobs.match_load import load_feed
 from scoutline.operators.mappings import valid_mappings
 from scoutline.operators.outcomes import round_results
 from scoutline.operators.quality import accepted_rounds, accepted_stats, summarise_logs
@@ -108,6 +109,16 @@ def test_scratch_tables_go_to_the_shared_folder(spark, tmp_path):
     assert not list(tmp_path.rglob("part-*"))
 
 
+def test_a_load_leaves_no_scratch_table_behind(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    session.conf.set(scratch.CHECKPOINT_SETTING, str(tmp_path / "shared"))
+    feed = frame(session, "game_events", games.feed_rows(games.two_round_game()))
+    records = frame(session, "game_mappings", [games.mapping()])
+    stats = load_feed(feed, records, f"{tmp_path}/stats", f"{tmp_path}/reports")
+    assert stats.count() == 20 and not list((tmp_path / "shared").rglob("part-*"))
+    assert scratch.materialize(stats, "later").count() == 20
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
