@@ -36,6 +36,18 @@ def _windows(rows: DataFrame) -> DataFrame:
     return runs.withColumn("window", F.slice("words", F.col("first") + 1, F.col("length")))
 
 
+def _cut(docs: DataFrame, hits: DataFrame) -> DataFrame:
+    """The rows that have any ``hit_words``, without those words."""
+    hit_words, parts = private_name("hit_words"), private_name("parts")
+    marked = sparse_join(docs, text_digest("text"), hits.select("digest", F.col("hit_words").alias(hit_words)), "inner")
+    words_with_separators = F.regexp_extract_all(whole_text("text"), F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0)
+    kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), hit_words)
+    rest = F.array_join(F.transform(kept, lambda place: F.get(parts, place)), "")
+    opening = F.regexp_extract(whole_text("text"), f"^[{_SEPARATORS}]*", 0)
+    split = marked.withColumn(parts, evaluated_once(words_with_separators))
+    return split.withColumn("text", F.concat(opening, rest)).drop(hit_words, parts)
+
+
 class Benchmark:
     """The windows of a table of ``item_id`` and ``text``.
 
@@ -59,9 +71,8 @@ class Benchmark:
         ``n_words`` counts all words, ``hit_words`` lists the places, from 0, of those inside any window, and
         ``n_hit`` counts them. ``item_ids`` are the items that they come from, and ``contaminated`` is ``n_hit > 0``.
         """
-        found, n_words = private_name("found"), private_name("n_words")
+        digest, found, n_words = map(private_name, ("digest", "found", "n_words"))
         counted = docs.withColumn(n_words, F.regexp_count(whole_text("text"), F.lit(_WORD)).cast("bigint"))
-        digest = private_name("digest")
         hits = self._hits(docs).select(F.col("digest").alias(digest), F.struct("hit_words", "item_ids").alias(found))
         joined = counted.withColumn(digest, text_digest("text")).join(hits, digest, "left")
         hit_words = F.coalesce(F.col(found)["hit_words"], F.array())
@@ -83,19 +94,11 @@ class Benchmark:
 
         Where a cut brings together words that form a window, they are cut as well. Clean rows stay as they are.
         """
-        hit_words, parts = private_name("hit_words"), private_name("parts")
+        clean = []
         while not (hits := self._hits(docs)).isEmpty():
-            places = hits.select("digest", F.col("hit_words").alias(hit_words))
-            marked = sparse_join(docs, text_digest("text"), places, "left")
-            is_hit, text = F.col(hit_words).isNotNull(), whole_text("text")
-            words_with_separators = F.regexp_extract_all(text, F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0)
-            marked = marked.withColumn(parts, evaluated_once(F.when(is_hit, words_with_separators)))
-            kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), hit_words)
-            rest = F.array_join(F.transform(kept, lambda place: F.get(parts, place)), "")
-            cut = F.concat(F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0), rest)
-            cleaned = marked.withColumn("text", F.when(is_hit, cut).otherwise(F.col("text")))
-            docs = stored(cleaned.drop(hit_words, parts), "cut")
-        return docs
+            clean.append(sparse_join(docs, text_digest("text"), hits.select("digest"), "anti"))
+            docs = stored(_cut(docs, hits), "cut")
+        return reduce(DataFrame.union, clean, docs)
 
     def _hits(self, docs: DataFrame) -> DataFrame:
         """``hit_words`` and ``item_ids`` of each contaminated text, by its ``digest``."""

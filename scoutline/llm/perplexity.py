@@ -24,6 +24,9 @@ from scoutline.llm.ngrams import Vocabulary
 from scoutline.llm.tasks import CHUNK_ROWS, batch_chunks, list_array, offsets_of, struct_array
 from scoutline.llm.words import rows_of, scrambled
 
+GRAMS_PER_SHARD = 250_000
+WORDS_PER_LANE = 4_000_000
+
 _TEXT = "digest binary, n_words bigint, log_probability double"
 _TEXTS = f"texts array<struct<{_TEXT}>>"
 _LANE = ["shard", "lane"]
@@ -138,7 +141,7 @@ def _add_up(answers: pa.Table) -> pa.Table:
 
 
 def perplexities(
-    docs: DataFrame, model: KneserNeyModel, grams_per_shard: int = 250_000, words_per_lane: int = 4_000_000
+    docs: DataFrame, model: KneserNeyModel, grams_per_shard: int = GRAMS_PER_SHARD, words_per_lane: int = WORDS_PER_LANE
 ) -> DataFrame:
     """``n_words`` and ``perplexity`` of each distinct ``text``, by its ``digest``.
 

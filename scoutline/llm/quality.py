@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from scoutline.llm.corpus import private_name, text_digest, whole_text, with_fields
 from scoutline.llm.joins import briefly_stored, labelled_texts, sparse_join, stored
 from scoutline.llm.kneser_ney import KneserNeyModel
-from scoutline.llm.perplexity import perplexities
+from scoutline.llm.perplexity import GRAMS_PER_SHARD, WORDS_PER_LANE, perplexities
 from scoutline.operators.skew import skew_join
 
 
@@ -35,6 +35,8 @@ class QualityFilter:
     ``quantile`` of their perplexities, or times the median of all its documents if none of them is in that language.
     A perplexity at the limit is accepted. Null and empty languages count as one more language. Texts of any length
     are scored whole; a null text or one without words has no perplexity and is rejected.
+
+    The last two fields only divide the work. For a model of billions of n-grams, raise both sixteenfold.
     """
 
     quantile: float = 0.95
@@ -42,6 +44,8 @@ class QualityFilter:
     held_out_of: int = 5
     order: int = 3
     vocabulary_size: int = 5000
+    grams_per_shard: int = GRAMS_PER_SHARD
+    words_per_lane: int = WORDS_PER_LANE
 
     def assess(self, docs: DataFrame, trusted: DataFrame) -> DataFrame:
         """Add ``n_words``, ``perplexity``, ``max_perplexity`` and ``accepted`` to every row, replacing such columns."""
@@ -59,7 +63,8 @@ class QualityFilter:
         with briefly_stored(trusted.select("text", "lang"), "trusted") as texts:
             model = KneserNeyModel.train(texts.where(~is_held_out), self.order, self.vocabulary_size)
             held_out = stored(texts.where(is_held_out), "held-out")
-        scores = perplexities(docs.select("text").union(held_out.select("text")), model)
+        texts = docs.select("text").union(held_out.select("text"))
+        scores = perplexities(texts, model, self.grams_per_shard, self.words_per_lane)
 
         def scored(rows: DataFrame) -> DataFrame:
             return rows.select(_case().alias("case")).select("case.*").distinct().join(scores, "digest")

@@ -14,7 +14,10 @@ import pyarrow as pa
 from scoutline.llm.tasks import byte_parts, string_array
 
 # The characters with the Unicode property White_Space.
-WHITE_SPACE = "\t\n\v\f\r \x85\xa0 " + "".join(map(chr, range(0x2000, 0x200B))) + "    　"
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(0xC0, 0x100)])))
 CACHED_SEGMENTS = 500_000
 LONGEST_CACHED = 48

@@ -23,7 +23,7 @@ ODD_TEXTS = [
     " \t\r\n",
     "a",
     "They're here, we've won; I'LL say it's 2024!  Twice.\n\n  Indented\tline \n",
-    "naïve café é İstanbul ΟΔΟΣ ẞ ﬁ 中文。 🙂‍🙂 a\xa0 b 　c\x85 d \x1c\x00 ×. ÷,",
+    "naïve café é İstanbul ΟΔΟΣ ẞ ﬁ 中文。 🙂\u200d🙂 a\xa0 b \u3000c\x85 d \x1c\x00 ×. ÷,",
     "a<|endoftext|>b  <|endoftext|> .<|startoftext|><|ENDOFTEXT|> <|endoftext",
     "-" * 130 + " " * 40 + "a" * 70 + "\n" * 9 + "x",
 ]
