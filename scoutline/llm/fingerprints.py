@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoutline.llm.corpus import private_name
-from scoutline.llm.tasks import list_array, map_texts, offsets_of, ranges
+from scoutline.llm.tasks import list_array, offsets_of, ranges, summarise_texts
 from scoutline.llm.words import shingle_sets
 
 _HASH_RANGE = 2.0**63
@@ -46,7 +46,7 @@ class BottomK:
             sizes = np.minimum(np.diff(bounds), self.k)
             return list_array(hashes[ranges(bounds[:-1], sizes)], offsets_of(sizes))
 
-        return map_texts(text, smallest, "array<bigint>")
+        return summarise_texts(text, smallest, "array<bigint>")
 
     def merge(self, left: Column, right: Column) -> Column:
         """The sketch of the shingles of both parts, as if it had been made from all of them at once."""

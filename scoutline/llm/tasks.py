@@ -74,13 +74,25 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Ite
         yield pa.concat_batches([rows for _, rows in group])
 
 
+def _chunk_results(texts: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> Iterator[pa.Array]:
+    return (compute(texts[rows].cast(pa.string())) for rows in _text_chunks(texts, CHUNK_BYTES))
+
+
 def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column that ``compute`` makes from chunks of texts, one value per text. It never sees a null."""
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in _text_chunks(texts, CHUNK_BYTES):
-                yield compute(texts[rows].cast(pa.string()))
+            yield from _chunk_results(texts, compute)
+
+    return F.arrow_udf(over_texts, result_type)(whole_text(text))
+
+
+def summarise_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+    """``map_texts`` for small results. They are returned a batch at a time, so several columns can share a worker."""
+
+    def over_texts(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(_chunk_results(texts, compute)))
 
     return F.arrow_udf(over_texts, result_type)(whole_text(text))
 
