@@ -10,8 +10,10 @@ BITMAP_WORDS = 1 << 19
 
 
 def spread_out(rows: DataFrame, *columns: str) -> DataFrame:
-    """Give every core a share of rows that are small but costly, which Spark would pack into few tasks."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+    """Deal rows that are small but costly, which Spark would pack into few tasks, to all partitions and cores."""
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *columns)
 
 
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -42,7 +42,7 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
 
 def in_partitions(partitions: Sequence[Partition]) -> Column:
     """A filter on partition columns, which Spark answers without opening other partitions."""
-    terms = [reduce(and_, (F.col(name) == value for name, value in each.items())) for each in partitions]
+    terms = [reduce(and_, (F.col(name).eqNullSafe(value) for name, value in each.items())) for each in partitions]
     # Joined pairwise, since a long chain of ORs would overflow the planner's stack.
     while len(terms) > 1:
         terms = [reduce(or_, terms[start : start + 2]) for start in range(0, len(terms), 2)]
@@ -89,6 +89,12 @@ class Table:
         """The partitions that some rows belong to."""
         return [row.asDict() for row in rows.select(*self.partition_by).distinct().collect()]
 
+    def rows_matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows that share a key with ``wanted``. Only the partitions of ``wanted`` are opened."""
+        if not self.exists():
+            return empty_frame(self.spark, self.schema)
+        return narrowed_to(self.read().where(in_partitions(self.partitions_of(wanted))), wanted, *keys)
+
     def create(self, rows: DataFrame) -> None:
         """Write a new table, which appears only when it is complete; fail and change nothing if there is one."""
         if self.exists():

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scoutline.operators.ordering import first_per_group
-from scoutline.operators.skew import narrowed_to
 from scoutline.schemas import INPUT_TABLES
 from scoutline.session import settings
 from scoutline.sources.scratch import temporarily_stored
@@ -95,7 +94,7 @@ class KeyedTable:
 
     def read_matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The latest rows that agree with any of ``wanted`` in some of the keys. The others are dropped first."""
-        return self._newest(narrowed_to(self.versions.read_or_empty(), wanted, *keys)).drop("batch_id")
+        return self._newest(self.versions.rows_matching(wanted, keys)).drop("batch_id")
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return first_per_group(versions, self._keys, [F.desc("batch_id")])

@@ -107,6 +107,15 @@ def test_a_hit_waits_for_its_roster_and_moves_when_an_earlier_one_arrives(cluste
     assert job.rounds.versions.read().count() == 1, "the third batch drops the superseded row"
 
 
+def test_a_small_batch_writes_only_its_own_players_and_the_stream_keeps_no_state(cluster, tmp_path):
+    job, inbox = PlayerTotals(cluster, str(tmp_path / "job")), Inbox(cluster, tmp_path, "stored_stats")
+    for rows in (two_round_stats(1), two_round_stats(1) + two_round_stats(2)[:1]):
+        inbox.deliver(rows)
+        assert not job.run(inbox.stream).lastProgress.stateOperators
+    assert_rows(job.totals.versions.read().groupBy("batch_id").count(), [(0, 10), (1, 1)])
+    assert_rows(job.read().where("games > 1"), [("north", 2024, PLAYER + 1, 2, 32, 182, 2, GAME + 2)])
+
+
 @pytest.mark.parametrize("job_class", [LiveScoreboard, RoundSides])
 def test_a_log_whose_damage_overflows_stops_no_stream(cluster, tmp_path, job_class):
     mappings = Dataset(cluster, write_inputs(tmp_path, game_mappings=[games.mapping(1), games.mapping(2)])).mappings
