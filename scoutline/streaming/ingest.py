@@ -52,11 +52,15 @@ class LogIngest(StreamJob):
         def watch() -> None:
             self._start_unbuffered(zone.stream_log_paths(self._files_per_batch), register)
 
+        def find_empty_files() -> DataFrame:
+            return materialize(zone.log_files().where("size_bytes = 0"), "empty")
+
         if last_load := max(self.ledger.versions("load"), default=0):
-            self._store(empty_frame(self.spark, self.ledger.schema), last_load)
+            self._record(empty_frame(self.spark, self.ledger.schema), last_load)
+            self._publish(last_load)
         with scratch_scope(self.spark):
-            records, _ = run_together(self.spark, zone.mapping_records, watch)
-            open_logs = self._open_logs(zone).join(valid_mappings(records), MAPPING_KEY, "left")
+            records, empty_files, _ = run_together(self.spark, zone.mapping_records, find_empty_files, watch)
+            open_logs = self._open_logs(empty_files).join(valid_mappings(records), MAPPING_KEY, "left")
             self._load(zone, materialize(open_logs, "open"), last_load + 1)
 
     def read(self) -> DataFrame:
@@ -68,10 +72,10 @@ class LogIngest(StreamJob):
         waiting = self.waiting.read_or_empty().groupBy(LOG).agg(F.max("status").alias("status"))
         return settled.union(waiting.join(settled, LOG, "left_anti"))
 
-    def _open_logs(self, zone: RawZone) -> DataFrame:
+    def _open_logs(self, empty_files: DataFrame) -> DataFrame:
         """The logs that are not in the ledger yet, each with the path to try. The stream passes over empty files."""
         self.waiting.recover()
-        empty = zone.log_files().where("size_bytes = 0").select(*LOG, "path", F.lit(True).alias("is_empty"))
+        empty = empty_files.select(*LOG, "path", F.lit(True).alias("is_empty"))
         files = self.waiting.read_or_empty().select(*LOG, "path", F.lit(False).alias("is_empty")).union(empty)
         paths = files.groupBy(*LOG, "path").agg(F.bool_or("is_empty").alias("is_empty"))
         logs = paths.groupBy(LOG).agg(F.min_by("path", F.struct("is_empty", "path")).alias("path"))
@@ -82,15 +86,19 @@ class LogIngest(StreamJob):
         if not mapped.isEmpty():
             mappings = mapped.drop("year", "path").dropDuplicates(MAPPING_KEY)
             texts = zone.log_texts(mapped).where("file_text <> ''")
-            self._store(summarise_logs(tally_log_files(texts, mappings)), load)
+            self._record(summarise_logs(tally_log_files(texts, mappings)), load)
         status = F.when(F.isnull("file_pos"), "unmapped").otherwise("malformed_log")
         left_over = logs.join(self._loaded(load).select(LOG), LOG, "left_anti")
-        self.waiting.replace_all(left_over.withColumn("status", status))
+        still_waiting = left_over.withColumn("status", status)
+        run_together(self.spark, lambda: self._publish(load), lambda: self.waiting.replace_all(still_waiting))
 
-    def _store(self, summaries: DataFrame, load: int) -> None:
-        """Write a load, or finish writing it if a run was stopped halfway."""
+    def _record(self, summaries: DataFrame, load: int) -> None:
+        """Write a load to the ledger, or finish writing it if a run was stopped halfway."""
         self.ledger.append_once(summaries.withColumn("load", F.lit(load)), "load", load)
-        self.stats.append_once(accepted_stats(self._loaded(load)), "load", load)
+
+    def _publish(self, load: int) -> None:
+        if load in self.ledger.versions("load"):
+            self.stats.append_once(accepted_stats(self._loaded(load)), "load", load)
 
     def _loaded(self, load: int) -> DataFrame:
         return self.ledger.read_or_empty().where(F.col("load") == load)
