@@ -1,8 +1,9 @@
 """Tokenise each distinct word once.
 
-A byte-pair tokenizer never joins anything across the start of a run of white space, or across the end of a word
-that is followed by punctuation. Texts are cut at those places into segments, which are mostly single words. Arrow
-finds the distinct segments of a chunk and puts their results back in order, so Python sees only new ones.
+A byte-pair tokenizer never joins anything across the start of a run of white space, from a word to the punctuation
+after it, or from a single line break to the next word. Texts are cut at those places into segments, which are mostly
+single words. Arrow finds the distinct segments of a chunk and puts their results back in order, so Python sees only
+new ones.
 """
 
 from array import array
@@ -23,7 +24,10 @@ CACHED_SEGMENTS = 500_000
 LONGEST_CACHED = 48
 
 _SPACE, _PUNCTUATION = 1, 2
-_KINDS = bytes(_SPACE if byte in b" \t\r\n" else _PUNCTUATION if byte in b".,;:!?" else 0 for byte in range(256))
+# ASCII punctuation, but for the marks that special tokens are made of.
+_MARKS = b"!\"#$%&'()*+,-.:;=?@\\^`{}~"
+_KINDS = bytes(_SPACE if byte in b" \t\r\n" else _PUNCTUATION if byte in _MARKS else 0 for byte in range(256))
+_LETTER_STARTS = sorted({letter.encode()[0] for letter in LATIN_LETTERS})
 
 
 def _endings(characters: str) -> np.ndarray:
@@ -43,6 +47,8 @@ def cut_into_segments(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     safe = np.where(kinds[places] == _SPACE, ~_endings(WHITE_SPACE)[before], _endings(LATIN_LETTERS)[before])
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[places[safe]] = is_cut[bounds] = True
+    line_starts = np.flatnonzero(is_cut[:-2] & (data[:-1] == ord("\n"))) + 1
+    is_cut[line_starts[np.isin(data[line_starts], _LETTER_STARTS)]] = True
     cuts = np.flatnonzero(is_cut)
     return string_array(data, cuts), np.searchsorted(cuts, bounds)
 

@@ -30,7 +30,7 @@ from tests.llm.support import (
 )
 from tests.support.compare import assert_rows
 
-TRICKY_PARTS = [*" \n\t\xa0 '.,!<|>1aAerlvé×\u0301Σ中🙂", "  ", "'re", "'ll", "the", "ing", "<|endoftext|>"]
+TRICKY_PARTS = [*" \n\t\xa0 '.,!$-<|>1aAerlvé×\u0301Σ中🙂", "  ", "'re", "'ll", "\n", "the", "ing", "<|endoftext|>"]
 TRICKY_TEXTS = st.lists(st.sampled_from(TRICKY_PARTS) | st.characters(codec="utf-8"), max_size=14).map("".join)
 THOROUGH = settings(max_examples=300, deadline=None, database=None, derandomize=True)
 
