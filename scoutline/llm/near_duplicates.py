@@ -141,7 +141,7 @@ class NearDuplicates:
         own = seats.join(roots.selectExpr("child AS doc_id", "parent AS root"), "doc_id", "left")
         both = skew_join(own, roots.selectExpr("child AS leader", "parent"), ["leader"], "left")
         grouped = both.selectExpr("bucket", "doc_id", "nvl(root, doc_id) AS component", "nvl(parent, leader) AS led")
-        members = grouped.join(candidates, "doc_id")
+        members = grouped.join(candidates.drop("signature"), "doc_id")
 
         outside = F.col("component") != F.col("led")
         share = F.greatest(F.col("n_shingles"), F.lit(-(-self.block_shingles // self.block_docs)))
@@ -151,7 +151,7 @@ class NearDuplicates:
         block = F.when(outside, F.pmod(draw, n_outer)).otherwise(n_outer + F.pmod(draw, n_inner))
         partners = F.sequence(F.lit(0), F.when(outside, n_outer + n_inner).otherwise(n_outer) - 1)
         blocked = skew_join(members, sizes, ["bucket"]).withColumns({"block": block, "partner": F.explode(partners)})
-        tiled = blocked.selectExpr(
+        tiled = blocked.join(candidates.drop("n_shingles"), "doc_id").selectExpr(
             "bucket",
             "least(block, partner) AS low_block",
             "greatest(block, partner) AS high_block",
