@@ -30,6 +30,7 @@ from scoutline.llm.tasks import (
     struct_array,
 )
 from scoutline.llm.words import Words, rows_of, tally, without_symbols
+from scoutline.operators.skew import spread_out
 
 STEM_LETTERS = 5
 # A telling term multiplies the odds of toxicity by this at least, and is this many times too strong for chance.
@@ -245,7 +246,7 @@ class ToxicityClassifier:
                 votes = worker.value._votes(*worker.value._search(_vector_parts(rows), rows["doc_id"].to_numpy()))
                 yield pa.record_batch({"vote": votes, "label": rows["label"]})
 
-        votes = labelled_vectors.hint("rebalance").mapInArrow(vote, "vote double, label int")
+        votes = spread_out(labelled_vectors, "draw").mapInArrow(vote, "vote double, label int")
         if not (tallies := sorted(votes.groupBy("vote", "label").count().collect())):
             return self
         slope, intercept = _platt_scaling(*np.array(tallies).T)
