@@ -8,10 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from scoutline.errors import ScoutlineError
-from scoutline.jobs import maintenance, master_load, raw_sync, team_building
+from scoutline.jobs import economy_load, maintenance, master_load, raw_sync, team_building
 from scoutline.jobs.match_load import CheckedLogs, unpack_log_files
 from scoutline.jobs.player_history import PlayerHistory
 from scoutline.jobs.round_reports import write_round_reports
+from scoutline.jobs.warehouse import Warehouse
 from scoutline.operators.draws import SHORTLIST_SIZE
 from scoutline.operators.mappings import valid_mappings
 from scoutline.operators.outcomes import player_map_stats
@@ -56,6 +57,7 @@ ARGUMENTS = {
     "league": {"help": "league folder name"},
     "count": {"type": int, "help": "number of players"},
     "map_stats": {"help": "path of the table of stats per map"},
+    "economy": {"help": "path of the table of spending and ability use"},
     "player_id": {"type": int},
     "player_ids": {"type": int, "nargs": "+"},
     "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "one of: %(choices)s"},
@@ -112,6 +114,21 @@ def load_feed(spark: SparkSession, args: Namespace) -> DataFrame:
     return _store(spark, partial(CheckedLogs.from_feed, feed, records, args.leagues, args.years), args)
 
 
+def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fetch what is new upstream, summarise it and publish the serving table of a warehouse."""
+    warehouse = Warehouse(spark, args.folder, args.format)
+    warehouse.refresh(args.source, args.leagues, args.years)
+    serving = warehouse.serving()
+    print(f"Refresh {warehouse.last_refresh()} serves {serving.path}")
+    return serving.read()
+
+
+def load_economy(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace the table of spending and ability use with those of the event table."""
+    feed, records = (read_input(spark, args.data_dir, name) for name in ["game_events", "game_mappings"])
+    return economy_load.load_economy(feed, records, args.economy, args.reports, args.format)
+
+
 def unpack(spark: SparkSession, args: Namespace) -> DataFrame:
     """Turn the log files of the raw zone into one row per event, without the noise."""
     return unpack_log_files(RawZone(spark, args.raw_root, args.leagues, args.years), args.reports)
@@ -183,6 +200,11 @@ def replacements(spark: SparkSession, args: Namespace) -> DataFrame:
     return _scout(spark, args).replacements(args.player_id, args.teammates, args.league, args.region)
 
 
+def briefing(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Set the latest form of a player beside that of their best stand-ins."""
+    return _scout(spark, args).briefing(args.player_id, args.teammates, args.league, args.region, args.year)
+
+
 def evidence(spark: SparkSession, args: Namespace) -> DataFrame:
     """Make the case for some players: their percentiles in each season."""
     return _scout(spark, args).evidence(args.player_ids, args.league, args.year)
@@ -237,6 +259,8 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame], str] = {
     sync: "source raw_root --leagues --years --verify",
     load_files: "raw_root stats reports --leagues --years --mode --strict --format",
     load_feed: "data_dir stats reports --leagues --years --mode --strict --format",
+    refresh: "source folder --leagues --years --format",
+    load_economy: "data_dir economy reports --format",
     unpack: "raw_root reports --leagues --years",
     ingest: "raw_root folder --leagues --years --format",
     load_regions: "raw_root regions reports --leagues --format",
@@ -249,6 +273,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame], str] = {
     compose_team: "stats regions --league --region --size --seed --format",
     staff_team: "stats regions --league --region --size --seed --format",
     replacements: "stats regions player_id --teammates --league --region --format",
+    briefing: "stats regions player_id --teammates --league --region --year --format",
     evidence: "stats regions player_ids --league --year --format",
     random_players: "stats regions league count --seed --format",
     player_stats: "stats regions player_ids --league --year --format",

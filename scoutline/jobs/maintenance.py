@@ -18,7 +18,7 @@ from scoutline.sources.table import Partition, Table, in_partitions, small_frame
 
 def _season_files(table: Table) -> dict[tuple, Row]:
     """Per season, the number of data ``files`` and a ``digest`` of the rows that ignores their order."""
-    checksum = F.sum(F.xxhash64(*STATS_COLUMNS).cast("decimal(38, 0)")).alias("checksum")
+    checksum = F.sum(F.xxhash64(*table.columns).cast("decimal(38, 0)")).alias("checksum")
     files = table.read().groupBy(*SEASON, "_metadata.file_path").agg(F.count("*").alias("rows"), checksum)
     digest = F.struct(*sums("rows", "checksum")).alias("digest")
     seasons = files.groupBy(SEASON).agg(F.count("*").alias("files"), digest)

@@ -62,6 +62,12 @@ def _sync_files(
     return materialize(planned.mapInPandas(copy, f"{fields}, action string, size_bytes bigint, md5_hex string"), "sync")
 
 
+def sync_logs(logs: DataFrame, source: str, target: str, verify: bool = False) -> DataFrame:
+    """Copy those of some logs that the target lacks. Each that exists gets an ``action``, as in ``sync_game_files``."""
+    wanted = logs.where(can_be_file_name("platform_game_id")).select(*LOG, plain_log_path().alias("target_path"))
+    return _sync_files(wanted, source, target, "verify" if verify else "skip")
+
+
 def sync_game_files(
     spark: SparkSession,
     source: str,
@@ -80,9 +86,7 @@ def sync_game_files(
     upstream = RawZone(spark, source, leagues, years)
     named = upstream.mapping_records().select(MAPPING_KEY).dropna().distinct()
     year_folders = F.lit(sorted({year for _, year in upstream.seasons()})).cast("array<int>")
-    wanted = named.where(can_be_file_name("platform_game_id")).withColumn("year", F.explode(year_folders))
-    if_present = "verify" if verify else "skip"
-    synced = _sync_files(wanted.withColumn("target_path", plain_log_path()), source, target, if_present)
+    synced = sync_logs(named.withColumn("year", F.explode(year_folders)), source, target, verify)
     report = named.join(synced, MAPPING_KEY, "left").fillna({"action": "missing"})
     return report.select(*LOG, "action", "target_path", "size_bytes", "md5_hex")
 

@@ -38,19 +38,31 @@ def thin_regions_table(spark: SparkSession, reports: str) -> Table:
     return Table(spark, f"{reports}/thin_regions", "league_alias string, league_region string, candidates bigint")
 
 
-def _ranked_shortlists(
-    requests: DataFrame, stats: DataFrame, regions: DataFrame, reports: str, shortlist_size: int, seed: int | None
-) -> DataFrame:
+def _draw_for_teams(
+    requests: DataFrame, stats: DataFrame, regions: DataFrame, shortlist_size: int, seed: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """The shortlists that can yield a team, and the other requests with their status."""
     if shortlist_size < TEAM_SIZE:
         raise ValueError(f"A shortlist of {shortlist_size} cannot yield a team of {TEAM_SIZE}")
     sized, drawn = draw_shortlists(requests, stats, regions, shortlist_size, seed)
     checked = with_team_status(sized.withColumnRenamed("pool_size", "candidates"), stats)
+    return drawn.where(F.col("pool_size") >= TEAM_SIZE), checked.where("status <> 'ok'")
+
+
+def _ranked(shortlists: DataFrame, stats: DataFrame) -> DataFrame:
+    return rank_candidates(shortlists, form_by_scope(narrowed_to(stats, shortlists, "player_id")))
+
+
+def _ranked_shortlists(
+    requests: DataFrame, stats: DataFrame, regions: DataFrame, reports: str, shortlist_size: int, seed: int | None
+) -> DataFrame:
+    drawn, unserved = _draw_for_teams(requests, stats, regions, shortlist_size, seed)
     shortlists, _ = run_together(
         requests.sparkSession,
-        lambda: materialize(drawn.where(F.col("pool_size") >= TEAM_SIZE), "shortlists"),
-        lambda: unserved_requests_table(requests.sparkSession, reports).overwrite(checked.where("status <> 'ok'")),
+        lambda: materialize(drawn, "shortlists"),
+        lambda: unserved_requests_table(requests.sparkSession, reports).overwrite(unserved),
     )
-    return rank_candidates(shortlists, form_by_scope(narrowed_to(stats, shortlists, "player_id")))
+    return _ranked(shortlists, stats)
 
 
 def compose_teams(
@@ -79,6 +91,28 @@ def staff_teams(
     return assign_roles(best_of(_ranked_shortlists(requests, stats, regions, reports, shortlist_size, seed)))
 
 
+def recommend_teams(
+    requests: DataFrame,
+    stats: DataFrame,
+    regions: DataFrame,
+    shortlist_size: int = SHORTLIST_SIZE,
+    seed: int | None = None,
+) -> DataFrame:
+    """An answer to every request: the five of ``staff_teams`` with the ``shortlist`` that they were picked from.
+
+    A request that gets no team has one row with ``team_rank`` 0 and the status ``unknown_league`` or ``too_few``.
+    """
+    drawn, unserved = _draw_for_teams(requests, stats, regions, shortlist_size, seed)
+    shortlists = materialize(drawn, "shortlists")
+    ids = F.array_join(F.sort_array(F.collect_list("player_id")).cast("array<string>"), ",")
+    draws = shortlists.groupBy("request_id").agg(F.max("pool_size").alias("pool_size"), ids.alias("shortlist"))
+    teams = assign_roles(best_of(_ranked(shortlists, stats))).join(draws, "request_id")
+    roles = ["role", "measure", "fit", "team_fit", "reason"]
+    served = teams.selectExpr("request_id", "team_rank", "'ok' status", "pool_size", "shortlist", "player_id", *roles)
+    refused = unserved.selectExpr("request_id", "0 AS team_rank", "status", "candidates AS pool_size")
+    return served.unionByName(refused, allowMissingColumns=True)
+
+
 def pick_teams(requests: DataFrame, stats: DataFrame, reports: str) -> DataFrame:
     """Pick the best five of the players that each request lists."""
     form = form_of_listed_players(requests, stats)

@@ -24,7 +24,7 @@ from scoutline.functions.json_values import (
     whole_value,
 )
 from scoutline.functions.times import parse_utc_millis
-from scoutline.schemas import CONFIGURATION, ENVELOPE_KEYS, EVENT_PARTS, HIT, NOISE
+from scoutline.schemas import ABILITY_USE, CONFIGURATION, ENVELOPE_KEYS, EVENT_PARTS, GAME_VERDICT, HIT, NOISE, PURCHASE
 from scoutline.session import allow_repeated_json_keys
 
 
@@ -142,6 +142,12 @@ def _seats(teams: Column) -> Column:
     return F.flatten(F.transform(F.transform(elements_at(teams, "$"), read_team), seats_of))
 
 
+def _price(cost: Column) -> Column:
+    """A 32-bit cost, which some seasons write as a JSON integer and others as a text of digits; else null."""
+    digits = F.regexp_extract(as_text(cost), r"\A[0-9]+\z", 0)
+    return F.coalesce(integer_at(cost, "$"), digits.try_cast("int"))
+
+
 @cache
 def _columns_of(part: str) -> dict[str, Column]:
     """The typed columns that one part of an event gives."""
@@ -173,6 +179,12 @@ def _columns_of(part: str) -> dict[str, Column]:
             "seats": _seats(field("teams")),
             "map_name": as_text(field("selectedMap")),
         }
+    elif part == PURCHASE:
+        columns = {"buyer_slot": field("playerId.value"), "cost": _price(field("cost"))}
+    elif part == ABILITY_USE:
+        columns = {"user_slot": field("playerId.value"), "ability": as_text(field("ability"))}
+    elif part == GAME_VERDICT:
+        columns = {"game_winner_slot": field("winningTeam.value")}
     else:
         columns = {"winner_slot": field("winningTeam.value"), "cause": as_text(field("cause"))}
     # A payload key that is not the event's name is just an annotation.

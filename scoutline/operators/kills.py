@@ -19,8 +19,8 @@ def team_on(side: str) -> str:
     return f"array_min(filter(roster, seat -> seat.team_mode = '{side}').team_id)"
 
 
-def _side_of(player: str) -> str:
-    """SQL for a player's side; attack if the roster lists them on both, null if on neither."""
+def side_of(player: str) -> str:
+    """SQL for a player's side after ``with_sides``; attack if the roster lists them on both, null if on neither."""
     return f"""CASE WHEN array_contains(attackers, {player}) THEN '{ATTACK}'
                     WHEN array_contains(players, {player}) THEN '{DEFENCE}' END"""
 
@@ -36,8 +36,8 @@ def with_sides(rounds: DataFrame) -> DataFrame:
         transform(duels, duel -> struct(
             duel.causer_id, duel.victim_id, duel.hits, duel.damage, duel.kills,
             duel.first_pos, duel.first_kill_pos, duel.first_kill_time,
-            {_side_of("duel.causer_id")} AS causer_side,
-            {_side_of("duel.victim_id")} AS victim_side))
+            {side_of("duel.causer_id")} AS causer_side,
+            {side_of("duel.victim_id")} AS victim_side))
     """
     return listed.withColumn("fights", F.expr(fights))
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from scoutline.functions.game import role_name, team_role
 from scoutline.operators.draws import pool_key, with_region_filters
-from scoutline.operators.form import FORM, best_first, form_by_scope, league_scope
+from scoutline.operators.form import FORM, best_first, form_by_scope, league_scope, season_percentiles
 from scoutline.operators.ordering import Ordered, top_per_group
 from scoutline.operators.skew import narrowed_to, skew_join
 from scoutline.schemas import MEASURES, SEASON, TEAM_SIZE
+from scoutline.session import run_together
 
 REPLACEMENT_CHOICES = 3
 
@@ -22,11 +23,15 @@ def listed_player() -> Column:
     return F.explode(F.array_distinct(F.array_compact("player_ids"))).alias("player_id")
 
 
-def rows_of_listed_players(requests: DataFrame, rows: DataFrame, filters: list[str]) -> DataFrame:
-    """Per request, the rows of its listed players that pass its ``filters``."""
-    wanted = requests.select("request_id", F.struct(*filters).alias("wanted"), listed_player())
-    passes = " AND ".join(f"(wanted.{name} IS NULL OR wanted.{name} = {name})" for name in filters)
-    return skew_join(wanted, rows, ["player_id"]).where(passes).drop("wanted")
+def _passes(*filters: str) -> str:
+    """SQL for whether a row passes some of the filters in the struct ``wanted``."""
+    return " AND ".join(f"(wanted.{name} IS NULL OR wanted.{name} = {name})" for name in filters)
+
+
+def rows_of_listed_players(requests: DataFrame, rows: DataFrame, filters: list[str], *keys: str) -> DataFrame:
+    """Per request, the rows of its listed players that pass its ``filters`` and equal it in any further ``keys``."""
+    wanted = requests.select("request_id", *keys, F.struct(*filters).alias("wanted"), listed_player())
+    return skew_join(wanted, rows, ["player_id", *keys]).where(_passes(*filters)).drop("wanted")
 
 
 def league_lookups(requests: DataFrame, stats: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -57,6 +62,13 @@ def map_stats_lookup(requests: DataFrame, map_stats: DataFrame, map_name: str |
     )
 
 
+def stats_on_requested_map(requests: DataFrame, map_stats: DataFrame) -> DataFrame:
+    """``map_stats_lookup`` for requests that each have a ``map_name`` of their own. A null one matches nothing."""
+    return rows_of_listed_players(requests, map_stats, SEASON, "map_name").select(
+        "request_id", "map_name", *SEASON, "player_id", team_role().alias("team_role"), "games", *MEASURES
+    )
+
+
 def region_lookup(requests: DataFrame, regions: DataFrame) -> DataFrame:
     """The regions of every list element; an unknown player gets one row with a null region."""
     elements = requests.select("request_id", F.posexplode("player_ids").alias("list_pos", "player_id"))
@@ -159,3 +171,47 @@ def replacement_search(
     return top_per_group(eligible, ["request_id"], ["place"], choices, "choice_rank").select(
         "request_id", "choice_rank", "player_id", "team_role", *FORM
     )
+
+
+def replacement_briefing(
+    requests: DataFrame, stats: DataFrame, regions: DataFrame, choices: int = REPLACEMENT_CHOICES
+) -> DataFrame:
+    """Each ``unavailable_id`` at ``choice_rank`` 0 and their stand-ins, with everyone's latest form side by side.
+
+    The form is that of the player's latest season within the request's league and year; among several leagues, that
+    with the most games. It is null if there is none. ``kills_change`` and ``net_change`` say what the team gains per
+    game by the swap. A request's ``status`` is ``unknown_player``, ``no_candidate`` or ``ok``.
+    """
+    vacancies = requests.where("unavailable_id IS NOT NULL")
+    stand_ins, percentiles = run_together(
+        requests.sparkSession,
+        lambda: replacement_search(vacancies, form_by_scope(stats), regions, choices),
+        lambda: season_percentiles(stats),
+    )
+    absent = vacancies.selectExpr("request_id", "0 AS choice_rank", "unavailable_id AS player_id")
+    filters = vacancies.select("request_id", F.struct(*SEASON).alias("wanted"))
+    players = absent.union(stand_ins.select(absent.columns)).join(filters, "request_id")
+
+    evidence = ", ".join([*SEASON, *FORM, "kills_percentile", "net_percentile"])
+    latest = f"min_by(struct({evidence}), struct(-bigint(year), -games, league_alias))"
+    seasons = skew_join(players, percentiles, ["player_id"], "left")
+    briefed = seasons.repartition("request_id").groupBy(absent.columns).agg(
+        F.expr(f"{latest} FILTER (WHERE {_passes(*SEASON)}) AS form"),
+        F.expr(f"count(games) FILTER (WHERE {_passes('league_alias')}) > 0 AS known"),
+    )
+    request = Window.partitionBy("request_id")
+    status = (
+        F.when(~F.min_by("known", "choice_rank").over(request), "unknown_player")
+        .when(F.max("choice_rank").over(request) == 0, "no_candidate")
+        .otherwise("ok")
+    )
+    compared = briefed.withColumns({"status": status, "missed": F.min_by("form", "choice_rank").over(request)})
+    return compared.selectExpr(
+        "request_id",
+        "choice_rank",
+        "status",
+        "player_id",
+        "form.*",
+        "form.kills_per_game - missed.kills_per_game AS kills_change",
+        "form.net_damage_per_game - missed.net_damage_per_game AS net_change",
+    )

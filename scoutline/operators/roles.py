@@ -40,8 +40,8 @@ def _best_assignment() -> Column:
 def assign_roles(teams: DataFrame) -> DataFrame:
     """Give each of a request's five ranked players a different role, with the reason.
 
-    A player's fit for a role is how many standard deviations they beat their teammates by on the role's
-    measure. ``team_fit`` is the mean fit of the chosen assignment: high where strengths complement each
+    A player's ``fit`` for a role is how many standard deviations they beat their teammates by on the role's
+    ``measure``. ``team_fit`` is the mean fit of the chosen assignment: high where strengths complement each
     other, near 0 where the five are interchangeable or one of them is best at everything.
     """
     team = Window.partitionBy("request_id").orderBy("team_rank")
@@ -60,14 +60,14 @@ def assign_roles(teams: DataFrame) -> DataFrame:
         "request_id", f"best.fit / {TEAM_SIZE} AS team_fit", "best.role_nos", "posexplode(players) AS (seat, player)"
     )
     chosen = dealt.withColumn("role_no", F.expr("role_nos[seat]")).selectExpr(
-        "*", "player.values[role_no] AS value", "player.means[role_no] AS mean", "player.fits[role_no] AS role_fit"
+        "*", "player.values[role_no] AS measure", "player.means[role_no] AS mean", "player.fits[role_no] AS fit"
     )
     reason = F.format_string(
-        "%s: %.1f %s against a team mean of %.1f", _per_role("task"), "value", _per_role("measure"), "mean"
+        "%s: %.1f %s against a team mean of %.1f", _per_role("task"), "measure", _per_role("measure"), "mean"
     )
     composition = F.format_string(
         f"All {TEAM_SIZE} roles are covered, and %d players beat the team mean on the measure of their own role",
-        F.count_if(F.col("role_fit") > 0).over(Window.partitionBy("request_id")),
+        F.count_if(F.col("fit") > 0).over(Window.partitionBy("request_id")),
     )
     return chosen.select(
         "request_id",
@@ -75,7 +75,8 @@ def assign_roles(teams: DataFrame) -> DataFrame:
         "player.player_id",
         "player.games",
         _per_role("name").alias("role"),
-        "role_fit",
+        "measure",
+        "fit",
         reason.alias("reason"),
         "team_fit",
         composition.alias("composition"),

@@ -18,12 +18,12 @@ from scoutline.functions.aggregates import checked_sums, each, sums
 from scoutline.operators.events import is_malformed, is_named, is_noise, parse_events, split_log_files
 from scoutline.operators.rosters import resolved_roster, sets_roster
 from scoutline.operators.skew import skew_join
-from scoutline.schemas import CONFIGURATION, HIT, LOG, MAPPING_KEY, MEASURES, PLAYER_SIDE, ROUND, VERDICT
+from scoutline.schemas import CONFIGURATION, GAME_VERDICT, HIT, LOG, MAPPING_KEY, MEASURES, PLAYER_SIDE, ROUND, VERDICT
 
 GAME_IDS = ["tournament_id", "esports_game_id"]
 FAULTS = ["malformed_log", "unmapped_slot", "missing_causer"]
 
-_PARTS = [CONFIGURATION, HIT, VERDICT]
+_PARTS = [CONFIGURATION, HIT, VERDICT, GAME_VERDICT]
 
 # The seats of a round whose player dealt or took any hit.
 ACTIVE_SEATS = "filter(roster, seat -> array_contains(fighters, seat.player_id))"
@@ -68,7 +68,8 @@ def tally_feed(feed: DataFrame, mappings: DataFrame, kill_times: bool = False) -
     - ``duels``: for each causer and victim their ``hits``, ``damage`` and ``kills``, with the positions of
       the first hit and the first kill. That kill's time is read only if ``kill_times`` is set;
     - ``fighters``: the players who occur in any duel;
-    - ``winning_team_id`` and ``cause`` of the last verdict, and ``first_map``, the first map named;
+    - ``winning_team_id`` and ``cause`` of the last verdict, which for the null round is that on the whole game;
+    - ``first_map``: the first map named;
     - ``raw_events``, ``kept_events`` and one flag for each of ``FAULTS``.
     """
     events = parse_events(feed, _PARTS).withColumn("malformed", is_malformed())
@@ -108,10 +109,13 @@ def _tally(events: DataFrame, mappings: DataFrame, kill_times: bool) -> DataFram
 @cache
 def _statement() -> list[Column]:
     """What an event says, leaving out its position and amounts."""
+    on_round = F.struct("winner_slot", "cause")
+    on_game = F.struct(F.col("game_winner_slot").alias("winner_slot"), "cause")
+    verdict = F.when(is_named(VERDICT) & F.isnotnull("round_num"), on_round).when(is_named(GAME_VERDICT), on_game)
     return [
         F.when(is_named(HIT, VERDICT), F.col("round_num")).otherwise(F.col("config_round")).alias("round_num"),
         F.when(sets_roster(), F.struct("attacker_slot", "seats")).alias("lineup"),
-        F.when(is_named(VERDICT), F.struct("winner_slot", "cause")).alias("verdict"),
+        verdict.alias("verdict"),
         *map(F.col, ["causer_slot", "victim_slot", "map_name"]),
     ]
 

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoutline.operators.mappings import valid_mappings
 from scoutline.operators.master_data import player_regions
+from scoutline.operators.outcomes import player_map_stats
 from scoutline.operators.quality import accepted_rounds, summarise_logs
 from scoutline.operators.rounds import tally_feed
-from scoutline.sources.catalog import region_table, serving_table
+from scoutline.sources.catalog import map_stats_table, region_table, serving_table
 from scoutline.sources.inputs import read_input
 from scoutline.sources.scratch import scratch_path
 from scoutline.sources.table import Table
@@ -54,3 +55,8 @@ class Dataset:
         table = serving_table(self.spark, self.output("game_stats"))
         table.create(self["stored_stats"])
         return table
+
+    def publish_map_stats(self, logs: DataFrame) -> Table:
+        table = map_stats_table(self.spark, self.output("map_stats"))
+        table.create(player_map_stats(logs))
+        return table

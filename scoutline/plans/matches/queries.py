@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scoutline.functions.ids import format_slot_map
+from scoutline.jobs.economy_load import load_economy
 from scoutline.jobs.match_load import load_feed
 from scoutline.operators import feed_checks, hits, mappings, quality, rosters, rounds
 from scoutline.plans.dataset import Dataset
@@ -17,6 +18,12 @@ def match_etl_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_feed(data["game_events"], data["game_mappings"], data.output("game_stats"), data.output("reports"))
 
 
+def economy_ability_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load spending and ability use per accepted log, player and side into a new table, and return it."""
+    data = Dataset(spark, data_dir)
+    return load_economy(data["game_events"], data["game_mappings"], data.output("economy"), data.output("reports"))
+
+
 def valid_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one mapping that counts for each game, with its slot maps as text."""
     slot_maps = {name: format_slot_map(name) for name in ["team_slots", "player_slots"]}

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scoutline.operators import kills, outcomes, requests
+from scoutline.operators import win_factors as factors
 from scoutline.plans.dataset import Dataset
-from scoutline.sources.catalog import map_stats_table
+from scoutline.sources.scratch import materialize
 
 
 def round_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,9 +16,7 @@ def round_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_map_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the stats per season, map, player and side as a partitioned table, and return it."""
     data = Dataset(spark, data_dir)
-    table = map_stats_table(spark, data.output("map_stats"))
-    table.create(outcomes.player_map_stats(data.logs()))
-    return table.read()
+    return data.publish_map_stats(data.logs()).read()
 
 
 def player_map_lookup(spark: SparkSession, data_dir: str, map_name: str | None = None) -> DataFrame:
@@ -26,6 +25,14 @@ def player_map_lookup(spark: SparkSession, data_dir: str, map_name: str | None =
     return requests.map_stats_lookup(asked, player_map_stats(spark, data_dir), map_name)
 
 
+def map_stats_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each request's players do well on their best map: their stats there, served from the stored table."""
+    data = Dataset(spark, data_dir)
+    asked, logs = data["team_requests"], materialize(data.logs(), "logs")
+    best_maps = outcomes.lineup_best_maps(asked, logs).where("map_rank = 1").select("request_id", "map_name")
+    return requests.stats_on_requested_map(asked.join(best_maps, "request_id"), data.publish_map_stats(logs).read())
+
+
 def lineup_best_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maps on which each request's players have done best."""
     data = Dataset(spark, data_dir)
@@ -55,3 +62,8 @@ def kills_deaths_assists(spark: SparkSession, data_dir: str) -> DataFrame:
 def friendly_fire_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each player's damage hit enemies, teammates or themselves."""
     return kills.friendly_fire(Dataset(spark, data_dir).accepted_rounds())
+
+
+def win_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How pistol rounds, opening kills, trades, kills and damage go with winning a game, season by season."""
+    return factors.win_factors(Dataset(spark, data_dir).rounds(kill_times=True))

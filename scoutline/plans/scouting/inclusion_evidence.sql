@@ -1,14 +1,4 @@
--- uses: distinct_stats, requested_players
-WITH form AS (
-    SELECT league_alias, year, player_id, count(DISTINCT esports_game_id) AS games,
-        sum(players_killed) / games AS kills_per_game, sum(damage_dealt - damage_taken) / games AS net_damage_per_game
-    FROM distinct_stats
-    GROUP BY league_alias, year, player_id
-), placed AS (
-    SELECT *, cume_dist() OVER (PARTITION BY league_alias, year ORDER BY kills_per_game) AS kills_percentile,
-        cume_dist() OVER (PARTITION BY league_alias, year ORDER BY net_damage_per_game) AS net_percentile
-    FROM form
-)
-SELECT request_id, placed.*
-FROM requested_players JOIN placed USING (player_id)
+-- uses: season_percentiles, requested_players
+SELECT request_id, season_percentiles.*
+FROM requested_players JOIN season_percentiles USING (player_id)
 WHERE coalesce(wanted_league = league_alias, true) AND coalesce(wanted_year = year, true)

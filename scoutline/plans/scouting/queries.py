@@ -74,6 +74,13 @@ def staffed_teams(spark: SparkSession, data_dir: str, seed: int | None = SEED) -
     )
 
 
+def team_recommendations(spark: SparkSession, data_dir: str, seed: int | None = SEED) -> DataFrame:
+    """For every request its shortlist and its five with roles and reasons, or why no team can be built."""
+    data = Dataset(spark, data_dir)
+    regions = read_regions(data.publish_regions())
+    return team_building.recommend_teams(data["team_requests"], data["stored_stats"], regions, seed=seed)
+
+
 def compose_open_team(spark: SparkSession, data_dir: str, seed: int | None = SEED) -> DataFrame:
     """One team from a shortlist drawn across all leagues and regions."""
     data = Dataset(spark, data_dir)
@@ -107,6 +114,13 @@ def replacement_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.replacement_search(data["team_requests"], form.form_by_scope(data["stored_stats"]), data.regions())
 
 
+def replacement_briefing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest form of each request's unavailable player, beside that of the three best stand-ins."""
+    data = Dataset(spark, data_dir)
+    regions = read_regions(data.publish_regions())
+    return requests.replacement_briefing(data["team_requests"], data["stored_stats"], regions)
+
+
 def inclusion_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed player's season form, as percentiles among all players of that season."""
     data = Dataset(spark, data_dir)

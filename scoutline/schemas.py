@@ -24,11 +24,17 @@ GAME_STATS = (
     "tournament_id bigint, esports_game_id bigint, team_id bigint, team_mode string, player_id bigint, "
     f"{MEASURE_FIELDS}, year int, league_alias string"
 )
+# What the quality gate made of a log.
+LOG_OUTCOME = (
+    f"{LOG_FIELDS}, status string, tournament_id bigint, esports_game_id bigint, "
+    f"summary array<struct<team_id bigint, team_mode string, player_id bigint, {MEASURE_FIELDS}>>"
+)
 PLAYER_REGIONS = "league_region string, player_id bigint"
 
 # An event is a JSON object with an envelope and one payload, whose key names the event.
 ENVELOPE_KEYS = ["metadata", "platformGameId"]
 CONFIGURATION, HIT, VERDICT = "configuration", "damageEvent", "roundDecided"
+PURCHASE, ABILITY_USE, GAME_VERDICT = "itemBought", "abilityUsed", "gameDecided"
 NOISE = ["snapshot", "observerTarget"]
 
 # Spark reads any JSON value as a string and loses its place in a mistyped array. Such fields are
@@ -42,6 +48,9 @@ EVENT_PARTS = {
     ),
     HIT: f"struct<causerId: {_SLOT}, victimId: {_SLOT}, damageDealt: double, killEvent: boolean>",
     VERDICT: f"struct<winningTeam: {_SLOT}, cause: variant>",
+    GAME_VERDICT: f"struct<winningTeam: {_SLOT}>",
+    PURCHASE: f"struct<playerId: {_SLOT}, cost: variant>",
+    ABILITY_USE: f"struct<playerId: {_SLOT}, ability: variant>",
 }
 
 # Elements of the JSON array files under esports-data. Ids stay text: 18 digits do not survive a double.

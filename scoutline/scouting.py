@@ -14,7 +14,7 @@ from scoutline.errors import NotEnoughPlayersError, UnknownLeagueError
 from scoutline.functions.game import team_role
 from scoutline.operators.draws import SHORTLIST_SIZE, seed_or_fresh
 from scoutline.operators.form import FORM, best_first, form_by, form_by_scope, season_percentiles
-from scoutline.operators.requests import REPLACEMENT_CHOICES, replacement_search
+from scoutline.operators.requests import REPLACEMENT_CHOICES, replacement_briefing, replacement_search
 from scoutline.operators.roles import assign_roles
 from scoutline.schemas import INPUT_TABLES, MEASURES, SEASON, TEAM_SIZE
 from scoutline.sources.catalog import map_stats_table, read_regions, region_table, serving_table
@@ -84,11 +84,24 @@ class Scout:
         choices: int = REPLACEMENT_CHOICES,
     ) -> DataFrame:
         """The best stand-ins for a player, other than the teammates, who get their kills on the same side."""
-        asked = [(0, None, league, region, None, None, list(teammates), unavailable_id)]
-        request = small_frame(self.stats.sparkSession, asked, INPUT_TABLES["team_requests"])
+        request = self._vacancy(unavailable_id, teammates, league, region, None)
         form = form_by_scope(self._in_league(league)).where(F.col("scope.league_alias").eqNullSafe(league))
         return replacement_search(request, form, self.regions, choices).drop("request_id")
 
+    def briefing(
+        self,
+        unavailable_id: int,
+        teammates: Sequence[int] = (),
+        league: str | None = None,
+        region: str | None = None,
+        year: int | None = None,
+        choices: int = REPLACEMENT_CHOICES,
+    ) -> DataFrame:
+        """A player and their ``replacements``, with everyone's latest form and what each swap would change."""
+        request = self._vacancy(unavailable_id, teammates, league, region, year)
+        answer = replacement_briefing(request, self._in_league(league), self.regions, choices)
+        return answer.drop("request_id").orderBy("choice_rank")
+
     def players_region(self, player_ids: Sequence[int]) -> DataFrame:
         """One row per listed id and region; the region is null for an unknown player."""
         ids = list(player_ids)
@@ -135,6 +148,12 @@ class Scout:
         team = self._best_five(self._drawn_ids(league, region, size, seed), league)
         return assign_roles(team.withColumn("request_id", F.lit(0))).drop("request_id")
 
+    def _vacancy(
+        self, unavailable_id: int, teammates: Sequence[int], league: str | None, region: str | None, year: int | None
+    ) -> DataFrame:
+        asked = [(0, None, league, region, None, year, list(teammates), unavailable_id)]
+        return small_frame(self.stats.sparkSession, asked, INPUT_TABLES["team_requests"])
+
     def _drawn_ids(self, league: str | None, region: str | None, size: int, seed: int | None) -> list[int]:
         return [row.player_id for row in self.shortlist(league, region, size, seed).collect()]
 

@@ -9,7 +9,7 @@ from scoutline.operators.mappings import valid_mappings
 from scoutline.operators.quality import accepted_stats, summarise_logs
 from scoutline.operators.rounds import tally_log_files
 from scoutline.operators.skew import narrowed_to
-from scoutline.schemas import LOG, LOG_FIELDS, MAPPING_KEY, MEASURE_FIELDS
+from scoutline.schemas import LOG, LOG_FIELDS, LOG_OUTCOME, MAPPING_KEY
 from scoutline.session import run_together
 from scoutline.sources.catalog import stats_table
 from scoutline.sources.raw_zone import RawZone
@@ -37,10 +37,8 @@ class LogIngest(StreamJob):
     ):
         super().__init__(spark, folder)
         self._files_per_batch = files_per_batch
-        summary = f"array<struct<team_id bigint, team_mode string, player_id bigint, {MEASURE_FIELDS}>>"
-        outcome = f"status string, tournament_id bigint, esports_game_id bigint, summary {summary}"
         self.waiting = Table(spark, f"{folder}/waiting", f"{LOG_FIELDS}, path string, status string")
-        self.ledger = Table(spark, f"{folder}/ledger", f"{LOG_FIELDS}, {outcome}, load int", ["load"], rebalance=False)
+        self.ledger = Table(spark, f"{folder}/ledger", f"{LOG_OUTCOME}, load int", ["load"], rebalance=False)
         self.stats = stats_table(spark, f"{folder}/game_stats", table_format)
 
     def run(self, raw_root: str, leagues: Sequence[str] | None = None, years: Sequence[int] | None = None) -> None:

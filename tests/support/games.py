@@ -33,6 +33,18 @@ def verdict(round_num, winner, cause="ELIMINATION"):
     return event("roundDecided", {"winningTeam": slot(winner), "cause": cause}, round_num)
 
 
+def game_verdict(winner):
+    return event("gameDecided", {"winningTeam": slot(winner)})
+
+
+def purchase(number, round_num, player, cost):
+    return event("itemBought", {"playerId": slot(player), "cost": cost}, round_num, sequenceNumber=number)
+
+
+def ability_use(number, round_num, player, ability):
+    return event("abilityUsed", {"playerId": slot(player), "ability": ability}, round_num, sequenceNumber=number)
+
+
 def two_round_game(first_round=1):
     """Each player hits their opposite number once per round, for 10 * slot + 0.5 and then + 1.5.
 

@@ -99,6 +99,18 @@ def _log(rng, game):
     return [json.dumps(each, indent=1) if isinstance(each, dict) and rng.random() < 0.1 else each for each in events]
 
 
+def _side_events(game):
+    """Purchases, ability uses and verdicts on the game. However odd, they leave the log's status as it is."""
+    rng, events = random.Random(game), []
+    costs = [0, 250, -5, "250", "007", "-5", " 5", "5\n", "٧", 2**31 - 1, 2**31, str(2**31), *WRONG_VALUES]
+    for make, values in [(games.purchase, costs), (games.ability_use, ["Q", "q", "ｚ", "𝔸", "", None, 7, ["Q"]])] * 20:
+        round_num = rng.choice([0, 1, 2, 13, 20_000] * 8 + WRONG_VALUES)
+        player = rng.choice([2, 3, 4, 10, 11] * 8 + WRONG_VALUES)
+        events.append(make(rng.randrange(60), round_num, player, rng.choice(values)))
+    winners = rng.choices([17, 18] * 4 + [5, "17", None, [17]], k=rng.choice([0, 1, 1, 1, 2]))
+    return events + list(map(games.game_verdict, winners))
+
+
 def _mapping(rng, game, league):
     teams = {str(slot): _id_text(rng, TEAM + n) for slot, n in zip((17, 18), rng.sample(range(TEAMS), 2))}
     players = {str(slot): _id_text(rng, PLAYER + n) for slot, n in enumerate(rng.sample(range(PLAYERS), 10), 1)}
@@ -192,7 +204,7 @@ def write_odd_dataset(folder: Path, seed: int = 1) -> None:
         for _ in range(rng.choice([0, *[1] * 9, 2, 3])):
             mappings.append(_mapping(rng, game, rng.choice([league] * 15 + LEAGUES)))
         for year in rng.sample(YEARS, rng.choice([0, *[1] * 9, 2])):
-            rows = games.feed_rows(_log(rng, game), game, year, league)
+            rows = games.feed_rows(_log(rng, game) + _side_events(game), game, year, league)
             if game % 4:
                 feed += [{**row, "event_pos": 1000 * row["event_pos"] - 5000} for row in rows]
             if game % 4 == 0 or game % 9 == 0:

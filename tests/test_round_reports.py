@@ -1,10 +1,18 @@
 """The reports on rounds, kills and maps, on logs that are small enough to work out by hand."""
 
+from statistics import correlation
+
 import pytest
 
 from scoutline.jobs.round_reports import write_round_reports
 from scoutline.plans.matches.queries import log_mapping_coverage
-from scoutline.plans.rounds.queries import lineup_best_maps, player_map_lookup, player_map_stats
+from scoutline.plans.rounds.queries import (
+    lineup_best_maps,
+    map_stats_lookup,
+    player_map_lookup,
+    player_map_stats,
+    win_factors,
+)
 from tests.support.compare import assert_rows
 from tests.support.folders import frame, write_inputs
 from tests.support.games import (
@@ -12,6 +20,7 @@ from tests.support.games import (
     PLAYER,
     configuration,
     feed_rows,
+    game_verdict,
     hit,
     mapping,
     request,
@@ -124,6 +133,46 @@ def test_requests_can_be_narrowed_to_one_map(spark, map_dir):
     assert_rows(player_map_lookup(spark, map_dir, "Dunes"), expected)
 
 
+def test_each_request_gets_the_stats_on_its_own_best_map(spark, map_dir):
+    first = [(1, "attacking", 20, 120, 2), (1, "defending", 24, 124, 0)]
+    first += [(6, "attacking", 124, 24, 2), (6, "defending", 120, 20, 0)]
+    second = [("attacking", 20, 70, 1), ("defending", 22, 72, 0)]
+    expected = [(1, "Dunes", "north", 2024, PLAYER + n, f"{side} team", 2, *totals) for n, side, *totals in first]
+    expected += [(2, "dunes", "north", 2023, PLAYER + 2, f"{side} team", 1, *totals) for side, *totals in second]
+    assert_rows(map_stats_lookup(spark, map_dir), expected)
+
+
+def test_winners_are_compared_with_losers_in_the_games_that_have_one(spark, tmp_path):
+    third_team = configuration(3, 17, {17: [1], 19: [6]})
+    logs = [
+        [*EVENTS, game_verdict(18), game_verdict(17), verdict(None, 18)],
+        [game_verdict(18), *two_round_game(), verdict(1, 17), verdict(13, 18)],
+        two_round_game(),
+        [*two_round_game(), game_verdict(17), game_verdict("17")],
+        [*two_round_game(), game_verdict(19)],
+        [*two_round_game(), third_team, game_verdict(17)],
+        [*two_round_game(), hit(1, None, 6), game_verdict(17)],
+    ]
+    feed = [row for game, events in enumerate(logs) for row in feed_rows(events, game)]
+    feed += feed_rows([*two_round_game(), game_verdict(17)], year=2023)
+    records = [mapping(game, team_mapping={"17": "1", "18": "2", "19": "3"}) for game in range(len(logs))]
+    # The totals of the two winners, then of the two losers.
+    totals = {
+        "pistol_rounds": (1, 0, 1, 1),
+        "opening_kills": (2, 1, 1, 1),
+        "trades": (1, 0, 1, 0),
+        "kills": (15, 5, 8, 5),
+        "damage": (390, 810, 843, 310),
+    }
+    expected = [("north", 2023, factor, 1, 0, 0, 0.0, None) for factor in totals if factor != "damage"]
+    expected.append(("north", 2023, "damage", 1, 0, 1, -500.0, -1.0))
+    for factor, values in totals.items():
+        leads = [values[0] - values[2], values[1] - values[3]]
+        ahead = sum(lead > 0 for lead in leads), sum(lead < 0 for lead in leads)
+        expected.append(("north", 2024, factor, 2, *ahead, sum(leads) / 2, round(correlation(values, [1, 1, 0, 0]), 9)))
+    assert_rows(win_factors(spark, write_inputs(tmp_path, game_events=feed, game_mappings=records)), expected)
+
+
 def test_every_log_and_every_mapping_is_accounted_for(spark, tmp_path):
     feed = [row for game in (1, 2, 3) for row in feed_rows(["cut", "off"], game)]
     files = [row for game, year in [(1, 2024), (1, 2023), (4, 2024)] for row in feed_rows(["[]"], game, year)]

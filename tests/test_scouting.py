@@ -2,7 +2,13 @@ import pytest
 
 from scoutline.errors import NotEnoughPlayersError, UnknownLeagueError
 from scoutline.jobs.team_building import pick_regional_teams, pick_teams, thin_regions_table, unserved_requests_table
-from scoutline.plans.scouting.queries import assign_team_roles, compose_open_team, scouted_player_stats, staffed_teams
+from scoutline.plans.scouting.queries import (
+    assign_team_roles,
+    compose_open_team,
+    scouted_player_stats,
+    staffed_teams,
+    team_recommendations,
+)
 from scoutline.schemas import PLAYER_REGIONS
 from scoutline.scouting import Scout
 from tests.support.compare import assert_rows, rows_of
@@ -44,6 +50,20 @@ def test_stand_ins_get_their_kills_on_the_same_side(scout):
     assert_rows(scout.replacements(4, region="WEST").select("choice_rank", "player_id"), [(1, 1)])
 
 
+def test_a_briefing_sets_the_stand_ins_beside_the_missing_player(scout):
+    form = [(4, 5.0, 10.0, 1.0, 1.0), (3, 5.0, 0.0, 1.0, 0.8), (6, 4.0, 0.0, 0.4, 0.8), (1, 3.0, 0.0, 0.2, 0.8)]
+    expected = [
+        (rank, "ok", player, "north", 2024, 1, kills, net, *percentiles, kills - 5, net - 10)
+        for rank, (player, kills, net, *percentiles) in enumerate(form)
+    ]
+    assert_rows(scout.briefing(4, [2], "north"), expected)
+
+
+def test_a_briefing_says_why_it_has_no_stand_in(scout):
+    assert_rows(scout.briefing(7, league="north"), [(0, "unknown_player", 7, *[None] * 9)])
+    assert_rows(scout.briefing(5, year=2024), [(0, "no_candidate", 5, *[None] * 9)])
+
+
 def test_the_case_for_a_player_is_their_place_in_the_season(scout):
     assert_rows(scout.evidence([6], "north"), [("north", 2024, 6, 1, 4.0, 0.0, 2 / 5, 4 / 5)])
 
@@ -118,6 +138,19 @@ def test_a_drawn_team_comes_with_roles_and_reasons(spark, scout, tmp_path):
         assert rows[1].reason == "holds sites: 20.0 defence kills per game against a team mean of 8.8"
 
 
+def test_every_request_gets_a_team_or_the_reason_why_not(spark, tmp_path):
+    stats = [*specialists_and_five_weak_players(), stats_row(player=1, league="south")]
+    requests = [request(n, league_alias=league) for n, league in enumerate(["north", "south", "west"], 1)]
+    requests.append(request(4, league_region="MOON"))
+    answers = rows_of(team_recommendations(spark, write_inputs(tmp_path, stored_stats=stats, team_requests=requests)))
+    team = [(0, "duelist", 20), (1, "sentinel", 20), (4, "flex", 2000), (3, "controller", 600), (2, "initiator", 500)]
+    served = [(1, rank, "ok", 10, "0,1,2,3,4,5,6,7,8,9", *player) for rank, player in enumerate(team, 1)]
+    refused = [(2, 0, "too_few", 1), (3, 0, "unknown_league", 0), (4, 0, "too_few", 0)]
+    assert [row[:8] for row in answers[:5]] == served
+    assert answers[0][9] == pytest.approx(sum(row[8] for row in answers[:5]) / 5)
+    assert answers[5:] == [(*row, *[None] * 7) for row in refused]
+
+
 def test_roles_go_to_the_players_whose_stats_suit_them(spark, tmp_path):
     stats = specialists_and_five_weak_players()
     requests = [request(n, player_ids=list(ids)) for n, ids in enumerate([range(5), range(5, 10), [1]], 1)]
