@@ -1,8 +1,9 @@
 """An interpolated modified Kneser-Ney model (Chen and Goodman, 1998), estimated by aggregations and joins.
 
-The model is stored so that the log probability of a text is a plain sum of one ``weight`` for each n-gram that
-occurs in it, of any order. An n-gram's weight is what its own count adds to the backed-off probability of its last
-token, plus what backing off from it costs the next token. Unknown n-grams weigh nothing.
+The model is stored so that the log probability of a text is a plain sum of the weights of the n-grams that occur
+in it, of any order. An n-gram has up to two: what its own count adds to the backed-off probability of its last token,
+and what backing off from it costs the next token. Unknown n-grams weigh nothing, so a word that was never seen gets
+only the mass that is left after backing off from every order.
 """
 
 import math
@@ -18,12 +19,15 @@ from pyspark.sql import functions as F
 
 from scoutline.llm.corpus import whole_text
 from scoutline.llm.joins import briefly_stored, stored
-from scoutline.llm.ngrams import START, Vocabulary
-from scoutline.llm.tasks import CHUNK_ROWS, batch_chunks
-from scoutline.llm.words import tally
+from scoutline.llm.ngrams import KEY_BITS, START, gram_key, ngrams, suffix_keys
+from scoutline.llm.tasks import CHUNK_BYTES, batch_chunks
 
 # The customary discounts for an order whose counts of counts give no valid ones.
 FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
+# A large model is estimated slice by slice, so that only one slice's shuffle files are on disk at a time.
+# Beyond the most slices, each of them grows.
+GRAMS_PER_SLICE = 4_000_000
+MOST_SLICES = 8
 
 
 def discounts(counts_of_counts: dict[int, int]) -> list[float]:
@@ -40,69 +44,94 @@ def _discount(counts: DataFrame) -> Column:
     return F.when(F.col("n") == 1, once).when(F.col("n") == 2, twice).otherwise(more)
 
 
-def _weights(occurrences: DataFrame, order: int, base: int, scratch: ExitStack) -> DataFrame:
-    """The weights of all orders from the counts of the highest. They are computed from tables in ``scratch``."""
+def _kept(rows: DataFrame, scratch: ExitStack) -> DataFrame:
+    return scratch.enter_context(briefly_stored(rows.sortWithinPartitions(rows.columns[:-1]), "grams"))
 
-    def kept(rows: DataFrame) -> DataFrame:
-        return scratch.enter_context(briefly_stored(rows.sortWithinPartitions(rows.columns[0]), "grams"))
+
+def _counts(texts: DataFrame, order: int, scratch: ExitStack) -> list[DataFrame]:
+    """For each order from the first, a table in ``scratch`` with the tokens of every n-gram and its count ``n``."""
+    places = [f"token_{place}" for place in range(order)]
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batch_chunks(batches, CHUNK_BYTES):
+            yield pa.record_batch(ngrams(chunk["text"], order)[0], places)
 
     # A lower order counts after how many different tokens an n-gram was seen.
-    suffix, counts = F.expr(f"gram DIV {base}"), [kept(occurrences)]
-    for _ in range(order - 1):
-        counts.insert(0, kept(counts[0].groupBy(suffix.alias("gram")).agg(F.count("*").alias("n"))))
-
-    lower = occurrences.sparkSession.range(1).select(F.col("id").alias("suffix"), F.lit(1 / (base - 1)).alias("lower"))
-    gains, backoffs = [], []
-    for context_length, grams in enumerate(counts):
-        discount, context = _discount(grams), F.col("gram") % base**context_length
-        sums = F.sum("n").alias("total"), F.sum(discount).alias("spare")
-        contexts = kept(grams.groupBy(context.alias("context")).agg(*sums))
-        joined = grams.join(lower, suffix == F.col("suffix")).join(contexts, context == F.col("context"))
-        own, backed_off = F.col("n") - discount, F.col("spare") * F.col("lower")
-        probability = ((own + backed_off) / F.col("total")).cast("float").alias("lower")
-        estimates = joined.select("gram", F.log1p(own / backed_off).cast("float").alias("weight"), probability)
-        if context_length < order - 1:
-            estimates = kept(estimates)
-        lower = estimates.selectExpr("gram AS suffix", "lower")
-        gains.append(estimates.drop("lower"))
-        backoffs.append(contexts.selectExpr("context AS gram", "float(ln(spare / total)) AS weight"))
-
-    below_top = reduce(DataFrame.union, gains[:-1] + backoffs)
-    return below_top.groupBy("gram").agg(F.sum("weight").cast("float").alias("weight")).union(gains[-1])
+    grams, counts = texts.mapInArrow(split, ", ".join(f"{place} bigint" for place in places)), []
+    for first in range(order):
+        grams = _kept(grams.groupBy(places[first:]).agg(F.count("*").alias("n")), scratch)
+        counts.insert(0, grams)
+    return counts
+
+
+def _estimate(grams: DataFrame, discount: Column, lower: DataFrame, scratch: ExitStack) -> tuple[DataFrame, DataFrame]:
+    """The weights and probabilities of some n-grams from those of the order below, and their contexts' weights."""
+    places = grams.columns[:-1]
+    keys = {"gram": gram_key(places), "context": gram_key(places[:-1]), "suffix": gram_key(places[1:])}
+    sums = F.sum("n").alias("total"), F.sum(discount).alias("spare")
+    grams = grams.withColumns(keys)
+    contexts = _kept(grams.groupBy("context").agg(*sums), scratch)
+    joined = grams.join(lower.selectExpr("gram AS suffix", "probability"), "suffix").join(contexts, "context")
+    own, backed_off = F.col("n") - discount, F.col("spare") * F.col("probability")
+    probability = ((own + backed_off) / F.col("total")).cast("float").alias("probability")
+    estimates = joined.select("gram", F.log1p(own / backed_off).cast("float").alias("weight"), probability)
+    return estimates, contexts.selectExpr("context AS gram", "float(ln(spare / total)) AS weight")
+
+
+def _stored_weights(parts: list[DataFrame]) -> DataFrame:
+    weights = reduce(DataFrame.union, (part.select("gram", "weight") for part in parts))
+    return stored(weights.sortWithinPartitions("gram"), "weights")
+
+
+def _weights(counts: list[DataFrame], vocabulary_size: int, scratch: ExitStack) -> Iterator[DataFrame]:
+    """The weights of all orders from their counts, in stored parts that outlive ``scratch``.
+
+    Above the first order, n-grams are sliced by their last token but one, which their context and suffix share.
+    """
+    taken = [_discount(grams) for grams in counts]
+    uniform = F.lit(1 / vocabulary_size).alias("probability")
+    nothing = counts[0].sparkSession.range(1).select(F.col("id").alias("gram"), uniform)
+    words, backoffs = _estimate(counts[0], taken[0], nothing, scratch)
+    words = _kept(words, scratch)
+    yield _stored_weights([words, backoffs])
+
+    slices = min(math.ceil(counts[-1].count() / GRAMS_PER_SLICE), MOST_SLICES)
+    for number in range(slices):
+        in_slice = F.pmod(counts[-1].columns[-3], F.lit(slices)) == number
+        with ExitStack() as slice_scratch:
+            estimates, parts = words, []
+            for grams, discount in zip(counts[1:], taken[1:]):
+                estimates, backoffs = _estimate(grams.where(in_slice), discount, estimates, slice_scratch)
+                if grams is not counts[-1]:
+                    estimates = _kept(estimates, slice_scratch)
+                parts += [estimates, backoffs]
+            yield _stored_weights(parts)
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """``weights`` has ``gram`` and ``weight`` for the orders from 2 on; it grows with the text and stays a table.
+    """``weights`` has ``gram`` and ``weight`` for all orders; it grows with the text and stays a table.
 
-    ``token_weights`` is the first order, by token. ``start_weight`` is added once to every text.
+    ``token_weight`` is added for every token, known or not, and ``start_weight`` once to every text.
     """
 
-    vocabulary: Vocabulary
     order: int
     weights: DataFrame
-    token_weights: np.ndarray
+    token_weight: float
     start_weight: float
 
     @classmethod
-    def train(cls, trusted: DataFrame, order: int = 3, vocabulary_size: int = 5000) -> "KneserNeyModel":
+    def train(cls, trusted: DataFrame, order: int = 3) -> "KneserNeyModel":
         """Count every n-gram of every ``text``; none is pruned. Without any text all tokens are equally likely."""
-        texts = trusted.select(whole_text("text").alias("text"))
-        vocabulary = Vocabulary.most_frequent(texts, vocabulary_size)
-        base = vocabulary.size
-        if order < 2 or base**order * CHUNK_ROWS >= 2**63:
-            raise ValueError(f"The order must be 2 or more, and {order} tokens out of {base} must fit in 51 bits")
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in batch_chunks(batches):
-                yield pa.record_batch(list(tally(vocabulary.ngrams(chunk["text"], order)[0])), ["gram", "n"])
-
-        occurrences = texts.mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+        if not 2 <= order < KEY_BITS:
+            raise ValueError(f"The order must be from 2 to {KEY_BITS - 1}, not {order}")
         with ExitStack() as scratch:
-            weights = stored(_weights(occurrences, order, base, scratch).sortWithinPartitions("gram"), "weights")
-
-        long_starts = [sum(START * base**place for place in range(length)) for length in range(2, order)]
-        few = dict(weights.where((F.col("gram") < base) | F.col("gram").isin(long_starts)).collect())
-        token_weights = few.get(0, 0.0) - math.log(base - 1) + np.array([few.get(token, 0.0) for token in range(base)])
-        start_weight = sum(few.get(gram, 0.0) for gram in [START, *long_starts])
-        return cls(vocabulary, order, weights.where(F.col("gram") >= base), token_weights, start_weight)
+            counts = _counts(trusted.select(whole_text("text").alias("text")), order, scratch)
+            # One more token stands for any word that was not seen.
+            vocabulary_size = counts[0].count() + 1
+            weights = reduce(DataFrame.union, _weights(counts, vocabulary_size, scratch))
+
+        starts = suffix_keys([np.array([START])] * (order - 1)).ravel().tolist()
+        few = dict(weights.where(F.col("gram").isin(0, *starts)).groupBy("gram").sum("weight").collect())
+        token_weight = few.get(0, 0.0) - math.log(vocabulary_size)
+        return cls(order, weights, token_weight, sum(few.get(gram, 0.0) for gram in starts))

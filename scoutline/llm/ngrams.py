@@ -1,95 +1,74 @@
 """The tokens of a word n-gram model, and n-grams as single integers.
 
-An n-gram is a number with one digit per token, in base ``Vocabulary.size``, whose last token is the leading digit.
-No token is 0, so n-grams of different orders never collide, and dividing by the base drops the first token.
+Every word, case and punctuation included, is a token of its own: its 64-bit hash. So no list of words is needed.
+An n-gram's key is the XOR of its tokens, each rotated by its distance from the last. The empty n-gram's key is 0.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scoutline.llm.tasks import batch_chunks, offsets_of, ranges
+from scoutline.llm.tasks import offsets_of, ranges
 from scoutline.llm.words import Words
 
-START, END, STUTTER = 1, 2, 3
-_SHAPES = (4, 4, 5, 6)
-_FIRST_SHAPE = 4
-_FIRST_WORD = _FIRST_SHAPE + int(np.prod(_SHAPES))
+KEY_BITS = 64
 
 
-def _first_true(*tests: pa.Array) -> np.ndarray:
-    return np.select([test.to_numpy(zero_copy_only=False) for test in tests], range(len(tests)), len(tests))
+def _hashes(words: pa.Array) -> np.ndarray:
+    spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings)).view(np.int64)
 
 
-def _shapes(words: pa.Array) -> np.ndarray:
-    """A class for each word, by its case, its kind of characters, its closing punctuation and its length."""
-    cores = pc.ascii_rtrim(words, ".,;:!?")
-    closing = pc.subtract(pc.binary_length(words), pc.binary_length(cores))
-    traits = (
-        _first_true(pc.utf8_is_lower(cores), pc.utf8_is_title(cores), pc.utf8_is_upper(cores)),
-        _first_true(pc.utf8_is_alpha(cores), pc.utf8_is_digit(cores), pc.utf8_is_alnum(cores)),
-        _first_true(pc.equal(closing, 0), pc.greater(closing, 1), pc.ends_with(words, "."), pc.ends_with(words, ",")),
-        np.minimum(pc.utf8_length(cores).to_numpy() // 3, _SHAPES[-1] - 1),
-    )
-    return _FIRST_SHAPE + np.ravel_multi_index(traits, _SHAPES)
+# No word holds a space, so no text can spell these.
+START, END, STUTTER = _hashes(pa.array([" start", " end", " stutter"])).tolist()
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in batch_chunks(batches):
-        words = Words.of(chunk["text"])
-        yield pa.record_batch({"word": words.distinct, "n": np.bincount(words.codes, minlength=len(words.distinct))})
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """The frequent words, case and punctuation included. Any other word is the token of its shape.
+def word_tokens(texts: pa.Array, marks_stutter: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """One token per word of some texts, end to end, and the offsets of the texts.
 
     A plain model finds "the the the the" very likely. So texts are scored with ``marks_stutter``: from its third
     time in a row a word is ``STUTTER``, which no model has seen.
     """
+    words = Words.of(texts)
+    tokens = _hashes(words.distinct)[words.codes]
+    if marks_stutter:
+        repeats = np.zeros(len(tokens) + 1, bool)
+        repeats[1:-1] = words.codes[1:] == words.codes[:-1]
+        repeats[words.offsets] = False
+        tokens[np.flatnonzero(repeats[1:] & repeats[:-1]) + 1] = STUTTER
+    return tokens, words.offsets
+
 
-    words: list[str]
-    marks_stutter: bool = False
-
-    @classmethod
-    def most_frequent(cls, texts: DataFrame, limit: int) -> "Vocabulary":
-        counts = texts.mapInArrow(_count_words, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-        return cls([row.word for row in counts.where("n > 1").orderBy(F.desc("n"), "word").limit(limit).collect()])
-
-    @property
-    def size(self) -> int:
-        return _FIRST_WORD + len(self.words)
-
-    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """One token per word of some texts, end to end, and the offsets of the texts."""
-        words = Words.of(texts)
-        numbers = pc.index_in(words.distinct, pa.array(self.words, pa.string())).fill_null(-1).to_numpy()
-        tokens = np.where(numbers >= 0, _FIRST_WORD + numbers, _shapes(words.distinct))[words.codes]
-        if self.marks_stutter:
-            repeats = np.zeros(len(tokens) + 1, bool)
-            repeats[1:-1] = words.codes[1:] == words.codes[:-1]
-            repeats[words.offsets] = False
-            tokens[np.flatnonzero(repeats[1:] & repeats[:-1]) + 1] = STUTTER
-        return tokens, words.offsets
-
-    def ngrams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The n-gram that ends in each word and in each text's ``END``, and the offsets of the texts.
-
-        Places before the start of a text hold ``START``.
-        """
-        tokens, offsets = self.tokens(texts)
-        counts = np.diff(offsets) + 1
-        starts = offsets_of(counts + order - 1)
-        padded = np.full(starts[-1], START, np.int64)
-        padded[ranges(starts[:-1] + order - 1, counts - 1)] = tokens
-        padded[starts[1:] - 1] = END
-        grams = np.zeros(len(padded) - order + 1, np.int64)
-        for place in reversed(range(order)):
-            grams *= self.size
-            grams += padded[place : place + len(grams)]
-        return grams[ranges(starts[:-1], counts)], offsets_of(counts)
+def ngrams(texts: pa.Array, order: int, marks_stutter: bool = False) -> tuple[list[np.ndarray], np.ndarray]:
+    """The n-gram that ends in each word and in each text's ``END``, and the offsets of the texts.
+
+    The n-grams come as one array of tokens for each of their places. Places before the start of a text hold ``START``.
+    """
+    tokens, offsets = word_tokens(texts, marks_stutter)
+    counts = np.diff(offsets) + 1
+    starts = offsets_of(counts + order - 1)
+    padded = np.full(starts[-1], START, np.int64)
+    padded[ranges(starts[:-1] + order - 1, counts - 1)] = tokens
+    padded[starts[1:] - 1] = END
+    firsts = ranges(starts[:-1], counts)
+    return [padded[place:][firsts] for place in range(order)], offsets_of(counts)
+
+
+def suffix_keys(places: Sequence[np.ndarray]) -> np.ndarray:
+    """Row ``i`` has the keys of the last ``i + 1`` tokens of some n-grams."""
+    keys = np.stack(places[::-1]).view(np.uint64)
+    for distance in range(1, len(keys)):
+        keys[distance] = keys[distance - 1] ^ (keys[distance] << distance | keys[distance] >> (KEY_BITS - distance))
+    return keys.view(np.int64)
+
+
+def gram_key(places: Sequence[str]) -> Column:
+    """The key of the n-gram whose tokens are in some columns."""
+    key = F.lit(0).cast("bigint")
+    for distance, token in enumerate(reversed(places)):
+        key = key.bitwiseXOR(F.shiftleft(token, distance).bitwiseOR(F.shiftrightunsigned(token, KEY_BITS - distance)))
+    return key

@@ -1,33 +1,38 @@
 """Join the n-grams of a corpus with a model that no single machine need hold (Brants et al., 2007).
 
-The model is sharded by the last two tokens of its n-grams, so one shard has all that a position needs above the
-first order. Each chunk of texts sends one sorted and compressed packet of n-grams to each shard, which answers with
-a sum per text. That takes under three bytes a word, several times less than a join of plain rows. A shard that is
-asked much is replicated into lanes, so frequent words and passages never pile up in one task.
+The n-grams of all orders, single words included, are sharded by ranges of their keys. Each chunk of texts sends one
+sorted and compressed packet of n-grams to each shard, which answers with a sum per text. A packet holds each key once,
+however often it occurs. A shard that is asked much is replicated into lanes, so frequent words and passages never
+pile up in one task.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoutline.llm.corpus import text_digest, whole_text
 from scoutline.llm.joins import stored
 from scoutline.llm.kneser_ney import KneserNeyModel
-from scoutline.llm.ngrams import Vocabulary
+from scoutline.llm.ngrams import ngrams, suffix_keys
 from scoutline.llm.tasks import CHUNK_ROWS, batch_chunks, list_array, offsets_of, struct_array
-from scoutline.llm.words import rows_of, scrambled
+from scoutline.llm.words import rows_of, scrambled, tally
 
 GRAMS_PER_SHARD = 250_000
 WORDS_PER_LANE = 4_000_000
+# Many lanes are served in several passes over the texts, so that only one pass's packets are on disk at a time.
+# Beyond the most passes, each of them grows.
+LANES_PER_PASS = 32
+MOST_PASSES = 4
 
-_TEXT = "digest binary, n_words bigint, log_probability double"
+_TEXT = "digest binary, n_words bigint"
 _TEXTS = f"texts array<struct<{_TEXT}>>"
 _LANE = ["shard", "lane"]
 
@@ -49,48 +54,62 @@ def _unpack(packed: bytes) -> np.ndarray:
 class _Router:
     """What a task needs to know of the model to ask its shards."""
 
-    vocabulary: Vocabulary
     order: int
-    token_weights: np.ndarray
-    start_weight: float
     shards: int
 
+    def _keys(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of the n-grams of some texts, one order after the other, and the texts' offsets within an order."""
+        places, offsets = ngrams(texts, self.order, marks_stutter=True)
+        return suffix_keys(places).ravel(), offsets
+
     def _shard_of(self, grams: np.ndarray) -> np.ndarray:
-        base = self.vocabulary.size
-        for _ in range(self.order - 2):
-            grams = np.where(grams >= base**2, grams // base, grams)
-        return (scrambled(grams) % np.uint64(self.shards)).astype(np.min_scalar_type(self.shards))
-
-    def _by_shard(self, grams: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The shards that have any of some n-grams, and the places of those that each has."""
-        owners = self._shard_of(grams)
-        sizes = np.bincount(owners)
-        shards = np.flatnonzero(sizes)
-        return shards, np.split(np.argsort(owners, kind="stable"), offsets_of(sizes[shards])[1:-1])
+        return (((grams >> 32) + 2**31) * self.shards) >> 32
+
+    def shard_column(self) -> Column:
+        """``_shard_of`` for the column ``gram``."""
+        return F.shiftright((F.shiftright("gram", 32) + 2**31) * self.shards, 32)
+
+    def _by_shard(self, ascending: np.ndarray) -> tuple[np.ndarray, list[slice]]:
+        """The shards that have any of some sorted n-grams, and the run of those that each has."""
+        bounds = np.searchsorted(self._shard_of(ascending), np.arange(self.shards + 1))
+        shards = np.flatnonzero(np.diff(bounds))
+        return shards, [slice(bounds[shard], bounds[shard + 1]) for shard in shards]
 
     def loads(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loads = np.zeros(self.shards, np.int64)
         for chunk in batch_chunks(batches):
-            grams, _ = self.vocabulary.ngrams(chunk["text"], self.order)
+            grams, _ = self._keys(chunk["text"])
             loads += np.bincount(self._shard_of(grams), minlength=self.shards)
         yield pa.record_batch({"shard": np.arange(self.shards), "load": loads})
 
     def questions(self, batches: Iterator[pa.RecordBatch], lanes: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Each chunk's packets. One of them also carries what is known of its texts so far."""
+        """Each chunk's packets. One of them also carries the digests and lengths of its texts.
+
+        ``uses`` has a number for each occurrence, made of the n-gram's place in ``grams`` and the text's row.
+        Shards without lanes are left to another pass.
+        """
         for chunk_id, chunk in enumerate(batch_chunks(batches), TaskContext.get().partitionId() << 32):
-            grams, offsets = self.vocabulary.ngrams(chunk["text"], self.order)
-            rows, last_tokens = rows_of(offsets), grams // self.vocabulary.size ** (self.order - 1)
-            so_far = self.start_weight + np.bincount(rows, self.token_weights[last_tokens])
-            texts = struct_array(digest=chunk["digest"], n_words=np.diff(offsets) - 1, log_probability=so_far)
-            asked = np.sort(grams * CHUNK_ROWS + rows)
-            shards, places = self._by_shard(asked // CHUNK_ROWS)
+            grams, offsets = self._keys(chunk["text"])
+            asked = lanes[self._shard_of(grams)] > 0
+            if not asked.any():
+                continue
+            texts = struct_array(digest=chunk["digest"], n_words=np.diff(offsets) - 1)
+            rows = np.tile(rows_of(offsets).astype(np.min_scalar_type(CHUNK_ROWS)), self.order)[asked]
+            grams = grams[asked]
+            rows = rows[np.argsort(grams)]
+            grams, counts = tally(grams)
+            firsts = offsets_of(counts)
+            shards, places = self._by_shard(grams)
+            uses = (rows_of(firsts[own.start : own.stop + 1]) * CHUNK_ROWS for own in places)
+            uses = (numbers + rows[firsts[own.start] : firsts[own.stop]] for numbers, own in zip(uses, places))
             draw = int(scrambled(np.array([chunk_id]))[0] >> np.uint64(1))
             yield pa.record_batch(
                 {
                     "shard": shards,
                     "lane": draw % lanes[shards],
                     "chunk": np.full(len(shards), chunk_id),
-                    "grams": [_pack(asked[own]) for own in places],
+                    "grams": [_pack(grams[own]) for own in places],
+                    "uses": [_pack(np.sort(numbers)) for numbers in uses],
                     "texts": list_array(texts, (np.arange(len(shards) + 1) > draw % len(shards)) * len(texts)),
                 }
             )
@@ -114,17 +133,15 @@ class _Router:
         """For each packet, the texts that it is about and the sum of the weights of their n-grams."""
         known = np.concatenate([[np.iinfo(np.int64).max], *map(_unpack, replica["grams"].to_pylist())])
         weights = np.append(0, np.frombuffer(b"".join(replica["weights"].to_pylist()), "<f4"))
-        ascending = np.argsort(known)
-        known, weights = known[ascending], weights[ascending]
+        known, places = np.unique(known, return_inverse=True)
+        weights = np.bincount(places, weights)
         all_rows, all_sums = [], []
-        for packet in questions["grams"]:
-            grams, rows = np.divmod(_unpack(packet.as_py()), CHUNK_ROWS)
-            found = np.zeros(len(grams))
-            for _ in range(self.order - 1):
-                places = np.searchsorted(known, grams)
-                found += np.where(known[places] == grams, weights[places], 0)
-                grams //= self.vocabulary.size
-            sums = np.bincount(rows, found)
+        for packet, uses in zip(questions["grams"], questions["uses"]):
+            grams = _unpack(packet.as_py())
+            places = np.searchsorted(known, grams)
+            found = np.where(known[places] == grams, weights[places], 0)
+            used, rows = np.divmod(_unpack(uses.as_py()), CHUNK_ROWS)
+            sums = np.bincount(rows, found[used])
             all_rows.append(_pack(np.flatnonzero(sums)))
             all_sums.append(sums[sums != 0].astype("<f4").tobytes())
         kept = {name: questions[name] for name in ("chunk", "shard", "texts")}
@@ -132,38 +149,22 @@ class _Router:
 
 
 def _add_up(answers: pa.Table) -> pa.Table:
-    """One chunk's texts with the answers of all shards."""
+    """One chunk's texts with the answers of all shards of a pass."""
     answers = answers.sort_by("shard")
-    digests, n_words, so_far = answers["texts"].combine_chunks().flatten().flatten()
+    digests, n_words = answers["texts"].combine_chunks().flatten().flatten()
     rows = np.concatenate([*map(_unpack, answers["rows"].to_pylist())])
     sums = np.bincount(rows, np.frombuffer(b"".join(answers["sums"].to_pylist()), "<f4"), len(digests))
-    return pa.table({"digest": digests, "n_words": n_words, "log_probability": so_far.to_numpy() + sums})
+    return pa.table({"digest": digests, "n_words": n_words, "weight": sums.astype(float)})
 
 
-def perplexities(
-    docs: DataFrame, model: KneserNeyModel, grams_per_shard: int = GRAMS_PER_SHARD, words_per_lane: int = WORDS_PER_LANE
-) -> DataFrame:
-    """``n_words`` and ``perplexity`` of each distinct ``text``, by its ``digest``.
-
-    The end of a text counts as one more token. A null text or one without words has a null perplexity.
-    The two sizes only divide the work.
-    """
-    shards = max(1, math.ceil(model.weights.count() / grams_per_shard))
-    vocabulary = replace(model.vocabulary, marks_stutter=True)
-    router = _Router(vocabulary, model.order, model.token_weights, model.start_weight, shards)
-    texts = docs.select(text_digest("text").alias("digest"), whole_text("text").alias("text"))
-
-    loads = texts.select("text").mapInArrow(router.loads, "shard bigint, load bigint").groupBy("shard").sum("load")
-    lanes = np.ones(shards, np.int64)
-    for shard, load in loads.collect():
-        lanes[shard] = max(1, math.ceil(load / words_per_lane))
-
+def _ask(texts: DataFrame, weights: DataFrame, router: _Router, lanes: np.ndarray) -> DataFrame:
+    """The ``weight`` of each distinct text in the shards that have lanes, whose ``weights`` are given."""
     # The sort makes a task that is run again form the same chunks, so its packets fit those already delivered.
     questions = texts.sortWithinPartitions("digest").mapInArrow(
         lambda batches: router.questions(batches, lanes),
-        f"shard bigint, lane bigint, chunk bigint, grams binary, {_TEXTS}",
+        f"shard bigint, lane bigint, chunk bigint, grams binary, uses binary, {_TEXTS}",
     )
-    packets = model.weights.mapInArrow(
+    packets = weights.mapInArrow(
         lambda batches: router.replicas(batches, lanes), "shard bigint, lanes bigint, grams binary, weights binary"
     )
     replicas = packets.selectExpr("shard", "explode(sequence(0, lanes - 1)) AS lane", "grams", "weights")
@@ -175,6 +176,34 @@ def perplexities(
             f"chunk bigint, shard bigint, {_TEXTS}, rows binary, sums binary",
         )
     )
-    scored = answers.groupBy("chunk").applyInArrow(_add_up, _TEXT)
-    perplexity = F.when(F.col("n_words") > 0, F.exp(-F.col("log_probability") / (F.col("n_words") + 1)))
-    return stored(scored.groupBy("digest", "n_words").agg(F.min(perplexity).alias("perplexity")), "perplexities")
+    scored = answers.groupBy("chunk").applyInArrow(_add_up, f"{_TEXT}, weight double")
+    return stored(scored.groupBy("digest", "n_words").agg(F.max("weight").alias("weight")), "answers")
+
+
+def perplexities(
+    docs: DataFrame, model: KneserNeyModel, grams_per_shard: int = GRAMS_PER_SHARD, words_per_lane: int = WORDS_PER_LANE
+) -> DataFrame:
+    """``n_words`` and ``perplexity`` of each distinct ``text``, by its ``digest``.
+
+    The end of a text counts as one more token. A null text or one without words has a null perplexity.
+    The two sizes only divide the work.
+    """
+    shards = max(1, math.ceil(model.weights.count() / grams_per_shard))
+    router = _Router(model.order, shards)
+    texts = docs.select(text_digest("text").alias("digest"), whole_text("text").alias("text"))
+
+    loads = texts.select("text").mapInArrow(router.loads, "shard bigint, load bigint").groupBy("shard").sum("load")
+    lanes = np.ones(shards, np.int64)
+    for shard, load in loads.collect():
+        lanes[shard] = max(1, math.ceil(load / model.order / words_per_lane))
+
+    passes = min(math.ceil(lanes.sum() / LANES_PER_PASS), MOST_PASSES, shards)
+    parts = []
+    for number in range(passes):
+        weights = model.weights.where(router.shard_column() % passes == number)
+        parts.append(_ask(texts, weights, router, lanes * (np.arange(shards) % passes == number)))
+
+    tokens = F.col("n_words") + 1
+    log_probability = model.start_weight + model.token_weight * tokens + F.sum("weight")
+    perplexity = F.when(F.col("n_words") > 0, F.exp(-log_probability / tokens)).alias("perplexity")
+    return stored(reduce(DataFrame.union, parts).groupBy("digest", "n_words").agg(perplexity), "perplexities")

@@ -43,7 +43,6 @@ class QualityFilter:
     tolerance: float = 2.0
     held_out_of: int = 5
     order: int = 3
-    vocabulary_size: int = 5000
     grams_per_shard: int = GRAMS_PER_SHARD
     words_per_lane: int = WORDS_PER_LANE
 
@@ -61,7 +60,7 @@ class QualityFilter:
     def _verdicts(self, docs: DataFrame, trusted: DataFrame) -> DataFrame:
         is_held_out = F.pmod(F.xxhash64(whole_text("text")), F.lit(self.held_out_of)) == 0
         with briefly_stored(trusted.select("text", "lang"), "trusted") as texts:
-            model = KneserNeyModel.train(texts.where(~is_held_out), self.order, self.vocabulary_size)
+            model = KneserNeyModel.train(texts.where(~is_held_out), self.order)
             held_out = stored(texts.where(is_held_out), "held-out")
         texts = docs.select("text").union(held_out.select("text"))
         scores = perplexities(texts, model, self.grams_per_shard, self.words_per_lane)

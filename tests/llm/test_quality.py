@@ -3,31 +3,34 @@
 import math
 import random
 from collections import Counter, defaultdict
-from dataclasses import replace
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
-from scoutline.llm import perplexity, queries
+from scoutline.llm import kneser_ney, perplexity, queries
 from scoutline.llm.corpus import read_table, text_digest
 from scoutline.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNeyModel, discounts
-from scoutline.llm.ngrams import END, START, STUTTER, Vocabulary
+from scoutline.llm.ngrams import END, START, STUTTER, word_tokens
 from scoutline.llm.quality import QualityFilter
 from tests.llm.support import LONG_TEXTS, ODD_TEXTS, documents, frame, prose, with_clashing_columns
 from tests.support.compare import assert_rows, data_dir
 
 
-def ngrams(vocabulary, text, order):
-    tokens = [*[START] * (order - 1), *vocabulary.tokens(pa.array([text or ""]))[0].tolist(), END]
+def ngrams(text, order, marks_stutter=False):
+    words = (text or "").encode().split()
+    if marks_stutter:
+        words = [STUTTER if words[max(at - 2, 0) : at] == [word] * 2 else word for at, word in enumerate(words)]
+    tokens = [*[START] * (order - 1), *words, END]
     return [tuple(tokens[start : start + order]) for start in range(len(tokens) - order + 1)]
 
 
 class TextbookModel:
-    def __init__(self, vocabulary, texts, order):
-        self.size, self.after = vocabulary.size, defaultdict(dict)
-        counts = Counter(gram for text in texts for gram in ngrams(vocabulary, text, order))
+    def __init__(self, texts, order):
+        counts = Counter(gram for text in texts for gram in ngrams(text, order))
+        self.tokens, self.after = {gram[-1] for gram in counts} | {"unseen"}, defaultdict(dict)
         for _ in range(order):
             taken = discounts(Counter(counts.values()))
             for gram, count in counts.items():
@@ -36,7 +39,7 @@ class TextbookModel:
         self.totals = {context: np.sum(list(seen.values()), axis=0) for context, seen in self.after.items()}
 
     def probability(self, gram):
-        lower = self.probability(gram[1:]) if len(gram) > 1 else 1 / (self.size - 1)
+        lower = self.probability(gram[1:]) if len(gram) > 1 else 1 / len(self.tokens)
         if gram[:-1] not in self.after:
             return lower
         (count, discount), (total, spare) = self.after[gram[:-1]].get(gram[-1], (0, 0)), self.totals[gram[:-1]]
@@ -52,22 +55,25 @@ def test_discounts_follow_the_counts_of_counts():
     assert discounts({1: 5, 2: 1}) == discounts({1: 1, 2: 1, 3: 90, 4: 1}) == FALLBACK_DISCOUNTS
 
 
-def test_rare_words_become_their_shape_and_a_third_repeat_is_a_stutter():
+def test_every_word_is_its_own_token_and_a_third_repeat_is_a_stutter():
     texts = pa.array(["cat dog Dog DOG dog. d#g so so", "so so so so"])
-    tokens, _ = Vocabulary(["so"], marks_stutter=True).tokens(texts)
-    assert tokens[0] == tokens[1] and len(set(tokens[1:7])) == 6
+    tokens, _ = word_tokens(texts, marks_stutter=True)
+    assert len(set(tokens[:7])) == 7
     assert list(tokens[6:]) == [tokens[6]] * 4 + [STUTTER] * 2
 
 
 @pytest.mark.parametrize("order", [2, 3, 4])
 def test_sharded_perplexities_equal_the_recursion_although_tasks_fail(small_batches, monkeypatch, order):
+    monkeypatch.setattr(kneser_ney, "GRAMS_PER_SLICE", 100)
+    monkeypatch.setattr(kneser_ney, "MOST_SLICES", 2)
+    monkeypatch.setattr(perplexity, "LANES_PER_PASS", 2)
+    monkeypatch.setattr(perplexity, "MOST_PASSES", 2)
     rng = random.Random(order)
     trusted = [sentences(rng, 4, "ka lo mi") for _ in range(60)] + ["", "ka ka ka ka"]
-    model = KneserNeyModel.train(documents(small_batches, trusted), order, vocabulary_size=30)
-    textbook = TextbookModel(model.vocabulary, trusted, order)
-    vocabulary = replace(model.vocabulary, marks_stutter=True)
-    for context in rng.sample(sorted(textbook.after), 5):
-        assert sum(textbook.probability((*context, token)) for token in range(1, vocabulary.size)) == pytest.approx(1)
+    model = KneserNeyModel.train(documents(small_batches, trusted), order)
+    textbook = TextbookModel(trusted, order)
+    for context in rng.sample(list(textbook.after), 5):
+        assert sum(textbook.probability((*context, token)) for token in textbook.tokens) == pytest.approx(1)
 
     answers = perplexity._Router.answers
 
@@ -84,7 +90,7 @@ def test_sharded_perplexities_equal_the_recursion_although_tasks_fail(small_batc
     found = sorted(scored.select("doc_id", "n_words", "perplexity").collect())
     assert len(found) == len(texts)
     for text, (_, n_words, value) in zip(texts, found):
-        logs = [math.log(textbook.probability(gram)) for gram in ngrams(vocabulary, text, order)]
+        logs = [math.log(textbook.probability(gram)) for gram in ngrams(text, order, marks_stutter=True)]
         assert n_words == len(logs) - 1
         assert value == (pytest.approx(math.exp(-np.mean(logs)), rel=1e-5) if n_words else None)
 
@@ -107,6 +113,20 @@ def test_junk_is_rejected_and_each_language_has_its_own_limit(spark):
     assert len(limits) == len({limit for _, limit in limits}) == 4
 
 
+def test_lower_case_gibberish_is_rejected_however_many_words_are_trusted(spark):
+    # The language and the gibberish are both made up for the test, from words of the same look.
+    rng = random.Random(2)
+
+    def letters(count):
+        return " ".join("".join(rng.choices(ascii_lowercase, k=7)) for _ in range(count))
+
+    phrases = [letters(8) for _ in range(1500)]
+    texts = [" ".join(rng.choices(phrases, k=10)) for _ in range(1510)]
+    good, gibberish = texts[:10], [letters(80) for _ in range(10)]
+    kept = QualityFilter().keep(documents(spark, good + gibberish), documents(spark, texts[10:]))
+    assert_rows(kept.select("text"), zip(good))
+
+
 def test_without_trusted_text_every_text_with_words_is_accepted(spark):
     kept = QualityFilter().keep(documents(spark, ODD_TEXTS), documents(spark, []))
     assert_rows(kept.select("text"), zip(ODD_TEXTS[3:]))
