@@ -43,7 +43,8 @@ def compact(staging: Table, serving: Table) -> DataFrame:
             raise RowsChangedError(f"Rows were lost or added in {list({season for season, _ in old ^ new})}")
         file_counts.extend((*season, before[season].files, after[season].files) for season in before)
 
-    serving.replace_all(staging.read(), check)
+    write = serving.replace_all if serving.exists() else serving.create
+    write(staging.read(), check)
     fields = "league_alias string, year int, files_before bigint, files_after bigint"
     files = small_frame(staging.spark, file_counts, fields)
     totals = serving.read().groupBy(SEASON).agg(

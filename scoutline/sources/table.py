@@ -95,15 +95,24 @@ class Table:
             return empty_frame(self.spark, self.schema)
         return narrowed_to(self.read().where(in_partitions(self.partitions_of(wanted))), wanted, *keys)
 
-    def create(self, rows: DataFrame) -> None:
-        """Write a new table, which appears only when it is complete; fail and change nothing if there is one."""
+    def create(self, rows: DataFrame, check: Callable[["Table"], object] | None = None) -> None:
+        """Write a new table, which appears only when it is complete; fail and change nothing if there is one.
+
+        ``check`` sees the rows as a table of their own, and can keep them from appearing by raising.
+        """
         if self.exists():
             raise FileExistsError(f"The table {self.path} exists already")
-        if self.format in TRANSACTIONAL_FORMATS:
+        if self.format in TRANSACTIONAL_FORMATS and not check:
             self._sized_writer(rows).save(self.path)
             return
         staging = OwnFolder(self.spark, self._files.parent(self.path), "_creating")
-        self._sized_writer(rows).save(staging.path)
+        try:
+            self._sized_writer(rows).save(staging.path)
+            if check:
+                check(replace(self, path=staging.path))
+        except Exception:
+            staging.remove()
+            raise
         self._files.move(staging.path, self.path)
 
     def overwrite(self, rows: DataFrame) -> None:

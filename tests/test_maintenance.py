@@ -63,6 +63,19 @@ def test_compaction_notices_lost_rows_and_never_overwrites_its_source(spark, sto
     assert_rows(serving.read(), two_round_stats(9))
 
 
+def test_a_new_serving_table_is_checked_and_appears_as_one_folder(spark, stored, tmp_path, monkeypatch):
+    rows = two_round_stats(1) * 2 + two_round_stats(2, 2023)
+    staging, serving, write = stored(rows), serving_table(spark, str(tmp_path / "serving")), Table._sized_writer
+    with monkeypatch.context() as patch, pytest.raises(RowsChangedError):
+        patch.setattr(Table, "_sized_writer", lambda table, rows: write(table, rows.distinct()))
+        compact(staging, serving)
+    assert [path.name for path in tmp_path.iterdir()] == ["stats"]
+
+    monkeypatch.setattr(Table, "_data_files", lambda *_: pytest.fail("data files were listed"))
+    compact(staging, serving)
+    assert_rows(serving.read(), rows)
+
+
 def test_a_folder_that_is_no_table_is_not_overwritten(spark, stored, tmp_path):
     notes = write_file(tmp_path, "documents/notes.txt", "keep me")
     for path in (notes.parent, notes):

@@ -62,7 +62,8 @@ def test_a_failed_refresh_leaves_the_serving_table_and_its_rerun_finishes_it(spa
     write_mapping_file(upstream, [mapping(1, esports_game_id="77"), mapping(2)])
     write_log(upstream, 2)
     before_ledger, before_staging = (Table, "_publish_files", 1), (Table, "_publish_files", 2)
-    for point in [before_ledger, before_staging, (Table, "_publish_replacement", 1), (FileSystem, "write_text", 2)]:
+    before_rename, before_pointer = (FileSystem, "move", 1), (FileSystem, "write_text", 1)
+    for point in [before_ledger, before_staging, (Table, "create", 1), before_rename, before_pointer]:
         with crash_in(*point):
             warehouse.refresh(str(upstream))
         assert_rows(warehouse.serving().read(), loaded(1, 1))
