@@ -93,8 +93,14 @@ def sync_game_files(
 
 def sync_master_files(spark: SparkSession, source: str, target: str, leagues: Sequence[str] | None = None) -> DataFrame:
     """Copy the master and mapping files of each league. Unlike logs they change, so they are always copied."""
-    folders = RawZone(spark, source, leagues).league_folders()
-    paths = [f"{league}/{MASTER_FOLDER}/{name}.json" for league in folders for name in [*MASTER_RECORDS, MAPPING_FILE]]
+    upstream, names = RawZone(spark, source, leagues), [*MASTER_RECORDS, MAPPING_FILE]
+    files = upstream.master_files(*names)
+    paths = [
+        path.removesuffix(".gz")
+        for league in upstream.league_folders()
+        for name in names
+        for path in files.get((league, name), [f"{league}/{MASTER_FOLDER}/{name}.json"])
+    ]
     wanted = spark.range(1).select(F.explode(F.lit(paths).cast("array<string>")).alias("target_path"))
     report = wanted.join(_sync_files(wanted, source, target, "refresh"), "target_path", "left")
     return report.fillna({"action": "missing"}).select("target_path", "action", "size_bytes", "md5_hex")

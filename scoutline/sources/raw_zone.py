@@ -6,15 +6,20 @@
 Logs are found and read by the executors, each whole by one task, and their ``path`` is relative to the root. Where
 a log lies there both plain and gzipped, the plain one counts. League, year and game id always come from the path
 and never from the content.
+
+A large master or mapping file may come in parts, each an array: ``{name}.v{version}.{part}-of-{parts}.json[.gz]``,
+with parts counted from 1. The highest version that has all its parts takes the place of the single file.
 """
 
+import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoutline.errors import UnreadableFileError
@@ -28,6 +33,7 @@ from scoutline.sources.tree import Tree
 
 MASTER_FOLDER, GAMES_FOLDER, MAPPING_FILE = "esports-data", "games", "mapping_data"
 
+_MASTER_FILE = r"/(\w+)(?:\.v([0-9]+)\.([0-9]+)-of-([0-9]+))?\.json(?:\.gz)?$"
 _FILE_NAME_BYTES = 255
 _NAMES_PER_BATCH = 10_000
 _TEXT_BYTES_PER_BATCH = 8 << 20
@@ -109,6 +115,26 @@ class RawZone:
             "file_pos",
         )
 
+    def master_files(self, *names: str) -> dict[tuple[str, str], list[str]]:
+        """By league and name, the path of the file or those of its current parts.
+
+        Parts of which no version is complete raise ``ValueError``: carrying on would silently lose records.
+        """
+        versions = defaultdict(lambda: defaultdict(dict))
+        for path in self._glob(f"{_any_of(self.leagues)}/{MASTER_FOLDER}/{_any_of(names)}.*"):
+            if match := re.search(_MASTER_FILE, path):
+                version, part, parts = map(int, match.groups()[1:]) if match[2] else (-1, 1, 1)
+                # Paths are sorted, so a plain file comes before its archive.
+                versions[path.split("/")[0], match[1]][version, parts].setdefault(part, path)
+        files = {}
+        for (league, name), found in versions.items():
+            complete = [key for key, paths in found.items() if all(part + 1 in paths for part in range(key[1]))]
+            if not complete:
+                raise ValueError(f"Parts of {self.root}/{league}/{MASTER_FOLDER}/{name} are missing")
+            version, parts = max(complete)
+            files[league, name] = [found[version, parts][part + 1] for part in range(parts)]
+        return files
+
     def league_folders(self) -> list[str]:
         """The leagues that have master data."""
         return [folder.split("/")[0] for folder in self._glob(f"{_any_of(self.leagues)}/{MASTER_FOLDER}")]
@@ -188,17 +214,29 @@ class RawZone:
 
         Elements are parsed one by one, so a mistyped record cannot spoil its neighbours.
         """
-        found = self._glob(f"{_any_of(self.leagues)}/{MASTER_FOLDER}/{_any_of(list(schemas))}.{{json,json.gz}}")
-        paths = [f"{self.root}/{path}" for path in found if not (path.endswith(".gz") and path[:-3] in found)]
-        elements = array_elements(self.spark, paths)
-        league = F.substring_index(_below_root("path", 3), "/", 1).alias("league_alias")
+        files = self.master_files(*schemas).values()
+        elements = array_elements(self.spark, [f"{self.root}/{path}" for paths in files for path in paths])
+        league, file_name = F.substring_index(_below_root("path", 3), "/", 1), F.regexp_extract("path", _MASTER_FILE, 1)
+        elements = elements.withColumns({"league_alias": league, "name": file_name})
+        if any(len(paths) > 1 for paths in files):
+            elements = _numbered_across_parts(elements)
         return {
-            name: elements.where(F.col("path").endswith(f"/{name}.json") | F.col("path").endswith(f"/{name}.json.gz"))
-            .select(league, "file_pos", evaluated_once(F.from_json("element", schema)).alias("record"))
+            name: elements.where(F.col("name") == name).select(
+                "league_alias", "file_pos", evaluated_once(F.from_json("element", schema)).alias("record")
+            )
             for name, schema in schemas.items()
         }
 
 
+def _numbered_across_parts(elements: DataFrame) -> DataFrame:
+    """Let ``file_pos`` run on from part to part, as it would in a single file."""
+    part = F.regexp_extract("path", _MASTER_FILE, 3).try_cast("bigint")
+    so_far = F.sum("count").over(Window.partitionBy("league_alias", "name").orderBy(part))
+    sizes = elements.groupBy("league_alias", "name", "path").count()
+    starts = sizes.select("path", (so_far - F.col("count")).alias("start"))
+    return elements.join(F.broadcast(starts), "path").withColumn("file_pos", F.col("start") + F.col("file_pos"))
+
+
 def _any_of(names: Sequence[str | int] | None) -> str:
     if names is None:
         return "*"
