@@ -70,8 +70,8 @@ class CheckedLogs:
     @classmethod
     def from_files(cls, zone: RawZone, stored: DataFrame | None = None) -> "CheckedLogs":
         """The mappings say which files to open, so no folder of logs is listed."""
-        records = zone.mapping_records()
-        mappings = valid_mappings(records)
+        records = materialize(zone.mapping_records(), "records")
+        mappings = materialize(valid_mappings(records), "mappings")
         wanted = zone.possible_logs(mappings)
         if stored is None:
             return cls(records, mappings, _check_files(zone, wanted, mappings))

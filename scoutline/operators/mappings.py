@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scoutline.functions.evaluation import evaluated_once
 from scoutline.functions.ids import parse_id, parse_slot
 from scoutline.operators.ordering import first_per_group
+from scoutline.operators.skew import shuffled
 from scoutline.schemas import LOG, MAPPING_KEY
 
 _RECORD_KEY = ["league_alias", "file_pos"]
@@ -60,7 +61,7 @@ def valid_mappings(records: DataFrame) -> DataFrame:
 
 def rejected_mappings(records: DataFrame) -> DataFrame:
     """The records that ``valid_mappings`` passes over, unchanged and with a ``reason``."""
-    rejected = records.join(valid_mappings(records).select(_RECORD_KEY), _RECORD_KEY, "left_anti")
+    rejected = records.join(shuffled(valid_mappings(records).select(_RECORD_KEY)), _RECORD_KEY, "left_anti")
     return _checked(rejected).select(*records.columns, F.coalesce("fault", F.lit("repeated")).alias("reason"))
 
 

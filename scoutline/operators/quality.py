@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scoutline.errors import BrokenLogError
 from scoutline.functions.aggregates import checked_sums, each, sums
 from scoutline.operators.rounds import ACTIVE_SEATS, FAULTS, GAME_IDS, SEAT_TOTALS
-from scoutline.operators.skew import skew_join
+from scoutline.operators.skew import shuffled, skew_join
 from scoutline.schemas import LOG, MAPPING_KEY, MEASURES, PLAYER_SIDE, ROUND, ROWS_PER_GAME, STATS_COLUMNS
 from scoutline.sources.scratch import materialize
 
@@ -78,7 +78,7 @@ def accepted_stats(logs: DataFrame) -> DataFrame:
 
 def game_statuses(logs: DataFrame, mappings: DataFrame) -> DataFrame:
     """The status of every log, plus ``missing_file`` without a year for each mapping that has no log."""
-    matched = mappings.select(MAPPING_KEY).join(logs.select(*LOG, "status"), MAPPING_KEY, "left")
+    matched = mappings.select(MAPPING_KEY).join(shuffled(logs.select(*LOG, "status")), MAPPING_KEY, "left")
     return matched.select(*LOG, F.coalesce("status", F.lit("missing_file")).alias("status"))
 
 
