@@ -6,27 +6,34 @@ objective strongly convex, so the size of the gradient bounds the distance to th
 The effects stay in a table at every size. Each step takes one pass over the observations and one write, and moves
 to the best point of a quadratic upper bound in the plane of a new direction and the last move. For the squared
 loss that is the preconditioned conjugate gradient method; for the logistic loss it cannot overshoot.
+
+Entities that mostly occur together, such as teammates, are hard to tell apart, and the more so the more data there
+are. They form a block, whose own curvature is inverted exactly, so the number of steps hardly grows with the data.
+A block is one row of arrays, and a step moves one row per observation and block rather than one per term.
 """
 
 from dataclasses import dataclass
 from math import sqrt
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoutline.errors import NotConvergedError
-from scoutline.functions.aggregates import sums
 from scoutline.models.iteration import Iterations
-from scoutline.operators.skew import skew_join
+from scoutline.operators.ordering import Ordered
+from scoutline.operators.skew import shuffled
+from scoutline.sources.scratch import materialize
 
 MAX_STEPS = 2_000
+BLOCK_SIZE = 12
 
 # A "bent" vector has been multiplied by the upper bound on the Hessian.
 _STATE = ["effect", "direction", "move", "bent_move"]
 _PRODUCTS = [
-    *("gradient * gradient", "gradient * direction", "gradient * move"),
-    *("direction * bent_direction", "direction * bent_move", "move * bent_move"),
+    *(("gradient", "gradient"), ("gradient", "direction"), ("gradient", "move")),
+    *(("direction", "bent_direction"), ("direction", "bent_move"), ("move", "bent_move")),
 ]
 
 
@@ -42,52 +49,100 @@ SQUARED = Loss("prediction - label", 1.0)
 LOGISTIC = Loss("1 / (1 + exp(-prediction)) - label", 0.25)
 
 
-def fit_effects(terms: DataFrame, loss: Loss, penalty: float, tolerance: float) -> DataFrame:
+def fit_effects(terms: DataFrame, loss: Loss, penalty: float, tolerance: float, group: str = "entity") -> DataFrame:
     """Minimise the weighted loss plus ``penalty / 2`` times the sum of the squared effects.
 
-    ``terms`` has one row per ``observation`` and ``entity``, with the entity's ``sign`` and the
-    observation's ``label`` and ``weight``; it is read many times. Every returned ``effect`` is within
-    ``tolerance`` of its value at the minimum.
+    ``terms`` has one row per ``observation`` and ``entity``, with the entity's ``sign`` of -1, 0 or 1 and the
+    observation's ``label`` and ``weight``; it is read twice. The column ``group`` tells which entities tend to occur
+    together, which only saves steps. Every returned ``effect`` is within ``tolerance`` of its value at the minimum.
     """
+    blocks = materialize(_blocks(terms, group), "blocks")
+    width = blocks.agg(F.max(F.size("entities"))).first()[0] or 1
+    links = materialize(_links(terms, blocks, width), "links")
     states = Iterations("effects")
-    state = terms.select("entity").distinct().withColumns(dict.fromkeys(_STATE, F.lit(0.0)))
+    state = _inverses(links, loss, penalty).withColumns(dict.fromkeys(_STATE, F.array_repeat(F.lit(0.0), width)))
     for _ in range(MAX_STEPS):
-        state = states.advance(_with_derivatives(state, terms, loss, penalty))
-        squares, *products = state.selectExpr(*(f"nvl(sum({product}), 0)" for product in _PRODUCTS)).first()
+        state = states.advance(_with_derivatives(state, links, loss, penalty, width))
+        squares, *products = state.selectExpr(*(f"nvl(sum({_dot(*pair, width)}), 0)" for pair in _PRODUCTS)).first()
         if sqrt(squares) / penalty <= tolerance:
-            return state.select("entity", "effect")
+            members = blocks.join(shuffled(state), "block").select("effect", F.posexplode("entities"))
+            return members.selectExpr("col AS entity", "effect[pos] AS effect")
         # As an array the two numbers are no part of the generated code, so every step reuses it.
-        state = state.withColumn("mix", F.lit(_best_mix(*products))).selectExpr(
-            "entity",
-            "effect + mix[0] * direction + mix[1] * move AS effect",
-            "-(gradient + mix[0] * bent_direction + mix[1] * bent_move) / own_curvature AS direction",
-            "mix[0] * direction + mix[1] * move AS move",
-            "mix[0] * bent_direction + mix[1] * bent_move AS bent_move",
+        moved = state.withColumn("mix", F.lit(_best_mix(*products))).selectExpr(
+            "block",
+            "inverse",
+            _vector("effect[i] + mix[0] * direction[i] + mix[1] * move[i]", "effect"),
+            _vector("gradient[i] + mix[0] * bent_direction[i] + mix[1] * bent_move[i]", "gradient"),
+            _vector("mix[0] * direction[i] + mix[1] * move[i]", "move"),
+            _vector("mix[0] * bent_direction[i] + mix[1] * bent_move[i]", "bent_move"),
         )
+        direction = F.expr(f"transform(inverse, line -> -({_dot('line', 'gradient', width)}))")
+        state = moved.withColumn("direction", direction).drop("gradient")
     raise NotConvergedError(f"The effects are not within {tolerance} after {MAX_STEPS} steps")
 
 
-def _with_derivatives(state: DataFrame, terms: DataFrame, loss: Loss, penalty: float) -> DataFrame:
-    """Add each entity's ``gradient``, ``bent_direction`` and ``own_curvature``."""
-    observations = (
-        skew_join(terms, state.select("entity", "effect", "direction"), ["entity"])
-        .groupBy("observation")
-        .agg(F.expr("sum(sign * effect) AS prediction"), F.expr("sum(sign * direction) AS change"))
+def _dot(left: str, right: str, width: int) -> str:
+    return " + ".join(f"{left}[{place}] * {right}[{place}]" for place in range(width))
+
+
+def _vector(element: str, name: str) -> str:
+    """An array with ``element`` in each place ``i`` of a block."""
+    return f"transform(effect, (unused, i) -> {element}) AS {name}"
+
+
+def _blocks(terms: DataFrame, group: str) -> DataFrame:
+    """The ``entities`` of each ``block``. An entity goes with its commonest group, whose busiest share a block."""
+    seen = terms.dropna(subset="entity").groupBy("entity", F.struct(group).alias("home")).count()
+    homes = seen.groupBy("entity").agg(F.max(F.struct("count", "home")).alias("best")).select("entity", "best.*")
+    ranked = Ordered.by_range(homes, ["home"], [F.desc("count"), "entity"]).with_row_number("rank").rows
+    number = F.expr(f"(rank - 1) DIV {BLOCK_SIZE}")
+    blocks = ranked.groupBy("home", number).agg(F.collect_list("entity").alias("entities"))
+    return blocks.select(F.monotonically_increasing_id().alias("block"), "entities")
+
+
+def _links(terms: DataFrame, blocks: DataFrame, width: int) -> DataFrame:
+    """One row per numbered ``observation`` and ``block`` in it, with the ``signs`` of all the block's places."""
+    places = blocks.select("block", F.posexplode("entities").alias("place", "entity"))
+    signs = F.array(*(F.sum(F.when(F.col("place") == place, F.col("sign")).otherwise(0)) for place in range(width)))
+    observation = ["observation", "label", "weight"]
+    placed = terms.join(shuffled(places), "entity").repartition("observation")
+    links = placed.groupBy(*observation, "block").agg(signs.cast("array<tinyint>").alias("signs"))
+    whole = links.groupBy(observation).agg(F.collect_list(F.struct("block", "signs")).alias("links"))
+    return whole.withColumn("observation", F.monotonically_increasing_id()).select(*observation, F.inline("links"))
+
+
+def _inverses(links: DataFrame, loss: Loss, penalty: float) -> DataFrame:
+    """The ``inverse`` of each block's own part of the upper bound on the Hessian."""
+
+    @F.pandas_udf("array<array<double>>")
+    def inverse(all_signs: pd.Series, all_weights: pd.Series) -> pd.Series:
+        parts = (signs.T * weights @ signs for signs, weights in zip(map(np.stack, all_signs), all_weights))
+        return pd.Series([np.linalg.inv(part + penalty * np.eye(len(part))).tolist() for part in parts], dtype=object)
+
+    patterns = links.groupBy("block", "signs").agg((loss.curvature * F.sum("weight")).alias("weight"))
+    blocks = patterns.groupBy("block").agg(F.collect_list(F.struct("signs", "weight")).alias("patterns"))
+    return blocks.select("block", inverse("patterns.signs", "patterns.weight").alias("inverse"))
+
+
+def _with_derivatives(state: DataFrame, links: DataFrame, loss: Loss, penalty: float, width: int) -> DataFrame:
+    """Add each block's ``gradient`` and ``bent_direction``."""
+    shares = links.join(shuffled(state), "block").selectExpr(
+        *links.columns, *(f"{_dot('signs', name, width)} AS {name}" for name in ("effect", "direction"))
     )
-    from_loss = skew_join(terms, observations, ["observation"]).selectExpr(
-        "entity",
-        f"weight * sign * ({loss.slope}) AS gradient",
-        f"weight * sign * {loss.curvature}D * change AS bent_direction",
-        f"weight * sign * {loss.curvature}D * sign AS own_curvature",
+    whole = Window.partitionBy("observation")
+    totals = shares.withColumns({"prediction": F.sum("effect").over(whole), "change": F.sum("direction").over(whole)})
+    factors = {"slopes": f"weight * ({loss.slope})", "bends": f"weight * {loss.curvature}D * change"}
+    from_loss = totals.groupBy("block").agg(
+        *(
+            F.expr(f"array({', '.join(f'sum(signs[{place}] * ({factor}))' for place in range(width))}) AS {name}")
+            for name, factor in factors.items()
+        )
     )
-    from_penalty = state.selectExpr(
-        "*",
-        f"{penalty}D * effect AS gradient",
-        f"{penalty}D * direction AS bent_direction",
-        f"{penalty}D AS own_curvature",
+    return from_loss.join(shuffled(state), "block").selectExpr(
+        *state.columns,
+        _vector(f"slopes[i] + {penalty}D * effect[i]", "gradient"),
+        _vector(f"bends[i] + {penalty}D * direction[i]", "bent_direction"),
     )
-    parts = from_penalty.unionByName(from_loss, allowMissingColumns=True)
-    return parts.groupBy("entity").agg(*sums(*parts.columns[1:]))
 
 
 def _best_mix(along_direction: float, along_move: float, direction: float, both: float, move: float) -> list[float]:

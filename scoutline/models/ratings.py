@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoutline.models.effects import LOGISTIC, SQUARED, fit_effects
-from scoutline.operators.skew import skew_join
+from scoutline.operators.skew import shuffled, skew_join
 from scoutline.operators.teams import two_team_games
 from scoutline.schemas import GAME
 from scoutline.sources.scratch import materialize
@@ -34,9 +34,9 @@ def team_strengths(stats: DataFrame, tolerance: float = 0.009) -> DataFrame:
 
 def player_impacts(stats: DataFrame, tolerance: float = 0.019) -> DataFrame:
     """Regularised plus-minus: the kills that each player adds to their team's margin in a game."""
-    sides = skew_join(stats.select(*GAME, "team_id", "player_id"), two_team_games(stats), GAME)
+    sides = skew_join(stats.select(*GAME, "team_id", "player_id"), shuffled(two_team_games(stats)), GAME)
     terms = sides.groupBy(*GAME, "kill_margin", "player_id").agg(
-        F.expr("max(int(team_id = team_a)) - max(int(team_id = team_b)) AS sign")
+        F.expr("max(int(team_id = team_a)) - max(int(team_id = team_b)) AS sign"), F.min("team_id").alias("team_id")
     )
     terms = terms.select(
         F.struct(GAME).alias("observation"),
@@ -44,8 +44,9 @@ def player_impacts(stats: DataFrame, tolerance: float = 0.019) -> DataFrame:
         F.lit(1).alias("weight"),
         F.col("player_id").alias("entity"),
         "sign",
+        "team_id",
     )
     terms = materialize(terms, "appearances")
     games = terms.groupBy("entity").agg(F.count("*").alias("games"))
-    impacts = fit_effects(terms, SQUARED, IMPACT_PENALTY, tolerance)
-    return games.join(impacts, "entity").selectExpr("entity AS player_id", "games", "effect AS impact")
+    impacts = fit_effects(terms, SQUARED, IMPACT_PENALTY, tolerance, group="team_id")
+    return games.join(shuffled(impacts), "entity").selectExpr("entity AS player_id", "games", "effect AS impact")

@@ -80,6 +80,19 @@ def test_ratings_are_the_same_when_nothing_may_be_broadcast(cluster, tmp_path):
     assert sorted(map(tuple, ratings.player_impacts(table).collect())) == exact_impacts(folder)
 
 
+def test_teammates_who_are_rarely_apart_are_rated_in_few_steps(spark, tmp_path, monkeypatch):
+    # Four made-up teams of six, in which one of the regulars now and then gives way to the substitute.
+    rng, stats = random.Random(3), []
+    for game in range(1500):
+        for team in rng.sample(range(4), 2):
+            benched = rng.choices(range(6), [1, 4 + team, 15, 40 + 9 * team, 150, 500])[0]
+            players = (number for number in range(6) if number != benched)
+            stats += [stats_row(game, 10 * team + n, rng.randrange(5 + 3 * n + team), team=team) for n in players]
+    folder = write_inputs(tmp_path, stored_stats=stats)
+    monkeypatch.setattr("scoutline.models.effects.MAX_STEPS", 16)
+    assert sorted(map(tuple, queries.player_impact_model(spark, folder).collect())) == exact_impacts(folder)
+
+
 def exact_page_ranks(links):
     victims, causers, counts = np.array(links).T
     players, (sources, targets) = np.unique([victims, causers], return_inverse=True)
