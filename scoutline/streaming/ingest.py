@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from scoutline.operators.mappings import valid_mappings
 from scoutline.operators.quality import accepted_stats, summarise_logs
 from scoutline.operators.rounds import tally_log_files
-from scoutline.operators.skew import narrowed_to
+from scoutline.operators.skew import narrowed_to, shuffled
 from scoutline.schemas import LOG, LOG_FIELDS, LOG_OUTCOME, MAPPING_KEY
-from scoutline.session import run_together
+from scoutline.session import run_together, settings
 from scoutline.sources.catalog import stats_table
 from scoutline.sources.raw_zone import RawZone
 from scoutline.sources.scratch import materialize, scratch_scope
@@ -48,7 +48,10 @@ class LogIngest(StreamJob):
             self.waiting.append_once(arrivals.withColumn("status", F.lit("arrived")), "batch", batch_id)
 
         def watch() -> None:
-            self._start_unbuffered(zone.stream_log_paths(self._files_per_batch), register)
+            # Spark would look up each new file in a task of its own, whose report is far larger than the file's name.
+            tasks = str(self.spark.sparkContext.defaultParallelism)
+            with settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+                self._start_unbuffered(zone.stream_log_paths(self._files_per_batch), register)
 
         def find_empty_files() -> DataFrame:
             return materialize(zone.log_files().where("size_bytes = 0"), "empty")
@@ -58,7 +61,7 @@ class LogIngest(StreamJob):
             self._publish(last_load)
         with scratch_scope(self.spark):
             records, empty_files, _ = run_together(self.spark, zone.mapping_records, find_empty_files, watch)
-            open_logs = self._open_logs(empty_files).join(valid_mappings(records), MAPPING_KEY, "left")
+            open_logs = self._open_logs(empty_files).join(shuffled(valid_mappings(records)), MAPPING_KEY, "left")
             self._load(zone, materialize(open_logs, "open"), last_load + 1)
 
     def read(self) -> DataFrame:
@@ -77,7 +80,7 @@ class LogIngest(StreamJob):
         files = self.waiting.read_or_empty().select(*LOG, "path", F.lit(False).alias("is_empty")).union(empty)
         paths = files.groupBy(*LOG, "path").agg(F.bool_or("is_empty").alias("is_empty"))
         logs = paths.groupBy(LOG).agg(F.min_by("path", F.struct("is_empty", "path")).alias("path"))
-        return logs.join(narrowed_to(self.ledger.read_or_empty().select(LOG), files, *LOG), LOG, "left_anti")
+        return logs.join(shuffled(narrowed_to(self.ledger.read_or_empty().select(LOG), files, *LOG)), LOG, "left_anti")
 
     def _load(self, zone: RawZone, logs: DataFrame, load: int) -> None:
         mapped = logs.where(F.isnotnull("file_pos"))
@@ -86,7 +89,7 @@ class LogIngest(StreamJob):
             texts = zone.log_texts(mapped).where("file_text <> ''")
             self._record(summarise_logs(tally_log_files(texts, mappings)), load)
         status = F.when(F.isnull("file_pos"), "unmapped").otherwise("malformed_log")
-        left_over = logs.join(self._loaded(load).select(LOG), LOG, "left_anti")
+        left_over = logs.join(shuffled(self._loaded(load).select(LOG)), LOG, "left_anti")
         still_waiting = left_over.withColumn("status", status)
         run_together(self.spark, lambda: self._publish(load), lambda: self.waiting.replace_all(still_waiting))
 

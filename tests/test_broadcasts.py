@@ -4,6 +4,7 @@ from scoutline.jobs.match_load import CheckedLogs
 from scoutline.operators.mappings import rejected_mappings
 from scoutline.operators.quality import accepted_stats
 from scoutline.sources.raw_zone import RawZone
+from scoutline.streaming.ingest import LogIngest
 from tests.support import folders, games
 from tests.support.compare import assert_rows
 from tests.support.plans import plan_of
@@ -28,3 +29,11 @@ def test_a_file_load_parses_its_mappings_once_and_broadcasts_no_games(spark, tmp
     assert_games_are_shuffled(*plans, *reports)
     assert not any("from_json" in plan for plan in reports)
     assert_rows(accepted_stats(checked.logs), games.two_round_stats())
+
+
+def test_an_ingest_broadcasts_no_mappings_or_rounds(spark, tmp_path, written_plans):
+    job = LogIngest(spark, str(tmp_path / "job"))
+    with written_plans() as plans:
+        job.run(raw_tree(tmp_path / "raw"))
+    assert_games_are_shuffled(*plans)
+    assert_rows(job.read(), games.two_round_stats())
