@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scoutline.functions.ids import resolve_slot
 from scoutline.operators.events import parse_events_named
-from scoutline.operators.skew import skew_join
+from scoutline.operators.skew import shuffled, skew_join
 from scoutline.schemas import HIT, LOG, MAPPING_KEY, MEASURES, PLAYER_SIDE, ROUND
 
 
@@ -14,7 +14,7 @@ def damage_hits(feed: DataFrame, mappings: DataFrame) -> DataFrame:
     hits = parse_events_named(feed, HIT).select(
         *ROUND, "event_pos", "causer_slot", "victim_slot", "damage", "is_kill", "wall_time"
     )
-    return skew_join(hits, mappings, MAPPING_KEY).select(
+    return skew_join(hits, shuffled(mappings), MAPPING_KEY).select(
         *LOG,
         "event_pos",
         "round_num",
@@ -46,5 +46,5 @@ def damage_ledger(hits: DataFrame) -> DataFrame:
 
 def ledger_with_sides(ledger: DataFrame, roster: DataFrame) -> DataFrame:
     """Each ledger row once per listing of its player in its round, with that listing's team and side."""
-    paired = skew_join(ledger, roster.select(*ROUND, *PLAYER_SIDE), [*ROUND, "player_id"])
+    paired = skew_join(ledger, shuffled(roster.select(*ROUND, *PLAYER_SIDE)), [*ROUND, "player_id"])
     return paired.select(*ROUND, "event_pos", *PLAYER_SIDE, *MEASURES)

@@ -9,7 +9,7 @@ from scoutline.functions.game import team_mode
 from scoutline.functions.ids import resolve_slot
 from scoutline.operators.events import parse_events_named
 from scoutline.operators.ordering import first_per_group
-from scoutline.operators.skew import skew_join
+from scoutline.operators.skew import shuffled, skew_join
 from scoutline.schemas import CONFIGURATION, LOG, MAPPING_KEY, ROUND
 
 
@@ -44,5 +44,5 @@ def first_configurations(feed: DataFrame) -> DataFrame:
 
 def round_roster(feed: DataFrame, mappings: DataFrame) -> DataFrame:
     """One row per listed player and round of every mapped log."""
-    mapped = skew_join(first_configurations(feed), mappings, MAPPING_KEY)
+    mapped = skew_join(first_configurations(feed), shuffled(mappings), MAPPING_KEY)
     return mapped.select(*ROUND, "config_pos", F.inline(resolved_roster()))

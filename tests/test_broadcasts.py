@@ -3,6 +3,7 @@
 from scoutline.jobs.match_load import CheckedLogs
 from scoutline.operators.mappings import rejected_mappings
 from scoutline.operators.quality import accepted_stats
+from scoutline.plans.matches.steps import ledger_with_sides
 from scoutline.sources.raw_zone import RawZone
 from scoutline.streaming.ingest import LogIngest
 from tests.support import folders, games
@@ -37,3 +38,10 @@ def test_an_ingest_broadcasts_no_mappings_or_rounds(spark, tmp_path, written_pla
         job.run(raw_tree(tmp_path / "raw"))
     assert_games_are_shuffled(*plans)
     assert_rows(job.read(), games.two_round_stats())
+
+
+def test_hits_meet_their_rosters_without_a_broadcast(spark, tmp_path):
+    tables = {"game_events": games.feed_rows(games.two_round_game()), "game_mappings": [games.mapping()]}
+    ledger = ledger_with_sides(spark, folders.write_inputs(tmp_path, **tables))
+    assert_games_are_shuffled(plan_of(ledger))
+    assert ledger.count() == 40
