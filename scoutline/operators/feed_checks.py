@@ -15,19 +15,24 @@ def sequence_audit(feed: DataFrame) -> DataFrame:
     """Per log, the events that are unnumbered, resent, lost, out of order or stamped with another game."""
     foreign = (F.col("stated_game_id") != F.col("platform_game_id")).alias("is_foreign")
     stamps = parse_events(feed, ["platformGameId"]).select(*LOG, "event_pos", "seq_num", foreign)
-    events = materialize(stamps, "stamps")
-    in_order = Ordered.by_position(events, LOG, "event_pos").with_earlier_max("highest_before", F.col("seq_num"))
-    numbers = in_order.rows.groupBy(*LOG, "seq_num").agg(
+    events = Ordered.by_position(materialize(stamps, "stamps"), LOG, "event_pos").in_small_tasks()
+    in_order = events.with_earlier_max("highest_before", F.col("seq_num"))
+    # Each 64 consecutive numbers share a row, in which one bit tells whether a number was seen.
+    numbers = in_order.rows.groupBy(*LOG, F.shiftright("seq_num", 6)).agg(
         F.count("*").alias("events"),
+        F.count("seq_num").alias("numbered"),
+        F.expr("nvl(bit_count(bit_or(shiftleft(1L, int(seq_num & 63)))), 0) AS seen"),
+        F.min("seq_num").alias("lowest"),
+        F.max("seq_num").alias("highest"),
         F.expr("count_if(seq_num < highest_before) AS out_of_order"),
         F.count_if("is_foreign").alias("foreign_ids"),
     )
     # The span between two 64-bit numbers may itself need more than 64 bits.
-    lost = "try_cast(nvl(CAST(max(seq_num) AS decimal(20)) - min(seq_num) + 1 - count(seq_num), 0) AS bigint) AS lost"
+    lost = "try_cast(nvl(CAST(max(highest) AS decimal(20)) - min(lowest) + 1 - sum(seen), 0) AS bigint) AS lost"
     return numbers.groupBy(LOG).agg(
         *sums("events"),
-        F.expr("sum(IF(seq_num IS NULL, events, 0)) AS unnumbered"),
-        F.expr("sum(IF(seq_num IS NULL, 0, events - 1)) AS resent"),
+        F.expr("sum(events - numbered) AS unnumbered"),
+        F.expr("sum(numbered - seen) AS resent"),
         F.expr(lost),
         *sums("out_of_order", "foreign_ids"),
     )

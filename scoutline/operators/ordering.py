@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from scoutline.sources.scratch import materialize
 
+ROWS_PER_TASK = 250_000
+
 _SLICE, _CARRIED = "slice_no", "carried"
 
 
@@ -39,6 +41,7 @@ class Ordered:
     sliced: DataFrame
     groups: Sequence[str]
     order: Sequence[Column | str]
+    tasks: int | None = None
 
     @classmethod
     def by_range(cls, rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> "Ordered":
@@ -55,6 +58,11 @@ class Ordered:
     def rows(self) -> DataFrame:
         return self.sliced.drop(_SLICE)
 
+    def in_small_tasks(self) -> "Ordered":
+        """Sort about ``ROWS_PER_TASK`` rows per task. Spark goes by compressed bytes, and so gives it far more."""
+        cores = self.sliced.sparkSession.sparkContext.defaultParallelism
+        return replace(self, tasks=max(self.sliced.count() // ROWS_PER_TASK + 1, cores))
+
     def with_row_number(self, name: str) -> "Ordered":
         """Number each group's rows from 1, as a 64-bit integer."""
         return self.with_running_total(name, F.lit(1))
@@ -96,5 +104,6 @@ class Ordered:
         return totals.withColumn(_CARRIED, earlier).where(F.col(_CARRIED).isNotNull())
 
     def _with_carry(self, name: str, carry: DataFrame, result: Column) -> "Ordered":
-        joined = self.sliced.join(carry, [*self.groups, _SLICE], "left")
+        sliced = self.sliced.repartition(self.tasks, *self.groups, _SLICE) if self.tasks else self.sliced
+        joined = sliced.join(carry, [*self.groups, _SLICE], "left")
         return replace(self, sliced=joined.withColumn(name, result).drop(_CARRIED))
