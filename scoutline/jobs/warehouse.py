@@ -22,12 +22,13 @@ from scoutline.jobs.raw_sync import sync_logs, sync_master_files
 from scoutline.operators.mappings import rejected_mappings, valid_mappings
 from scoutline.operators.quality import is_accepted, summarise_logs
 from scoutline.operators.rounds import tally_log_files
+from scoutline.operators.skew import shuffled
 from scoutline.schemas import GAME_STATS, LOG, LOG_OUTCOME, MAPPING_KEY
 from scoutline.session import run_together
 from scoutline.sources.catalog import rejected_mappings_table, serving_table, stats_table
 from scoutline.sources.filesystem import FileSystem, OwnFolder
 from scoutline.sources.raw_zone import RawZone
-from scoutline.sources.scratch import scratch_scope
+from scoutline.sources.scratch import materialize, scratch_scope
 from scoutline.sources.table import Table, empty_frame
 
 LOADED_STATS = f"{GAME_STATS}, platform_game_id string, refresh_no int"
@@ -85,13 +86,13 @@ class Warehouse:
         zone = replace(upstream, root=f"{self._folder}/raw")
         master_files = sync_master_files(self._spark, upstream.root, zone.root, upstream.leagues)
         self._files.make_folder(zone.root)
-        records = zone.mapping_records()
+        records = materialize(zone.mapping_records(), "records")
         named = upstream.possible_logs(records.select(MAPPING_KEY).distinct())
-        fetched = sync_logs(named.join(self.file_statuses(), LOG, "left_anti"), upstream.root, zone.root)
+        fetched = sync_logs(named.join(shuffled(self.file_statuses()), LOG, "left_anti"), upstream.root, zone.root)
         broken = fetched.unionByName(master_files, allowMissingColumns=True).where("action = 'failed'")
 
-        mappings = valid_mappings(records)
-        ready = fetched.where("action <> 'failed'").join(mappings, MAPPING_KEY, "left_semi")
+        mappings = materialize(valid_mappings(records), "mappings")
+        ready = fetched.where("action <> 'failed'").join(shuffled(mappings), MAPPING_KEY, "left_semi")
         logs = summarise_logs(tally_log_files(zone.log_texts(ready.withColumnRenamed("target_path", "path")), mappings))
         run_together(
             self._spark,

@@ -1,6 +1,7 @@
 """Tables that grow with the input are never broadcast, however small Spark takes them to be."""
 
 from scoutline.jobs.match_load import CheckedLogs
+from scoutline.jobs.warehouse import refresh_warehouse
 from scoutline.operators.mappings import rejected_mappings
 from scoutline.operators.quality import accepted_stats
 from scoutline.plans.matches.steps import ledger_with_sides
@@ -45,3 +46,12 @@ def test_hits_meet_their_rosters_without_a_broadcast(spark, tmp_path):
     ledger = ledger_with_sides(spark, folders.write_inputs(tmp_path, **tables))
     assert_games_are_shuffled(plan_of(ledger))
     assert ledger.count() == 40
+
+
+def test_a_refresh_broadcasts_no_games(spark, tmp_path, written_plans, monkeypatch):
+    # Plans are gathered only in this thread.
+    monkeypatch.setattr("scoutline.jobs.warehouse.run_together", lambda _, *actions: [action() for action in actions])
+    with written_plans() as plans:
+        served = refresh_warehouse(spark, raw_tree(tmp_path / "upstream"), str(tmp_path / "warehouse"))
+    assert_games_are_shuffled(*plans)
+    assert_rows(served, [(*row, "srv:1", 1) for row in games.two_round_stats()])
