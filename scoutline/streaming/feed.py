@@ -9,7 +9,7 @@ from scoutline.functions.evaluation import evaluated_once
 from scoutline.functions.times import millis_between
 from scoutline.operators.events import is_named, is_noise, parse_events, unwrap_events
 from scoutline.schemas import HIT, LOG, LOG_FIELDS, SEASON
-from scoutline.session import run_together
+from scoutline.session import run_together, unsorted_writes
 from scoutline.sources.table import Table
 from scoutline.streaming.base import KeyedTable, StreamJob
 
@@ -57,12 +57,13 @@ class EventClassifier(StreamJob):
 
     def _store(self, events: DataFrame, batch_id: int) -> None:
         counts = events.groupBy(_KIND).agg(F.count("*").alias("events"))
-        run_together(
-            self.spark,
-            lambda: self.events.append_once(events.where("outcome = 'kept'"), "batch", batch_id),
-            lambda: self.quarantine.append_once(events.where("outcome = 'quarantined'"), "batch", batch_id),
-            lambda: self._batch_counts.append_once(counts, "batch", batch_id),
-        )
+        with unsorted_writes(self.spark):
+            run_together(
+                self.spark,
+                lambda: self.events.append_once(events.where("outcome = 'kept'"), "batch", batch_id),
+                lambda: self.quarantine.append_once(events.where("outcome = 'quarantined'"), "batch", batch_id),
+                lambda: self._batch_counts.append_once(counts, "batch", batch_id),
+            )
 
 
 class FeedMonitor(StreamJob):
