@@ -1,33 +1,47 @@
-"""An interpolated modified Kneser-Ney model (Chen and Goodman, 1998), estimated by aggregations and joins.
+"""An interpolated modified Kneser-Ney model (Chen and Goodman, 1998), kept as buckets of n-gram counts.
 
-The model is stored so that the log probability of a text is a plain sum of the weights of the n-grams that occur
-in it, of any order. An n-gram has up to two: what its own count adds to the backed-off probability of its last token,
-and what backing off from it costs the next token. Unknown n-grams weigh nothing, so a word that was never seen gets
-only the mass that is left after backing off from every order.
+N-grams are shuffled by their last token but one, which their contexts and suffixes share, so a bucket has most of
+what their probabilities depend on. Those of a frequent token are spread over all buckets by their last token. A second
+shuffle adds up what several buckets have a part of: the counts of single words, and the contexts that were spread.
+
+The log probability of a text is a plain sum of the weights of its n-grams, of any order. An n-gram has up to two: what
+its own count adds to the backed-off probability of its last token, and what backing off from it costs the next token.
+Unknown n-grams weigh nothing, so a word that was never seen gets only the mass that is left after backing off from
+every order. Weights take far more room than the counts that they follow from, so they are never stored.
 """
 
 import math
-from collections.abc import Iterator
-from contextlib import ExitStack
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoutline.llm.corpus import whole_text
-from scoutline.llm.joins import briefly_stored, stored
-from scoutline.llm.ngrams import KEY_BITS, START, gram_key, ngrams, suffix_keys
-from scoutline.llm.tasks import CHUNK_BYTES, batch_chunks
+from scoutline.llm.joins import stored
+from scoutline.llm.ngrams import END, KEY_BITS, START, gram_keys, ngrams, suffix_keys, word_tokens
+from scoutline.llm.packets import dealt, pack, pack_grams, range_of, unpack, unpack_grams
+from scoutline.llm.tasks import batch_chunks
+from scoutline.llm.words import tally
 
 # The customary discounts for an order whose counts of counts give no valid ones.
 FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
-# A large model is estimated slice by slice, so that only one slice's shuffle files are on disk at a time.
-# Beyond the most slices, each of them grows.
+GRAMS_PER_SHARD = 250_000
+# A large model is counted slice by slice, so that only one slice's shuffle files are on disk at a time.
+# Each slice reads the texts again. Beyond the most slices, each of them grows.
 GRAMS_PER_SLICE = 4_000_000
-MOST_SLICES = 8
+MOST_SLICES = 3
+
+# Frequent tokens are looked for among the commonest of each chunk. A missed one only makes its bucket larger.
+_COMMONEST = 4096
+_PARTS = "bucket bigint, part bigint, packet binary, histogram array<bigint>"
+_COUNTS_PART = -1
 
 
 def discounts(counts_of_counts: dict[int, int]) -> list[float]:
@@ -39,99 +53,282 @@ def discounts(counts_of_counts: dict[int, int]) -> list[float]:
     return estimated if min(estimated) > 0 else FALLBACK_DISCOUNTS
 
 
-def _discount(counts: DataFrame) -> Column:
-    once, twice, more = discounts(dict(counts.where("n <= 4").groupBy("n").count().collect()))
-    return F.when(F.col("n") == 1, once).when(F.col("n") == 2, twice).otherwise(more)
+def _histogram(counts: np.ndarray) -> list[int]:
+    """The sum of some counts, and how many of them are 1, 2, 3, 4 and more."""
+    return [int(counts.sum()), *np.bincount(np.minimum(counts, 5), minlength=6)[1:].tolist()]
 
 
-def _kept(rows: DataFrame, scratch: ExitStack) -> DataFrame:
-    return scratch.enter_context(briefly_stored(rows.sortWithinPartitions(rows.columns[:-1]), "grams"))
+def _histograms(parts: DataFrame) -> list[list[int]]:
+    """The ``_histogram`` of each order that some parts of a model count."""
+    sums = parts.select(F.posexplode("histogram")).groupBy("pos").sum("col").collect()
+    return np.reshape([total for _, total in sorted(sums)], (-1, 6)).tolist()
 
 
-def _counts(texts: DataFrame, order: int, scratch: ExitStack) -> list[DataFrame]:
-    """For each order from the first, a table in ``scratch`` with the tokens of every n-gram and its count ``n``."""
-    places = [f"token_{place}" for place in range(order)]
+def _discounted(counts: np.ndarray, taken: Sequence[float]) -> np.ndarray:
+    return counts - np.array([0, *taken])[np.minimum(counts, 3)]
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in batch_chunks(batches, CHUNK_BYTES):
-            yield pa.record_batch(ngrams(chunk["text"], order)[0], places)
 
-    # A lower order counts after how many different tokens an n-gram was seen.
-    grams, counts = texts.mapInArrow(split, ", ".join(f"{place} bigint" for place in places)), []
-    for first in range(order):
-        grams = _kept(grams.groupBy(places[first:]).agg(F.count("*").alias("n")), scratch)
-        counts.insert(0, grams)
-    return counts
+def _distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some n-grams, and which of those each is."""
+    codes, keys = pd.factorize(gram_keys(grams))
+    examples = np.empty(len(keys), np.int64)
+    examples[codes] = np.arange(len(codes))
+    return grams[:, examples], codes
+
+
+def _followers(contexts: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    """Four rows for numbered contexts: the sum of the counts of their n-grams, and how many are 1, 2 and more."""
+    return np.stack([np.bincount(contexts, part, size) for part in (counts, counts == 1, counts == 2, counts > 2)])
+
+
+def _backoffs(followers: np.ndarray, taken: Sequence[float]) -> np.ndarray:
+    total, spare = followers[0], _spare(followers, taken)
+    return np.log(np.divide(spare, total, out=np.ones(len(total)), where=total > 0))
+
+
+def _spare(followers: np.ndarray, taken: Sequence[float]) -> np.ndarray:
+    return sum(discount * grams for discount, grams in zip(taken, followers[1:]))
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How n-grams are dealt to buckets. ``frequent`` always holds ``START``."""
+
+    order: int
+    buckets: int
+    frequent: np.ndarray
+
+    def is_frequent(self, tokens: np.ndarray) -> np.ndarray:
+        return pd.Index(tokens).isin(self.frequent)
 
+    def bucket_of(self, places: Sequence[np.ndarray]) -> np.ndarray:
+        return range_of(places[-2] + places[-1] * self.is_frequent(places[-2]), self.buckets)
 
-def _estimate(grams: DataFrame, discount: Column, lower: DataFrame, scratch: ExitStack) -> tuple[DataFrame, DataFrame]:
-    """The weights and probabilities of some n-grams from those of the order below, and their contexts' weights."""
-    places = grams.columns[:-1]
-    keys = {"gram": gram_key(places), "context": gram_key(places[:-1]), "suffix": gram_key(places[1:])}
-    sums = F.sum("n").alias("total"), F.sum(discount).alias("spare")
-    grams = grams.withColumns(keys)
-    contexts = _kept(grams.groupBy("context").agg(*sums), scratch)
-    joined = grams.join(lower.selectExpr("gram AS suffix", "probability"), "suffix").join(contexts, "context")
-    own, backed_off = F.col("n") - discount, F.col("spare") * F.col("probability")
-    probability = ((own + backed_off) / F.col("total")).cast("float").alias("probability")
-    estimates = joined.select("gram", F.log1p(own / backed_off).cast("float").alias("weight"), probability)
-    return estimates, contexts.selectExpr("context AS gram", "float(ln(spare / total)) AS weight")
+    def everywhere(self, length: int) -> np.ndarray:
+        """The keys of the contexts of some length that every bucket knows."""
+        return self.frequent if length == 1 else gram_keys(np.full((length, 1), START))
 
 
-def _stored_weights(parts: list[DataFrame]) -> DataFrame:
-    weights = reduce(DataFrame.union, (part.select("gram", "weight") for part in parts))
-    return stored(weights.sortWithinPartitions("gram"), "weights")
+class _Level(NamedTuple):
+    """A bucket's n-grams of one order, and the position of each one's suffix in the order below."""
 
+    grams: np.ndarray
+    counts: np.ndarray
+    suffixes: np.ndarray | None
 
-def _weights(counts: list[DataFrame], vocabulary_size: int, scratch: ExitStack) -> Iterator[DataFrame]:
-    """The weights of all orders from their counts, in stored parts that outlive ``scratch``.
 
-    Above the first order, n-grams are sliced by their last token but one, which their context and suffix share.
+class _Bucket:
+    """The ``levels`` of a bucket from the first order up, and the keys whose sums it ``shares`` with others."""
+
+    def __init__(self, layout: Layout, packet: bytes):
+        self.layout, self.levels = layout, []
+        grams, counts = unpack_grams(packet)
+        while len(grams) > 1:
+            lower, suffixes = _distinct(grams[1:])
+            self.levels.insert(0, _Level(grams, counts, suffixes))
+            # A lower order counts after how many different tokens an n-gram was seen.
+            grams, counts = lower, np.bincount(suffixes)
+        self.levels.insert(0, _Level(grams, counts, None))
+
+    def leading_away(self, level: _Level) -> np.ndarray:
+        """The keys of the n-grams that are spread over all buckets once they become the context."""
+        return gram_keys(level.grams[:, self.layout.is_frequent(level.grams[-1])])
+
+    def spread(self, level: _Level) -> tuple[np.ndarray, np.ndarray]:
+        """The context key and count of the n-grams whose context other buckets have a part of."""
+        is_spread = self.layout.is_frequent(level.grams[-2])
+        return gram_keys(level.grams[:-1, is_spread]), level.counts[is_spread]
+
+    def shares(self) -> pd.Index:
+        keys = [[END], *self.levels[1].grams]
+        for lower, level in pairwise(self.levels):
+            keys += [self.layout.everywhere(len(lower.grams)), self.leading_away(lower), self.spread(level)[0]]
+        return pd.Index(np.sort(pd.unique(np.concatenate(keys))))
+
+    def partial_sums(self) -> tuple[np.ndarray, np.ndarray]:
+        """The shared keys and this bucket's part of five sums: their count as a word, and their ``_followers``."""
+        keys, words = self.shares(), self.levels[0]
+        sums = np.zeros((5, len(keys)))
+        sums[0, keys.get_indexer(words.grams[0])] = words.counts
+        for contexts, counts in map(self.spread, self.levels[1:]):
+            sums[1:] += _followers(keys.get_indexer(contexts), counts, len(keys))
+        return keys.to_numpy(), sums
+
+
+@dataclass(frozen=True)
+class Weights:
+    """Weights by key: of the contexts ``before`` a token, and of the n-grams ``ending`` in it.
+
+    A word's own weight is among the former, as only the bucket of the next token is sure to know it. The cost of a
+    longer context that is spread is among the latter, as only the bucket of the previous token is.
     """
-    taken = [_discount(grams) for grams in counts]
-    uniform = F.lit(1 / vocabulary_size).alias("probability")
-    nothing = counts[0].sparkSession.range(1).select(F.col("id").alias("gram"), uniform)
-    words, backoffs = _estimate(counts[0], taken[0], nothing, scratch)
-    words = _kept(words, scratch)
-    yield _stored_weights([words, backoffs])
-
-    slices = min(math.ceil(counts[-1].count() / GRAMS_PER_SLICE), MOST_SLICES)
-    for number in range(slices):
-        in_slice = F.pmod(counts[-1].columns[-3], F.lit(slices)) == number
-        with ExitStack() as slice_scratch:
-            estimates, parts = words, []
-            for grams, discount in zip(counts[1:], taken[1:]):
-                estimates, backoffs = _estimate(grams.where(in_slice), discount, estimates, slice_scratch)
-                if grams is not counts[-1]:
-                    estimates = _kept(estimates, slice_scratch)
-                parts += [estimates, backoffs]
-            yield _stored_weights(parts)
+
+    before: pd.Series
+    ending: pd.Series
+
+    @classmethod
+    def union(cls, buckets: Sequence["Weights"]) -> "Weights":
+        tables = map(pd.concat, zip(*((bucket.before, bucket.ending) for bucket in buckets)))
+        return cls(*(table if table.index.is_unique else table[~table.index.duplicated()] for table in tables))
+
+    def of(self, grams: np.ndarray) -> np.ndarray:
+        """What each of some n-grams of these buckets adds to the log probability of its text."""
+        weights = np.where(grams[-1] == END, self.before.at[END], 0)
+        for table, keys in [(self.before, suffix_keys(grams[:-1])), (self.ending, suffix_keys(grams)[1:])]:
+            if len(table):
+                found = table.index.get_indexer(keys.ravel()).reshape(keys.shape)
+                weights += (table.to_numpy()[found] * (found >= 0)).sum(axis=0)
+        return weights
+
+
+def _by_key(parts: list[tuple[np.ndarray, np.ndarray]]) -> pd.Series:
+    keys, weights = map(np.concatenate, zip(*parts))
+    codes, keys = pd.factorize(keys)
+    return pd.Series(np.bincount(codes, weights), keys)
+
+
+@dataclass(frozen=True)
+class Smoothing:
+    """The discounts ``taken`` at each order, the ``total`` count of the first, and its share for an ``unseen`` word."""
+
+    taken: list[list[float]]
+    total: int
+    unseen: float
+
+    @classmethod
+    def of(cls, histograms: list[list[int]]) -> "Smoothing":
+        taken = [discounts(dict(enumerate(counts, 1))) for _, *counts in histograms]
+        total, once, twice, *more = histograms[0]
+        spare = float(np.dot(taken[0], [once, twice, sum(more)])) / total if total else 1.0
+        # One more token stands for any word that was not seen.
+        return cls(taken, max(total, 1), spare / (once + twice + sum(more) + 1))
+
+    def weights(self, layout: Layout, packets: Sequence[bytes]) -> Weights:
+        """The weights of a bucket, from the packets of its parts in order."""
+        bucket = _Bucket(layout, packets[0])
+        shared, sums = bucket.shares(), np.hstack([np.stack(unpack(packet)) for packet in packets[1:]])
+
+        def of_words(words: np.ndarray) -> np.ndarray:
+            return _discounted(sums[0, shared.get_indexer(words)], self.taken[0]) / self.total + self.unseen
+
+        def shared_backoffs(keys: np.ndarray, taken: Sequence[float]) -> tuple[np.ndarray, np.ndarray]:
+            return keys, _backoffs(sums[1:, shared.get_indexer(keys)], taken)
+
+        words = pd.unique(np.concatenate([[END], layout.frequent, bucket.levels[1].grams[0]]))
+        before, ending = [(words, np.log(of_words(words) / self.unseen))], []
+        probabilities = of_words(bucket.levels[0].grams[0])
+        for (lower, level), taken in zip(pairwise(bucket.levels), self.taken[1:]):
+            contexts, codes = _distinct(level.grams[:-1])
+            keys, is_spread = gram_keys(contexts), layout.is_frequent(contexts[-1])
+            followers = _followers(codes, level.counts, len(keys))
+            followers[:, is_spread] = sums[1:, shared.get_indexer(keys[is_spread])]
+            own = _discounted(level.counts, taken)
+            backed_off = _spare(followers, taken)[codes] * probabilities[level.suffixes]
+            probabilities = (own + backed_off) / followers[0, codes]
+
+            ending.append((gram_keys(level.grams), np.log1p(own / backed_off)))
+            before.append((keys[~is_spread], _backoffs(followers, taken)[~is_spread]))
+            before.append(shared_backoffs(layout.everywhere(len(contexts)), taken))
+            if len(contexts) > 1:
+                ending.append(shared_backoffs(bucket.leading_away(lower), taken))
+        return Weights(_by_key(before), _by_key(ending))
+
+
+def _frequent_tokens(texts: DataFrame, least: int) -> tuple[np.ndarray, int]:
+    """``START`` and the words seen more than ``least`` times, and the number of n-grams of all texts."""
+
+    def commonest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batch_chunks(batches):
+            tokens, counts = tally(word_tokens(chunk["text"])[0])
+            top, grams = np.argsort(counts)[-_COMMONEST:], counts.sum() + len(chunk)
+            yield pa.record_batch({"token": np.append(tokens[top], START), "n": np.append(counts[top], grams)})
+
+    sums = texts.mapInArrow(commonest, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
+    found = {START: 0} | dict(sums.where((F.col("n") > least) | (F.col("token") == START)).collect())
+    return np.array(sorted(found)), found[START]
+
+
+def _counts(texts: DataFrame, layout: Layout, number: int, slices: int) -> DataFrame:
+    """One slice of the buckets, each with the counts of its n-grams of the highest order."""
+
+    def counted(grams: np.ndarray, counts: np.ndarray | None = None) -> bytes:
+        grams, codes = _distinct(grams)
+        order = np.argsort(grams[-2])
+        return pack_grams(grams[:, order], np.bincount(codes, counts)[order])
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batch_chunks(batches):
+            places, _ = ngrams(chunk["text"], layout.order)
+            packets = {
+                bucket: counted(np.stack([tokens[own] for tokens in places]))
+                for bucket, own in dealt(layout.bucket_of(places))
+                if bucket % slices == number
+            }
+            if packets:
+                yield pa.record_batch({"bucket": list(packets), "packet": list(packets.values())})
+
+    def merge(packets: pa.Table) -> pa.Table:
+        packet = counted(*map(np.hstack, zip(*map(unpack_grams, packets["packet"].to_pylist()))))
+        histogram = [n for level in _Bucket(layout, packet).levels[1:] for n in _histogram(level.counts)]
+        part = {"part": [_COUNTS_PART], "packet": [packet], "histogram": [histogram]}
+        return pa.table({"bucket": packets["bucket"][:1]} | part)
+
+    # Even a bucket without n-grams is asked about the contexts that all of them know.
+    nothing = F.lit(counted(np.empty((layout.order, 0), np.int64)))
+    all_buckets = texts.sparkSession.range(number, layout.buckets, slices, 1).select("id", nothing)
+    packets = texts.mapInArrow(split, "bucket bigint, packet binary").union(all_buckets)
+    return stored(packets.groupBy("bucket").applyInArrow(merge, _PARTS), "counts")
+
+
+def _shared_sums(counts: DataFrame, layout: Layout) -> DataFrame:
+    """For each bucket the sums over all buckets of the keys that it shares, in a ``part`` for each range of keys."""
+    ranges = math.ceil(layout.buckets / 4)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for bucket, packet in zip(batch["bucket"].to_pylist(), batch["packet"]):
+                keys, sums = _Bucket(layout, packet.as_py()).partial_sums()
+                parts, places = zip(*dealt(range_of(keys, ranges)))
+                packets = [pack(np.diff(keys[own], prepend=0), *sums[:, own]) for own in places]
+                yield pa.record_batch({"bucket": [bucket] * len(parts), "part": parts, "packet": packets})
+
+    def add_up(asked: pa.Table) -> pa.Table:
+        gaps, *partial = zip(*map(unpack, asked["packet"].to_pylist()))
+        codes, _ = pd.factorize(np.concatenate([*map(np.cumsum, gaps)]))
+        sums = np.stack([np.bincount(codes, np.concatenate(row)).astype(np.int64) for row in partial])
+        packets = [pack(*sums[:, own]) for own in np.split(codes, np.cumsum([*map(len, gaps)])[:-1])]
+        histograms = [_histogram(sums[0])] + [None] * (len(packets) - 1)
+        return pa.table({"bucket": asked["bucket"], "part": asked["part"], "packet": packets, "histogram": histograms})
+
+    partial_sums = counts.select("bucket", "packet").mapInArrow(split, "bucket bigint, part bigint, packet binary")
+    return stored(partial_sums.groupBy("part").applyInArrow(add_up, _PARTS), "sums")
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """``weights`` has ``gram`` and ``weight`` for all orders; it grows with the text and stays a table.
+    """``parts`` has a ``packet`` for each ``bucket`` and ``part``; it grows with the text and stays a table.
 
-    ``token_weight`` is added for every token, known or not, and ``start_weight`` once to every text.
+    ``size`` is the number of n-grams that were counted, repeats included.
     """
 
-    order: int
-    weights: DataFrame
-    token_weight: float
-    start_weight: float
+    layout: Layout
+    smoothing: Smoothing
+    parts: DataFrame
+    size: int
 
     @classmethod
-    def train(cls, trusted: DataFrame, order: int = 3) -> "KneserNeyModel":
-        """Count every n-gram of every ``text``; none is pruned. Without any text all tokens are equally likely."""
+    def train(cls, trusted: DataFrame, order: int = 3, grams_per_bucket: int = GRAMS_PER_SHARD) -> "KneserNeyModel":
+        """Count every n-gram of every ``text``; none is pruned. Without any text all tokens are equally likely.
+
+        The texts are read several times. ``grams_per_bucket`` only divides the work.
+        """
         if not 2 <= order < KEY_BITS:
             raise ValueError(f"The order must be from 2 to {KEY_BITS - 1}, not {order}")
-        with ExitStack() as scratch:
-            counts = _counts(trusted.select(whole_text("text").alias("text")), order, scratch)
-            # One more token stands for any word that was not seen.
-            vocabulary_size = counts[0].count() + 1
-            weights = reduce(DataFrame.union, _weights(counts, vocabulary_size, scratch))
-
-        starts = suffix_keys([np.array([START])] * (order - 1)).ravel().tolist()
-        few = dict(weights.where(F.col("gram").isin(0, *starts)).groupBy("gram").sum("weight").collect())
-        token_weight = few.get(0, 0.0) - math.log(vocabulary_size)
-        return cls(order, weights, token_weight, sum(few.get(gram, 0.0) for gram in starts))
+        texts = trusted.select(whole_text("text").alias("text"))
+        frequent, size = _frequent_tokens(texts, grams_per_bucket // 2)
+        slices = min(size // GRAMS_PER_SLICE + 1, MOST_SLICES)
+        layout = Layout(order, max(math.ceil(size / grams_per_bucket), slices), frequent)
+        counts = reduce(DataFrame.union, (_counts(texts, layout, number, slices) for number in range(slices)))
+        sums = _shared_sums(counts, layout)
+        smoothing = Smoothing.of(_histograms(sums) + _histograms(counts))
+        return cls(layout, smoothing, counts.union(sums).drop("histogram"), size)

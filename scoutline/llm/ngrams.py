@@ -8,23 +8,43 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import pyarrow.compute as pc
 
-from scoutline.llm.tasks import offsets_of, ranges
-from scoutline.llm.words import Words
+from scoutline.llm.tasks import byte_parts, offsets_of, ranges
+from scoutline.llm.words import scrambled
 
 KEY_BITS = 64
 
+_SALT = np.uint64(0xD6E8FEB86659FD93)
 
-def _hashes(words: pa.Array) -> np.ndarray:
-    spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings)).view(np.int64)
+
+def _hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A hash of each of some runs of bytes: the sum of its blocks of eight, each scrambled with its place."""
+    blocks = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=1)
+
+    def hashed(firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+        left = (lasts - firsts).astype(np.uint64)
+        return scrambled((blocks[firsts] << (64 - 8 * np.minimum(left, 8))) + left * _SALT)
+
+    hashes = hashed(starts, stops)
+    long = np.flatnonzero(stops - starts > 8)
+    starts, stops = starts[long], stops[long]
+    more = (stops - starts - 1) >> 3
+    further = hashed(np.repeat(starts, more) + 8 * ranges(np.ones_like(more), more), np.repeat(stops, more))
+    hashes[long] += np.add.reduceat(further, offsets_of(more)[:-1])
+    return hashes.view(np.int64)
 
 
 # No word holds a space, so no text can spell these.
-START, END, STUTTER = _hashes(pa.array([" start", " end", " stutter"])).tolist()
+START, END, STUTTER = _hashes(np.full(3, ord(" "), np.uint8), np.zeros(3, int), np.arange(1, 4)).tolist()
+
+
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Split at spaces, tabs and the ASCII line and page breaks. Words are hashed where they stand."""
+    data, bounds = byte_parts(pc.binary_join_element_wise(texts.cast(pa.binary()), b"", b" "))
+    edges = np.flatnonzero(np.diff((data == ord(" ")) | (data - ord("\t") < 5), prepend=True))
+    starts, stops = edges.reshape(-1, 2).T.copy()
+    return _hashes(data, starts, stops), np.searchsorted(starts, bounds)
 
 
 def word_tokens(texts: pa.Array, marks_stutter: bool = False) -> tuple[np.ndarray, np.ndarray]:
@@ -33,14 +53,13 @@ def word_tokens(texts: pa.Array, marks_stutter: bool = False) -> tuple[np.ndarra
     A plain model finds "the the the the" very likely. So texts are scored with ``marks_stutter``: from its third
     time in a row a word is ``STUTTER``, which no model has seen.
     """
-    words = Words.of(texts)
-    tokens = _hashes(words.distinct)[words.codes]
+    tokens, offsets = _word_hashes(texts)
     if marks_stutter:
         repeats = np.zeros(len(tokens) + 1, bool)
-        repeats[1:-1] = words.codes[1:] == words.codes[:-1]
-        repeats[words.offsets] = False
+        repeats[1:-1] = tokens[1:] == tokens[:-1]
+        repeats[offsets] = False
         tokens[np.flatnonzero(repeats[1:] & repeats[:-1]) + 1] = STUTTER
-    return tokens, words.offsets
+    return tokens, offsets
 
 
 def ngrams(texts: pa.Array, order: int, marks_stutter: bool = False) -> tuple[list[np.ndarray], np.ndarray]:
@@ -49,13 +68,11 @@ def ngrams(texts: pa.Array, order: int, marks_stutter: bool = False) -> tuple[li
     The n-grams come as one array of tokens for each of their places. Places before the start of a text hold ``START``.
     """
     tokens, offsets = word_tokens(texts, marks_stutter)
-    counts = np.diff(offsets) + 1
-    starts = offsets_of(counts + order - 1)
-    padded = np.full(starts[-1], START, np.int64)
-    padded[ranges(starts[:-1] + order - 1, counts - 1)] = tokens
-    padded[starts[1:] - 1] = END
-    firsts = ranges(starts[:-1], counts)
-    return [padded[place:][firsts] for place in range(order)], offsets_of(counts)
+    places, offsets = [np.insert(tokens, offsets[1:], END)], offsets + np.arange(len(offsets))
+    while len(places) < order:
+        places.insert(0, np.roll(places[0], 1))
+        places[0][offsets[:-1]] = START
+    return places, offsets
 
 
 def suffix_keys(places: Sequence[np.ndarray]) -> np.ndarray:
@@ -66,9 +83,6 @@ def suffix_keys(places: Sequence[np.ndarray]) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def gram_key(places: Sequence[str]) -> Column:
-    """The key of the n-gram whose tokens are in some columns."""
-    key = F.lit(0).cast("bigint")
-    for distance, token in enumerate(reversed(places)):
-        key = key.bitwiseXOR(F.shiftleft(token, distance).bitwiseOR(F.shiftrightunsigned(token, KEY_BITS - distance)))
-    return key
+def gram_keys(places: Sequence[np.ndarray]) -> np.ndarray:
+    """The keys of some whole n-grams."""
+    return suffix_keys(places)[-1]

@@ -1,173 +1,121 @@
 """Join the n-grams of a corpus with a model that no single machine need hold (Brants et al., 2007).
 
-The n-grams of all orders, single words included, are sharded by ranges of their keys. Each chunk of texts sends one
-sorted and compressed packet of n-grams to each shard, which answers with a sum per text. A packet holds each key once,
-however often it occurs. A shard that is asked much is replicated into lanes, so frequent words and passages never
-pile up in one task.
+A shard is one or more buckets of the model. Each chunk of texts sends one compressed packet of n-grams to each shard,
+which answers with a sum per text. Only the highest order travels, since its bucket knows the lower ones too. A shard
+that is asked much is replicated into lanes, so frequent words and passages never pile up in one task.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoutline.llm.corpus import text_digest, whole_text
 from scoutline.llm.joins import stored
-from scoutline.llm.kneser_ney import KneserNeyModel
-from scoutline.llm.ngrams import ngrams, suffix_keys
-from scoutline.llm.tasks import CHUNK_ROWS, batch_chunks, list_array, offsets_of, struct_array
-from scoutline.llm.words import rows_of, scrambled, tally
+from scoutline.llm.kneser_ney import GRAMS_PER_SHARD, KneserNeyModel, Layout, Smoothing, Weights
+from scoutline.llm.ngrams import ngrams
+from scoutline.llm.packets import dealt, pack, pack_grams, unpack, unpack_grams
+from scoutline.llm.tasks import batch_chunks, list_array, struct_array
+from scoutline.llm.words import rows_of, scrambled
 
-GRAMS_PER_SHARD = 250_000
 WORDS_PER_LANE = 4_000_000
 # Many lanes are served in several passes over the texts, so that only one pass's packets are on disk at a time.
 # Beyond the most passes, each of them grows.
-LANES_PER_PASS = 32
-MOST_PASSES = 4
+LANES_PER_PASS = 16
+MOST_PASSES = 6
 
 _TEXT = "digest binary, n_words bigint"
 _TEXTS = f"texts array<struct<{_TEXT}>>"
 _LANE = ["shard", "lane"]
 
 
-def _pack(ascending: np.ndarray) -> bytes:
-    """Sorted integers as their gaps, with each of the eight bytes compressed on its own."""
-    packer = zstandard.ZstdCompressor(level=1).compressobj(8 * len(ascending))
-    planes = np.diff(ascending, prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8).T
-    blocks = [packer.compress(plane.tobytes()) + packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join(blocks) + packer.flush()
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.cumsum(planes.T.copy().view("<i8"))
-
-
 @dataclass(frozen=True)
 class _Router:
-    """What a task needs to know of the model to ask its shards."""
+    """What a task needs to know of the model to ask its shards, or to answer for one."""
 
-    order: int
+    layout: Layout
+    smoothing: Smoothing
     shards: int
 
-    def _keys(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The keys of the n-grams of some texts, one order after the other, and the texts' offsets within an order."""
-        places, offsets = ngrams(texts, self.order, marks_stutter=True)
-        return suffix_keys(places).ravel(), offsets
-
-    def _shard_of(self, grams: np.ndarray) -> np.ndarray:
-        return (((grams >> 32) + 2**31) * self.shards) >> 32
-
-    def shard_column(self) -> Column:
-        """``_shard_of`` for the column ``gram``."""
-        return F.shiftright((F.shiftright("gram", 32) + 2**31) * self.shards, 32)
-
-    def _by_shard(self, ascending: np.ndarray) -> tuple[np.ndarray, list[slice]]:
-        """The shards that have any of some sorted n-grams, and the run of those that each has."""
-        bounds = np.searchsorted(self._shard_of(ascending), np.arange(self.shards + 1))
-        shards = np.flatnonzero(np.diff(bounds))
-        return shards, [slice(bounds[shard], bounds[shard + 1]) for shard in shards]
+    def _grams(self, texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """The n-grams of some texts, the offsets of the texts, and the shard of each n-gram."""
+        places, offsets = ngrams(texts, self.layout.order, marks_stutter=True)
+        return places, offsets, (np.arange(self.layout.buckets) % self.shards)[self.layout.bucket_of(places)]
 
     def loads(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loads = np.zeros(self.shards, np.int64)
         for chunk in batch_chunks(batches):
-            grams, _ = self._keys(chunk["text"])
-            loads += np.bincount(self._shard_of(grams), minlength=self.shards)
+            loads += np.bincount(self._grams(chunk["text"])[2], minlength=self.shards)
         yield pa.record_batch({"shard": np.arange(self.shards), "load": loads})
 
     def questions(self, batches: Iterator[pa.RecordBatch], lanes: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Each chunk's packets. One of them also carries the digests and lengths of its texts.
 
-        ``uses`` has a number for each occurrence, made of the n-gram's place in ``grams`` and the text's row.
+        An n-gram's number is how many texts further on it stands than the one before it.
         Shards without lanes are left to another pass.
         """
         for chunk_id, chunk in enumerate(batch_chunks(batches), TaskContext.get().partitionId() << 32):
-            grams, offsets = self._keys(chunk["text"])
-            asked = lanes[self._shard_of(grams)] > 0
-            if not asked.any():
+            places, offsets, shards = self._grams(chunk["text"])
+            asked = np.flatnonzero((lanes > 0)[shards])
+            if not len(asked):
                 continue
+            grams, rows = np.stack([tokens[asked] for tokens in places]), rows_of(np.searchsorted(asked, offsets))
+            packets = {
+                shard: pack_grams(grams[:, own], np.diff(rows[own], prepend=0)) for shard, own in dealt(shards[asked])
+            }
+            shards = np.array(list(packets))
             texts = struct_array(digest=chunk["digest"], n_words=np.diff(offsets) - 1)
-            rows = np.tile(rows_of(offsets).astype(np.min_scalar_type(CHUNK_ROWS)), self.order)[asked]
-            grams = grams[asked]
-            rows = rows[np.argsort(grams)]
-            grams, counts = tally(grams)
-            firsts = offsets_of(counts)
-            shards, places = self._by_shard(grams)
-            uses = (rows_of(firsts[own.start : own.stop + 1]) * CHUNK_ROWS for own in places)
-            uses = (numbers + rows[firsts[own.start] : firsts[own.stop]] for numbers, own in zip(uses, places))
             draw = int(scrambled(np.array([chunk_id]))[0] >> np.uint64(1))
             yield pa.record_batch(
                 {
                     "shard": shards,
                     "lane": draw % lanes[shards],
                     "chunk": np.full(len(shards), chunk_id),
-                    "grams": [_pack(grams[own]) for own in places],
-                    "uses": [_pack(np.sort(numbers)) for numbers in uses],
+                    "grams": list(packets.values()),
                     "texts": list_array(texts, (np.arange(len(shards) + 1) > draw % len(shards)) * len(texts)),
                 }
             )
 
-    def replicas(self, batches: Iterator[pa.RecordBatch], lanes: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """The model in packets, each for every lane of its shard."""
-        for batch in filter(len, batches):
-            batch = batch.sort_by("gram")
-            grams, weights = batch["gram"].to_numpy(), batch["weight"].to_numpy().astype("<f4")
-            shards, places = self._by_shard(grams)
-            yield pa.record_batch(
-                {
-                    "shard": shards,
-                    "lanes": lanes[shards],
-                    "grams": [_pack(grams[own]) for own in places],
-                    "weights": [weights[own].tobytes() for own in places],
-                }
-            )
-
     def answers(self, questions: pa.Table, replica: pa.Table) -> pa.Table:
         """For each packet, the texts that it is about and the sum of the weights of their n-grams."""
-        known = np.concatenate([[np.iinfo(np.int64).max], *map(_unpack, replica["grams"].to_pylist())])
-        weights = np.append(0, np.frombuffer(b"".join(replica["weights"].to_pylist()), "<f4"))
-        known, places = np.unique(known, return_inverse=True)
-        weights = np.bincount(places, weights)
+        replica = replica.sort_by("part")
+        buckets = (replica["packet"].take(own).to_pylist() for _, own in dealt(replica["bucket"].to_numpy()))
+        weights = Weights.union([self.smoothing.weights(self.layout, packets) for packets in buckets])
         all_rows, all_sums = [], []
-        for packet, uses in zip(questions["grams"], questions["uses"]):
-            grams = _unpack(packet.as_py())
-            places = np.searchsorted(known, grams)
-            found = np.where(known[places] == grams, weights[places], 0)
-            used, rows = np.divmod(_unpack(uses.as_py()), CHUNK_ROWS)
-            sums = np.bincount(rows, found[used])
-            all_rows.append(_pack(np.flatnonzero(sums)))
+        for packet in questions["grams"]:
+            grams, steps = unpack_grams(packet.as_py())
+            sums = np.bincount(np.cumsum(steps), weights.of(grams))
+            all_rows.append(pack(np.diff(np.flatnonzero(sums), prepend=0)))
             all_sums.append(sums[sums != 0].astype("<f4").tobytes())
         kept = {name: questions[name] for name in ("chunk", "shard", "texts")}
         return pa.table(kept | {"rows": pa.array(all_rows, pa.binary()), "sums": pa.array(all_sums, pa.binary())})
 
 
 def _add_up(answers: pa.Table) -> pa.Table:
-    """One chunk's texts with the answers of all shards of a pass."""
+    """One row for a chunk: its texts, and for each the sum of the answers of all shards of a pass."""
     answers = answers.sort_by("shard")
-    digests, n_words = answers["texts"].combine_chunks().flatten().flatten()
-    rows = np.concatenate([*map(_unpack, answers["rows"].to_pylist())])
-    sums = np.bincount(rows, np.frombuffer(b"".join(answers["sums"].to_pylist()), "<f4"), len(digests))
-    return pa.table({"digest": digests, "n_words": n_words, "weight": sums.astype(float)})
+    texts = answers["texts"].combine_chunks().flatten()
+    rows = np.concatenate([np.cumsum(*unpack(steps)) for steps in answers["rows"].to_pylist()])
+    sums = np.bincount(rows, np.frombuffer(b"".join(answers["sums"].to_pylist()), "<f4"), len(texts))
+    return pa.table({"texts": list_array(texts, np.array([0, len(texts)])), "weights": [sums.astype(float)]})
 
 
-def _ask(texts: DataFrame, weights: DataFrame, router: _Router, lanes: np.ndarray) -> DataFrame:
-    """The ``weight`` of each distinct text in the shards that have lanes, whose ``weights`` are given."""
+def _ask(texts: DataFrame, parts: DataFrame, router: _Router, lanes: np.ndarray) -> DataFrame:
+    """The ``texts`` of each chunk and their ``weights`` in the shards that have lanes, from a model's ``parts``."""
     # The sort makes a task that is run again form the same chunks, so its packets fit those already delivered.
     questions = texts.sortWithinPartitions("digest").mapInArrow(
         lambda batches: router.questions(batches, lanes),
-        f"shard bigint, lane bigint, chunk bigint, grams binary, uses binary, {_TEXTS}",
-    )
-    packets = weights.mapInArrow(
-        lambda batches: router.replicas(batches, lanes), "shard bigint, lanes bigint, grams binary, weights binary"
+        f"shard bigint, lane bigint, chunk bigint, grams binary, {_TEXTS}",
     )
-    replicas = packets.selectExpr("shard", "explode(sequence(0, lanes - 1)) AS lane", "grams", "weights")
+    parts = parts.withColumn("shard", F.col("bucket") % router.shards)
+    parts = parts.withColumn("lanes", F.get(F.lit(lanes), F.col("shard").cast("int"))).where("lanes > 0")
+    replicas = parts.selectExpr("shard", "explode(sequence(0L, lanes - 1)) AS lane", "bucket", "part", "packet")
     answers = (
         questions.groupBy(_LANE)
         .cogroup(replicas.groupBy(_LANE))
@@ -176,8 +124,21 @@ def _ask(texts: DataFrame, weights: DataFrame, router: _Router, lanes: np.ndarra
             f"chunk bigint, shard bigint, {_TEXTS}, rows binary, sums binary",
         )
     )
-    scored = answers.groupBy("chunk").applyInArrow(_add_up, f"{_TEXT}, weight double")
-    return stored(scored.groupBy("digest", "n_words").agg(F.max("weight").alias("weight")), "answers")
+    return stored(answers.groupBy("chunk").applyInArrow(_add_up, f"{_TEXTS}, weights array<double>"), "answers")
+
+
+def _text_weights(passes: list[DataFrame]) -> DataFrame:
+    """The whole ``weight`` of each distinct text.
+
+    Equal chunks of different passes meet before they are taken apart, so a text becomes a row once and not in every
+    pass. Passes that cut the texts into other chunks give the same result.
+    """
+    names = [f"pass_{number}" for number in range(len(passes))]
+    chunks = (answers.withColumnRenamed("weights", name) for answers, name in zip(passes, names))
+    chunks = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), chunks)
+    met = chunks.groupBy("texts").agg(*(F.coalesce(F.first(name, True), F.array()).alias(name) for name in names))
+    texts = met.select(F.inline(F.arrays_zip("texts", *names))).select("texts.*", *names)
+    return texts.groupBy("digest", "n_words").agg(sum(F.zeroifnull(F.max(name)) for name in names).alias("weight"))
 
 
 def perplexities(
@@ -186,24 +147,22 @@ def perplexities(
     """``n_words`` and ``perplexity`` of each distinct ``text``, by its ``digest``.
 
     The end of a text counts as one more token. A null text or one without words has a null perplexity.
-    The two sizes only divide the work.
+    The two sizes only divide the work, and a shard is never smaller than a bucket of the model.
     """
-    shards = max(1, math.ceil(model.weights.count() / grams_per_shard))
-    router = _Router(model.order, shards)
+    shards = min(max(1, math.ceil(model.size / grams_per_shard)), model.layout.buckets)
+    router = _Router(model.layout, model.smoothing, shards)
     texts = docs.select(text_digest("text").alias("digest"), whole_text("text").alias("text"))
 
     loads = texts.select("text").mapInArrow(router.loads, "shard bigint, load bigint").groupBy("shard").sum("load")
     lanes = np.ones(shards, np.int64)
     for shard, load in loads.collect():
-        lanes[shard] = max(1, math.ceil(load / model.order / words_per_lane))
+        lanes[shard] = max(1, math.ceil(load / words_per_lane))
 
     passes = min(math.ceil(lanes.sum() / LANES_PER_PASS), MOST_PASSES, shards)
-    parts = []
-    for number in range(passes):
-        weights = model.weights.where(router.shard_column() % passes == number)
-        parts.append(_ask(texts, weights, router, lanes * (np.arange(shards) % passes == number)))
+    in_pass = np.arange(shards) % passes
+    parts = [_ask(texts, model.parts, router, lanes * (in_pass == number)) for number in range(passes)]
 
     tokens = F.col("n_words") + 1
-    log_probability = model.start_weight + model.token_weight * tokens + F.sum("weight")
+    log_probability = math.log(model.smoothing.unseen) * tokens + F.col("weight")
     perplexity = F.when(F.col("n_words") > 0, F.exp(-log_probability / tokens)).alias("perplexity")
-    return stored(reduce(DataFrame.union, parts).groupBy("digest", "n_words").agg(perplexity), "perplexities")
+    return stored(_text_weights(parts).select("digest", "n_words", perplexity), "perplexities")

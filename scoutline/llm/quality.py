@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from scoutline.llm.corpus import private_name, text_digest, whole_text, with_fields
 from scoutline.llm.joins import briefly_stored, labelled_texts, sparse_join, stored
-from scoutline.llm.kneser_ney import KneserNeyModel
-from scoutline.llm.perplexity import GRAMS_PER_SHARD, WORDS_PER_LANE, perplexities
+from scoutline.llm.kneser_ney import GRAMS_PER_SHARD, KneserNeyModel
+from scoutline.llm.perplexity import WORDS_PER_LANE, perplexities
 from scoutline.operators.skew import skew_join
 
 
@@ -60,7 +60,7 @@ class QualityFilter:
     def _verdicts(self, docs: DataFrame, trusted: DataFrame) -> DataFrame:
         is_held_out = F.pmod(F.xxhash64(whole_text("text")), F.lit(self.held_out_of)) == 0
         with briefly_stored(trusted.select("text", "lang"), "trusted") as texts:
-            model = KneserNeyModel.train(texts.where(~is_held_out), self.order)
+            model = KneserNeyModel.train(texts.where(~is_held_out), self.order, self.grams_per_shard)
             held_out = stored(texts.where(is_held_out), "held-out")
         texts = docs.select("text").union(held_out.select("text"))
         scores = perplexities(texts, model, self.grams_per_shard, self.words_per_lane)

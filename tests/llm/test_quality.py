@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 from string import ascii_lowercase
 
 import numpy as np
@@ -14,7 +15,9 @@ from scoutline.llm import kneser_ney, perplexity, queries
 from scoutline.llm.corpus import read_table, text_digest
 from scoutline.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNeyModel, discounts
 from scoutline.llm.ngrams import END, START, STUTTER, word_tokens
+from scoutline.llm.packets import unpack_grams
 from scoutline.llm.quality import QualityFilter
+from scoutline.sources.scratch import scratch_path, scratch_scope
 from tests.llm.support import LONG_TEXTS, ODD_TEXTS, documents, frame, prose, with_clashing_columns
 from tests.support.compare import assert_rows, data_dir
 
@@ -138,3 +141,45 @@ def test_documents_labelled_as_junk_go_although_no_model_saw_any(spark):
     rates = verdicts.selectExpr("quality", "int(accepted) AS accepted").groupBy("quality").avg("accepted")
     accepted = dict(rates.collect())
     assert accepted[0] < 0.05 and accepted[1] > 0.99 and 0.8 < accepted[None] < 0.92
+
+
+@pytest.mark.parametrize("order, grams_per_shard", [(2, 100), (3, 100), (4, 300)])
+def test_frequent_words_are_spread_over_buckets_and_score_the_same(spark, order, grams_per_shard):
+    # The language is made up for the test; every other word of it is "the".
+    rng = random.Random(order)
+    texts = [" the ".join(prose(rng, 12, "ka lo mi").split()) for _ in range(70)] + ["the the", "the", "new the new"]
+    trusted = texts[10:-1]
+    model = KneserNeyModel.train(documents(spark, trusted), order, grams_per_bucket=100)
+    sizes = [len(unpack_grams(row.packet)[1]) for row in model.parts.where("part < 0").collect()]
+    assert max(sizes) < sum(sizes) / 4
+
+    docs, textbook = documents(spark, texts), TextbookModel(trusted, order)
+    scores = perplexity.perplexities(docs, model, grams_per_shard)
+    found = dict(docs.join(scores, text_digest("text") == scores.digest).select("text", "perplexity").collect())
+    logs = {text: [math.log(textbook.probability(gram)) for gram in ngrams(text, order)] for text in texts}
+    assert found == pytest.approx({text: math.exp(-np.mean(logs[text])) for text in texts}, rel=1e-5)
+
+
+def test_a_model_takes_a_few_bytes_of_disk_for_each_trigram(spark):
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randrange(3000)}" for _ in range(499)) for _ in range(100)]
+    with scratch_scope(spark):
+        KneserNeyModel.train(documents(spark, texts))
+        size = sum(file.stat().st_size for file in Path(scratch_path(spark, "unused")).parent.rglob("*.parquet"))
+    assert 0 < size < 8 * 50_000
+
+
+def test_words_of_any_length_differ_by_every_byte():
+    words = [f"{'a' * at}{mark}{'a' * rest}" for at in range(20) for rest in range(20) for mark in "b\x00é"]
+    tokens, offsets = word_tokens(pa.array([" ".join(words), "", "\x0b\r\n".join(words[::-1])]))
+    assert list(offsets) == [0, len(words), len(words), 2 * len(words)]
+    assert len(set(tokens)) == len(words) and list(tokens) == list(tokens[::-1])
+
+
+def test_each_pass_counts_once_for_a_text_however_it_cut_the_chunks(spark):
+    a, b, c = (b"a", 1), (b"b", 2), (b"c", 3)
+    first = [([a, b], [1.0, 2.0]), ([a, b], [1.0, 2.0]), ([a, c], [1.0, -3.0])]
+    second = [([a, b], [10.0, 20.0]), ([b], [20.0])]
+    schema = "texts array<struct<digest binary, n_words bigint>>, weights array<double>"
+    weights = perplexity._text_weights([spark.createDataFrame(chunks, schema) for chunks in (first, second)])
+    assert_rows(weights.select("n_words", "weight"), [(1, 11.0), (2, 22.0), (3, -3.0)])
